@@ -44,10 +44,8 @@ def split_fields(line: Column, sep: str) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of a field, without enclosing quotes and with doubled quotes made single."""
-    pattern = rf'(?s)^(?:"({_QUOTED_TEXT})")?+(.*)'
-    inside = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, pattern, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    inside = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1")
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def quote(text: Column, sep: str) -> Column:

@@ -18,6 +18,15 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def evaluated_once(*columns: Column) -> Column:
+    """Select costly, aliased ``columns`` so that later filters reuse their values.
+
+    Spark pushes a filter beneath a projection by copying the projected expressions into it. It
+    cannot push one beneath a generator, so the columns are passed through one that yields one row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def value_figures() -> list[Column]:
     """Aggregates over ``val``: rows, non-null values, and the range of the finite ones."""
     return [

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,48 +22,53 @@ def conform(rows: DataFrame, table: FactTable) -> DataFrame:
     if absent := [name for name in needed if name not in present]:
         raise ValueError(f"{table.kind} rows lack the column(s) {', '.join(absent)}")
 
+    stored = {
+        name: (F.col(name) if name in present else F.lit(None)).cast("string")
+        for name in table.max_lengths
+    }
+    stored.update({name: F.coalesce(stored[name], F.lit(MISSING_LABEL)) for name in table.labels})
+    if "ts" in table.columns:
+        stored["ts"] = F.col("ts").cast("timestamp_ntz")
     if "val" in rows.columns:
-        val = F.nanvl(F.col("val").cast("double"), F.lit(None))
+        stored["val"] = F.nanvl(F.col("val").cast("double"), F.lit(None))
     else:
-        val = coerce_numeric(F.col("raw_val"))
-    labels = {name: F.coalesce(name, F.lit(MISSING_LABEL)) for name in table.labels}
-    blanks = {name: F.lit(None).cast("string") for name in table.columns if name not in present}
-    return rows.withColumns({**labels, **blanks, "val": val})
+        stored["val"] = coerce_numeric(F.col("raw_val"))
+    return rows.withColumns(stored)
 
 
 def breaks_limits(table: FactTable) -> Column:
     """True for a row that ``table`` cannot hold; never null."""
-    return reduce(or_, (broken for _, _, broken in _rules(table)))
+    return F.expr(" OR ".join(test for _, _, test in _rules(table)))
+
+
+def within_limits(rows: DataFrame, table: FactTable) -> DataFrame:
+    """The rows that ``table`` accepts, as they would be stored."""
+    return conform(rows, table).where(~breaks_limits(table))
 
 
-def split_by_limits(rows: DataFrame, table: FactTable) -> tuple[DataFrame, DataFrame]:
-    """The rows that ``table`` accepts, conformed, and those it refuses, with their ``violations``."""
-    accepted = conform(rows, table).where(~breaks_limits(table))
-    refused = conform(rows, table).where(breaks_limits(table))
-    return accepted, refused.withColumn("violations", _violations(table))
+def with_violations(rows: DataFrame, table: FactTable) -> DataFrame:
+    """The rows that ``table`` refuses, each with the list of its ``violations``."""
+    found = ", ".join(
+        f"IF({test}, struct('{name}' AS column_name, '{rule}' AS rule_name, "
+        f"length({name}) AS length), NULL)"
+        for name, rule, test in _rules(table)
+    )
+    refused = rows.where(breaks_limits(table))
+    return refused.withColumn("violations", F.expr(f"array_compact(array({found}))"))
 
 
 def check_constraints(rows: DataFrame, table: FactTable) -> DataFrame:
     """One row per row and broken limit, with ``column_name``, ``rule_name`` and ``length``."""
-    _, refused = split_by_limits(rows, table)
+    refused = with_violations(conform(rows, table), table)
     return refused.select("*", F.inline("violations")).drop("violations")
 
 
-def _rules(table: FactTable) -> list[tuple[str, str, Column]]:
-    missing = [(name, "missing", F.col(name).isNull()) for name in table.required]
+def _rules(table: FactTable) -> list[tuple[str, str, str]]:
+    """Each rule as its column, its name, and the SQL condition under which a row breaks it."""
+    missing = [(name, "missing", f"{name} IS NULL") for name in (*RUN_KEY, *table.required)]
+    # Bytes are counted in constant time, and characters only where there could be too many.
     too_long = [
-        (name, "too_long", F.col(name).isNotNull() & (F.length(name) > limit))
+        (name, "too_long", f"(octet_length({name}) > {limit} AND length({name}) > {limit}) IS TRUE")
         for name, limit in table.max_lengths.items()
     ]
     return missing + too_long
-
-
-def _violations(table: FactTable) -> Column:
-    def describe(name: str, rule: str) -> Column:
-        length = F.length(name) if rule == "too_long" else F.lit(None).cast("int")
-        return F.struct(
-            F.lit(name).alias("column_name"), F.lit(rule).alias("rule_name"), length.alias("length")
-        )
-
-    found = [F.when(broken, describe(name, rule)) for name, rule, broken in _rules(table)]
-    return F.array_compact(F.array(*found))

@@ -14,7 +14,7 @@ from gridloom.operators.faults import file_verdict
 from gridloom.operators.headers import find_headers, name_columns, split_records
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.pruning import classify_columns, profile_columns, prune_report, survives
-from gridloom.scaling.joins import spread
+from gridloom.scaling.joins import spread, task_count
 from gridloom.scaling.scratch import materialize, write_table
 from gridloom.schemas import PLAN, RUN_KEY, TIMESERIES, FactTable
 from gridloom.sources.folder import read_lines
@@ -22,6 +22,9 @@ from gridloom.sources.manifest import result_files_only
 
 log = logging.getLogger(__name__)
 
+# Headers compress about a hundredfold compared with the column rows made from them.
+_HEADER_BYTES_PER_TASK = 1024 * 1024
+
 _COLUMN_FACTS = [
     "column_no", "name", "is_series", "type_class", "gap_count", "text_count", "min_val", "max_val",
     "group_key", "group_size", "signature", "status", "original",
@@ -74,13 +77,10 @@ class Scan:
         """Per file, its fault and the ``rows_out`` that it gives, without reading lines again."""
         per_line = F.when(F.col("kind") == PLAN.kind, 1).otherwise(F.size(self.surviving_series()))
         rows_out = F.when(F.col("fault").isNull(), F.col("data_lines") * per_line).otherwise(0)
-        return self.files.select(
-            "file_id", "file_name", "kind", *RUN_KEY, "fault", "data_lines", "bad_lines",
-            rows_out.alias("rows_out"),
-        )
+        return self.files.withColumn("rows_out", rows_out).drop("header_no", "columns")
 
 
-def column_named(name: str) -> Column:
+def column_named(name: Column | str) -> Column:
     """The element of a file's ``columns`` with this name, or null."""
     return F.get(F.filter("columns", lambda column: column["name"] == name), 0)
 
@@ -92,8 +92,8 @@ def cell_at(column_no: Column | str) -> Column:
 
 def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:
     """Examine the manifest's result files in two passes over ``lines``: headers, then cells."""
-    lines = spread(lines, "file_id", F.shiftright("line_no", 9))
     headers = materialize(find_headers(result_files_only(manifest), lines, options.sep), "headers")
+    lines = spread(lines, "file_id", F.shiftright("line_no", 9))
     profiles = profile_columns(_cells(headers, lines, options.sep), options.match)
 
     per_file = [name for name in headers.columns if name != "header"]
@@ -101,7 +101,7 @@ def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEF
     columns = (
         headers.select(*per_file, F.posexplode(with_spare).alias("column_no", "heading"))
         .join(profiles, ["file_id", "column_no"], "left")
-        .repartition("file_id")
+        .repartition(task_count(headers, _HEADER_BYTES_PER_TASK), "file_id")
         .transform(name_columns)
         .transform(classify_columns)
         .transform(prune_report)

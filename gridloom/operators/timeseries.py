@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import coerce_numeric, numeric_value
 from gridloom.functions.times import seconds_to_timestamp
+from gridloom.functions.values import evaluated_once
 from gridloom.operators.headers import TIME
 from gridloom.operators.scan import Scan, cell_at, column_named
 from gridloom.schemas import RUN_KEY, SERIES_LABELS, TIMESERIES
@@ -15,9 +16,13 @@ from gridloom.schemas import RUN_KEY, SERIES_LABELS, TIMESERIES
 def timed_records(scan: Scan, files: DataFrame, *per_file: Column | str) -> DataFrame:
     """The data lines of some time-series ``files``, each with its ``ts`` (null for a gap)."""
     records = scan.records(files, column_named(TIME)["column_no"].alias("time_no"), *per_file)
-    seconds = records.withColumn("seconds", coerce_numeric(cell_at("time_no")))
     ts = seconds_to_timestamp(F.col("seconds"), scan.options.start_date)
-    return seconds.withColumn("ts", ts).drop("time_no", "seconds")
+    return (
+        records.withColumn("time_cell", cell_at("time_no"))
+        .withColumn("seconds", coerce_numeric(F.col("time_cell")))
+        .select("*", evaluated_once(ts.alias("ts")))
+        .drop("time_no", "time_cell", "seconds")
+    )
 
 
 def series_layout(scan: Scan) -> Column:
@@ -51,3 +56,22 @@ def timeseries_to_long(scan: Scan) -> DataFrame:
     return unpivot_series(records).select(
         "file_id", "ts", "series_name", *SERIES_LABELS, "raw_val", "val", *RUN_KEY
     )
+
+
+def long_outline(scan: Scan) -> DataFrame:
+    """The long table in outline, from the scan alone: its ``row_count`` per file and series.
+
+    Rows with and without a time are counted apart, and ``ts`` only tells which these are.
+    """
+    untimed = column_named(TIME)["gap_count"]
+    start = F.lit(scan.options.start_date).cast("timestamp_ntz")
+    counts = F.array(
+        F.struct(start.alias("ts"), (F.col("data_lines") - untimed).alias("row_count")),
+        F.struct(F.lit(None).alias("ts"), untimed.alias("row_count")),
+    )
+    return (
+        scan.sound(TIMESERIES)
+        .select("file_id", *RUN_KEY, series_layout(scan), F.inline(counts))
+        .where(F.col("row_count") > 0)
+        .select("file_id", *RUN_KEY, "ts", "row_count", F.inline("layout"))
+    )

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.plans.load import distinct_scenarios, plan_change, screen, upsert_scenarios
+from gridloom.operators.offers import Offer, offer_rows
+from gridloom.plans.load import distinct_scenarios, plan_change, refusals, upsert_scenarios
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
+from gridloom.scaling.tasks import in_parallel
 from gridloom.schemas import REPLACE, RUN_KEY, FactTable
 from gridloom.storage.store import Store
 
+_CALL = [*RUN_KEY, "batch_id"]
+
 
 def load_backlog(store: Store, batches: DataFrame, staged: Mapping[FactTable, DataFrame]) -> None:
     """Leave the store as if ``batches`` were loaded one by one, by ``sent_at`` and ``batch_id``.
@@ -21,29 +27,29 @@ def load_backlog(store: Store, batches: DataFrame, staged: Mapping[FactTable, Da
     backlog is reduced to those and written once, however many calls it holds. A batch without a
     ``load_mode`` takes the fact table's default, and any mode other than ``replace`` appends.
     """
-    accepted, refused = screen(
-        {table: rows.withColumn("source_id", F.col("batch_id")) for table, rows in staged.items()}
+    offers = [offer_rows(rows, table) for table, rows in staged.items()]
+    keys, *lasting_calls = in_parallel(
+        store.spark,
+        partial(upsert_scenarios, store, distinct_scenarios(offers)),
+        *[partial(materialize, effective_calls(offer, batches), "calls") for offer in offers],
     )
-    keys = upsert_scenarios(store, distinct_scenarios(accepted))
     changes = []
-    for table, rows in accepted.items():
-        calls = materialize(effective_calls(rows, batches, table), "calls")
-        lasting = lookup(rows, calls.drop("replaces"), [*RUN_KEY, "batch_id"], "left_semi")
-        changes.append(plan_change(table, lasting, keys, calls.where("replaces")))
-    store.commit(changes, refused)
+    for offer, calls in zip(offers, lasting_calls):
+        lasting = lookup(offer.accepted, calls.select(*_CALL), _CALL, "left_semi")
+        changes.append(plan_change(replace(offer, accepted=lasting), keys, calls.where("replaces")))
+    store.commit(changes, refusals(offers))
 
 
-def effective_calls(rows: DataFrame, batches: DataFrame, table: FactTable) -> DataFrame:
+def effective_calls(offer: Offer, batches: DataFrame) -> DataFrame:
     """The pairs of run key and batch that no later batch replaces, and whether each ``replaces``."""
     calls = (
-        rows.select(*RUN_KEY, "batch_id")
-        .distinct()
+        offer.sources.withColumnRenamed("source_id", "batch_id")
         .join(batches, "batch_id")
         .withColumn("turn", F.struct("sent_at", "batch_id"))
-        .withColumn("replaces", F.coalesce("load_mode", F.lit(table.default_mode)) == REPLACE)
+        .withColumn("replaces", F.coalesce("load_mode", F.lit(offer.table.default_mode)) == REPLACE)
     )
     cutoffs = calls.groupBy(*RUN_KEY).agg(
         F.max(F.when(F.col("replaces"), F.col("turn"))).alias("cutoff")
     )
     lasts = F.col("cutoff").isNull() | (F.col("turn") >= F.col("cutoff"))
-    return calls.join(cutoffs, RUN_KEY).where(lasts).select(*RUN_KEY, "batch_id", "replaces")
+    return calls.join(cutoffs, RUN_KEY).where(lasts).select(*_CALL, "replaces")

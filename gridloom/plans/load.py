@@ -2,40 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.conform import split_by_limits
+from gridloom.operators.offers import Offer, offer_rows
 from gridloom.operators.scenarios import key_ids, number_new_keys, resolve_scenario_id
-from gridloom.operators.stacking import per_kind
+from gridloom.operators.stacking import stack
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.tasks import in_parallel
 from gridloom.schemas import PLAN, REPLACE, RUN_KEY, TIMESERIES, UPLOAD, FactTable
 from gridloom.storage.store import Change, Contents, Store
 
 
+def load_timeseries(store: Store, rows: DataFrame, mode: str = TIMESERIES.default_mode) -> None:
+    """Load long time-series rows; by default they are appended."""
+    load_rows(store, TIMESERIES, rows, mode)
+
+
+def load_plan(store: Store, rows: DataFrame, mode: str = PLAN.default_mode) -> None:
+    """Load plan rows; by default they replace the stored plans of their run keys."""
+    load_rows(store, PLAN, rows, mode)
+
+
+def load_rows(store: Store, table: FactTable, rows: DataFrame, mode: str) -> None:
+    """Load ``rows``, which carry their run key, as one atomic call.
+
+    ``"upload"`` appends without a check for duplicates. ``"replace"`` first removes all facts of the
+    incoming run keys from this table. Rows beyond the limits go to ``refused_table(table)``.
+    """
+    if mode not in (UPLOAD, REPLACE):
+        raise ValueError(f"mode must be {UPLOAD!r} or {REPLACE!r}, not {mode!r}")
+    offer = offer_rows(rows, table)
+    keys = upsert_scenarios(store, distinct_scenarios([offer]))
+    store.commit([plan_change(offer, keys, keys if mode == REPLACE else None)], refusals([offer]))
+
+
+def copy_tables(source: Contents, target: Store, *tables: FactTable) -> None:
+    """Copy the dimension and some fact tables to an empty store. Scenario ids stay as they are."""
+    target.add_scenarios(source.scenarios())
+    target.commit([Change(table, source.facts(table)) for table in tables], {})
+
+
 def refused_table(table: FactTable) -> str:
     """The name of the side table that keeps the rows which ``table`` cannot hold."""
     return f"refused_{table.kind}"
 
 
-def screen(
-    incoming: Mapping[FactTable, DataFrame],
-) -> tuple[dict[FactTable, DataFrame], dict[str, DataFrame]]:
-    """Split incoming rows into the accepted ones, per fact table, and side tables of the others."""
-    accepted, refused = {}, {}
-    for table, rows in incoming.items():
-        accepted[table], refused[refused_table(table)] = split_by_limits(rows, table)
-    return accepted, refused
+def refusals(offers: Iterable[Offer]) -> dict[str, DataFrame]:
+    """The refused rows of offers to different tables, by side table."""
+    return {refused_table(offer.table): offer.refused for offer in offers}
 
 
-def distinct_scenarios(accepted: Mapping[FactTable, DataFrame]) -> DataFrame:
-    """The incoming run keys, with their row counts as ``timeseries_rows`` and ``plan_rows``."""
-    rows = per_kind(lambda table: accepted[table].select(*RUN_KEY), accepted)
-    counts = [F.count_if(F.col("kind") == table.kind).alias(_rows(table)) for table in accepted]
-    return rows.groupBy(*RUN_KEY).agg(*counts)
+def offered_sources(offers: Iterable[Offer]) -> DataFrame:
+    """The ``sources`` of all offers, with their ``kind``."""
+    return stack(offer.sources.withColumn("kind", F.lit(offer.table.kind)) for offer in offers)
+
+
+def distinct_scenarios(offers: Iterable[Offer]) -> DataFrame:
+    """The run keys with accepted rows, and their number as ``timeseries_rows`` and ``plan_rows``."""
+    counts = [
+        F.sum(F.when(F.col("kind") == table.kind, F.col("row_count")).otherwise(0)).alias(_rows(table))
+        for table in (TIMESERIES, PLAN)
+    ]
+    return offered_sources(offers).groupBy(*RUN_KEY).agg(*counts)
 
 
 def upsert_scenarios(store: Store, keys: DataFrame) -> DataFrame:
@@ -44,36 +75,31 @@ def upsert_scenarios(store: Store, keys: DataFrame) -> DataFrame:
     Existing ids never change, and new ones lie above them.
     """
     scenarios = store.scenarios()
-    resolved = materialize(keys.join(key_ids(scenarios), RUN_KEY, "left"), "run-keys")
-    resolved = resolved.withColumn("is_new", F.col("scenario_id").isNull())
-    unknown = resolved.where("is_new")
-    figures = in_parallel(
+    resolved, highest_id = in_parallel(
         store.spark,
-        {
-            "key_count": unknown.count,
-            "highest_id": lambda: max(scenarios.agg(F.max("scenario_id")).first()[0] or 0, 0),
-        },
+        lambda: materialize(keys.join(key_ids(scenarios), RUN_KEY, "left"), "run-keys"),
+        lambda: max(scenarios.agg(F.max("scenario_id")).first()[0] or 0, 0),
     )
-    if figures["key_count"] == 0:
+    resolved = resolved.withColumn("is_new", F.col("scenario_id").isNull())
+    unknown = resolved.where("is_new")
+    if not (key_count := unknown.count()):
         return resolved
-    numbered = number_new_keys(unknown, **figures)
+    numbered = number_new_keys(unknown, key_count, highest_id)
     store.add_scenarios(numbered.select("scenario_id", *RUN_KEY))
     return resolved.where(~F.col("is_new")).unionByName(numbered)
 
 
-def plan_change(
-    table: FactTable, accepted: DataFrame, keys: DataFrame, replacing: DataFrame | None = None
-) -> Change:
-    """The change that stores the ``accepted`` rows of the run ``keys`` from ``upsert_scenarios``.
+def plan_change(offer: Offer, keys: DataFrame, replacing: DataFrame | None = None) -> Change:
+    """The change that stores an offer's accepted rows, given ``keys`` from ``upsert_scenarios``.
 
     Old facts go for the run keys in ``replacing``, but only where new rows take their place: an
     empty or rejected replacement removes nothing.
     """
-    facts = resolve_scenario_id(accepted, keys)
+    facts = resolve_scenario_id(offer.accepted, keys)
     if replacing is None:
-        return Change(table, facts)
-    replaced, _ = split_replace_append(keys.where(F.col(_rows(table)) > 0), replacing)
-    return Change(table, facts, replaced.select("scenario_id"))
+        return Change(offer.table, facts)
+    replaced, _ = split_replace_append(keys.where(F.col(_rows(offer.table)) > 0), replacing)
+    return Change(offer.table, facts, replaced.where(~F.col("is_new")).select("scenario_id"))
 
 
 def split_replace_append(keys: DataFrame, replacing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,36 +108,5 @@ def split_replace_append(keys: DataFrame, replacing: DataFrame) -> tuple[DataFra
     return keys.join(named, RUN_KEY, "left_semi"), keys.join(named, RUN_KEY, "left_anti")
 
 
-def load_rows(store: Store, table: FactTable, rows: DataFrame, mode: str | None = None) -> None:
-    """Load ``rows``, which carry their run key, as one atomic call.
-
-    ``"upload"`` appends without a check for duplicates. ``"replace"`` first removes all facts of the
-    incoming run keys from this table. Rows beyond the limits go to ``refused_table(table)``.
-    """
-    mode = table.default_mode if mode is None else mode
-    if mode not in (UPLOAD, REPLACE):
-        raise ValueError(f"mode must be {UPLOAD!r} or {REPLACE!r}, not {mode!r}")
-    accepted, refused = screen({table: rows})
-    keys = upsert_scenarios(store, distinct_scenarios(accepted))
-    replacing = keys if mode == REPLACE else None
-    store.commit([plan_change(table, accepted[table], keys, replacing)], refused)
-
-
-def load_timeseries(store: Store, rows: DataFrame, mode: str = TIMESERIES.default_mode) -> None:
-    """Load long time-series rows; by default they are appended."""
-    load_rows(store, TIMESERIES, rows, mode)
-
-
-def load_plan(store: Store, rows: DataFrame, mode: str = PLAN.default_mode) -> None:
-    """Load plan rows; by default they replace the stored plans of their run keys."""
-    load_rows(store, PLAN, rows, mode)
-
-
-def copy_tables(source: Contents, target: Store, *tables: FactTable) -> None:
-    """Copy the dimension and some fact tables to an empty store. Scenario ids stay as they are."""
-    target.add_scenarios(source.scenarios())
-    target.commit([Change(table, source.facts(table)) for table in tables], {})
-
-
 def _rows(table: FactTable) -> str:
     return f"{table.kind}_rows"

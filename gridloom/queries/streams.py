@@ -64,7 +64,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per run and signal, kept up to date while readings stream in."""
     warehouse = inputs.empty_warehouse(spark)
     replay_tables(_series(spark, data_dir), partial(monitors.track_daily_figures, warehouse=warehouse))
-    return monitors.current_figures(warehouse, monitors.DAILY_FIGURES)
+    return monitors.DAILY_FIGURES.current(warehouse)
 
 
 def stream_intake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_intake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, batches = inputs.empty_warehouse(spark), read_table(spark, data_dir, "load_batches")
     tables = {**_series(spark, data_dir), **_plans(spark, data_dir)}
     replay_tables(tables, partial(monitors.track_intake, batches=batches, warehouse=warehouse))
-    return monitors.current_figures(warehouse, monitors.HOURLY_INTAKE)
+    return monitors.HOURLY_INTAKE.current(warehouse)
 
 
 def _series(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cells import is_lost_in_coercion
-from gridloom.operators.conform import check_constraints, split_by_limits
+from gridloom.operators.conform import check_constraints, within_limits
 from gridloom.operators.scenarios import key_ids, resolve_scenario_id
 from gridloom.operators.stacking import per_kind, stack
 from gridloom.scaling.joins import lookup
@@ -41,7 +41,7 @@ def coercion_losses(staged: Mapping[FactTable, DataFrame]) -> DataFrame:
 
 def replace_impact(staged_series: DataFrame, stored: Contents) -> DataFrame:
     """Per series of the known run keys, the times that a replace would add, remove or change."""
-    accepted, _ = split_by_limits(staged_series, TIMESERIES)
+    accepted = within_limits(staged_series, TIMESERIES)
     offered = accepted.select(*RUN_KEY).distinct()
     runs = materialize(key_ids(stored.scenarios()).join(offered, RUN_KEY), "runs")
     old = lookup(stored.facts(TIMESERIES), runs.select("scenario_id"), ["scenario_id"], "left_semi")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.conform import split_by_limits
+from gridloom.operators.conform import within_limits
+from gridloom.operators.plan_files import plan_to_table
+from gridloom.operators.scan import Scan
 from gridloom.operators.scenarios import has_run_key, key_ids, with_scenario
 from gridloom.operators.stacking import per_kind, stack
+from gridloom.operators.timeseries import timeseries_to_long
 from gridloom.schemas import PLAN, RUN_KEY, SERIES, TIMESERIES, FactTable
 from gridloom.storage.store import Contents
 
@@ -68,15 +69,16 @@ def scenario_load_status(stored: Contents) -> DataFrame:
     )
 
 
-def reconcile(incoming: Mapping[FactTable, DataFrame], stored: Contents) -> DataFrame:
+def reconcile(scan: Scan, stored: Contents) -> DataFrame:
     """Per kind and run key, compare the rows that a folder gives with the stored ones.
 
     The sides compare as multisets. Both are stacked and counted per distinct row, so repeated rows
     are summed up before the shuffle and never joined with each other.
     """
+    incoming = {TIMESERIES: timeseries_to_long(scan), PLAN: plan_to_table(scan)}
 
     def compare(table: FactTable) -> DataFrame:
-        accepted, _ = split_by_limits(incoming[table], table)
+        accepted = within_limits(incoming[table], table)
         sides = stack(
             rows.select(*RUN_KEY, *table.columns, F.lit(in_folder).alias("in_folder"))
             for rows, in_folder in [(accepted, True), (table_with_run_key(stored, table), False)]
@@ -98,7 +100,7 @@ def reconcile(incoming: Mapping[FactTable, DataFrame], stored: Contents) -> Data
         .when(F.col("missing_rows") + F.col("surplus_rows") == 0, "equal")
         .otherwise("differs")
     )
-    return per_kind(compare, incoming).withColumn("status", status)
+    return per_kind(compare).withColumn("status", status)
 
 
 def _all_facts(stored: Contents) -> DataFrame:

@@ -58,12 +58,18 @@ def lookup(
     return joined.drop("salt")
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks should share work that is costly for its size: at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, estimated_bytes(rows) // bytes_per_task)
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Repartition an input that is too small for its scan to use every core.
 
     A large input is already split finely enough and passes through without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES or 2 * len(rows.inputFiles()) > cores:
         return rows
     return rows.repartition(cores, *by)

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
-Key = TypeVar("Key", bound=Hashable)
-Result = TypeVar("Result")
 
-
-def in_parallel(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small ones do not leave the cluster idle.
 
-    All have ended when this returns or raises. They inherit the caller's job group and pool.
+    Returns their results in order; all have ended by then. They inherit the caller's job group and pool.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = {key: pool.submit(copy_context().run, inherit(job)) for key, job in jobs.items()}
-    return {key: future.result() for key, future in futures.items()}
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -12,6 +12,10 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the aggregate above it one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long rows compress so well that a small shuffle can still hold work for every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One ingest generates more classes than the default cache holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep sketches and collected lists hash-aggregated for longer before falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streams never expire state, because no row counts as too late; keep that state off the heap.

@@ -53,7 +53,7 @@ class Store(Contents):
 
     @abstractmethod
     def side_table(self, name: str) -> DataFrame | None:
-        """Everything appended to a side table; None if it was never written."""
+        """Everything appended to a side table; None while it has no rows."""
 
 
 class DataFolder(Contents):

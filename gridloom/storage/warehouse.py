@@ -12,17 +12,19 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.filesystem import SharedFolder
 from gridloom.scaling.joins import lookup
+from gridloom.scaling.scratch import write_table
 from gridloom.scaling.tasks import in_parallel
 from gridloom.schemas import FACT_TABLES, SCHEMAS, FactTable
 from gridloom.storage.journal import Entry, Journal
 from gridloom.storage.store import Change, Store
 
 _SCENARIOS = "scenarios"
+_ID_COLUMNS = {table.name: table.id_column for table in FACT_TABLES}
 _VOIDED_SCHEMA = "scenario_id bigint, void_through bigint"
 
 
@@ -43,12 +45,13 @@ class Warehouse(Store):
 
         The copy shares the tables' files, which is safe because loads never touch stored files.
         """
-        entry = Entry(folders={name: [SharedFolder(spark, p).uri()] for name, p in tables.items()})
-        warehouse = cls(spark, root)
-        for table in FACT_TABLES:
-            if table.name in tables:
-                highest = warehouse._facts(entry, table).agg(F.max(table.id_column)).first()[0]
-                entry.highest_ids[table.name] = highest or 0
+        entry, warehouse = Entry(), cls(spark, root)
+
+        def share(name: str) -> None:
+            folder = SharedFolder(spark, tables[name]).uri()
+            _list_folder(entry, name, folder, spark.read.schema(SCHEMAS[name]).parquet(folder))
+
+        in_parallel(spark, *[partial(share, name) for name in tables])
         warehouse._journal.append(entry)
         return warehouse
 
@@ -77,24 +80,15 @@ class Warehouse(Store):
     ) -> None:
         """As ``Store.commit``. A ``stream_batch`` is recorded together with its rows."""
         entry = self._journal.latest()
-        outputs, id_watchers = dict(side_tables), {}
+        outputs = dict(side_tables)
         for change in changes:
-            table = change.table
-            highest = entry.highest_ids.setdefault(table.name, 0)
-            id_watchers[table.name] = Observation()
-            outputs[table.name] = _numbered(change, highest).observe(
-                id_watchers[table.name], F.max(table.id_column).alias("highest")
-            )
+            highest = entry.highest_ids.setdefault(change.table.name, 0)
+            outputs[change.table.name] = _numbered(change, highest)
             if change.replaced_ids is not None:
-                outputs[_voided(table)] = change.replaced_ids.select(
+                outputs[_voided(change.table)] = change.replaced_ids.select(
                     "scenario_id", F.lit(highest).cast("long").alias("void_through")
                 )
-
-        for name, folder in self._write(entry, outputs).items():
-            entry.folders.setdefault(name, []).append(folder)
-        for name, watcher in id_watchers.items():
-            if watcher.get["highest"] is not None:
-                entry.highest_ids[name] = watcher.get["highest"]
+        self._add(entry, outputs)
         entry.stream_batches.update([stream_batch] if stream_batch else [])
         self._journal.append(entry)
 
@@ -106,9 +100,9 @@ class Warehouse(Store):
         outputs = {table.name: rows for table, rows in facts.items()}
         if scenarios is not None:
             outputs[_SCENARIOS] = scenarios
-        entry.folders.update({name: [path] for name, path in self._write(entry, outputs).items()})
-        for table in facts:
-            entry.folders.pop(_voided(table), None)
+        for name in [*outputs, *map(_voided, facts)]:
+            entry.folders.pop(name, None)
+        self._add(entry, outputs)
         self._journal.append(entry)
 
     def compact(self) -> None:
@@ -142,12 +136,27 @@ class Warehouse(Store):
     def _read(self, entry: Entry, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*entry.folders.get(name, []))
 
-    def _write(self, entry: Entry, outputs: Mapping[str, DataFrame]) -> dict[str, str]:
+    def _add(self, entry: Entry, outputs: Mapping[str, DataFrame]) -> None:
+        """Write each frame to a new folder of its table, and list the folders in ``entry``."""
         load = f"load-{entry.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        folders = {name: f"{self.root}/tables/{name}/{load}" for name in outputs}
-        writes = {name: partial(rows.write.parquet, folders[name]) for name, rows in outputs.items()}
-        in_parallel(self.spark, writes)
-        return folders
+
+        def write(name: str) -> None:
+            folder = f"{self.root}/tables/{name}/{load}"
+            _list_folder(entry, name, folder, write_table(outputs[name], folder))
+
+        in_parallel(self.spark, *[partial(write, name) for name in outputs])
+
+
+def _list_folder(entry: Entry, name: str, folder: str, rows: DataFrame) -> None:
+    """List a folder under its table, unless it is empty and would only slow readers down."""
+    if name in _ID_COLUMNS:
+        highest = rows.agg(F.max(_ID_COLUMNS[name])).first()[0]
+        if highest is None:
+            return
+        entry.highest_ids[name] = max(highest, entry.highest_ids.get(name, highest))
+    elif rows.isEmpty():
+        return
+    entry.folders.setdefault(name, []).append(folder)
 
 
 def _voided(table: FactTable) -> str:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridloom.operators.offers import offer_files
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.scan import scan_folder
-from gridloom.plans.ingest import FILE_LOG, incoming_rows
+from gridloom.plans.ingest import FILE_LOG
 from gridloom.scaling.scratch import materialize, scratch_scope
 from gridloom.schemas import FACT_TABLES
 from gridloom.sources.folder import discover_files, is_hidden_from_spark, scanned_file_name
@@ -45,12 +46,12 @@ def watch_folder(
 
     def effects(manifest: DataFrame) -> Effects:
         scan = scan_folder(folder, materialize(_catalogued(manifest, catalog), "arrivals"), options)
-        incoming = {table: incoming_rows(scan, table) for table in FACT_TABLES}
+        offers = [offer_files(scan, table) for table in FACT_TABLES]
         if newest_wins:
             dates = scan.files.select("file_id", "modified_at").toDF("source_id", "revised_at")
-            changes, side_tables = keep_newest(warehouse, incoming, dates)
+            changes, side_tables = keep_newest(warehouse, offers, dates)
         else:
-            changes, side_tables = append_all(warehouse, incoming)
+            changes, side_tables = append_all(warehouse, offers)
         return changes, {**side_tables, FILE_LOG: scan.outcomes()}
 
     def on_arrival(names: DataFrame) -> Effects:

@@ -6,6 +6,9 @@ watermark. Each micro-batch appends the figures that it changed to a side table
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +22,45 @@ from gridloom.schemas import PLAN, RUN_KEY, SERIES_LABELS, TIMESERIES, FactTable
 from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming.delivery import deliver
 
-DAILY_FIGURES, HOURLY_INTAKE = "daily_figures", "hourly_intake"
 
-_KEYS = {
-    DAILY_FIGURES: [*RUN_KEY, *SERIES_LABELS, "day_date"],
-    HOURLY_INTAKE: ["kind", "hour_start"],
-}
+@dataclass(frozen=True)
+class TrackedTable:
+    """A side table of running figures, with the types of its ``keys`` and ``figures``."""
+
+    name: str
+    keys: Mapping[str, str]
+    figures: Mapping[str, str]
+
+    def current(self, warehouse: Warehouse) -> DataFrame:
+        """The newest version of each row, which is the one that has counted the most rows."""
+        versions = warehouse.side_table(self.name)
+        if versions is None:
+            columns = {**self.keys, **self.figures}.items()
+            return warehouse.spark.createDataFrame([], ", ".join(map(" ".join, columns)))
+        newest = [F.max_by(name, "row_count").alias(name) for name in self.figures]
+        return versions.groupBy(*self.keys).agg(*newest)
+
+    def track(self, figures: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
+        """Append each change of a streaming aggregate to this table."""
+        return deliver(
+            figures, warehouse, self.name, lambda changed: ([], {self.name: changed}), every, "update"
+        )
+
+
+DAILY_FIGURES = TrackedTable(
+    "daily_figures",
+    keys={**dict.fromkeys([*RUN_KEY, *SERIES_LABELS], "string"), "day_date": "date"},
+    figures={
+        **dict.fromkeys(["row_count", "finite_count"], "bigint"),
+        **dict.fromkeys(["mean_val", "min_val", "max_val"], "double"),
+    },
+)
+
+HOURLY_INTAKE = TrackedTable(
+    "hourly_intake",
+    keys={"kind": "string", "hour_start": "timestamp_ntz"},
+    figures=dict.fromkeys(["row_count", "late_rows", "over_limit_rows", "non_numeric_rows"], "bigint"),
+)
 
 
 def track_daily_figures(
@@ -34,7 +70,7 @@ def track_daily_figures(
     figures = (
         conform(series.where(F.col("ts").isNotNull()), TIMESERIES)
         .withColumns({"day_date": F.col("ts").cast("date"), "val": finite(F.col("val"))})
-        .groupBy(*_KEYS[DAILY_FIGURES])
+        .groupBy(*DAILY_FIGURES.keys)
         .agg(
             F.count("*").alias("row_count"),
             F.count("val").alias("finite_count"),
@@ -43,7 +79,7 @@ def track_daily_figures(
             F.max("val").alias("max_val"),
         )
     )
-    return _track(figures, warehouse, DAILY_FIGURES, every)
+    return DAILY_FIGURES.track(figures, warehouse, every)
 
 
 def track_intake(
@@ -70,7 +106,7 @@ def track_intake(
         per_kind(checked)
         .join(batches.select("batch_id", "sent_at"), "batch_id", "left")
         .withColumn("hour_start", hour_start(F.col("received_at")))
-        .groupBy(*_KEYS[HOURLY_INTAKE])
+        .groupBy(*HOURLY_INTAKE.keys)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(is_late).alias("late_rows"),
@@ -78,17 +114,4 @@ def track_intake(
             F.count_if("non_numeric").alias("non_numeric_rows"),
         )
     )
-    return _track(figures, warehouse, HOURLY_INTAKE, every)
-
-
-def current_figures(warehouse: Warehouse, name: str) -> DataFrame:
-    """The newest version of each row of a tracked table, which is the one that counts most rows."""
-    versions, keys = warehouse.side_table(name), _KEYS[name]
-    if versions is None:
-        raise LookupError(f"no stream has written {name} yet")
-    figures = [column for column in versions.columns if column not in keys]
-    return versions.groupBy(*keys).agg(*[F.max_by(c, "row_count").alias(c) for c in figures])
-
-
-def _track(figures: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    return deliver(figures, warehouse, name, lambda changed: ([], {name: changed}), every, "update")
+    return HOURLY_INTAKE.track(figures, warehouse, every)

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.scaling.scratch import scratch_path
-from gridloom.scaling.tasks import in_parallel
 from gridloom.sinks.folder import restore_archive
 
 PORTIONS = 3
@@ -28,13 +26,8 @@ def replay_tables(
     inboxes = {name: scratch_path(spark, "inbox") for name in tables}
     for number in range(portions):
         due = _portion_no(F.col("received_at"), portions) == number
-        in_parallel(
-            spark,
-            {
-                name: partial(rows.where(due).write.parquet, inboxes[name], mode="append")
-                for name, rows in tables.items()
-            },
-        )
+        for name, rows in tables.items():
+            rows.where(due).write.parquet(inboxes[name], mode="append")
         streams = {
             name: spark.readStream.schema(rows.schema).parquet(inboxes[name])
             for name, rows in tables.items()

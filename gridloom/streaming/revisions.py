@@ -1,19 +1,25 @@
-"""Keep each run at its newest revision, in whatever order the revisions arrive."""
+"""The two ways in which a stream loads rows: all of them, or each run's newest revision only."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.stacking import per_kind
-from gridloom.plans.load import distinct_scenarios, plan_change, screen, upsert_scenarios
+from gridloom.operators.offers import Offer
+from gridloom.plans.load import (
+    distinct_scenarios,
+    offered_sources,
+    plan_change,
+    refusals,
+    upsert_scenarios,
+)
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.tasks import in_parallel
-from gridloom.schemas import RUN_KEY, FactTable
+from gridloom.schemas import RUN_KEY
 from gridloom.storage.store import Store
 from gridloom.streaming.delivery import Effects
 
@@ -21,51 +27,45 @@ from gridloom.streaming.delivery import Effects
 REVISIONS = "revisions"
 
 _RUN = ["kind", *RUN_KEY]
+_SOURCE = [*RUN_KEY, "source_id"]
 
 
-def append_all(store: Store, incoming: Mapping[FactTable, DataFrame]) -> Effects:
-    """Add all incoming rows within the limits, creating scenarios on the way."""
-    accepted, refused = screen(incoming)
-    keys = upsert_scenarios(store, distinct_scenarios(accepted))
-    return [plan_change(table, rows, keys) for table, rows in accepted.items()], refused
+def append_all(store: Store, offers: Sequence[Offer]) -> Effects:
+    """Add all rows within the limits, creating scenarios on the way."""
+    keys = upsert_scenarios(store, distinct_scenarios(offers))
+    return [plan_change(offer, keys) for offer in offers], refusals(offers)
 
 
-def keep_newest(store: Store, incoming: Mapping[FactTable, DataFrame], dates: DataFrame) -> Effects:
+def keep_newest(store: Store, offers: Sequence[Offer], dates: DataFrame) -> Effects:
     """Per kind and run key, keep just the rows of the newest source that has rows within the limits.
 
-    Rows name their source in ``source_id``, and ``dates`` gives each source's ``revised_at``; the
-    higher id wins a tie. A newer source replaces what is stored, further rows of the current one are
-    added, and rows of older ones are left out.
+    ``dates`` gives the ``revised_at`` of each ``source_id``, and the higher id wins a tie. A newer
+    source replaces what is stored, further rows of the current one are added, and rows of older ones
+    are left out. So the order of arrival does not matter.
     """
-    accepted, refused = screen(incoming)
-    found = in_parallel(
+    keys, winners = in_parallel(
         store.spark,
-        {
-            "keys": lambda: upsert_scenarios(store, distinct_scenarios(accepted)),
-            "winners": partial(materialize, _winners(store, accepted, dates), "winners"),
-        },
+        lambda: upsert_scenarios(store, distinct_scenarios(offers)),
+        lambda: materialize(_winners(store, offers, dates), "winners"),
     )
     changes = []
-    for table, rows in accepted.items():
-        winners = found["winners"].where(F.col("kind") == table.kind)
-        source = [*RUN_KEY, "source_id"]
-        current = lookup(rows, winners.select(*source), source, "left_semi")
-        changes.append(plan_change(table, current, found["keys"], winners.where("is_newer")))
-    promoted = found["winners"].where("is_newer").select(*_RUN, "revised_at", "source_id")
-    return changes, {**refused, REVISIONS: promoted}
+    for offer in offers:
+        of_kind = winners.where(F.col("kind") == offer.table.kind)
+        current = lookup(offer.accepted, of_kind.select(*_SOURCE), _SOURCE, "left_semi")
+        changes.append(plan_change(replace(offer, accepted=current), keys, of_kind.where("is_newer")))
+    return changes, {**refusals(offers), REVISIONS: winners.where("is_newer").drop("is_newer")}
 
 
-def _winners(store: Store, accepted: Mapping[FactTable, DataFrame], dates: DataFrame) -> DataFrame:
+def _winners(store: Store, offers: Sequence[Offer], dates: DataFrame) -> DataFrame:
     """The newest incoming source of each run, unless the stored one is newer still."""
     newest = F.max(F.struct("revised_at", "source_id"))
-    sources = per_kind(lambda table: accepted[table].select(*RUN_KEY, "source_id"), accepted)
-    offers = sources.distinct().join(dates, "source_id").groupBy(*_RUN).agg(newest.alias("offered"))
+    best = offered_sources(offers).join(dates, "source_id").groupBy(*_RUN).agg(newest.alias("offered"))
     revisions = store.side_table(REVISIONS)
     if revisions is None:
-        return offers.select(*_RUN, "offered.*", F.lit(True).alias("is_newer"))
+        return best.select(*_RUN, "offered.*", F.lit(True).alias("is_newer"))
     offered, stored = F.col("offered"), F.col("stored")
     return (
-        offers.join(revisions.groupBy(*_RUN).agg(newest.alias("stored")), _RUN, "left")
+        best.join(revisions.groupBy(*_RUN).agg(newest.alias("stored")), _RUN, "left")
         .where(stored.isNull() | (offered >= stored))
         .select(*_RUN, "offered.*", (~offered.eqNullSafe(stored)).alias("is_newer"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridloom.operators.offers import offer_rows
 from gridloom.schemas import PLAN, RUN_KEY, SERIES_LABELS, TIMESERIES
 from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming.delivery import Effects, deliver, start
@@ -20,9 +21,9 @@ def append_timeseries(
     """Append a stream of long rows. A new run key gets its id when it is first seen."""
 
     def effects(rows: DataFrame) -> Effects:
-        return append_all(warehouse, {TIMESERIES: rows})
+        return append_all(warehouse, [offer_rows(rows, TIMESERIES)])
 
-    return deliver(_with_source(series), warehouse, "append_timeseries", effects, every)
+    return deliver(series, warehouse, "append_timeseries", effects, every)
 
 
 def replace_plans(
@@ -32,9 +33,9 @@ def replace_plans(
     dates = batches.select(F.col("batch_id").alias("source_id"), F.col("sent_at").alias("revised_at"))
 
     def effects(rows: DataFrame) -> Effects:
-        return keep_newest(warehouse, {PLAN: rows}, dates)
+        return keep_newest(warehouse, [offer_rows(rows, PLAN)], dates)
 
-    return deliver(_with_source(plans), warehouse, "replace_plans", effects, every)
+    return deliver(plans, warehouse, "replace_plans", effects, every)
 
 
 def drop_redeliveries(
@@ -47,7 +48,3 @@ def drop_redeliveries(
     """
     first_seen = series.select(*READING).dropDuplicates()
     return start(first_seen.writeStream.format("parquet").option("path", path), checkpoint, every)
-
-
-def _with_source(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("source_id", F.col("batch_id"))
