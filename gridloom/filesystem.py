@@ -57,11 +57,11 @@ class SharedFolder:
         return self._path_class(f"{self.path}/{name}")
 
 
-class TemporaryFolder(SharedFolder):
+class OwnFolder(SharedFolder):
     """A newly made, uniquely named folder. It is the only thing the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/gridloom-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str = "gridloom") -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.create()
 
     def remove(self) -> None:

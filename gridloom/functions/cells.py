@@ -55,6 +55,12 @@ def quote(text: Column, sep: str) -> Column:
     return F.when(needs_quotes, quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
+def join_fields(texts: Column, sep: str) -> Column:
+    """The line that holds an array of texts. A lone gap is quoted, or the line would be blank."""
+    line = F.array_join(F.transform(texts, lambda text: quote(text, sep)), sep)
+    return F.coalesce(F.nullif(line, F.lit("")), F.lit('""'))
+
+
 def cell_text(field: Column) -> Column:
     """The unquoted, untrimmed text of a field, or null for a gap."""
     text = unquote(field)

@@ -88,12 +88,16 @@ def component_groups(columns: DataFrame) -> DataFrame:
     return keyed.withColumn("group_size", size.cast("int"))
 
 
+def match_class() -> Column:
+    """Series match only within a class: truth values count as integers, and integers are no floats."""
+    return F.when(F.col("type_class") == "boolean", "integer").otherwise(F.col("type_class"))
+
+
 def prune_report(columns: DataFrame) -> DataFrame:
     """Give each classified column its ``status``, and name the series that a duplicate repeats.
 
     A series alone in its group is always kept. Otherwise one that is all 0 or all 1 is constant.
-    Among the rest, the leftmost of those with the same class and signature is kept. Truth values
-    count as integers, and an integer series never matches a float one.
+    Among the rest, the leftmost of those with the same class and signature is kept.
     """
     prunable = (F.col("group_size") > 1) & (F.col("data_lines") > 0)
     constant = (
@@ -102,8 +106,7 @@ def prune_report(columns: DataFrame) -> DataFrame:
         & (F.col("min_value") == F.col("max_value"))
         & F.col("min_value").isin(0.0, 1.0)
     )
-    match_class = F.when(F.col("type_class") == "boolean", "integer").otherwise(F.col("type_class"))
-    alike = Window.partitionBy("file_id", "group_key", match_class, "signature").orderBy("column_no")
+    alike = Window.partitionBy("file_id", "group_key", match_class(), "signature").orderBy("column_no")
     matched = component_groups(columns).withColumn(
         "leftmost", F.first(F.struct("column_no", "name", "type_class")).over(alike)
     )

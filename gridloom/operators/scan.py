@@ -36,8 +36,8 @@ class Scan:
     """What is known about a set of result files, and the lines to read rows from.
 
     ``files`` has one row per time-series or plan file: its manifest columns, ``data_lines``,
-    ``fault`` (null if sound), ``bad_lines``, and ``columns``, which describes every column but the
-    filler, from left to right.
+    ``fault`` (null if sound), ``bad_lines``, its unnamed ``filler`` columns, and ``columns``, which
+    describes all the others from left to right.
     """
 
     files: DataFrame
@@ -77,7 +77,7 @@ class Scan:
         """Per file, its fault and the ``rows_out`` that it gives, without reading lines again."""
         per_line = F.when(F.col("kind") == PLAN.kind, 1).otherwise(F.size(self.surviving_series()))
         rows_out = F.when(F.col("fault").isNull(), F.col("data_lines") * per_line).otherwise(0)
-        return self.files.withColumn("rows_out", rows_out).drop("header_no", "columns")
+        return self.files.withColumn("rows_out", rows_out).drop("header_no", "columns", "filler")
 
 
 def column_named(name: Column | str) -> Column:
@@ -107,11 +107,15 @@ def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEF
         .transform(prune_report)
     )
     facts = F.struct(*_COLUMN_FACTS, *split_series_name(F.col("name")))
+    filler = F.struct("column_no", "heading", F.col("filled").alias("filled_cells"))
+    is_dropped = F.col("is_filler") & F.col("heading").isNotNull()
     files = columns.groupBy(*per_file).agg(
         file_verdict().alias("verdict"),
         F.sort_array(F.collect_list(F.when(~F.col("is_filler"), facts))).alias("columns"),
+        F.collect_list(F.when(is_dropped, filler)).alias("filler"),
     )
-    return Scan(materialize(files.select(*per_file, "verdict.*", "columns"), "files"), lines, options)
+    files = files.select(*per_file, "verdict.*", "columns", "filler")
+    return Scan(materialize(files, "files"), lines, options)
 
 
 def scan_folder(folder: str, manifest: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:

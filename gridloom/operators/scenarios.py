@@ -53,8 +53,3 @@ def with_scenario(facts: DataFrame, scenarios: DataFrame) -> DataFrame:
 def loaded_scenarios(facts: DataFrame) -> DataFrame:
     """The ids that have at least one fact."""
     return facts.select("scenario_id").distinct()
-
-
-def orphan_facts(facts: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """The facts that break the foreign key, which files cannot enforce as a database does."""
-    return lookup(facts, scenarios.select("scenario_id"), ["scenario_id"], "left_anti")

@@ -40,7 +40,7 @@ def load_rows(store: Store, table: FactTable, rows: DataFrame, mode: str) -> Non
 
 
 def copy_tables(source: Contents, target: Store, *tables: FactTable) -> None:
-    """Copy the dimension and some fact tables to an empty store. Scenario ids stay as they are."""
+    """Copy the dimension and some fact tables to an empty store. All ids stay as they are."""
     target.add_scenarios(source.scenarios())
     target.commit([Change(table, source.facts(table)) for table in tables], {})
 
@@ -95,7 +95,7 @@ def plan_change(offer: Offer, keys: DataFrame, replacing: DataFrame | None = Non
     Old facts go for the run keys in ``replacing``, but only where new rows take their place: an
     empty or rejected replacement removes nothing.
     """
-    facts = resolve_scenario_id(offer.accepted, keys)
+    facts = resolve_scenario_id(offer.accepted.drop("scenario_id", offer.table.id_column), keys)
     if replacing is None:
         return Change(offer.table, facts)
     replaced, _ = split_replace_append(keys.where(F.col(_rows(offer.table)) > 0), replacing)

@@ -4,9 +4,7 @@ SELECT *,
             THEN try_cast(trim(cell) AS DOUBLE) + 0 END AS number
 FROM (
     SELECT file_id, row_no, column_no, column_name,
-           CASE WHEN fields[column_no + 1] NOT IN (
-                    '', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>',
-                    '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+           CASE WHEN fields[column_no + 1] NOT IN (SELECT marker FROM gap_markers)
                 THEN fields[column_no + 1] END AS cell
     FROM split_lines JOIN named_columns USING (file_id)
     WHERE row_no > 0

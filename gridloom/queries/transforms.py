@@ -32,6 +32,16 @@ def timeseries_to_long_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     return _long_rows(spark, data_dir, ReadOptions(match=ALIGNED)).drop("raw_val")
 
 
+def drop_constant_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long table without idle series, which are all 0 or all 1; copies stay."""
+    return _long_rows(spark, data_dir, ReadOptions(remove_duplicates=False))
+
+
+def drop_duplicate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long table without copied series; idle ones stay, even if they equal each other."""
+    return _long_rows(spark, data_dir, ReadOptions(remove_zeros=False))
+
+
 def plan_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plan files as one table; cells of non-standard columns are listed as ``name=cell``."""
     rows = plan_files.plan_to_table(inputs.scan_real_files(spark, data_dir, PLAN))

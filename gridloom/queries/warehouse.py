@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.plans import repair
 from gridloom.queries import inputs
-from gridloom.reports import stored, time_axes
+from gridloom.reports import runs, stored, time_axes
 from gridloom.scaling.scratch import scratch_path, write_table
 from gridloom.schemas import FACT_TABLES
 from gridloom.storage.store import DataFolder
@@ -48,3 +48,15 @@ def dedupe_timeseries_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair run keys that stand twice in the dimension, and report what moved."""
     return repair.merge_duplicate_scenarios(inputs.warehouse_copy(spark, data_dir, *FACT_TABLES))
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with a repeated id, without a scenario, or beyond the limits."""
+    return stored.integrity(DataFolder(spark, data_dir))
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the facts in scenario order for faster reads, and count what the new files hold."""
+    warehouse = inputs.warehouse_copy(spark, data_dir, *FACT_TABLES)
+    warehouse.compact()
+    return runs.stored_figures(warehouse)

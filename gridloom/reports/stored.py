@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.conform import within_limits
+from gridloom.operators.conform import breaks_limits, within_limits
 from gridloom.operators.plan_files import plan_to_table
 from gridloom.operators.scan import Scan
 from gridloom.operators.scenarios import has_run_key, key_ids, with_scenario
 from gridloom.operators.stacking import per_kind, stack
 from gridloom.operators.timeseries import timeseries_to_long
+from gridloom.scaling.joins import lookup
 from gridloom.schemas import PLAN, RUN_KEY, SERIES, TIMESERIES, FactTable
 from gridloom.storage.store import Contents
 
@@ -69,6 +70,23 @@ def scenario_load_status(stored: Contents) -> DataFrame:
     )
 
 
+def integrity(stored: Contents) -> DataFrame:
+    """Per fact table with rows, the breaches of what a database enforces and plain files cannot."""
+
+    def check(table: FactTable) -> DataFrame:
+        facts = lookup(stored.facts(table), stored.scenarios(), ["scenario_id"], "left")
+        return facts.withColumn("is_orphan", F.col("duration").isNull()).fillna("", RUN_KEY).select(
+            F.col(table.id_column).alias("fact_id"), "is_orphan", breaks_limits(table).alias("too_much")
+        )
+
+    return per_kind(check).groupBy("kind").agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct("fact_id")).alias("repeated_ids"),
+        F.count_if("is_orphan").alias("orphan_rows"),
+        F.count_if("too_much").alias("over_limit_rows"),
+    )
+
+
 def reconcile(scan: Scan, stored: Contents) -> DataFrame:
     """Per kind and run key, compare the rows that a folder gives with the stored ones.
 

@@ -14,8 +14,8 @@ from gridloom.scaling.scratch import materialize
 # A key outside the largest thousand holds under a thousandth of the rows and joins unsalted.
 _SALTED_KEYS = 1_000
 
-# Spark does not split an input into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Below this many bytes per core, an input has too few row groups to be shared out evenly.
+_EVEN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -70,6 +70,6 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     A large input is already split finely enough and passes through without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES or 2 * len(rows.inputFiles()) > cores:
+    if estimated_bytes(rows) >= cores * _EVEN_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *by)

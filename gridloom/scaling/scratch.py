@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.filesystem import TemporaryFolder
+from gridloom.filesystem import OwnFolder
 from gridloom.session import is_local
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables of a block when it ends, as a long-running stream must."""
-    folder = TemporaryFolder(spark, checkpoint_dir(spark))
+    folder = OwnFolder(spark, checkpoint_dir(spark))
     token = _scope.set(folder.path)
     try:
         yield
@@ -65,7 +65,7 @@ def _application_folder(spark: SparkSession) -> str:
     parent = checkpoint_dir(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
-        folder = TemporaryFolder(spark, parent)
+        folder = OwnFolder(spark, parent)
         folder.remove_at_exit()
         _application_folders[key] = folder.path
     return _application_folders[key]

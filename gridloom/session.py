@@ -12,8 +12,11 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the aggregate above it one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Long rows compress so well that a small shuffle can still hold work for every core.
+    # Long rows compress so well that a small file or shuffle can still hold work for every core.
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A micro-batch of new files is not worth one listing task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One ingest generates more classes than the default cache holds, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep sketches and collected lists hash-aggregated for longer before falling back to a sort.

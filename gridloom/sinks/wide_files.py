@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.cells import cell_text, quote, split_fields, unquote
+from gridloom.functions.cells import cell_text, join_fields, quote, split_fields, unquote
 from gridloom.functions.names import TIMESERIES_ENDING, join_series_name
 from gridloom.functions.times import DAY, DEFAULT_START_DATE, SECOND, floor_div, to_micros
 from gridloom.operators.headers import TIME, line_block
@@ -23,16 +23,10 @@ def write_pruned_files(scan: Scan, folder: str) -> None:
     sep = scan.options.sep
     columns = F.array_prepend(scan.surviving_series(), column_named(TIME))
     files = scan.sound(TIMESERIES).withColumnRenamed("file_name", "file_path")
-
-    def line(texts: Column) -> Column:
-        joined = F.array_join(F.transform(texts, lambda text: quote(text, sep)), sep)
-        # A lone gap is quoted, or its line would count as blank.
-        return F.coalesce(F.nullif(joined, F.lit("")), F.lit('""')).alias("line_text")
-
-    headers = files.select("file_path", F.col("header_no").alias("line_no"), line(columns["name"]))
+    headers = files.select("file_path", "header_no", join_fields(columns["name"], sep))
     records = scan.records(files, "file_path", columns["column_no"].alias("places"))
-    data = records.select("file_path", "line_no", line(F.transform("places", cell_at)))
-    write_folder(headers.unionByName(data), folder)
+    data = records.select("file_path", "line_no", join_fields(F.transform("places", cell_at), sep))
+    write_folder(headers.union(data).toDF("file_path", "line_no", "line_text"), folder)
 
 
 def read_wide_files(folder: str, ids: DataFrame, sep: str = ";") -> DataFrame:

@@ -6,12 +6,14 @@ the others. Files are therefore read as plain lines, in one scan, and headers ar
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gridloom.filesystem import SharedFolder
 from gridloom.functions.times import floor_div, from_micros
@@ -33,10 +35,19 @@ def file_id(file_name: Column) -> Column:
     return F.xxhash64(file_name)
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row of a Spark file source comes from, decoded."""
-    encoded = F.substring_index(F.col("_metadata.file_path"), "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def load_csv_files(reader: DataFrameReader | DataStreamReader, uri: str, *columns: Column) -> DataFrame:
+    """Read the CSV files directly in a folder with a Spark file source, each row with its ``file_name``.
+
+    Subfolders are looked up and then filtered out. Otherwise one named like ``year=2019`` would make
+    Spark take the folder for a partitioned table and overlook the files at its top.
+    """
+    literal = re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", uri)
+    rows = reader.load(literal, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    parent = uri.partition(":")[2].strip("/")
+    at_top = path.endswith(F.concat(F.lit(f"/{parent}/"), name))
+    return rows.where(at_top).select(name.alias("file_name"), *columns)
 
 
 def is_hidden_from_spark(file_name: Column) -> Column:
@@ -92,11 +103,12 @@ def _scan_lines(spark: SparkSession, folder: str, name_hashes: list[int]) -> Dat
     if not name_hashes:
         return spark.createDataFrame([], "name_hash bigint, line_no bigint, line_text string")
     split_unit = floor_div(F.col("_metadata.file_size"), _MAX_SPLITS) + 1
-    splits = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        file_id(scanned_file_name()).alias("name_hash"),
+    splits = load_csv_files(
+        spark.read.format("text"),
+        SharedFolder(spark, folder).uri(),
         floor_div(F.col("_metadata.file_block_start"), split_unit).alias("split_no"),
         F.col("value").alias("line_text"),
-    )
+    ).withColumn("name_hash", file_id(F.col("file_name")))
     # The hash derives from file metadata alone, so Spark applies this filter to its listing.
     chosen = splits.where(f"name_hash IN ({', '.join(f'{number}L' for number in name_hashes)})")
     row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)

@@ -36,14 +36,14 @@ class Journal:
 
     def latest(self) -> Entry:
         """A fresh copy of the newest entry."""
-        if self._latest_seen is None:
+        number = self._latest_seen
+        if number is None:
             names = [name for name in self._folder.names() if name.endswith(".json")]
-            self._latest_seen = int(names[-1].removesuffix(".json")) if names else 0
-        while self._folder.exists(_file_name(self._latest_seen + 1)):
-            self._latest_seen += 1
-        if self._latest_seen == 0:
-            return Entry()
-        return Entry(**json.loads(self._folder.read_text(_file_name(self._latest_seen))))
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while self._folder.exists(_file_name(number + 1)):
+            number += 1
+        self._latest_seen = number
+        return Entry(**json.loads(self._folder.read_text(_file_name(number)))) if number else Entry()
 
     def append(self, entry: Entry) -> None:
         """Record an edited copy of ``latest()``. This fails if another writer came in between."""

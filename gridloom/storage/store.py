@@ -9,13 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators.scenarios import loaded_scenarios
-from gridloom.schemas import FactTable
-from gridloom.sources.tables import read_table
+from gridloom.schemas import FACT_TABLES, FactTable
+from gridloom.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
 class Change:
-    """New ``facts`` for one table, and the ids whose old facts in that table they replace."""
+    """New ``facts`` for one table, and the ids whose old facts in that table they replace.
+
+    The store numbers the facts, unless they are copied into an empty table with their own ids.
+    """
 
     table: FactTable
     facts: DataFrame
@@ -68,3 +71,11 @@ class DataFolder(Contents):
 
     def facts(self, table: FactTable) -> DataFrame:
         return read_table(self.spark, self.data_dir, table.name)
+
+
+def write_snapshot(stored: Contents, data_dir: str) -> DataFolder:
+    """Write the current dimension and facts as the plain Parquet tables of a new data folder."""
+    stored.scenarios().write.parquet(table_path(data_dir, "scenarios"))
+    for table in FACT_TABLES:
+        stored.facts(table).write.parquet(table_path(data_dir, table.name))
+    return DataFolder(stored.spark, data_dir)

@@ -8,16 +8,14 @@ large the warehouse, and needs no folder per scenario. No stored file is ever ch
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.filesystem import SharedFolder
+from gridloom.filesystem import OwnFolder, SharedFolder
 from gridloom.scaling.joins import lookup
-from gridloom.scaling.scratch import write_table
 from gridloom.scaling.tasks import in_parallel
 from gridloom.schemas import FACT_TABLES, SCHEMAS, FactTable
 from gridloom.storage.journal import Entry, Journal
@@ -111,7 +109,7 @@ class Warehouse(Store):
         for table in FACT_TABLES:
             order = ["scenario_id", *table.labels, table.id_column]
             ordered[table] = self.facts(table).repartitionByRange(*order).sortWithinPartitions(*order)
-        self.rewrite(ordered)
+        self.rewrite(ordered, self.scenarios())
 
     def unused_folders(self) -> list[str]:
         """Folders that failed loads and rewrites have left behind, for an operator to expire."""
@@ -138,25 +136,28 @@ class Warehouse(Store):
 
     def _add(self, entry: Entry, outputs: Mapping[str, DataFrame]) -> None:
         """Write each frame to a new folder of its table, and list the folders in ``entry``."""
-        load = f"load-{entry.number + 1:06d}-{uuid.uuid4().hex[:8]}"
 
         def write(name: str) -> None:
-            folder = f"{self.root}/tables/{name}/{load}"
-            _list_folder(entry, name, folder, write_table(outputs[name], folder))
+            folder = OwnFolder(self.spark, f"{self.root}/tables/{name}", f"load-{entry.number + 1:06d}")
+            outputs[name].write.parquet(folder.path, mode="append")
+            written = self.spark.read.schema(outputs[name].schema).parquet(folder.path)
+            if not _list_folder(entry, name, folder.path, written):
+                folder.remove()
 
         in_parallel(self.spark, *[partial(write, name) for name in outputs])
 
 
-def _list_folder(entry: Entry, name: str, folder: str, rows: DataFrame) -> None:
-    """List a folder under its table, unless it is empty and would only slow readers down."""
+def _list_folder(entry: Entry, name: str, folder: str, rows: DataFrame) -> bool:
+    """List a folder under its table, and say so, unless it has no rows."""
     if name in _ID_COLUMNS:
         highest = rows.agg(F.max(_ID_COLUMNS[name])).first()[0]
         if highest is None:
-            return
+            return False
         entry.highest_ids[name] = max(highest, entry.highest_ids.get(name, highest))
     elif rows.isEmpty():
-        return
+        return False
     entry.folders.setdefault(name, []).append(folder)
+    return True
 
 
 def _voided(table: FactTable) -> str:
@@ -164,9 +165,10 @@ def _voided(table: FactTable) -> str:
 
 
 def _numbered(change: Change, highest_id: int) -> DataFrame:
-    fact_id = F.monotonically_increasing_id() + highest_id + 1
     table, facts = change.table, change.facts
-    source_id = F.col("source_id") if "source_id" in facts.columns else F.lit(None).cast("long")
-    return facts.select(
-        fact_id.alias(table.id_column), *table.columns, "scenario_id", source_id.alias("source_id")
-    )
+    defaults = {
+        table.id_column: F.monotonically_increasing_id() + highest_id + 1,
+        "source_id": F.lit(None).cast("long"),
+    }
+    absent = {name: value for name, value in defaults.items() if name not in facts.columns}
+    return facts.withColumns(absent).select(table.id_column, *table.columns, "scenario_id", "source_id")

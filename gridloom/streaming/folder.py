@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridloom.filesystem import SharedFolder
 from gridloom.operators.offers import offer_files
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.scan import scan_folder
 from gridloom.plans.ingest import FILE_LOG
 from gridloom.scaling.scratch import materialize, scratch_scope
 from gridloom.schemas import FACT_TABLES
-from gridloom.sources.folder import discover_files, is_hidden_from_spark, scanned_file_name
+from gridloom.sources.folder import discover_files, is_hidden_from_spark, load_csv_files
 from gridloom.sources.manifest import result_files_only
 from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming.delivery import Effects, deliver
 from gridloom.streaming.revisions import append_all, keep_newest
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def watch_folder(
     folder: str,
@@ -42,7 +45,7 @@ def watch_folder(
         every: How often to look for files; by default the stream catches up and stops.
         files_per_batch: The most files that one micro-batch takes up.
     """
-    spark = warehouse.spark
+    spark, hidden = warehouse.spark, is_hidden_from_spark(F.col("file_name"))
 
     def effects(manifest: DataFrame) -> Effects:
         scan = scan_folder(folder, materialize(_catalogued(manifest, catalog), "arrivals"), options)
@@ -55,33 +58,30 @@ def watch_folder(
         return changes, {**side_tables, FILE_LOG: scan.outcomes()}
 
     def on_arrival(names: DataFrame) -> Effects:
-        manifest = discover_files(spark, folder)
-        announced = manifest.where(~_is_unannounced()).join(names, "file_name", "left_semi")
-        return effects(announced.unionByName(_overlooked(manifest, warehouse)))
-
-    overlooked = _overlooked(discover_files(spark, folder), warehouse)
-    if not overlooked.where(is_hidden_from_spark(F.col("file_name"))).isEmpty():
+        # Spark's file source gives no row for an empty file either, so those join the next batch.
+        due = F.col("announced") | hidden | (F.col("file_size") == 0)
+        announced = names.withColumn("announced", F.lit(True))
+        waiting = _waiting_files(folder, warehouse).join(announced, "file_name", "left")
+        return effects(waiting.where(due).drop("announced"))
+
+    # Files that Spark hides start no micro-batch, so any that are waiting are loaded first.
+    overlooked = _waiting_files(folder, warehouse).where(hidden)
+    if not overlooked.isEmpty():
         with scratch_scope(spark):
             warehouse.commit(*effects(overlooked))
 
-    # Only names are selected, so this source opens no file.
-    arrivals = spark.readStream.load(
-        folder, "binaryFile", "path string, modificationTime timestamp, length long, content binary",
-        pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d",
-    ).select(scanned_file_name().alias("file_name"))
+    # Only names are selected, so this source opens no file. No file is too old to be taken up.
+    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    source = source.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    arrivals = load_csv_files(source, SharedFolder(spark, folder).uri())
     return deliver(arrivals, warehouse, "watch_folder", on_arrival, every)
 
 
-def _is_unannounced() -> Column:
-    """True for the files that Spark's file source gives no row for."""
-    return is_hidden_from_spark(F.col("file_name")) | (F.col("file_size") == 0)
-
-
-def _overlooked(manifest: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The unannounced files not yet taken up. They join the next start or micro-batch."""
-    hidden = result_files_only(manifest).where(_is_unannounced())
+def _waiting_files(folder: str, warehouse: Warehouse) -> DataFrame:
+    """The manifest of the result files that are not in the file log yet."""
+    files = result_files_only(discover_files(warehouse.spark, folder))
     logged = warehouse.side_table(FILE_LOG)
-    return hidden if logged is None else hidden.join(logged, "file_name", "left_anti")
+    return files if logged is None else files.join(logged, "file_name", "left_anti")
 
 
 def _catalogued(manifest: DataFrame, catalog: DataFrame | None) -> DataFrame:
