@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.analytics.points import FLOW, PRICE, points
 from gridloom.functions.values import is_finite, series_signature
 from gridloom.scaling.components import connected_components
+from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
 from gridloom.schemas import SERIES, SERIES_LABELS
 
@@ -18,9 +19,9 @@ def series_vs_baseline(readings: DataFrame, baseline_id: int | None) -> DataFram
     moment = [*SERIES_LABELS, "ts"]
     baseline = points(readings.where(is_baseline)).select(*moment, F.col("val").alias("base_val"))
     gap = F.abs(F.col("val") - F.col("base_val"))
+    others = readings.where(~is_baseline)
     return (
-        points(readings.where(~is_baseline))
-        .join(baseline.hint("merge"), moment, "left")
+        lookup(points(others), materialize(baseline, "baseline"), moment, "left", counted_in=others)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("point_count"),
@@ -73,4 +74,4 @@ def _copies(contents: DataFrame) -> DataFrame:
     groups = contents.groupBy(*same).agg(
         F.min("scenario_id").alias("first_scenario_id"), F.count("*").alias("scenario_count")
     )
-    return contents.join(groups.where(F.col("scenario_count") > 1), same)
+    return lookup(contents, groups.where(F.col("scenario_count") > 1), same)

@@ -82,7 +82,7 @@ def _blocks(readings: DataFrame, series_per_tile: int, points_per_slice: int) ->
         )
     )
     return (
-        lookup(points(readings), materialize(grids, "grids"), _ZONE)
+        lookup(points(readings), materialize(grids, "grids"), _ZONE, counted_in=readings)
         .withColumn("tile", F.pmod(F.xxhash64("component", "parameter_name"), F.col("tiles")))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(

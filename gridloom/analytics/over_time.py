@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.analytics.points import GRID, POWER, PRICE, point_where, points, week_block
-from gridloom.functions.times import DAY, HOUR, floor_div, from_micros, to_micros
-from gridloom.scaling.windows import with_preceding, with_preceding_total
+from gridloom.functions.times import DAY, HOUR, WEEK, floor_div, from_micros, to_micros
+from gridloom.scaling.windows import BLOCK, with_preceding, with_preceding_total
 from gridloom.schemas import INSTALLATION, SERIES
 
 
@@ -58,7 +60,7 @@ def hourly_resample(readings: DataFrame) -> DataFrame:
     estimate = previous + (val - previous) * ((hour - before) / (now - before))
     bounded = F.least(F.greatest(estimate, F.least(previous, val)), F.greatest(previous, val))
     return (
-        _with_previous_point(points(readings))
+        _with_previous_point(points(readings), week_block())
         .withColumn("hour_no", F.explode(hours))
         .select(
             *SERIES, from_micros(hour).alias("hour_ts"),
@@ -76,18 +78,22 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
     parts. Unlike a sliding frame, this takes no longer per point when points are dense.
     """
     val, is_echo = F.col("val"), F.col("is_echo")
-    ramp = (val - F.col("previous_val")) / _hours_since_previous()
+    ramp = F.try_divide(val - F.col("previous_val"), _hours_since_previous())
+    # A week's last day is sent to the next week too, so that echoes are made after the shuffle.
+    # Those copies serve only as echoes, and their ramps mean nothing.
+    weeks = F.array_distinct(F.array(week_block(), week_block(F.date_add(F.col("ts").cast("date"), 1))))
     echoed = (
-        _with_previous_point(points(readings))
-        .select(*SERIES, "micros", "val", ramp.alias("ramp_per_hour"))
+        _with_previous_point(points(readings).withColumn("week", F.explode(weeks)), F.col("week"))
+        .select(*SERIES, BLOCK, "micros", "val", ramp.alias("ramp_per_hour"))
         .withColumn("is_echo", F.explode(F.lit([False, True])))
         .withColumn("micros", F.col("micros") + F.when(is_echo, DAY).otherwise(0))
         .withColumn("day_no", floor_div(F.col("micros"), DAY))
+        .where(floor_div(F.col("micros"), WEEK) == F.col(BLOCK))
     )
-    day = Window.partitionBy(*SERIES, "day_no").rowsBetween(Window.unboundedPreceding, 0)
+    day = Window.partitionBy(*SERIES, BLOCK, "day_no").rowsBetween(Window.unboundedPreceding, 0)
     so_far, rest = day.orderBy("micros"), day.orderBy(F.desc("micros"), "is_echo")
 
-    def parts(aggregate) -> tuple[Column, Column]:
+    def parts(aggregate: Callable[[Column], Column]) -> tuple[Column, Column]:
         return aggregate(F.when(~is_echo, val)).over(so_far), aggregate(F.when(is_echo, val)).over(rest)
 
     (own_count, echo_count), (own_sum, echo_sum) = parts(F.count), parts(F.sum)
@@ -109,7 +115,7 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
 def energy_and_cost(readings: DataFrame) -> DataFrame:
     """Integrate each power series as a step function, and value it at its zone's going price."""
     steps = (
-        _with_previous_point(points(readings, POWER))
+        _with_previous_point(points(readings, POWER), week_block())
         .dropna(subset="previous_micros")
         .select(
             *INSTALLATION,
@@ -159,10 +165,10 @@ def operating_spells(readings: DataFrame) -> DataFrame:
     return numbered.select(*INSTALLATION, (F.col("earlier_spells") + 1).alias("spell_no"), *figures)
 
 
-def _with_previous_point(series_points: DataFrame) -> DataFrame:
+def _with_previous_point(series_points: DataFrame, block: Column) -> DataFrame:
     timed = series_points.withColumn("micros", to_micros(F.col("ts")))
     return with_preceding(
-        timed, SERIES, "micros", week_block(),
+        timed, SERIES, "micros", block,
         previous_micros=F.col("micros"), previous_val=F.col("val"),
     )
 

@@ -19,6 +19,7 @@ from gridloom.analytics.points import EMISSIONS, TOTAL_COST, system_figure
 from gridloom.functions.times import ceil_div, floor_div
 from gridloom.functions.values import is_finite
 from gridloom.operators.stacking import stack
+from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.tasks import ship_with_tasks
 from gridloom.scaling.windows import with_position
@@ -64,17 +65,21 @@ def pareto_layers(
 
 def _sweep_grid(ranked: DataFrame, points_per_cell: int) -> DataFrame:
     grids = ranked.groupBy("duration").agg(ceil_div(F.count("*"), points_per_cell).alias("grid_size"))
-    cells = ranked.join(grids, "duration").select(
+    cells = lookup(ranked, grids, ["duration"]).select(
         "duration", "grid_size",
         floor_div(F.col("x"), points_per_cell).alias("cell_x"),
         floor_div(F.col("y"), points_per_cell).alias("cell_y"),
         F.lit(_POINT).alias("role"), "x", "y", F.lit(0).cast("long").alias("layer_no"),
     )
     largest_grid = grids.agg(F.max("grid_size")).first()[0] or 1
+    diagonal_no = F.col("diagonal_no")
+    cells = cells.withColumn("diagonal_no", F.col("cell_x") + F.col("cell_y"))
+    if largest_grid > 1:
+        cells = materialize(cells.repartition(*_CELL), "cells", "diagonal_no")
 
     finished, borders = [], []
     for diagonal in range(2 * largest_grid - 1):
-        due = stack([cells.where(F.col("cell_x") + F.col("cell_y") == diagonal), *borders])
+        due = stack([cells.where(diagonal_no == diagonal), *borders])
         swept = materialize(due.groupBy(*_CELL).applyInPandas(_sweep_cell, _SCHEMA), "diagonal")
         finished.append(swept.where(F.col("role") == _POINT))
         borders = [swept.where(F.col("role") != _POINT)]

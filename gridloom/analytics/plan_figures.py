@@ -35,10 +35,10 @@ def plan_unit_conflicts(figures: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_distinct("scenario_id").alias("scenario_count"))
         .withColumn("indicator", F.struct("component", "indicator_name"))
     )
-    preference = F.struct(-F.col("row_count"), F.col("unit").isNull(), "unit")
+    priority = F.struct(-F.col("row_count"), F.col("unit").isNull(), "unit")
     conflicts = (
         units.groupBy("indicator")
-        .agg(F.count("*").alias("units"), F.min_by("unit", preference).alias("usual"))
+        .agg(F.count("*").alias("units"), F.min_by("unit", priority).alias("usual"))
         .where(F.col("units") > 1)
     )
     return units.join(conflicts, "indicator").select(
@@ -129,7 +129,7 @@ def capacity_utilisation(readings: DataFrame, figures: DataFrame) -> DataFrame:
         .select(*INSTALLATION, val.alias("size_mw"))
     )
     use = (
-        lookup(points(readings, POWER), sizes, INSTALLATION)
+        lookup(points(readings, POWER), sizes, INSTALLATION, counted_in=readings)
         .groupBy(*INSTALLATION)
         .agg(
             F.count("*").alias("point_count"),

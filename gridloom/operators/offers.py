@@ -2,70 +2,100 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.conform import breaks_limits, conform, with_violations
 from gridloom.operators.plan_files import plan_to_table
 from gridloom.operators.scan import Scan
+from gridloom.operators.scenarios import resolve_scenario_id
 from gridloom.operators.timeseries import long_outline, timeseries_to_long
 from gridloom.scaling.scratch import materialize
-from gridloom.schemas import PLAN, RUN_KEY, TIMESERIES, FactTable
+from gridloom.schemas import PLAN, SOURCE, TIMESERIES, FactTable
 
 
-@dataclass(frozen=True)
-class Offer:
-    """Incoming rows in their stored form, each with its run key and ``source_id``.
-
-    Attributes:
-        table: The fact table that the rows are for.
-        accepted: The rows within its limits.
-        refused: The other rows, with their ``violations``.
-        sources: The ``row_count`` of accepted rows per run key and ``source_id``.
-    """
+class Offer(ABC):
+    """Incoming rows for ``table``."""
 
     table: FactTable
-    accepted: DataFrame
-    refused: DataFrame
-    sources: DataFrame
 
+    @abstractmethod
+    def sources(self) -> DataFrame:
+        """The ``row_count`` within the limits, for each ``SOURCE`` that has such rows."""
 
-def offer_rows(rows: DataFrame, table: FactTable) -> Offer:
-    """The offer of long ``rows``. Their source is their ``file_id`` or ``batch_id``, if any."""
-    accepted = _conformed(rows, table).where(~breaks_limits(table))
-    return Offer(table, accepted, _refused(rows, table), _sources(accepted, F.count("*")))
+    @abstractmethod
+    def facts(self, ids: DataFrame) -> DataFrame:
+        """The rows within the limits in their stored form, with ``scenario_id`` and ``source_id``.
 
+        ``ids`` gives a ``scenario_id`` per ``SOURCE``; the rows of other sources are left out.
+        """
 
-def offer_files(scan: Scan, table: FactTable) -> Offer:
-    """The offer of the scanned files of one kind, arranged so that lines are read about once.
+    @abstractmethod
+    def refused(self) -> DataFrame:
+        """The rows beyond the limits, with their ``violations``."""
+
+
+class RowOffer(Offer):
+    """Long ``rows`` with their run key. Their source is their ``file_id`` or ``batch_id``, else 0."""
+
+    def __init__(self, rows: DataFrame, table: FactTable) -> None:
+        self.table = table
+        origins = [name for name in ("file_id", "batch_id") if name in rows.columns]
+        source_id = F.coalesce(*origins, F.lit(0)).cast("long")
+        self._rows = conform(rows, table).withColumn("source_id", source_id)
+
+    def sources(self) -> DataFrame:
+        return self.accepted().groupBy(*SOURCE).agg(F.count("*").alias("row_count"))
+
+    def facts(self, ids: DataFrame) -> DataFrame:
+        return _stored(resolve_scenario_id(self.accepted(), ids), self.table)
 
-    Plans are a small part of the lines, so they are extracted first. For time series, the outline
-    tells which runs have accepted rows, and which few files must be read for refused ones.
+    def accepted(self) -> DataFrame:
+        return self._rows.where(~breaks_limits(self.table))
+
+    def refused(self) -> DataFrame:
+        return with_violations(self._rows, self.table)
+
+
+class WideFileOffer(Offer):
+    """The time-series files of a scan.
+
+    Their long rows are by far the largest data of a load, so everything is settled per file, before
+    the reshape. The rows then go from their lines to the store without being joined or counted.
     """
-    if table == PLAN:
-        return offer_rows(materialize(plan_to_table(scan).drop("extra_cells"), "plans"), PLAN)
 
-    outline = long_outline(scan).withColumn("source_id", F.col("file_id"))
-    too_much = breaks_limits(TIMESERIES)
-    flawed = scan.files.join(outline.where(too_much), "file_id", "left_semi")
-    return Offer(
-        TIMESERIES,
-        accepted=_conformed(timeseries_to_long(scan), TIMESERIES).where(~too_much),
-        refused=_refused(timeseries_to_long(replace(scan, files=flawed)), TIMESERIES),
-        sources=_sources(outline.where(~too_much), F.sum("row_count")),
-    )
+    table = TIMESERIES
 
+    def __init__(self, scan: Scan) -> None:
+        self._scan = scan
+        self._outline = long_outline(scan).withColumn("source_id", F.col("file_id"))
 
-def _conformed(rows: DataFrame, table: FactTable) -> DataFrame:
-    origins = [F.col(name) for name in ("file_id", "batch_id") if name in rows.columns]
-    return conform(rows, table).withColumn("source_id", F.coalesce(*origins, F.lit(None)).cast("long"))
+    def sources(self) -> DataFrame:
+        accepted = self._outline.where(~breaks_limits(TIMESERIES))
+        return accepted.groupBy(*SOURCE).agg(F.sum("row_count").alias("row_count"))
 
+    def facts(self, ids: DataFrame) -> DataFrame:
+        files = self._scan.sound(TIMESERIES).withColumn("source_id", F.col("file_id"))
+        return _stored(self._rows_of(resolve_scenario_id(files, ids), "scenario_id").accepted(), TIMESERIES)
 
-def _refused(rows: DataFrame, table: FactTable) -> DataFrame:
-    return with_violations(_conformed(rows, table), table)
+    def refused(self) -> DataFrame:
+        flawed = self._outline.where(breaks_limits(TIMESERIES))
+        return self._rows_of(self._scan.files.join(flawed, "file_id", "left_semi")).refused()
+
+    def _rows_of(self, files: DataFrame, *per_file: str) -> RowOffer:
+        scan = replace(self._scan, files=materialize(files, "files"))
+        return RowOffer(timeseries_to_long(scan, *per_file), TIMESERIES)
+
+
+def offer_files(scan: Scan, table: FactTable) -> Offer:
+    """The offer of the scanned files of one kind. Plans are small, and are simply extracted."""
+    if table == TIMESERIES:
+        return WideFileOffer(scan)
+    return RowOffer(materialize(plan_to_table(scan).drop("extra_cells"), "plans"), PLAN)
 
 
-def _sources(accepted: DataFrame, row_count: Column) -> DataFrame:
-    return accepted.groupBy(*RUN_KEY, "source_id").agg(row_count.alias("row_count"))
+def _stored(rows: DataFrame, table: FactTable) -> DataFrame:
+    return rows.select(*table.columns, "scenario_id", "source_id")

@@ -94,7 +94,7 @@ def match_class() -> Column:
 
 
 def prune_report(columns: DataFrame) -> DataFrame:
-    """Give each classified column its ``status``, and name the series that a duplicate repeats.
+    """Give each classified and grouped column its ``status``, and name the series that a duplicate repeats.
 
     A series alone in its group is always kept. Otherwise one that is all 0 or all 1 is constant.
     Among the rest, the leftmost of those with the same class and signature is kept.
@@ -107,7 +107,7 @@ def prune_report(columns: DataFrame) -> DataFrame:
         & F.col("min_value").isin(0.0, 1.0)
     )
     alike = Window.partitionBy("file_id", "group_key", match_class(), "signature").orderBy("column_no")
-    matched = component_groups(columns).withColumn(
+    matched = columns.withColumn(
         "leftmost", F.first(F.struct("column_no", "name", "type_class")).over(alike)
     )
     status = (

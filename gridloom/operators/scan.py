@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from gridloom.functions.cells import cell_text
 from gridloom.functions.names import split_series_name
 from gridloom.operators.faults import file_verdict
-from gridloom.operators.headers import find_headers, name_columns, split_records
+from gridloom.operators.headers import TIME, find_headers, name_columns, split_records
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
-from gridloom.operators.pruning import classify_columns, profile_columns, prune_report, survives
+from gridloom.operators.pruning import (
+    classify_columns,
+    component_groups,
+    profile_columns,
+    prune_report,
+    survives,
+)
 from gridloom.scaling.joins import spread, task_count
 from gridloom.scaling.scratch import materialize, write_table
 from gridloom.schemas import PLAN, RUN_KEY, TIMESERIES, FactTable
@@ -22,12 +28,13 @@ from gridloom.sources.manifest import result_files_only
 
 log = logging.getLogger(__name__)
 
-# Headers compress about a hundredfold compared with the column rows made from them.
+# The column rows made from a header take up about a hundred times its stored size.
 _HEADER_BYTES_PER_TASK = 1024 * 1024
 
-_COLUMN_FACTS = [
-    "column_no", "name", "is_series", "type_class", "gap_count", "text_count", "min_val", "max_val",
-    "group_key", "group_size", "signature", "status", "original",
+# What a scan records of each column, from the header and from the cells.
+_HEADER_FACTS = ["column_no", "name", "is_series", "group_key", "group_size"]
+_CELL_FACTS = [
+    "type_class", "gap_count", "text_count", "min_val", "max_val", "signature", "status", "original",
 ]
 
 
@@ -48,9 +55,10 @@ class Scan:
         """The scan of just the files that meet ``condition``."""
         return replace(self, files=self.files.where(condition))
 
-    def sound(self, table: FactTable) -> DataFrame:
-        """The files of one kind that have no fault."""
-        return self.files.where((F.col("kind") == table.kind) & F.col("fault").isNull())
+    def sound(self, table: FactTable | None = None) -> DataFrame:
+        """The files that have no fault, of one kind or of both."""
+        sound = self.files.where(F.col("fault").isNull())
+        return sound if table is None else sound.where(F.col("kind") == table.kind)
 
     def rejects(self) -> DataFrame:
         """The faulty files. They give no rows, whatever their other lines hold."""
@@ -59,19 +67,20 @@ class Scan:
 
     def series(self) -> DataFrame:
         """One row per series of the sound time-series files, before pruning."""
-        columns = self.sound(TIMESERIES).select(
-            "file_id", *RUN_KEY, "data_lines", F.inline("columns")
-        )
+        columns = self.sound(TIMESERIES).select("file_id", *RUN_KEY, "data_lines", F.inline("columns"))
         return columns.where("is_series").withColumnRenamed("name", "series_name")
 
     def surviving_series(self) -> Column:
         """The elements of a file's ``columns`` that are series and survive pruning."""
         return F.filter("columns", lambda c: c["is_series"] & survives(c["status"], self.options))
 
-    def records(self, files: DataFrame, *per_file: Column | str) -> DataFrame:
-        """The split data lines of some of ``self.files``, with ``per_file`` values attached."""
-        chosen = files.select("file_id", "header_no", *per_file)
-        return split_records(self.lines, chosen, self.options.sep)
+    def records(self, table: FactTable, *per_file: Column | str) -> DataFrame:
+        """The split data lines of the sound files of one kind, with ``per_file`` values attached."""
+        lines = self.lines
+        if "kind" in lines.columns:
+            lines = lines.where(F.col("kind") == table.kind)
+        files = self.sound(table).select("file_id", "header_no", *per_file)
+        return split_records(lines, files, self.options.sep)
 
     def outcomes(self) -> DataFrame:
         """Per file, its fault and the ``rows_out`` that it gives, without reading lines again."""
@@ -90,39 +99,31 @@ def cell_at(column_no: Column | str) -> Column:
     return cell_text(F.get("fields", column_no))
 
 
-def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:
-    """Examine the manifest's result files in two passes over ``lines``: headers, then cells."""
-    headers = materialize(find_headers(result_files_only(manifest), lines, options.sep), "headers")
-    lines = spread(lines, "file_id", F.shiftright("line_no", 9))
-    profiles = profile_columns(_cells(headers, lines, options.sep), options.match)
-
-    per_file = [name for name in headers.columns if name != "header"]
-    with_spare = F.concat("header", F.array(F.lit(None).cast("string")))
-    columns = (
-        headers.select(*per_file, F.posexplode(with_spare).alias("column_no", "heading"))
-        .join(profiles, ["file_id", "column_no"], "left")
-        .repartition(task_count(headers, _HEADER_BYTES_PER_TASK), "file_id")
-        .transform(name_columns)
-        .transform(classify_columns)
-        .transform(prune_report)
-    )
-    facts = F.struct(*_COLUMN_FACTS, *split_series_name(F.col("name")))
-    filler = F.struct("column_no", "heading", F.col("filled").alias("filled_cells"))
-    is_dropped = F.col("is_filler") & F.col("heading").isNotNull()
-    files = columns.groupBy(*per_file).agg(
-        file_verdict().alias("verdict"),
-        F.sort_array(F.collect_list(F.when(~F.col("is_filler"), facts))).alias("columns"),
-        F.collect_list(F.when(is_dropped, filler)).alias("filler"),
-    )
-    files = files.select(*per_file, "verdict.*", "columns", "filler")
-    return Scan(materialize(files, "files"), lines, options)
-
-
 def scan_folder(folder: str, manifest: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:
     """Scan those files of a real folder that ``manifest`` names."""
     return scan_files(manifest, read_lines(folder, manifest), options)
 
 
+def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:
+    """Examine the manifest's result files in two passes over ``lines``: headers, then all cells."""
+    headers, lines = _read_headers(manifest, lines, options)
+    every_cell = F.posexplode(F.slice("fields", 1, F.col("width") + 1))
+    columns = prune_report(classify_columns(_profiled_columns(headers, lines, every_cell, options)))
+    return Scan(_per_file(headers, columns, _HEADER_FACTS + _CELL_FACTS, ["filled"]), lines, options)
+
+
+def validate_files(
+    manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEFAULT_OPTIONS
+) -> Scan:
+    """A cheaper scan that parses only Time. It knows faults and names, but neither types nor pruning."""
+    headers, lines = _read_headers(manifest, lines, options)
+    telling_cells = [
+        F.struct(F.col(place).alias("place"), F.get("fields", place)) for place in ("time_no", "width")
+    ]
+    columns = _profiled_columns(headers, lines, F.inline(F.array(*telling_cells)), options)
+    return Scan(_per_file(headers, columns, _HEADER_FACTS, []), lines, options)
+
+
 def report_rejects(scan: Scan, path: str) -> DataFrame:
     """Write the faulty files and their faults to ``path``, and warn if there are any."""
     rejects = write_table(scan.rejects(), path)
@@ -131,10 +132,51 @@ def report_rejects(scan: Scan, path: str) -> DataFrame:
     return rejects
 
 
-def _cells(headers: DataFrame, lines: DataFrame, sep: str) -> DataFrame:
-    layouts = headers.select("file_id", "header_no", F.size("header").alias("width"))
-    with_spare = F.slice("fields", 1, F.col("width") + 1)
-    fields = split_records(lines, layouts, sep).select(
-        "file_id", "line_no", F.posexplode(with_spare).alias("column_no", "field")
+def _read_headers(
+    manifest: DataFrame, lines: DataFrame, options: ReadOptions
+) -> tuple[DataFrame, DataFrame]:
+    """The table of headers, and the lines ready for the costly passes over their cells."""
+    headers = materialize(find_headers(result_files_only(manifest), lines, options.sep), "headers")
+    return headers, spread(lines, "file_id", F.shiftright("line_no", 9))
+
+
+def _profiled_columns(
+    headers: DataFrame, lines: DataFrame, cells: Column, options: ReadOptions
+) -> DataFrame:
+    """Every file's columns and one spare beyond them, each with the profile of its ``cells``."""
+    layouts = headers.select(
+        "file_id",
+        "header_no",
+        F.size("header").alias("width"),
+        (F.array_position("header", TIME) - 1).cast("int").alias("time_no"),
+    )
+    texts = (
+        split_records(lines, layouts, options.sep)
+        .select("file_id", "line_no", cells.alias("column_no", "field"))
+        .where(F.col("field").isNotNull())
+        .withColumn("text", cell_text(F.col("field")))
+    )
+    with_spare = F.concat("header", F.array(F.lit(None).cast("string")))
+    return (
+        headers.select("*", F.posexplode(with_spare).alias("column_no", "heading"))
+        .join(profile_columns(texts, options.match), ["file_id", "column_no"], "left")
+        .repartition(task_count(headers, _HEADER_BYTES_PER_TASK), "file_id")
+        .transform(name_columns)
+        .transform(component_groups)
+    )
+
+
+def _per_file(
+    headers: DataFrame, columns: DataFrame, column_facts: list[str], filler_facts: list[str]
+) -> DataFrame:
+    """Fold the columns back into one row per file, with the file's verdict."""
+    file_facts = [name for name in headers.columns if name != "header"]
+    column = F.struct(*column_facts, *split_series_name(F.col("name")))
+    filler = F.struct("column_no", "heading", *filler_facts)
+    is_filler = F.col("is_filler")
+    files = columns.groupBy(*file_facts).agg(
+        file_verdict().alias("verdict"),
+        F.sort_array(F.collect_list(F.when(~is_filler, column))).alias("columns"),
+        F.collect_list(F.when(is_filler & F.col("heading").isNotNull(), filler)).alias("filler"),
     )
-    return fields.withColumn("text", cell_text(F.col("field"))).drop("field")
+    return materialize(files.select(*file_facts, "verdict.*", "columns", "filler"), "files")

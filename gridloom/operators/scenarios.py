@@ -16,6 +16,11 @@ def has_run_key(duration: str, scenario: str) -> Column:
     return (F.col("duration") == duration) & (F.col("scenario") == scenario)
 
 
+def distinct_scenarios(rows: DataFrame) -> DataFrame:
+    """The run keys of some rows. Keys are exact text: case, spaces and leading zeros count."""
+    return rows.select(*RUN_KEY).distinct()
+
+
 def key_ids(scenarios: DataFrame) -> DataFrame:
     """Each run key with the id that loads use for it: the lowest, should the key stand twice."""
     return scenarios.groupBy(*RUN_KEY).agg(F.min("scenario_id").alias("scenario_id"))
@@ -41,8 +46,8 @@ def number_new_keys(
 
 
 def resolve_scenario_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Swap each row's run key for its ``scenario_id``; ``ids`` has one row per run key."""
-    return lookup(rows, ids.select(*RUN_KEY, "scenario_id"), RUN_KEY).drop(*RUN_KEY)
+    """Give each row the ``scenario_id`` of its match on all other columns of ``ids``, or drop it."""
+    return lookup(rows.drop("scenario_id"), ids, [name for name in ids.columns if name != "scenario_id"])
 
 
 def with_scenario(facts: DataFrame, scenarios: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from gridloom.operators.scan import Scan, cell_at, column_named
 from gridloom.schemas import RUN_KEY, SERIES_LABELS, TIMESERIES
 
 
-def timed_records(scan: Scan, files: DataFrame, *per_file: Column | str) -> DataFrame:
-    """The data lines of some time-series ``files``, each with its ``ts`` (null for a gap)."""
-    records = scan.records(files, column_named(TIME)["column_no"].alias("time_no"), *per_file)
+def timed_records(scan: Scan, *per_file: Column | str) -> DataFrame:
+    """The data lines of the sound time-series files, each with its ``ts`` (null for a gap)."""
+    records = scan.records(TIMESERIES, column_named(TIME)["column_no"].alias("time_no"), *per_file)
     ts = seconds_to_timestamp(F.col("seconds"), scan.options.start_date)
     return (
         records.withColumn("time_cell", cell_at("time_no"))
@@ -46,15 +46,16 @@ def unpivot_series(records: DataFrame) -> DataFrame:
     )
 
 
-def timeseries_to_long(scan: Scan) -> DataFrame:
+def timeseries_to_long(scan: Scan, *per_file: str) -> DataFrame:
     """One row per data line and surviving series of every sound time-series file.
 
     Gaps and repeated times stay, and a series whose name has no labels keeps its rows. Labels were
-    parsed once per header, and the cells of pruned series are not touched again.
+    parsed once per header, and the cells of pruned series are not touched again. Further columns of
+    ``scan.files`` can be carried along ``per_file``.
     """
-    records = timed_records(scan, scan.sound(TIMESERIES), *RUN_KEY, series_layout(scan))
+    records = timed_records(scan, *RUN_KEY, *per_file, series_layout(scan))
     return unpivot_series(records).select(
-        "file_id", "ts", "series_name", *SERIES_LABELS, "raw_val", "val", *RUN_KEY
+        "file_id", "ts", "series_name", *SERIES_LABELS, "raw_val", "val", *RUN_KEY, *per_file
     )
 
 

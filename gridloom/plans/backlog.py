@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.offers import Offer, offer_rows
-from gridloom.plans.load import distinct_scenarios, plan_change, refusals, upsert_scenarios
-from gridloom.scaling.joins import lookup
+from gridloom.operators.offers import RowOffer
+from gridloom.plans.load import load_effects, register_sources
 from gridloom.scaling.scratch import materialize
-from gridloom.scaling.tasks import in_parallel
-from gridloom.schemas import REPLACE, RUN_KEY, FactTable
+from gridloom.schemas import FACT_TABLES, REPLACE, FactTable
 from gridloom.storage.store import Store
 
-_CALL = [*RUN_KEY, "batch_id"]
-
 
 def load_backlog(store: Store, batches: DataFrame, staged: Mapping[FactTable, DataFrame]) -> None:
     """Leave the store as if ``batches`` were loaded one by one, by ``sent_at`` and ``batch_id``.
@@ -27,29 +21,20 @@ def load_backlog(store: Store, batches: DataFrame, staged: Mapping[FactTable, Da
     backlog is reduced to those and written once, however many calls it holds. A batch without a
     ``load_mode`` takes the fact table's default, and any mode other than ``replace`` appends.
     """
-    offers = [offer_rows(rows, table) for table, rows in staged.items()]
-    keys, *lasting_calls = in_parallel(
-        store.spark,
-        partial(upsert_scenarios, store, distinct_scenarios(offers)),
-        *[partial(materialize, effective_calls(offer, batches), "calls") for offer in offers],
-    )
-    changes = []
-    for offer, calls in zip(offers, lasting_calls):
-        lasting = lookup(offer.accepted, calls.select(*_CALL), _CALL, "left_semi")
-        changes.append(plan_change(replace(offer, accepted=lasting), keys, calls.where("replaces")))
-    store.commit(changes, refusals(offers))
+    offers = [RowOffer(rows, table) for table, rows in staged.items()]
+    calls = materialize(_lasting_calls(register_sources(store, offers), batches), "calls")
+    store.commit(*load_effects(offers, calls, replacing=calls.where("replaces")))
 
 
-def effective_calls(offer: Offer, batches: DataFrame) -> DataFrame:
-    """The pairs of run key and batch that no later batch replaces, and whether each ``replaces``."""
+def _lasting_calls(sources: DataFrame, batches: DataFrame) -> DataFrame:
+    """The sources that no later batch displaces, and whether each ``replaces`` older facts."""
+    by_default = F.col("kind").isin([table.kind for table in FACT_TABLES if table.default_mode == REPLACE])
     calls = (
-        offer.sources.withColumnRenamed("source_id", "batch_id")
-        .join(batches, "batch_id")
-        .withColumn("turn", F.struct("sent_at", "batch_id"))
-        .withColumn("replaces", F.coalesce("load_mode", F.lit(offer.table.default_mode)) == REPLACE)
-    )
-    cutoffs = calls.groupBy(*RUN_KEY).agg(
-        F.max(F.when(F.col("replaces"), F.col("turn"))).alias("cutoff")
+        sources.join(batches.withColumnRenamed("batch_id", "source_id"), "source_id", "left")
+        .withColumn("turn", F.struct("sent_at", "source_id"))
+        .withColumn("replaces", F.coalesce(F.col("load_mode") == REPLACE, by_default))
     )
+    run = ["kind", "scenario_id"]
+    cutoffs = calls.groupBy(*run).agg(F.max(F.when(F.col("replaces"), F.col("turn"))).alias("cutoff"))
     lasts = F.col("cutoff").isNull() | (F.col("turn") >= F.col("cutoff"))
-    return calls.join(cutoffs, RUN_KEY).where(lasts).select(*_CALL, "replaces")
+    return calls.join(cutoffs, run).where(lasts).select(*sources.columns, "replaces")

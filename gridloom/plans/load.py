@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.offers import Offer, offer_rows
-from gridloom.operators.scenarios import key_ids, number_new_keys, resolve_scenario_id
+from gridloom.operators.offers import Offer, RowOffer
+from gridloom.operators.scenarios import distinct_scenarios, key_ids, number_new_keys
 from gridloom.operators.stacking import stack
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.tasks import in_parallel
-from gridloom.schemas import PLAN, REPLACE, RUN_KEY, TIMESERIES, UPLOAD, FactTable
+from gridloom.schemas import PLAN, REPLACE, RUN_KEY, SOURCE, TIMESERIES, UPLOAD, FactTable
 from gridloom.storage.store import Change, Contents, Store
 
+# What one load does: changes to fact tables, and rows for side tables by name.
+Effects = tuple[list[Change], dict[str, DataFrame]]
+
 
 def load_timeseries(store: Store, rows: DataFrame, mode: str = TIMESERIES.default_mode) -> None:
     """Load long time-series rows; by default they are appended."""
@@ -34,9 +38,9 @@ def load_rows(store: Store, table: FactTable, rows: DataFrame, mode: str) -> Non
     """
     if mode not in (UPLOAD, REPLACE):
         raise ValueError(f"mode must be {UPLOAD!r} or {REPLACE!r}, not {mode!r}")
-    offer = offer_rows(rows, table)
-    keys = upsert_scenarios(store, distinct_scenarios([offer]))
-    store.commit([plan_change(offer, keys, keys if mode == REPLACE else None)], refusals([offer]))
+    offers = [RowOffer(rows, table)]
+    sources = register_sources(store, offers)
+    store.commit(*load_effects(offers, sources, replacing=sources if mode == REPLACE else None))
 
 
 def copy_tables(source: Contents, target: Store, *tables: FactTable) -> None:
@@ -50,63 +54,64 @@ def refused_table(table: FactTable) -> str:
     return f"refused_{table.kind}"
 
 
-def refusals(offers: Iterable[Offer]) -> dict[str, DataFrame]:
-    """The refused rows of offers to different tables, by side table."""
-    return {refused_table(offer.table): offer.refused for offer in offers}
-
-
-def offered_sources(offers: Iterable[Offer]) -> DataFrame:
-    """The ``sources`` of all offers, with their ``kind``."""
-    return stack(offer.sources.withColumn("kind", F.lit(offer.table.kind)) for offer in offers)
+def register_sources(store: Store, offers: Iterable[Offer]) -> DataFrame:
+    """The sources of all offers with their ``kind``, after ``upsert_scenarios``.
 
-
-def distinct_scenarios(offers: Iterable[Offer]) -> DataFrame:
-    """The run keys with accepted rows, and their number as ``timeseries_rows`` and ``plan_rows``."""
-    counts = [
-        F.sum(F.when(F.col("kind") == table.kind, F.col("row_count")).otherwise(0)).alias(_rows(table))
-        for table in (TIMESERIES, PLAN)
-    ]
-    return offered_sources(offers).groupBy(*RUN_KEY).agg(*counts)
+    Only a run key with rows within the limits gets a scenario.
+    """
+    sources = stack(offer.sources().withColumn("kind", F.lit(offer.table.kind)) for offer in offers)
+    return upsert_scenarios(store, sources)
 
 
-def upsert_scenarios(store: Store, keys: DataFrame) -> DataFrame:
-    """Add the distinct run ``keys`` that the store lacks; return all with ``scenario_id``, ``is_new``.
+def upsert_scenarios(store: Store, keyed: DataFrame) -> DataFrame:
+    """Add the run keys of ``keyed`` that the store lacks; return it with ``scenario_id`` and ``is_new``.
 
     Existing ids never change, and new ones lie above them.
     """
     scenarios = store.scenarios()
     resolved, highest_id = in_parallel(
         store.spark,
-        lambda: materialize(keys.join(key_ids(scenarios), RUN_KEY, "left"), "run-keys"),
+        lambda: materialize(keyed.join(key_ids(scenarios), RUN_KEY, "left"), "run-keys"),
         lambda: max(scenarios.agg(F.max("scenario_id")).first()[0] or 0, 0),
     )
     resolved = resolved.withColumn("is_new", F.col("scenario_id").isNull())
-    unknown = resolved.where("is_new")
+    unknown = distinct_scenarios(resolved.where("is_new"))
     if not (key_count := unknown.count()):
         return resolved
-    numbered = number_new_keys(unknown, key_count, highest_id)
-    store.add_scenarios(numbered.select("scenario_id", *RUN_KEY))
-    return resolved.where(~F.col("is_new")).unionByName(numbered)
-
 
-def plan_change(offer: Offer, keys: DataFrame, replacing: DataFrame | None = None) -> Change:
-    """The change that stores an offer's accepted rows, given ``keys`` from ``upsert_scenarios``.
-
-    Old facts go for the run keys in ``replacing``, but only where new rows take their place: an
-    empty or rejected replacement removes nothing.
-    """
-    facts = resolve_scenario_id(offer.accepted.drop("scenario_id", offer.table.id_column), keys)
-    if replacing is None:
-        return Change(offer.table, facts)
-    replaced, _ = split_replace_append(keys.where(F.col(_rows(offer.table)) > 0), replacing)
-    return Change(offer.table, facts, replaced.where(~F.col("is_new")).select("scenario_id"))
+    added = number_new_keys(unknown, key_count, highest_id)
+    complete = (
+        resolved.join(added.withColumnRenamed("scenario_id", "new_id"), RUN_KEY, "left")
+        .withColumn("scenario_id", F.coalesce("scenario_id", "new_id"))
+        .drop("new_id")
+    )
+    _, complete = in_parallel(
+        store.spark, partial(store.add_scenarios, added), partial(materialize, complete, "run-keys")
+    )
+    return complete
 
 
-def split_replace_append(keys: DataFrame, replacing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split run ``keys`` into those named in ``replacing`` and those that only append."""
-    named = replacing.select(*RUN_KEY).distinct()
-    return keys.join(named, RUN_KEY, "left_semi"), keys.join(named, RUN_KEY, "left_anti")
+def load_effects(
+    offers: Sequence[Offer], sources: DataFrame, replacing: DataFrame | None = None
+) -> Effects:
+    """What it takes to store the rows of the registered ``sources`` and to set refused rows aside.
 
+    The sources in ``replacing`` displace the old facts of their kind and run key. A source has rows
+    by definition, so an empty or rejected replacement removes nothing.
+    """
 
-def _rows(table: FactTable) -> str:
-    return f"{table.kind}_rows"
+    def change(offer: Offer) -> Change:
+        of_kind = F.col("kind") == offer.table.kind
+        facts = offer.facts(sources.where(of_kind).select(*SOURCE, "scenario_id"))
+        if replacing is None:
+            return Change(offer.table, facts)
+        displaced = replacing.where(of_kind & ~F.col("is_new")).select("scenario_id").distinct()
+        return Change(offer.table, facts, displaced)
+
+    parts = in_parallel(
+        sources.sparkSession,
+        *[partial(change, offer) for offer in offers],
+        *[offer.refused for offer in offers],
+    )
+    changes, refused = parts[: len(offers)], parts[len(offers) :]
+    return changes, {refused_table(offer.table): rows for offer, rows in zip(offers, refused)}

@@ -17,14 +17,16 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
     Readings of one series and time that differ in value all stay, marked ``in_conflict``.
     """
-    moment = [*SERIES, "ts"]
+    moment, val = [*SERIES, "ts"], F.col("val")
+    disagree = (F.min(val) != F.max(val)) | F.count(val).between(1, F.count("*") - 1)
+    conflicts = readings.groupBy(*moment).agg(disagree.alias("in_conflict")).where("in_conflict")
     kept = readings.groupBy(*moment, "val").agg(
         F.min("reading_id").alias("reading_id"), F.count("*").alias("copies")
     )
-    conflicts = kept.groupBy(*moment).count().where(F.col("count") > 1)
-    return kept.join(conflicts, moment, "left").select(
-        "reading_id", *TIMESERIES.columns, "scenario_id", "copies",
-        F.col("count").isNotNull().alias("in_conflict"),
+    return (
+        lookup(kept, materialize(conflicts, "conflicts"), moment, "left")
+        .select("reading_id", *TIMESERIES.columns, "scenario_id", "copies", "in_conflict")
+        .fillna(False, "in_conflict")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.filesystem import SharedFolder
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
-from gridloom.operators.scan import Scan, report_rejects, scan_files, scan_folder
+from gridloom.operators.scan import Scan, report_rejects, scan_files, scan_folder, validate_files
 from gridloom.scaling.scratch import scratch_path
 from gridloom.schemas import PLAN, TIMESERIES, FactTable
 from gridloom.sinks.folder import restore_archive
@@ -23,8 +23,12 @@ def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_manifest(read_table(spark, data_dir, "result_files"))
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "result_lines")
+
+
 def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "result_files"), read_table(spark, data_dir, "result_lines")
+    return read_table(spark, data_dir, "result_files"), lines(spark, data_dir)
 
 
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +50,14 @@ def staged(spark: SparkSession, data_dir: str) -> dict[FactTable, DataFrame]:
     }
 
 
-def scan_archive(spark: SparkSession, data_dir: str) -> Scan:
-    """Scan the result files in their archived form, as a table of lines."""
-    return scan_files(manifest(spark, data_dir), read_table(spark, data_dir, "result_lines"))
+def scan_archive(spark: SparkSession, data_dir: str, table: FactTable | None = None) -> Scan:
+    """Scan the result files of one kind or both in their archived form, as a table of lines."""
+    files = manifest(spark, data_dir)
+    return scan_files(files.where(files["kind"] == table.kind) if table else files, lines(spark, data_dir))
+
+
+def validate_archive(spark: SparkSession, data_dir: str) -> Scan:
+    return validate_files(manifest(spark, data_dir), lines(spark, data_dir))
 
 
 def new_results_folder(spark: SparkSession) -> tuple[str, str]:

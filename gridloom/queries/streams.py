@@ -11,7 +11,6 @@ from gridloom.operators.scenarios import with_scenario
 from gridloom.queries import inputs
 from gridloom.reports.runs import stored_figures
 from gridloom.reports.stored import table_with_run_key
-from gridloom.scaling.scratch import scratch_path
 from gridloom.schemas import PLAN, RUN_KEY, TIMESERIES
 from gridloom.sources.tables import read_table
 from gridloom.streaming import monitors, rows
@@ -54,10 +53,9 @@ def stream_replace_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading of the stream once, however far apart its copies arrive."""
-    path, tables = scratch_path(spark, "distinct-readings"), _series(spark, data_dir)
-    checkpoint = scratch_path(spark, "checkpoint")
-    replay_tables(tables, partial(rows.drop_redeliveries, path=path, checkpoint=checkpoint))
-    return spark.read.schema(tables["series"].select(*rows.READING).schema).parquet(path)
+    warehouse = inputs.empty_warehouse(spark)
+    replay_tables(_series(spark, data_dir), partial(rows.drop_redeliveries, warehouse=warehouse))
+    return rows.distinct_readings(warehouse)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,20 +55,20 @@ def plan_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_timeseries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the long time series as CSV, and return what the export holds."""
     path = scratch_path(spark, "timeseries-export")
-    csv_export.export_timeseries(inputs.scan_archive(spark, data_dir), path)
+    csv_export.export_timeseries(inputs.scan_archive(spark, data_dir, TIMESERIES), path)
     return csv_export.read_timeseries_export(spark, path)
 
 
 def export_plan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all plans as one CSV table, and return its filled cells."""
     path = scratch_path(spark, "plan-export")
-    csv_export.export_plan(inputs.scan_archive(spark, data_dir), path)
+    csv_export.export_plan(inputs.scan_archive(spark, data_dir, PLAN), path)
     return csv_export.read_plan_export(spark, path)
 
 
 def prune_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the time-series files without constant and duplicate series; return their lines."""
-    scan = inputs.scan_archive(spark, data_dir)
+    scan = inputs.scan_archive(spark, data_dir, TIMESERIES)
     report_rejects(scan, scratch_path(spark, "rejects"))
     _, folder = inputs.new_results_folder(spark)
     wide_files.write_pruned_files(scan, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import is_lost_in_coercion
 from gridloom.operators.conform import check_constraints, within_limits
-from gridloom.operators.offers import offer_rows
+from gridloom.operators.offers import RowOffer
 from gridloom.operators.scenarios import key_ids, resolve_scenario_id
 from gridloom.operators.stacking import per_kind, stack
 from gridloom.scaling.joins import lookup
@@ -30,7 +30,7 @@ def refused_rows(staged: Mapping[FactTable, DataFrame]) -> DataFrame:
     """The refused rows of both kinds, with their ``broken_columns``."""
 
     def refused(table: FactTable) -> DataFrame:
-        rows = offer_rows(staged[table], table).refused
+        rows = RowOffer(staged[table], table).refused()
         return rows.withColumnRenamed(table.labels[-1], "measure_name")
 
     return per_kind(refused).select(

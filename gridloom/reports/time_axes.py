@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.analytics.points import week_block
-from gridloom.functions.times import SECOND, floor_div, to_micros
+from gridloom.functions.times import SECOND, floor_div, from_micros, to_micros
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
-from gridloom.scaling.windows import with_preceding, with_preceding_total
+from gridloom.scaling.windows import BLOCK, with_preceding, with_preceding_total
 from gridloom.schemas import SERIES
 
 # Two bits short of a long, so that adding 1 to a full word cannot overflow.
@@ -65,23 +65,30 @@ def incomplete_series(readings: DataFrame) -> DataFrame:
 def time_axis_holes(readings: DataFrame) -> DataFrame:
     """Neighbouring times more than 1.5 steps apart; a series' step is its commonest distance."""
     times = readings.select(*SERIES, "ts").distinct()
-    neighbours = with_preceding(times, SERIES, "ts", week_block(), hole_start=F.col("ts"))
-    distance = to_micros(F.col("ts")) - to_micros(F.col("hole_start"))
-    neighbours = materialize(
-        neighbours.dropna(subset="hole_start").withColumn("distance", distance), "neighbours"
+    distance, step = F.col("distance"), F.col("step")
+    # Most neighbours are equally far apart, so each week of a series packs into very few rows.
+    spacings = (
+        with_preceding(times, SERIES, "ts", week_block(), previous_ts=F.col("ts"))
+        .dropna(subset="previous_ts")
+        .withColumn("distance", to_micros(F.col("ts")) - to_micros(F.col("previous_ts")))
+        .groupBy(*SERIES, BLOCK, "distance")
+        .agg(F.count("*").alias("pairs"), F.collect_list("ts").alias("ends"))
     )
+    spacings = materialize(spacings, "spacings")
     steps = (
-        neighbours.groupBy(*SERIES, "distance")
-        .count()
+        spacings.groupBy(*SERIES, "distance")
+        .agg(F.sum("pairs").alias("pairs"))
         .groupBy(*SERIES)
-        .agg(F.min_by("distance", F.struct(-F.col("count"), "distance")).alias("step"))
+        .agg(F.min_by(distance, F.struct(-F.col("pairs"), distance)).alias("step"))
     )
-    distance, step = F.col("distance"), F.col("step")
     return (
-        lookup(neighbours, steps, SERIES)
+        spacings.join(steps, SERIES)
         .where(2 * distance > 3 * step)
+        .withColumn("hole_end", F.explode("ends"))
         .select(
-            *SERIES, "hole_start", F.col("ts").alias("hole_end"),
+            *SERIES,
+            from_micros(to_micros(F.col("hole_end")) - distance).alias("hole_start"),
+            "hole_end",
             (step / SECOND).alias("step_seconds"),
             (floor_div(2 * distance + step, 2 * step) - 1).alias("missing_steps"),
         )

@@ -14,8 +14,11 @@ from gridloom.scaling.scratch import materialize
 # A key outside the largest thousand holds under a thousandth of the rows and joins unsalted.
 _SALTED_KEYS = 1_000
 
-# Below this many bytes per core, an input has too few row groups to be shared out evenly.
-_EVEN_SPLIT_BYTES = 4 * 1024 * 1024
+# A stream cannot be counted beforehand, so all its keys are salted this many ways.
+_STREAM_SALTS = 16
+
+# Below one full split per core, an input has too few row groups to be shared out evenly.
+_EVEN_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,28 +37,32 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, such as one per file or scenario.
 
     Such tables grow with the data, so one is broadcast only while it is measured to be small.
     Beyond that the join is shuffled: the rows of each hot key are salted over as many tasks as they
     fill, and only those keys' table rows are copied. ``how`` is ``inner`` or a ``left`` join type.
+    If ``rows`` is costly, hot keys can be ``counted_in`` the table that it is derived from.
     """
     keys = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    sizes = rows.groupBy(*keys).agg(ceil_div(F.count("*"), rows_per_task).alias("salts"))
-    hot = sizes.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(_SALTED_KEYS)
-    hot = F.broadcast(materialize(hot, "hot-keys"))
-    salts = F.coalesce("salts", F.lit(1))
+    if rows.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    else:
+        counted = rows if counted_in is None else counted_in
+        sizes = counted.groupBy(*keys).agg(ceil_div(F.count("*"), rows_per_task).alias("salts"))
+        hot = sizes.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(_SALTED_KEYS)
+        hot = F.broadcast(materialize(hot, "hot-keys"))
+        rows, table = rows.join(hot, keys, "left"), table.join(hot, keys, "left")
+        salts = F.coalesce("salts", F.lit(1))
     # Unlike a row hash, the input partition also separates identical rows.
-    salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.spark_partition_id(), salts))
-    copies = table.join(hot, keys, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = salted.drop("salts").join(copies.drop("salts").hint("merge"), [*keys, "salt"], how)
-    return joined.drop("salt")
+    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts)).drop("salts")
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
@@ -65,7 +72,7 @@ def task_count(rows: DataFrame, bytes_per_task: int) -> int:
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Repartition an input that is too small for its scan to use every core.
+    """Repartition an input that is too small for its scan to keep every core busy.
 
     A large input is already split finely enough and passes through without a shuffle.
     """

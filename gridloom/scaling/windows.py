@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from gridloom.scaling import ROWS_PER_TASK
 from gridloom.scaling.scratch import materialize
 
+# Results keep this column. They are partitioned by it and the keys, which a next step can reuse.
+BLOCK = "block_no"
+
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -65,7 +68,7 @@ def with_position(
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
     totals = with_preceding_total(ranged, keys, order, F.col("_range"), **{name: weight})
-    return totals.drop("_range")
+    return totals.drop("_range", BLOCK)
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
@@ -83,21 +86,21 @@ def _fold_earlier_rows(
     sum_up: Callable[[Column], Column],
     fold: Callable[[Column], Column],
 ) -> DataFrame:
-    blocked = rows.withColumns({**values, "_block": block, "_carried": F.lit(False)})
+    blocked = rows.withColumns({**values, BLOCK: block, "_carried": F.lit(False)})
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*_EARLIER_ROWS)
+    earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(*_EARLIER_ROWS)
     carried = (
-        blocked.groupBy(*keys, "_block")
+        blocked.groupBy(*keys, BLOCK)
         .agg(*[sum_up(F.col(name)).alias(name) for name in values])
         .withColumns({name: fold(F.col(name)).over(earlier_blocks) for name in values})
         .withColumn("_carried", F.lit(True))
     )
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy(F.desc("_carried"), *order)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(F.desc("_carried"), *order)
     earlier = in_block.rowsBetween(*_EARLIER_ROWS)
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: fold(F.col(name)).over(earlier) for name in values})
         .where(~F.col("_carried"))
-        .drop("_block", "_carried")
+        .drop("_carried")
     )

@@ -9,6 +9,9 @@ RUN_KEY = ["duration", "scenario"]
 SERIES_LABELS = ["component", "zone_name", "parameter_name"]
 PLAN_LABELS = ["component", "zone_name", "indicator_name"]
 
+# Where incoming rows are from: their run key, and the id of their file or batch.
+SOURCE = [*RUN_KEY, "source_id"]
+
 INSTALLATION = ["scenario_id", "component", "zone_name"]
 SERIES = ["scenario_id", *SERIES_LABELS]
 ENTRY = ["scenario_id", *PLAN_LABELS]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.filesystem import SharedFolder
@@ -13,36 +13,30 @@ from gridloom.scaling.joins import lookup
 from gridloom.scaling.windows import with_preceding_total
 from gridloom.sources import direct_io
 
-LINES_PER_CHUNK = 1_024
+_LINES_PER_CHUNK = 1_024
 _CHUNKS_PER_BLOCK = 16
 
 
-def write_folder(
-    lines: DataFrame,
-    folder: str,
-    chunk_no: Column | None = None,
-    add: bool = False,
-    sequential: bool = False,
-) -> int:
+def write_folder(lines: DataFrame, folder: str, add: bool = False, sequential: bool = False) -> int:
     """Write ``(file_path, line_no, line_text)`` rows as new files; return the bytes written.
 
     The folder must be empty, unless the caller means to ``add`` files that it does not hold yet.
     A row whose text is null only makes its file exist.
 
-    Lines are joined into chunks in parallel;
-    ``chunk_no`` must never fall as ``line_no`` rises. On a mounted file system every chunk is written
-    at its own offset, so a huge file is shared among tasks. Other stores accept only ``sequential``
-    writes, and there each file's finished chunks are streamed out by one task.
+    Lines are joined into chunks in parallel. Sparsely numbered lines should bring their own
+    ``chunk_no``, which must never fall as ``line_no`` rises. On a mounted file system every chunk is
+    written at its own offset, so a huge file is shared among tasks. Other stores accept only
+    ``sequential`` writes, and there each file's finished chunks are streamed out by one task.
     """
     target = SharedFolder(lines.sparkSession, folder)
     if not add and target.names():
         raise FileExistsError(f"{folder} is not empty")
-    if chunk_no is None:
-        chunk_no = floor_div(F.col("line_no"), LINES_PER_CHUNK)
+    if "chunk_no" not in lines.columns:
+        lines = lines.withColumn("chunk_no", floor_div(F.col("line_no"), _LINES_PER_CHUNK))
 
     terminated = F.concat("line_text", F.lit("\n")).alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", terminated)))["text"]
-    chunks = lines.groupBy("file_path", chunk_no.alias("chunk_no")).agg(
+    chunks = lines.groupBy("file_path", "chunk_no").agg(
         F.array_join(in_order, "").cast("binary").alias("content")
     )
     if direct_io.is_mounted(target.uri()) and not sequential:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import cell_text, join_fields, quote, split_fields, unquote
 from gridloom.functions.names import TIMESERIES_ENDING, join_series_name
-from gridloom.functions.times import DAY, DEFAULT_START_DATE, SECOND, floor_div, to_micros
+from gridloom.functions.times import DEFAULT_START_DATE, SECOND, WEEK, ceil_div, floor_div, to_micros
 from gridloom.operators.headers import TIME, line_block
 from gridloom.operators.scan import Scan, cell_at, column_named
 from gridloom.scaling.joins import lookup
@@ -17,15 +17,19 @@ from gridloom.schemas import SERIES, SERIES_LABELS, TIMESERIES
 from gridloom.sinks.folder import write_folder
 from gridloom.sources.folder import discover_files, read_lines
 
+_BEFORE_ALL_TIMES = -(2**62)
+
+# A chunk holds a week of a hundred series, and a shorter stretch of a wider file.
+_SERIES_TIME_PER_CHUNK = 100 * WEEK
+
 
 def write_pruned_files(scan: Scan, folder: str) -> None:
     """Rewrite each sound time-series file under its own name: Time, then its surviving series."""
     sep = scan.options.sep
     columns = F.array_prepend(scan.surviving_series(), column_named(TIME))
-    files = scan.sound(TIMESERIES).withColumnRenamed("file_name", "file_path")
-    headers = files.select("file_path", "header_no", join_fields(columns["name"], sep))
-    records = scan.records(files, "file_path", columns["column_no"].alias("places"))
-    data = records.select("file_path", "line_no", join_fields(F.transform("places", cell_at), sep))
+    headers = scan.sound(TIMESERIES).select("file_name", "header_no", join_fields(columns["name"], sep))
+    records = scan.records(TIMESERIES, "file_name", columns["column_no"].alias("places"))
+    data = records.select("file_name", "line_no", join_fields(F.transform("places", cell_at), sep))
     write_folder(headers.union(data).toDF("file_path", "line_no", "line_text"), folder)
 
 
@@ -59,15 +63,16 @@ def write_scenario_files(
     path = F.concat(F.lit("scenario_"), "scenario_id", F.lit(TIMESERIES_ENDING)).alias("file_path")
     name = quote(join_series_name(), sep).alias("name")
     names = F.sort_array(F.collect_list(F.struct("place", name)))["name"]
-    headers = columns.groupBy(path).agg(
-        F.lit(-(2**62)).alias("line_no"), F.concat_ws(sep, F.lit(TIME), names).alias("line_text")
-    )
+    headers = columns.groupBy(path).agg(F.concat_ws(sep, F.lit(TIME), names).alias("line_text"))
+    headers = headers.withColumns(dict.fromkeys(["line_no", "chunk_no"], F.lit(_BEFORE_ALL_TIMES)))
+
     micros = to_micros(F.col("ts"), start_date)
     seconds = (micros.cast("decimal(20,0)") / SECOND).cast("decimal(20,6)").cast("string")
     values = F.array_join(F.col("vals").cast("array<string>"), sep, "")
     text = F.concat_ws(sep, F.regexp_replace(seconds, r"\.?0*$", ""), values)
-    data = rows.select(path, micros.alias("line_no"), text.alias("line_text"))
-    write_folder(headers.unionByName(data), folder, chunk_no=floor_div(F.col("line_no"), DAY))
+    chunk_no = floor_div(micros, ceil_div(F.lit(_SERIES_TIME_PER_CHUNK), F.size("vals")))
+    data = rows.select(path, micros.alias("line_no"), chunk_no.alias("chunk_no"), text.alias("line_text"))
+    write_folder(headers.unionByName(data), folder)
     return rows.select("scenario_id", "ts", (micros / SECOND).alias("time_seconds"), "vals")
 
 

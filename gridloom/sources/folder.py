@@ -19,10 +19,10 @@ from gridloom.filesystem import SharedFolder
 from gridloom.functions.times import floor_div, from_micros
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
-from gridloom.schemas import SCHEMAS
 from gridloom.sources import direct_io
 from gridloom.sources.manifest import classify_files, result_files_only
 
+_RAW_LINES = "name_hash bigint, line_no bigint, line_text string"
 _RANGE_BYTES = 32 * 1024 * 1024
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -77,31 +77,31 @@ def discover_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES) -> DataFrame:
-    """Land the lines of the manifest's result files as ``(file_id, line_no, line_text)``.
+    """Land the lines of the manifest's result files as ``(file_id, line_no, line_text, kind)``.
 
     Other files in the folder stay unopened. Large files are split over tasks, so ``line_no`` rises
-    through a file but has holes. The lines are written to a scratch table once: later passes then
-    read compressed data, agree on line numbers, and do not notice changes to the folder.
+    through a file but has holes. The lines are written once, to a scratch table that is partitioned
+    by kind. Later passes then read compressed data of just the kind they need, agree on line
+    numbers, and do not notice changes to the folder.
     """
-    spark = manifest.sparkSession
     wanted = result_files_only(manifest).where(F.col("file_size") > 0)
+    wanted = wanted.withColumn("name_hash", file_id(F.col("file_name")))
     hidden = is_hidden_from_spark(F.col("file_name"))
-    ids = wanted.select(file_id(F.col("file_name")).alias("name_hash"), "file_id", "file_name")
     # One number per file is less than Spark's own file index holds to plan the scan.
-    files = ids.select("name_hash", hidden.alias("is_hidden")).collect()
+    files = wanted.select("name_hash", hidden.alias("is_hidden")).collect()
     if len({file.name_hash for file in files}) < len(files):
         raise ValueError(f"two file names in {folder} have the same hash; rename one of them")
 
-    scanned = _scan_lines(spark, folder, [file.name_hash for file in files if not file.is_hidden])
-    lines = lookup(scanned, ids.drop("file_name"), ["name_hash"]).drop("name_hash")
+    lines = _scan_lines(manifest.sparkSession, folder, [f.name_hash for f in files if not f.is_hidden])
     if any(file.is_hidden for file in files):
         lines = lines.unionByName(_read_directly(folder, wanted.where(hidden), range_bytes))
-    return materialize(lines, "lines")
+    lines = lookup(lines, wanted.select("name_hash", "file_id", "kind"), ["name_hash"])
+    return materialize(lines.select("file_id", "line_no", "line_text", "kind"), "lines", "kind")
 
 
 def _scan_lines(spark: SparkSession, folder: str, name_hashes: list[int]) -> DataFrame:
     if not name_hashes:
-        return spark.createDataFrame([], "name_hash bigint, line_no bigint, line_text string")
+        return spark.createDataFrame([], _RAW_LINES)
     split_unit = floor_div(F.col("_metadata.file_size"), _MAX_SPLITS) + 1
     splits = load_csv_files(
         spark.read.format("text"),
@@ -120,9 +120,9 @@ def _read_directly(folder: str, files: DataFrame, range_bytes: int) -> DataFrame
     spark = files.sparkSession
     starts = F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(range_bytes))
     ranges = (
-        files.select("file_id", "file_name", F.explode(starts).alias("start"))
+        files.select("name_hash", "file_name", F.explode(starts).alias("start"))
         .withColumn("stop", F.col("start") + range_bytes)
-        .repartition(spark.sparkContext.defaultParallelism, "file_id", "start")
+        .repartition(spark.sparkContext.defaultParallelism, "name_hash", "start")
     )
     read = partial(direct_io.read_ranges, SharedFolder(spark, folder).uri())
-    return ranges.mapInArrow(read, SCHEMAS["result_lines"])
+    return ranges.mapInArrow(read, _RAW_LINES)

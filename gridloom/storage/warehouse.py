@@ -54,7 +54,7 @@ class Warehouse(Store):
         return warehouse
 
     def scenarios(self) -> DataFrame:
-        return self._read(self._journal.latest(), _SCENARIOS, SCHEMAS[_SCENARIOS])
+        return self.table(_SCENARIOS, SCHEMAS[_SCENARIOS])
 
     def facts(self, table: FactTable) -> DataFrame:
         return self._facts(self._journal.latest(), table)
@@ -63,6 +63,10 @@ class Warehouse(Store):
         folders = self._journal.latest().folders.get(name)
         return self.spark.read.parquet(*folders, mergeSchema=True) if folders else None
 
+    def table(self, name: str, schema: str) -> DataFrame:
+        """A side table of known schema, which is empty until something is appended to it."""
+        return self._read(self._journal.latest(), name, schema)
+
     def has_loaded(self, stream: str, batch_id: int) -> bool:
         """Whether a micro-batch is in already, so that a stream's replay of it must be ignored."""
         return self._journal.latest().stream_batches.get(stream, -1) >= batch_id

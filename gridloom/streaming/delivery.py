@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from gridloom.plans.load import Effects
 from gridloom.scaling.scratch import scratch_scope
-from gridloom.storage.store import Change
 from gridloom.storage.warehouse import Warehouse
 
-# What one micro-batch does: changes to fact tables, and rows for side tables by name.
-Effects = tuple[Sequence[Change], Mapping[str, DataFrame]]
-
 
 def deliver(
     stream: DataFrame,
@@ -28,6 +25,8 @@ def deliver(
     Spark replays a micro-batch whose end it did not record. The batch number is therefore committed
     together with the rows, and a number seen before is ignored. The checkpoint lies inside the
     warehouse, so that the two cannot drift apart.
+
+    The stream runs at the interval ``every``, such as ``"1 minute"``; without one it catches up and stops.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -38,11 +37,10 @@ def deliver(
         with scratch_scope(warehouse.spark):
             warehouse.commit(*effects(batch), stream_batch=(name, batch_id))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once)
-    return start(writer, f"{warehouse.root}/streams/{name}", every)
-
-
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Run at an interval such as ``"1 minute"``; without one, catch up and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(commit_once)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .start()
+    )

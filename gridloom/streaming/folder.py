@@ -11,12 +11,13 @@ from gridloom.operators.offers import offer_files
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.scan import scan_folder
 from gridloom.plans.ingest import FILE_LOG
+from gridloom.plans.load import Effects
 from gridloom.scaling.scratch import materialize, scratch_scope
 from gridloom.schemas import FACT_TABLES
 from gridloom.sources.folder import discover_files, is_hidden_from_spark, load_csv_files
 from gridloom.sources.manifest import result_files_only
 from gridloom.storage.warehouse import Warehouse
-from gridloom.streaming.delivery import Effects, deliver
+from gridloom.streaming.delivery import deliver
 from gridloom.streaming.revisions import append_all, keep_newest
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"

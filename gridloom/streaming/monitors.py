@@ -18,6 +18,7 @@ from gridloom.functions.times import hour_start
 from gridloom.functions.values import finite
 from gridloom.operators.conform import breaks_limits, conform
 from gridloom.operators.stacking import per_kind
+from gridloom.scaling.joins import lookup
 from gridloom.schemas import PLAN, RUN_KEY, SERIES_LABELS, TIMESERIES, FactTable
 from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming.delivery import deliver
@@ -33,10 +34,8 @@ class TrackedTable:
 
     def current(self, warehouse: Warehouse) -> DataFrame:
         """The newest version of each row, which is the one that has counted the most rows."""
-        versions = warehouse.side_table(self.name)
-        if versions is None:
-            columns = {**self.keys, **self.figures}.items()
-            return warehouse.spark.createDataFrame([], ", ".join(map(" ".join, columns)))
+        schema = ", ".join(map(" ".join, {**self.keys, **self.figures}.items()))
+        versions = warehouse.table(self.name, schema)
         newest = [F.max_by(name, "row_count").alias(name) for name in self.figures]
         return versions.groupBy(*self.keys).agg(*newest)
 
@@ -103,8 +102,7 @@ def track_intake(
 
     is_late = F.col("received_at") > F.col("sent_at") + F.expr("INTERVAL '1' HOUR")
     figures = (
-        per_kind(checked)
-        .join(batches.select("batch_id", "sent_at"), "batch_id", "left")
+        lookup(per_kind(checked), batches.select("batch_id", "sent_at"), ["batch_id"], "left")
         .withColumn("hour_start", hour_start(F.col("received_at")))
         .groupBy(*HOURLY_INTAKE.keys)
         .agg(

@@ -3,37 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.offers import Offer
-from gridloom.plans.load import (
-    distinct_scenarios,
-    offered_sources,
-    plan_change,
-    refusals,
-    upsert_scenarios,
-)
-from gridloom.scaling.joins import lookup
+from gridloom.plans.load import Effects, load_effects, register_sources
 from gridloom.scaling.scratch import materialize
-from gridloom.scaling.tasks import in_parallel
-from gridloom.schemas import RUN_KEY
 from gridloom.storage.store import Store
-from gridloom.streaming.delivery import Effects
 
 # The side table that records each revision as it becomes current.
 REVISIONS = "revisions"
 
-_RUN = ["kind", *RUN_KEY]
-_SOURCE = [*RUN_KEY, "source_id"]
+_RUN = ["kind", "scenario_id"]
+_REVISION = [*_RUN, "revised_at", "source_id"]
 
 
 def append_all(store: Store, offers: Sequence[Offer]) -> Effects:
     """Add all rows within the limits, creating scenarios on the way."""
-    keys = upsert_scenarios(store, distinct_scenarios(offers))
-    return [plan_change(offer, keys) for offer in offers], refusals(offers)
+    return load_effects(offers, register_sources(store, offers))
 
 
 def keep_newest(store: Store, offers: Sequence[Offer], dates: DataFrame) -> Effects:
@@ -43,29 +31,17 @@ def keep_newest(store: Store, offers: Sequence[Offer], dates: DataFrame) -> Effe
     source replaces what is stored, further rows of the current one are added, and rows of older ones
     are left out. So the order of arrival does not matter.
     """
-    keys, winners = in_parallel(
-        store.spark,
-        lambda: upsert_scenarios(store, distinct_scenarios(offers)),
-        lambda: materialize(_winners(store, offers, dates), "winners"),
-    )
-    changes = []
-    for offer in offers:
-        of_kind = winners.where(F.col("kind") == offer.table.kind)
-        current = lookup(offer.accepted, of_kind.select(*_SOURCE), _SOURCE, "left_semi")
-        changes.append(plan_change(replace(offer, accepted=current), keys, of_kind.where("is_newer")))
-    return changes, {**refusals(offers), REVISIONS: winners.where("is_newer").drop("is_newer")}
-
-
-def _winners(store: Store, offers: Sequence[Offer], dates: DataFrame) -> DataFrame:
-    """The newest incoming source of each run, unless the stored one is newer still."""
-    newest = F.max(F.struct("revised_at", "source_id"))
-    best = offered_sources(offers).join(dates, "source_id").groupBy(*_RUN).agg(newest.alias("offered"))
-    revisions = store.side_table(REVISIONS)
-    if revisions is None:
-        return best.select(*_RUN, "offered.*", F.lit(True).alias("is_newer"))
-    offered, stored = F.col("offered"), F.col("stored")
-    return (
-        best.join(revisions.groupBy(*_RUN).agg(newest.alias("stored")), _RUN, "left")
-        .where(stored.isNull() | (offered >= stored))
-        .select(*_RUN, "offered.*", (~offered.eqNullSafe(stored)).alias("is_newer"))
-    )
+    offered = register_sources(store, offers).join(dates, "source_id")
+    revision = F.struct("revised_at", "source_id")
+    winners = offered.groupBy(*_RUN).agg(F.max_by(F.struct(*offered.columns), revision).alias("newest"))
+    winners = winners.select("newest.*", F.lit(True).alias("is_newer"))
+    if (stored := store.side_table(REVISIONS)) is not None:
+        current = F.col("current")
+        winners = (
+            winners.join(stored.groupBy(*_RUN).agg(F.max(revision).alias("current")), _RUN, "left")
+            .where(current.isNull() | (revision >= current))
+            .withColumn("is_newer", ~revision.eqNullSafe(current))
+        )
+    winners = materialize(winners, "winners")
+    changes, side_tables = load_effects(offers, winners, replacing=winners.where("is_newer"))
+    return changes, {**side_tables, REVISIONS: winners.where("is_newer").select(*_REVISION)}

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.operators.offers import offer_rows
-from gridloom.schemas import PLAN, RUN_KEY, SERIES_LABELS, TIMESERIES
+from gridloom.operators.offers import RowOffer
+from gridloom.plans.load import Effects
+from gridloom.schemas import PLAN, RUN_KEY, SCHEMAS, SERIES_LABELS, TIMESERIES
 from gridloom.storage.warehouse import Warehouse
-from gridloom.streaming.delivery import Effects, deliver, start
+from gridloom.streaming.delivery import deliver
 from gridloom.streaming.revisions import append_all, keep_newest
 
-READING = [*RUN_KEY, *SERIES_LABELS, "ts", "raw_val"]
+_DISTINCT_READINGS = "distinct_readings"
+_READING = [*RUN_KEY, *SERIES_LABELS, "ts", "raw_val"]
 
 
 def append_timeseries(
@@ -21,7 +23,7 @@ def append_timeseries(
     """Append a stream of long rows. A new run key gets its id when it is first seen."""
 
     def effects(rows: DataFrame) -> Effects:
-        return append_all(warehouse, [offer_rows(rows, TIMESERIES)])
+        return append_all(warehouse, [RowOffer(rows, TIMESERIES)])
 
     return deliver(series, warehouse, "append_timeseries", effects, every)
 
@@ -33,18 +35,34 @@ def replace_plans(
     dates = batches.select(F.col("batch_id").alias("source_id"), F.col("sent_at").alias("revised_at"))
 
     def effects(rows: DataFrame) -> Effects:
-        return keep_newest(warehouse, [offer_rows(rows, PLAN)], dates)
+        return keep_newest(warehouse, [RowOffer(rows, PLAN)], dates)
 
     return deliver(plans, warehouse, "replace_plans", effects, every)
 
 
 def drop_redeliveries(
-    series: DataFrame, path: str, checkpoint: str, every: str | None = None
+    series: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Write each distinct reading to the Parquet table at ``path`` when it is first seen.
+    """Append each distinct reading to ``distinct_readings`` in the micro-batch that first sees it.
 
-    A copy may come at any later time, so no watermark expires the state. Run this with the RocksDB
-    state store, as ``build_session`` does.
+    This is an aggregate, because that merges copies before the shuffle, while a streaming
+    ``dropDuplicates`` sends all copies of a reading to one task. A copy may come at any later time, so
+    no watermark expires the state; keep it in RocksDB, as ``build_session`` does.
     """
-    first_seen = series.select(*READING).dropDuplicates()
-    return start(first_seen.writeStream.format("parquet").option("path", path), checkpoint, every)
+    # In a stream, the current time is that of the micro-batch, and a replay repeats it.
+    seen_at = F.col("seen_at")
+    first_seen = (
+        series.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*_READING)
+        .agg((F.min(seen_at) == F.max(seen_at)).alias("is_first"))
+    )
+
+    def effects(changed: DataFrame) -> Effects:
+        return [], {_DISTINCT_READINGS: changed.where("is_first").select(*_READING)}
+
+    return deliver(first_seen, warehouse, _DISTINCT_READINGS, effects, every, "update")
+
+
+def distinct_readings(warehouse: Warehouse) -> DataFrame:
+    """The table that ``drop_redeliveries`` writes."""
+    return warehouse.table(_DISTINCT_READINGS, SCHEMAS["staged_series"]).select(*_READING)

@@ -40,12 +40,14 @@ def test_reshaping_shuffles_nothing_and_runs_no_python(scan, plan_of):
     assert plan.count("result_lines.parquet") == 1
 
 
-def test_checking_limits_does_not_split_lines_again(scan, plan_of):
-    assert plan_of(offer_files(scan, TIMESERIES).accepted).count("split(line_text") == 1
+def test_long_rows_reach_the_store_through_one_split_and_one_join(scan, plan_of):
+    offer = offer_files(scan, TIMESERIES)
+    plan = plan_of(offer.facts(offer.sources().withColumnRenamed("row_count", "scenario_id")))
+    assert plan.count("split(line_text") == 1 and plan.count("Join type") == 1
 
 
 def test_incoming_run_keys_are_found_without_reading_lines(scan, plan_of):
-    assert "result_lines" not in plan_of(offer_files(scan, TIMESERIES).sources)
+    assert "result_lines" not in plan_of(offer_files(scan, TIMESERIES).sources())
 
 
 def test_filters_reach_the_parquet_scan(spark, data_dir, plan_of):

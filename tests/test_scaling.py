@@ -16,7 +16,7 @@ from gridloom.scaling.components import connected_components
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.quantiles import order_statistics
 from gridloom.scaling.scratch import checkpoint_dir, materialize, scratch_path, scratch_scope
-from gridloom.scaling.windows import with_position, with_preceding, with_preceding_total
+from gridloom.scaling.windows import BLOCK, with_position, with_preceding, with_preceding_total
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.samples import frame
 
@@ -52,11 +52,11 @@ def test_blocked_windows_equal_plain_ones(spark, skewed, block_size):
     rows, block = frame(spark, SCHEMA, skewed), F.floor(F.col("place") / block_size)
     earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
-        rows_of(with_preceding(rows, ["key"], "place", block, last=F.col("val"))),
+        rows_of(with_preceding(rows, ["key"], "place", block, last=F.col("val")).drop(BLOCK)),
         rows_of(rows.withColumn("last", F.last("val", ignorenulls=True).over(earlier))),
     )
     assert_same_rows(
-        rows_of(with_preceding_total(rows, ["key"], ["place"], block, total=F.col("val"))),
+        rows_of(with_preceding_total(rows, ["key"], ["place"], block, total=F.col("val")).drop(BLOCK)),
         rows_of(rows.withColumn("total", F.coalesce(F.sum("val").over(earlier), F.lit(0)))),
     )
 

@@ -104,3 +104,16 @@ def test_files_that_spark_does_not_list_are_taken_up_once(warehouse, tmp_path):
         watch_folder(write_files(tmp_path / "data", files), warehouse).awaitTermination()
     assert rows_of(table_with_run_key(warehouse, TIMESERIES), "duration", "scenario") == [("", "a")]
     assert rows_of(warehouse.side_table(FILE_LOG), "scenario", "fault") == [("a", None), ("void", "empty")]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_reading_is_written_once_across_copies_and_crashes(spark, warehouse, tmp_path, monkeypatch, after_commit):
+    inbox, start = Inbox(spark, tmp_path, "staged_series"), partial(rows.drop_redeliveries, warehouse=warehouse)
+    inbox.drop(reading("a", "1"), reading("a", "1"), reading("a", None))
+    crash_once(monkeypatch, warehouse, after_commit)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        inbox.run(start)
+    inbox.drop(reading("a", "1"), reading("a", "1.0"), reading("a", None))
+    inbox.run(start)
+    inbox.run(start)
+    assert rows_of(rows.distinct_readings(warehouse), "raw_val") == [(None,), ("1",), ("1.0",)]
