@@ -78,7 +78,7 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
     parts. Unlike a sliding frame, this takes no longer per point when points are dense.
     """
     val, is_echo = F.col("val"), F.col("is_echo")
-    ramp = F.try_divide(val - F.col("previous_val"), _hours_since_previous())
+    ramp = F.try_divide(val - F.col("previous_val"), _micros_since_previous() / HOUR)
     # A week's last day is sent to the next week too, so that echoes are made after the shuffle.
     # Those copies serve only as echoes, and their ramps mean nothing.
     weeks = F.array_distinct(F.array(week_block(), week_block(F.date_add(F.col("ts").cast("date"), 1))))
@@ -121,19 +121,20 @@ def energy_and_cost(readings: DataFrame) -> DataFrame:
             *INSTALLATION,
             F.col("previous_micros").alias("micros"),
             F.col("previous_val").alias("power"),
-            _hours_since_previous().alias("hours"),
+            _micros_since_previous().alias("held"),
         )
     )
     prices = _prices_in_force(readings).hint("merge")
-    energy, price = F.col("power") * F.col("hours"), F.col("price")
+    held, price = F.col("held"), F.col("price")
+    energy = F.col("power") * (held / HOUR)
     return (
         steps.join(prices, ["scenario_id", "zone_name", "micros"], "left")
         .groupBy(*INSTALLATION)
         .agg(
-            F.sum("hours").alias("span_hours"),
+            (F.sum(held) / HOUR).alias("span_hours"),
             F.sum(energy).alias("energy_mwh"),
             F.sum(energy * price).alias("value_eur"),
-            F.sum(F.when(price.isNull(), F.col("hours")).otherwise(0.0)).alias("unpriced_hours"),
+            (F.sum(F.when(price.isNull(), held).otherwise(0)) / HOUR).alias("unpriced_hours"),
         )
     )
 
@@ -173,8 +174,8 @@ def _with_previous_point(series_points: DataFrame, block: Column) -> DataFrame:
     )
 
 
-def _hours_since_previous() -> Column:
-    return (F.col("micros") - F.col("previous_micros")) / HOUR
+def _micros_since_previous() -> Column:
+    return F.col("micros") - F.col("previous_micros")
 
 
 def _prices_in_force(readings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -99,6 +99,7 @@ def _read_options(args: argparse.Namespace) -> ReadOptions:
         remove_duplicates=not args.keep_duplicates,
         remove_zeros=not args.keep_constants,
         match=args.match,
+        multi_line=args.multi_line,
     )
 
 
@@ -113,11 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--keep-duplicates", action="store_true", help="keep duplicate series")
     reading.add_argument("--keep-constants", action="store_true", help="keep all-0 and all-1 series")
     reading.add_argument("--match", choices=(MULTISET, ALIGNED), default=DEFAULT_OPTIONS.match)
+    reading.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted cells")
 
     parser = argparse.ArgumentParser(prog="gridloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(action: Callable[..., None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), parents=parents, help=action.__doc__)
         added.set_defaults(command=action)
         return added

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets and stars in it as patterns."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class SharedFolder:
     """A folder on the cluster's storage, for bookkeeping files of a few kilobytes."""
 

@@ -26,7 +26,7 @@ def conversion_curve_fit(readings: DataFrame, min_pairs: int = 3) -> DataFrame:
     )
     covariance = F.covar_pop(power, output)
     slope = F.try_divide(covariance, F.var_pop(power))
-    explained = F.try_divide(slope * covariance, F.var_pop(output))
+    explained = F.least(F.try_divide(slope * covariance, F.var_pop(output)), F.lit(1.0))
     return (
         pairs.groupBy(*INSTALLATION)
         .agg(

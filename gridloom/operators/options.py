@@ -20,6 +20,7 @@ class ReadOptions:
         remove_zeros: Drop a series that is all 0 or all 1, unless it is alone in its component.
         match: With ``"multiset"`` two series match if they hold the same values in any order.
             With ``"aligned"`` they must agree line by line, which never loses a signal.
+        multi_line: Let quoted cells hold line breaks. This costs three shuffles of all lines.
     """
 
     sep: str = ";"
@@ -27,6 +28,7 @@ class ReadOptions:
     remove_duplicates: bool = True
     remove_zeros: bool = True
     match: str = MULTISET
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         if len(self.sep) != 1 or self.sep in '"\r\n':

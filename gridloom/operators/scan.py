@@ -12,6 +12,7 @@ from gridloom.functions.cells import cell_text
 from gridloom.functions.names import split_series_name
 from gridloom.operators.faults import file_verdict
 from gridloom.operators.headers import TIME, find_headers, name_columns, split_records
+from gridloom.operators.line_breaks import join_quoted_lines
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.pruning import (
     classify_columns,
@@ -136,6 +137,8 @@ def _read_headers(
     manifest: DataFrame, lines: DataFrame, options: ReadOptions
 ) -> tuple[DataFrame, DataFrame]:
     """The table of headers, and the lines ready for the costly passes over their cells."""
+    if options.multi_line:
+        lines = join_quoted_lines(lines)
     headers = materialize(find_headers(result_files_only(manifest), lines, options.sep), "headers")
     return headers, spread(lines, "file_id", F.shiftright("line_no", 9))
 

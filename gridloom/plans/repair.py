@@ -41,22 +41,30 @@ def merge_duplicate_scenarios(warehouse: Warehouse) -> DataFrame:
     moves = F.col("scenario_id") != F.col("key_id")
     redirects = materialize(targets.where(moves).select("scenario_id", "key_id"), "redirects")
 
-    before = {table: warehouse.facts(table) for table in FACT_TABLES}
-    after = {
-        table: lookup(facts, redirects, ["scenario_id"], "left")
-        .withColumn("scenario_id", F.coalesce("key_id", "scenario_id"))
-        .select(*facts.columns)
-        for table, facts in before.items()
-    }
-    warehouse.rewrite(after, repaired)
-
-    figures = [F.count_if(moves).alias("ids_removed")]
-    for table, facts in before.items():
-        counts = facts.groupBy("scenario_id").agg(F.count("*").alias(table.kind))
-        targets = targets.join(counts, "scenario_id", "left").fillna(0, table.kind)
-        figures += [
-            F.sum(table.kind).alias(f"{table.kind}_rows"),
-            F.sum(F.when(moves, F.col(table.kind)).otherwise(0)).alias(f"{table.kind}_moved"),
-        ]
-    report = targets.groupBy("key_id", *RUN_KEY).agg(*figures)
-    return report.withColumnRenamed("key_id", "scenario_id")
+    tables, held_before = {"scenarios": repaired}, {}
+    for table in FACT_TABLES:
+        facts = warehouse.facts(table)
+        held_before[table] = _row_counts(facts, "held_before")
+        tables[table.name] = (
+            lookup(facts, redirects, ["scenario_id"], "left")
+            .withColumn("scenario_id", F.coalesce("key_id", "scenario_id"))
+            .select(*facts.columns)
+        )
+    warehouse.rewrite(tables)
+
+    removed = _row_counts(redirects.select(F.col("key_id").alias("scenario_id")), "ids_removed")
+    report = warehouse.scenarios().join(removed, "scenario_id", "left")
+    for table in FACT_TABLES:
+        rows = f"{table.kind}_rows"
+        report = (
+            report.join(_row_counts(warehouse.facts(table), rows), "scenario_id", "left")
+            .join(held_before[table], "scenario_id", "left")
+            .fillna(0)
+            .withColumn(f"{table.kind}_moved", F.col(rows) - F.col("held_before"))
+            .drop("held_before")
+        )
+    return report
+
+
+def _row_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("scenario_id").agg(F.count("*").alias(name))

@@ -14,9 +14,11 @@ from gridloom.schemas import PLAN, PLAN_LABELS, RUN_KEY, TIMESERIES
 from gridloom.sinks import csv_export, wide_files
 
 
-def timeseries_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def timeseries_to_long(
+    spark: SparkSession, data_dir: str, options: ReadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """All wide time-series files as one pruned long table, tagged with each file's run key."""
-    return _long_rows(spark, data_dir, DEFAULT_OPTIONS).drop("series_name")
+    return _long_rows(spark, data_dir, options).drop("series_name")
 
 
 def timeseries_to_long_unpruned(
@@ -42,9 +44,9 @@ def drop_duplicate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _long_rows(spark, data_dir, ReadOptions(remove_zeros=False))
 
 
-def plan_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_to_table(spark: SparkSession, data_dir: str, sep: str = DEFAULT_OPTIONS.sep) -> DataFrame:
     """All plan files as one table; cells of non-standard columns are listed as ``name=cell``."""
-    rows = plan_files.plan_to_table(inputs.scan_real_files(spark, data_dir, PLAN))
+    rows = plan_files.plan_to_table(inputs.scan_real_files(spark, data_dir, PLAN, ReadOptions(sep)))
     extras = F.transform("extra_cells", lambda cell: F.concat(cell["name"], F.lit("="), cell["text"]))
     return rows.select(
         *PLAN_LABELS, "raw_val", "val", "unit", "alias_name",

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.filesystem import OwnFolder
+from gridloom.filesystem import OwnFolder, literal
 from gridloom.session import is_local
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return what it holds."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def _application_folder(spark: SparkSession) -> str:

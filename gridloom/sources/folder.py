@@ -6,7 +6,6 @@ the others. Files are therefore read as plain lines, in one scan, and headers ar
 
 from __future__ import annotations
 
-import re
 from functools import partial
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gridloom.filesystem import SharedFolder
+from gridloom.filesystem import SharedFolder, literal
 from gridloom.functions.times import floor_div, from_micros
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
@@ -41,8 +40,7 @@ def load_csv_files(reader: DataFrameReader | DataStreamReader, uri: str, *column
     Subfolders are looked up and then filtered out. Otherwise one named like ``year=2019`` would make
     Spark take the folder for a partitioned table and overlook the files at its top.
     """
-    literal = re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", uri)
-    rows = reader.load(literal, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    rows = reader.load(literal(uri), pathGlobFilter="*.csv", recursiveFileLookup=True)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     name = F.substring_index(path, "/", -1)
     parent = uri.partition(":")[2].strip("/")
@@ -101,7 +99,7 @@ def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES
 
 def _scan_lines(spark: SparkSession, folder: str, name_hashes: list[int]) -> DataFrame:
     if not name_hashes:
-        return spark.createDataFrame([], _RAW_LINES)
+        return spark.createDataFrame([], _RAW_LINES).limit(0)
     split_unit = floor_div(F.col("_metadata.file_size"), _MAX_SPLITS) + 1
     splits = load_csv_files(
         spark.read.format("text"),

@@ -16,7 +16,7 @@ class Entry:
 
     Attributes:
         number: Rises by one with every load; 0 is the empty warehouse.
-        folders: The folders that hold each table.
+        folders: The folders that hold each table: its own by relative path, shared ones by URI.
         highest_ids: The highest fact id given out so far, per fact table.
         stream_batches: The last micro-batch that each stream has loaded.
     """

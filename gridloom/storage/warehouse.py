@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.filesystem import OwnFolder, SharedFolder
+from gridloom.filesystem import OwnFolder, SharedFolder, literal
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.tasks import in_parallel
 from gridloom.schemas import FACT_TABLES, SCHEMAS, FactTable
@@ -60,7 +60,7 @@ class Warehouse(Store):
         return self._facts(self._journal.latest(), table)
 
     def side_table(self, name: str) -> DataFrame | None:
-        folders = self._journal.latest().folders.get(name)
+        folders = self._paths(self._journal.latest(), name)
         return self.spark.read.parquet(*folders, mergeSchema=True) if folders else None
 
     def table(self, name: str, schema: str) -> DataFrame:
@@ -87,56 +87,65 @@ class Warehouse(Store):
             highest = entry.highest_ids.setdefault(change.table.name, 0)
             outputs[change.table.name] = _numbered(change, highest)
             if change.replaced_ids is not None:
-                outputs[_voided(change.table)] = change.replaced_ids.select(
+                outputs[_voided(change.table.name)] = change.replaced_ids.select(
                     "scenario_id", F.lit(highest).cast("long").alias("void_through")
                 )
         self._add(entry, outputs)
-        entry.stream_batches.update([stream_batch] if stream_batch else [])
+        if stream_batch is not None:
+            stream, batch_id = stream_batch
+            entry.stream_batches[stream] = batch_id
         self._journal.append(entry)
 
-    def rewrite(
-        self, facts: Mapping[FactTable, DataFrame], scenarios: DataFrame | None = None
-    ) -> None:
-        """Make these frames the whole content of their tables, in one step. Facts keep their ids."""
+    def rewrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make these frames the whole content of the tables so named, in one step. Facts keep their ids."""
         entry = self._journal.latest()
-        outputs = {table.name: rows for table, rows in facts.items()}
-        if scenarios is not None:
-            outputs[_SCENARIOS] = scenarios
-        for name in [*outputs, *map(_voided, facts)]:
+        for name in tables:
             entry.folders.pop(name, None)
-        self._add(entry, outputs)
+            entry.folders.pop(_voided(name), None)
+        self._add(entry, tables)
         self._journal.append(entry)
 
     def compact(self) -> None:
-        """Rewrite the current facts in scenario order, so that reads skip most files again."""
-        ordered = {}
+        """Rewrite each table as one folder, with the live facts in scenario order for fast reads."""
+        tables = {}
         for table in FACT_TABLES:
             order = ["scenario_id", *table.labels, table.id_column]
-            ordered[table] = self.facts(table).repartitionByRange(*order).sortWithinPartitions(*order)
-        self.rewrite(ordered, self.scenarios())
+            tables[table.name] = self.facts(table).repartitionByRange(*order).sortWithinPartitions(*order)
+        for name in self._journal.latest().folders.keys() - {*tables, *map(_voided, tables)}:
+            tables[name] = self.side_table(name).hint("rebalance")
+        self.rewrite(tables)
 
     def unused_folders(self) -> list[str]:
-        """Folders that failed loads and rewrites have left behind, for an operator to expire."""
-        tables = SharedFolder(self.spark, f"{self.root}/tables")
+        """Folders that failed loads and rewrites have left behind, for an operator to expire.
+
+        The folders of a load that is still running count as unused too.
+        """
         written = [
-            f"{tables.path}/{name}/{load}"
-            for name in tables.names()
-            for load in SharedFolder(self.spark, f"{tables.path}/{name}").names()
+            f"tables/{name}/{load}"
+            for name in SharedFolder(self.spark, f"{self.root}/tables").names()
+            for load in SharedFolder(self.spark, f"{self.root}/tables/{name}").names()
         ]
         in_use = set().union(*self._journal.latest().folders.values())
-        return [folder for folder in written if folder not in in_use]
+        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
     def _facts(self, entry: Entry, table: FactTable) -> DataFrame:
         facts = self._read(entry, table.name, f"{SCHEMAS[table.name]}, source_id bigint")
-        if _voided(table) not in entry.folders:
+        if _voided(table.name) not in entry.folders:
             return facts
-        voided = self._read(entry, _voided(table), _VOIDED_SCHEMA)
+        voided = self._read(entry, _voided(table.name), _VOIDED_SCHEMA)
         latest = voided.groupBy("scenario_id").agg(F.max("void_through").alias("void_through"))
         is_live = F.col("void_through").isNull() | (F.col(table.id_column) > F.col("void_through"))
         return lookup(facts, latest, ["scenario_id"], "left").where(is_live).select(*facts.columns)
 
     def _read(self, entry: Entry, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*entry.folders.get(name, []))
+        if name not in entry.folders:
+            # The limit tells the optimiser that the table is empty.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*self._paths(entry, name))
+
+    def _paths(self, entry: Entry, name: str) -> list[str]:
+        folders = entry.folders.get(name, [])
+        return [literal(folder if ":" in folder else f"{self.root}/{folder}") for folder in folders]
 
     def _add(self, entry: Entry, outputs: Mapping[str, DataFrame]) -> None:
         """Write each frame to a new folder of its table, and list the folders in ``entry``."""
@@ -144,8 +153,8 @@ class Warehouse(Store):
         def write(name: str) -> None:
             folder = OwnFolder(self.spark, f"{self.root}/tables/{name}", f"load-{entry.number + 1:06d}")
             outputs[name].write.parquet(folder.path, mode="append")
-            written = self.spark.read.schema(outputs[name].schema).parquet(folder.path)
-            if not _list_folder(entry, name, folder.path, written):
+            written = self.spark.read.schema(outputs[name].schema).parquet(literal(folder.path))
+            if not _list_folder(entry, name, folder.path.removeprefix(f"{self.root}/"), written):
                 folder.remove()
 
         in_parallel(self.spark, *[partial(write, name) for name in outputs])
@@ -164,8 +173,8 @@ def _list_folder(entry: Entry, name: str, folder: str, rows: DataFrame) -> bool:
     return True
 
 
-def _voided(table: FactTable) -> str:
-    return f"voided_{table.name}"
+def _voided(table_name: str) -> str:
+    return f"voided_{table_name}"
 
 
 def _numbered(change: Change, highest_id: int) -> DataFrame:

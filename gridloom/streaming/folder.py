@@ -34,7 +34,8 @@ def watch_folder(
 ) -> StreamingQuery:
     """Load the files that appear in ``folder``, each of which must appear whole.
 
-    Every file gets a row in the warehouse's file log, with its fault if it has one.
+    Every file gets a row in the warehouse's file log, with its fault if it has one. Names in that log
+    are not taken up again, so a revised file needs a new name, such as ``1y_high_v2_…``.
 
     Args:
         folder: The folder to watch.

@@ -161,3 +161,11 @@ def test_a_wide_frame_is_pruned_and_reshaped_like_a_file(spark):
     ]
     with pytest.raises(ValueError, match="no_time"):
         prune_series(wide.drop("Time"))
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    text = 'Model;Indicator;Value\nA;"two\n\n""lines"";\n";1\n\nB;"plain";2\n'
+    scan = scan_of(spark, tmp_path, {plan_file("1y_base"): text}, ReadOptions(multi_line=True))
+    assert rows_of(plan_to_table(scan), "component", "indicator_name", "val") == [
+        ("A", 'two\n\n"lines";\n', 1.0), ("B", "plain", 2.0),
+    ]

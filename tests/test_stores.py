@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,14 @@ def test_compaction_keeps_the_facts_and_frees_the_old_folders(spark, warehouse):
     assert held(reopened) == held(warehouse) == [(1, "a", 4.0), (2, "b", 2.0)]
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    load_timeseries(warehouse, staged(spark, ("a", "1")))
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy [1]")))
+    assert held(copy) == [(1, "a", 1.0)]
+    assert all("/copy" in part for part in copy.facts(TIMESERIES).inputFiles())
+    assert copy.unused_folders() == []
+
+
 def test_merging_leaves_no_fact_under_a_removed_id(warehouse, existing):
     copy_tables(existing, warehouse, TIMESERIES)
     merge_duplicate_scenarios(warehouse)
