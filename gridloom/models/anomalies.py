@@ -24,6 +24,7 @@ MIN_PEERS = 10
 # The score of an infinite value, and the cap on all other scores.
 MAX_SCORE = 1_000.0
 
+_PEAK = "peak"
 _ITEM = ["scenario_id", "component", "zone_name", "subject", "measure"]
 
 
@@ -70,7 +71,9 @@ def score_measures(readings: DataFrame, figures: DataFrame) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     magnitude = F.greatest(F.abs(low), F.abs(high))
     width = high - low + 0.05 * magnitude + F.col("tolerance")
-    excess = F.greatest(low - value, value - high, F.lit(0.0))
+    # A unit that is little used is a poor design, but no fault in the results.
+    shortfall = F.when(F.col("measure") != _PEAK, low - value)
+    excess = F.greatest(shortfall, value - high, F.lit(0.0))
     score = (
         F.when(~is_finite(value), MAX_SCORE)
         .when(excess == 0, 0.0)
@@ -117,7 +120,7 @@ def _series_measures(readings: DataFrame) -> DataFrame:
     longest = series.groupBy("scenario_id").agg(F.max("times").alias("longest"))
     times = F.col("times")
     measures = F.array(
-        _measure("peak", F.col("peak")),
+        _measure(_PEAK, F.col("peak")),
         _measure("share of empty values", 1 - F.col("values") / times, tolerance=0.1),
         _measure("share of negative values", F.col("negatives") / times, tolerance=0.1),
         _measure("share of the run's times", times / F.col("longest"), tolerance=0.05),

@@ -2,6 +2,7 @@
 
 They favour plainness over speed, and the tests compare each query with its statement. A statement
 reads the data folder's tables by name, and may also read the relations defined in ``shared/``.
+New scenario ids are stated in run-key order, as one load of up to 200,000 new keys gives them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One query's statement, complete with the shared relations that it reads."""
+    return with_shared_relations((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def with_shared_relations(body: str) -> str:
+    """Put the definitions of the shared relations that a statement reads in front of it."""
     shared = {path.stem: path.read_text("utf-8") for path in (_FOLDER / "shared").glob("*.sql")}
-    body = (_FOLDER / f"{name}.sql").read_text("utf-8")
     needed: dict[str, str] = {}
 
     def include_relations_of(text: str) -> None:

@@ -7,14 +7,18 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gridloom.plans.ingest import FILE_LOG
+from gridloom.queries import sql
+from gridloom.queries.streams import stream_append_timeseries
 from gridloom.reports.stored import table_with_run_key
 from gridloom.schemas import PLAN, SCHEMAS, TIMESERIES
 from gridloom.streaming import monitors, rows
 from gridloom.streaming.folder import watch_folder
-from tests.support.compare import rows_of
-from tests.support.samples import BAD_TIME, START, at, frame, series_file, write_files
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.samples import BAD_TIME, START, at, frame, series_file, write_data_folder, write_files
 
 
 class Inbox:
@@ -117,3 +121,22 @@ def test_a_reading_is_written_once_across_copies_and_crashes(spark, warehouse, t
     inbox.run(start)
     inbox.run(start)
     assert rows_of(rows.distinct_readings(warehouse), "raw_val") == [(None,), ("1",), ("1.0",)]
+
+
+@pytest.mark.parametrize("tables", ["ordinary", "awkward"])
+def test_a_replayed_table_is_stored_whole_with_one_id_per_run_key(spark, data_root, tmp_path, tables):
+    """New ids follow the order of arrival, so they are checked by their properties."""
+    data_dir = write_data_folder(tmp_path, awkward_tables()) if tables == "awkward" else f"{data_root}/sf0.1"
+    stored = stream_append_timeseries(spark, data_dir)
+    highest = run_sql("SELECT max(scenario_id) FROM scenarios", data_dir)[1][0][0]
+    statement = """
+        SELECT key_id, duration, scenario, ts, component, zone_name, measure_name, val
+        FROM staged_facts WHERE kind = 'timeseries'
+    """
+    known_id = F.when(F.col("scenario_id") <= highest, F.col("scenario_id"))
+    assert_same_rows(
+        rows_of(stored.withColumn("scenario_id", known_id)),
+        run_sql(sql.with_shared_relations(statement), data_dir)[1],
+    )
+    ids = rows_of(stored.select("scenario_id", "duration", "scenario").distinct())
+    assert len(ids) == len({row[0] for row in ids}) == len({row[1:] for row in ids})
