@@ -20,8 +20,9 @@ def series_vs_baseline(readings: DataFrame, baseline_id: int | None) -> DataFram
     baseline = points(readings.where(is_baseline)).select(*moment, F.col("val").alias("base_val"))
     gap = F.abs(F.col("val") - F.col("base_val"))
     others = readings.where(~is_baseline)
+    counts = others.groupBy(*moment).count()
     return (
-        lookup(points(others), materialize(baseline, "baseline"), moment, "left", counted_in=others)
+        lookup(points(others), materialize(baseline, "baseline"), moment, "left", key_counts=counts)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("point_count"),

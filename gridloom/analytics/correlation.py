@@ -79,10 +79,12 @@ def _blocks(readings: DataFrame, series_per_tile: int, points_per_slice: int) ->
         .agg(
             ceil_div(F.count("*"), series_per_tile).alias("tiles"),
             ceil_div(F.max("count"), points_per_slice).alias("slices"),
+            F.sum("count").alias("count"),
         )
     )
+    grids = materialize(grids, "grids")
     return (
-        lookup(points(readings), materialize(grids, "grids"), _ZONE, counted_in=readings)
+        lookup(points(readings), grids, _ZONE, key_counts=grids)
         .withColumn("tile", F.pmod(F.xxhash64("component", "parameter_name"), F.col("tiles")))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(

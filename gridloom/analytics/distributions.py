@@ -35,7 +35,7 @@ def ensemble_bands(scenarios: DataFrame, readings: DataFrame) -> DataFrame:
     bands = {"min_val": 0, "p10": 10, "p50": 50, "p90": 90, "max_val": 100}
     moment = ["duration", *SERIES_LABELS, "ts"]
     durations = scenarios.select("scenario_id", "duration")
-    dated = lookup(points(readings), durations, ["scenario_id"], counted_in=readings)
+    dated = lookup(points(readings), durations, ["scenario_id"], key_counts=readings.groupBy("scenario_id").count())
     return order_statistics(dated, moment, F.col("val"), list(bands.values())).select(
         *moment,
         F.col("group_size").alias("scenario_count"),

@@ -81,7 +81,7 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
     ramp = F.try_divide(val - F.col("previous_val"), _micros_since_previous() / HOUR)
     # A week's last day is sent to the next week too, so that echoes are made after the shuffle.
     # Those copies serve only as echoes, and their ramps mean nothing.
-    weeks = F.array_distinct(F.array(week_block(), week_block(F.date_add(F.col("ts").cast("date"), 1))))
+    weeks = F.array_distinct(F.array(week_block(), week_block(days_later=1)))
     echoed = (
         _with_previous_point(points(readings).withColumn("week", F.explode(weeks)), F.col("week"))
         .select(*SERIES, BLOCK, "micros", "val", ramp.alias("ramp_per_hour"))

@@ -129,7 +129,7 @@ def capacity_utilisation(readings: DataFrame, figures: DataFrame) -> DataFrame:
         .select(*INSTALLATION, val.alias("size_mw"))
     )
     use = (
-        lookup(points(readings, POWER), sizes, INSTALLATION, counted_in=readings)
+        lookup(points(readings, POWER), sizes, INSTALLATION, key_counts=readings.groupBy(*INSTALLATION).count())
         .groupBy(*INSTALLATION)
         .agg(
             F.count("*").alias("point_count"),

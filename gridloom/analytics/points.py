@@ -44,6 +44,6 @@ def system_figure(figures: DataFrame, indicator: str, name: str) -> DataFrame:
     return entries(system, indicator).select("scenario_id", F.col("val").alias(name))
 
 
-def week_block(ts: Column | str = "ts") -> Column:
-    """Cuts a series into weeks, for windows that must not hold it whole."""
-    return floor_div(F.unix_date((F.col(ts) if isinstance(ts, str) else ts).cast("date")), 7)
+def week_block(ts: str = "ts", days_later: int = 0) -> Column:
+    """Cuts a series into weeks since 1970, for windows that must not hold it whole."""
+    return floor_div(F.unix_date(F.col(ts).cast("date")) + days_later, 7)

@@ -12,6 +12,9 @@ from gridloom.schemas import PLAN, TIMESERIES
 
 TIME, MODEL = "Time", "Model"
 
+# A line holds tens to hundreds of cells, so a task takes fewer lines than it would rows.
+_LINES_PER_TASK = 20_000
+
 
 def find_headers(manifest: DataFrame, lines: DataFrame, sep: str) -> DataFrame:
     """Add to each file its ``header`` fields, their line ``header_no`` and its ``data_lines``.
@@ -50,10 +53,11 @@ def find_headers(manifest: DataFrame, lines: DataFrame, sep: str) -> DataFrame:
 def split_records(lines: DataFrame, files: DataFrame, sep: str) -> DataFrame:
     """The data lines of ``files``, as ``fields``, each with the columns of its row in ``files``.
 
-    ``files`` needs ``file_id`` and ``header_no``. Lines of other files are dropped.
+    ``files`` needs ``file_id``, ``header_no`` and ``data_lines``. Lines of other files are dropped.
     """
+    lengths = files.select("file_id", F.col("data_lines").alias("count"))
     return (
-        lookup(lines, files, ["file_id"])
+        lookup(lines, files, ["file_id"], rows_per_task=_LINES_PER_TASK, key_counts=lengths)
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line_text")))
         .withColumn("fields", split_fields(F.col("line_text"), sep))
         .drop("line_text", "header_no")

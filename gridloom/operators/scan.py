@@ -80,9 +80,13 @@ class Scan:
         lines = self.lines
         if "kind" in lines.columns:
             lines = lines.where(F.col("kind") == table.kind)
-        files = self.sound(table).select("file_id", "header_no", *per_file)
+        files = self.sound(table).select("file_id", "header_no", "data_lines", *per_file)
         return split_records(lines, files, self.options.sep)
 
+    def has_rows(self, table: FactTable) -> bool:
+        """Whether the files of one kind give any row."""
+        return not self.only(F.col("kind") == table.kind).outcomes().where("rows_out > 0").isEmpty()
+
     def outcomes(self) -> DataFrame:
         """Per file, its fault and the ``rows_out`` that it gives, without reading lines again."""
         per_line = F.when(F.col("kind") == PLAN.kind, 1).otherwise(F.size(self.surviving_series()))
@@ -150,6 +154,7 @@ def _profiled_columns(
     layouts = headers.select(
         "file_id",
         "header_no",
+        "data_lines",
         F.size("header").alias("width"),
         (F.array_position("header", TIME) - 1).cast("int").alias("time_no"),
     )

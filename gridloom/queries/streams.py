@@ -12,6 +12,7 @@ from gridloom.queries import inputs
 from gridloom.reports.runs import stored_figures
 from gridloom.reports.stored import table_with_run_key
 from gridloom.schemas import PLAN, RUN_KEY, TIMESERIES
+from gridloom.sources.folder import file_id
 from gridloom.sources.tables import read_table
 from gridloom.streaming import monitors, rows
 from gridloom.streaming.folder import watch_folder
@@ -31,8 +32,9 @@ def stream_newest_file_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = inputs.manifest(spark, data_dir)
     watch = partial(watch_folder, folder, warehouse, newest_wins=True, catalog=catalog)
     replay_archive(*inputs.archive(spark, data_dir), root, watch)
-    figures = stored_figures(warehouse, "source_id").withColumnRenamed("source_id", "file_id")
-    return figures.drop("min_val", "max_val")
+    ids = catalog.select(file_id(F.col("file_name")).alias("source_id"), "file_id")
+    winners = stored_figures(warehouse, "source_id").join(ids, "source_id")
+    return winners.select("kind", *RUN_KEY, "file_id", "row_count", "val_count")
 
 
 def stream_append_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:

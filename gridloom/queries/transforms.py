@@ -9,9 +9,11 @@ from gridloom.operators import plan_files, timeseries
 from gridloom.operators.options import ALIGNED, DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.scan import report_rejects
 from gridloom.queries import inputs
+from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import scratch_path
 from gridloom.schemas import PLAN, PLAN_LABELS, RUN_KEY, TIMESERIES
 from gridloom.sinks import csv_export, wide_files
+from gridloom.sources.folder import file_id
 
 
 def timeseries_to_long(
@@ -74,7 +76,9 @@ def prune_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     report_rejects(scan, scratch_path(spark, "rejects"))
     _, folder = inputs.new_results_folder(spark)
     wide_files.write_pruned_files(scan, folder)
-    return wide_files.read_wide_files(folder, scan.files.select("file_name", "file_id"))
+    ids = scan.files.select(file_id(F.col("file_name")).alias("written_id"), "file_id")
+    written = wide_files.read_wide_files(spark, folder).withColumnRenamed("file_id", "written_id")
+    return lookup(written, ids, ["written_id"]).select("file_id", "row_no", "cells")
 
 
 def warehouse_to_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:

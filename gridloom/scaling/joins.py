@@ -37,14 +37,14 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
-    counted_in: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, such as one per file or scenario.
 
     Such tables grow with the data, so one is broadcast only while it is measured to be small.
     Beyond that the join is shuffled: the rows of each hot key are salted over as many tasks as they
     fill, and only those keys' table rows are copied. ``how`` is ``inner`` or a ``left`` join type.
-    If ``rows`` is costly, hot keys can be ``counted_in`` the table that it is derived from.
+    Finding the hot keys takes a pass over ``rows``, unless ``key_counts`` gives a rough ``count`` per key.
     """
     keys = list(on)
     if fits_broadcast(table):
@@ -53,8 +53,8 @@ def lookup(
     if rows.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
-        counted = rows if counted_in is None else counted_in
-        sizes = counted.groupBy(*keys).agg(ceil_div(F.count("*"), rows_per_task).alias("salts"))
+        counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
+        sizes = counts.select(*keys, ceil_div(F.col("count"), rows_per_task).alias("salts"))
         hot = sizes.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(_SALTED_KEYS)
         hot = F.broadcast(materialize(hot, "hot-keys"))
         rows, table = rows.join(hot, keys, "left"), table.join(hot, keys, "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.cells import cell_text, join_fields, quote, split_fields, unquote
@@ -33,13 +33,9 @@ def write_pruned_files(scan: Scan, folder: str) -> None:
     write_folder(headers.union(data).toDF("file_path", "line_no", "line_text"), folder)
 
 
-def read_wide_files(folder: str, ids: DataFrame, sep: str = ";") -> DataFrame:
-    """Written files as ``(file_id, row_no, cells)``, with the header as row 0.
-
-    ``ids`` gives the ``file_id`` for each ``file_name``.
-    """
-    manifest = discover_files(ids.sparkSession, folder).drop("file_id").join(ids, "file_name")
-    lines = read_lines(folder, materialize(manifest, "manifest"))
+def read_wide_files(spark: SparkSession, folder: str, sep: str = ";") -> DataFrame:
+    """Written files as ``(file_id, row_no, cells)``, with the header as row 0."""
+    lines = read_lines(folder, discover_files(spark, folder))
     numbered = with_preceding_total(lines, ["file_id"], ["line_no"], line_block(), row_no=F.lit(1))
     fields = split_fields(F.col("line_text"), sep)
     cells = F.when(F.col("row_no") == 0, F.transform(fields, unquote)).otherwise(

@@ -48,7 +48,7 @@ def read_ranges(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                 texts.append(line.rstrip(b"\r\n").decode(errors="replace"))
         yield pa.record_batch(
             {
-                "name_hash": pa.array([piece["name_hash"]] * len(texts), pa.int64()),
+                "file_name": pa.array([piece["file_name"]] * len(texts), pa.string()),
                 "line_no": pa.array(offsets, pa.int64()),
                 "line_text": pa.array(texts, pa.string()),
             }

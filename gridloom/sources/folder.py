@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridloom.filesystem import SharedFolder, literal
+from gridloom.functions.names import file_kind
 from gridloom.functions.times import floor_div, from_micros
-from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
 from gridloom.sources import direct_io
 from gridloom.sources.manifest import classify_files, result_files_only
 
-_RAW_LINES = "name_hash bigint, line_no bigint, line_text string"
+_RAW_LINES = "file_name string, line_no bigint, line_text string"
 _RANGE_BYTES = 32 * 1024 * 1024
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -75,7 +75,7 @@ def discover_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES) -> DataFrame:
-    """Land the lines of the manifest's result files as ``(file_id, line_no, line_text, kind)``.
+    """Land the lines of some discovered result files as ``(file_id, line_no, line_text, kind)``.
 
     Other files in the folder stay unopened. Large files are split over tasks, so ``line_no`` rises
     through a file but has holes. The lines are written once, to a scratch table that is partitioned
@@ -83,22 +83,22 @@ def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES
     numbers, and do not notice changes to the folder.
     """
     wanted = result_files_only(manifest).where(F.col("file_size") > 0)
-    wanted = wanted.withColumn("name_hash", file_id(F.col("file_name")))
     hidden = is_hidden_from_spark(F.col("file_name"))
     # One number per file is less than Spark's own file index holds to plan the scan.
-    files = wanted.select("name_hash", hidden.alias("is_hidden")).collect()
-    if len({file.name_hash for file in files}) < len(files):
+    files = wanted.select("file_id", hidden.alias("is_hidden")).collect()
+    if len({file.file_id for file in files}) < len(files):
         raise ValueError(f"two file names in {folder} have the same hash; rename one of them")
 
-    lines = _scan_lines(manifest.sparkSession, folder, [f.name_hash for f in files if not f.is_hidden])
+    lines = _scan_lines(manifest.sparkSession, folder, [f.file_id for f in files if not f.is_hidden])
     if any(file.is_hidden for file in files):
         lines = lines.unionByName(_read_directly(folder, wanted.where(hidden), range_bytes))
-    lines = lookup(lines, wanted.select("name_hash", "file_id", "kind"), ["name_hash"])
-    return materialize(lines.select("file_id", "line_no", "line_text", "kind"), "lines", "kind")
+    name = F.col("file_name")
+    landed = lines.select(file_id(name).alias("file_id"), "line_no", "line_text", file_kind(name).alias("kind"))
+    return materialize(landed, "lines", "kind")
 
 
-def _scan_lines(spark: SparkSession, folder: str, name_hashes: list[int]) -> DataFrame:
-    if not name_hashes:
+def _scan_lines(spark: SparkSession, folder: str, file_ids: list[int]) -> DataFrame:
+    if not file_ids:
         return spark.createDataFrame([], _RAW_LINES).limit(0)
     split_unit = floor_div(F.col("_metadata.file_size"), _MAX_SPLITS) + 1
     splits = load_csv_files(
@@ -106,21 +106,21 @@ def _scan_lines(spark: SparkSession, folder: str, name_hashes: list[int]) -> Dat
         SharedFolder(spark, folder).uri(),
         floor_div(F.col("_metadata.file_block_start"), split_unit).alias("split_no"),
         F.col("value").alias("line_text"),
-    ).withColumn("name_hash", file_id(F.col("file_name")))
-    # The hash derives from file metadata alone, so Spark applies this filter to its listing.
-    chosen = splits.where(f"name_hash IN ({', '.join(f'{number}L' for number in name_hashes)})")
+    ).withColumn("file_id", file_id(F.col("file_name")))
+    # The id derives from file metadata alone, so Spark applies this filter to its listing.
+    chosen = splits.where(f"file_id IN ({', '.join(f'{number}L' for number in file_ids)})")
     row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     line_no = F.shiftleft("split_no", _ROW_BITS) + row_no
-    return chosen.select("name_hash", line_no.alias("line_no"), "line_text")
+    return chosen.select("file_name", line_no.alias("line_no"), "line_text")
 
 
 def _read_directly(folder: str, files: DataFrame, range_bytes: int) -> DataFrame:
     spark = files.sparkSession
     starts = F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(range_bytes))
     ranges = (
-        files.select("name_hash", "file_name", F.explode(starts).alias("start"))
+        files.select("file_name", F.explode(starts).alias("start"))
         .withColumn("stop", F.col("start") + range_bytes)
-        .repartition(spark.sparkContext.defaultParallelism, "name_hash", "start")
+        .repartition(spark.sparkContext.defaultParallelism, "file_name", "start")
     )
     read = partial(direct_io.read_ranges, SharedFolder(spark, folder).uri())
     return ranges.mapInArrow(read, _RAW_LINES)

@@ -41,8 +41,8 @@ def watch_folder(
         folder: The folder to watch.
         warehouse: The warehouse to load.
         newest_wins: Keep only the newest file of each kind and run key, instead of adding them up.
-        catalog: The true ``file_id`` and ``modified_at`` by ``file_name``, for files whose own
-            modification time was lost in copying.
+        catalog: By ``file_name``, the true ``modified_at`` of files whose own was lost in copying,
+            and a ``file_id`` that decides between files of the same age.
         options: How files are read and pruned.
         every: How often to look for files; by default the stream catches up and stops.
         files_per_batch: The most files that one micro-batch takes up.
@@ -50,11 +50,10 @@ def watch_folder(
     spark, hidden = warehouse.spark, is_hidden_from_spark(F.col("file_name"))
 
     def effects(manifest: DataFrame) -> Effects:
-        scan = scan_folder(folder, materialize(_catalogued(manifest, catalog), "arrivals"), options)
+        scan = scan_folder(folder, materialize(manifest, "arrivals"), options)
         offers = [offer_files(scan, table) for table in FACT_TABLES]
         if newest_wins:
-            dates = scan.files.select("file_id", "modified_at").toDF("source_id", "revised_at")
-            changes, side_tables = keep_newest(warehouse, offers, dates)
+            changes, side_tables = keep_newest(warehouse, offers, _revisions(scan.files, catalog))
         else:
             changes, side_tables = append_all(warehouse, offers)
         return changes, {**side_tables, FILE_LOG: scan.outcomes()}
@@ -86,9 +85,11 @@ def _waiting_files(folder: str, warehouse: Warehouse) -> DataFrame:
     return files if logged is None else files.join(logged, "file_name", "left_anti")
 
 
-def _catalogued(manifest: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    if catalog is None:
-        return manifest
-    known = catalog.select("file_name", F.struct("file_id", "modified_at").alias("known"))
-    overrides = {name: F.coalesce(f"known.{name}", name) for name in ("file_id", "modified_at")}
-    return manifest.join(known, "file_name", "left").withColumns(overrides).drop("known")
+def _revisions(files: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """Each file's place in time: its catalogue entry if it has one, else what the folder says."""
+    own = F.struct(F.col("modified_at").alias("revised_at"), F.col("file_id").alias("revision_id"))
+    dated = files.select("file_name", F.col("file_id").alias("source_id"), own.alias("revision"))
+    if catalog is not None:
+        dated = dated.join(catalog.select("file_name", own.alias("catalogued")), "file_name", "left")
+        dated = dated.withColumn("revision", F.coalesce("catalogued", "revision"))
+    return dated.select("source_id", "revision.*")

@@ -16,7 +16,7 @@ from gridloom.storage.store import Store
 REVISIONS = "revisions"
 
 _RUN = ["kind", "scenario_id"]
-_REVISION = [*_RUN, "revised_at", "source_id"]
+_REVISION = [*_RUN, "revised_at", "revision_id"]
 
 
 def append_all(store: Store, offers: Sequence[Offer]) -> Effects:
@@ -27,12 +27,12 @@ def append_all(store: Store, offers: Sequence[Offer]) -> Effects:
 def keep_newest(store: Store, offers: Sequence[Offer], dates: DataFrame) -> Effects:
     """Per kind and run key, keep just the rows of the newest source that has rows within the limits.
 
-    ``dates`` gives the ``revised_at`` of each ``source_id``, and the higher id wins a tie. A newer
-    source replaces what is stored, further rows of the current one are added, and rows of older ones
-    are left out. So the order of arrival does not matter.
+    ``dates`` gives each ``source_id`` its ``revised_at``, and a ``revision_id`` of which the higher wins
+    a tie. A newer source replaces what is stored, further rows of the current one are added, and rows
+    of older ones are left out. So the order of arrival does not matter.
     """
     offered = register_sources(store, offers).join(dates, "source_id")
-    revision = F.struct("revised_at", "source_id")
+    revision = F.struct("revised_at", "revision_id")
     winners = offered.groupBy(*_RUN).agg(F.max_by(F.struct(*offered.columns), revision).alias("newest"))
     winners = winners.select("newest.*", F.lit(True).alias("is_newer"))
     if (stored := store.side_table(REVISIONS)) is not None:

@@ -32,7 +32,7 @@ def replace_plans(
     plans: DataFrame, batches: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each run's plan at the batch that was sent last, even if batches arrive in pieces."""
-    dates = batches.select(F.col("batch_id").alias("source_id"), F.col("sent_at").alias("revised_at"))
+    dates = batches.selectExpr("batch_id AS source_id", "sent_at AS revised_at", "batch_id AS revision_id")
 
     def effects(rows: DataFrame) -> Effects:
         return keep_newest(warehouse, [RowOffer(rows, PLAN)], dates)

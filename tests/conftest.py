@@ -6,6 +6,8 @@ import pytest
 
 from gridloom.session import build_session
 from gridloom.storage.warehouse import Warehouse
+from tests.support.awkward import awkward_tables
+from tests.support.samples import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("gridloom-tests", "local[*]", settings)
@@ -38,3 +42,8 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -12,19 +12,13 @@ from gridloom.analytics.distributions import approx_value_quantiles, approx_ware
 from gridloom.analytics.pareto import pareto_layers
 from gridloom.queries import inputs
 from gridloom.reports.time_axes import incomplete_series, time_axis_holes
-from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.support.samples import at, figures_of, frame, readings_of, write_data_folder
+from tests.support.samples import at, figures_of, frame, readings_of
 
 WIND = (1, "Wind", "North", "Power")
 MONTH = 24 * 30
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
-
-
 def test_resampling_bridges_a_hole_of_several_weeks(spark):
     readings = readings_of(spark, {WIND: [(-0.5, -0.5), (3, 99.0), (3, None), (MONTH, float(MONTH))]})
     assert_same_rows(

@@ -16,9 +16,8 @@ from gridloom.reports.stored import table_with_run_key
 from gridloom.schemas import PLAN, SCHEMAS, TIMESERIES
 from gridloom.streaming import monitors, rows
 from gridloom.streaming.folder import watch_folder
-from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.samples import BAD_TIME, START, at, frame, series_file, write_data_folder, write_files
+from tests.support.samples import BAD_TIME, START, at, frame, series_file, write_files
 
 
 class Inbox:
@@ -124,9 +123,9 @@ def test_a_reading_is_written_once_across_copies_and_crashes(spark, warehouse, t
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "awkward"])
-def test_a_replayed_table_is_stored_whole_with_one_id_per_run_key(spark, data_root, tmp_path, tables):
+def test_a_replayed_table_is_stored_whole_with_one_id_per_run_key(spark, data_root, awkward, tables):
     """New ids follow the order of arrival, so they are checked by their properties."""
-    data_dir = write_data_folder(tmp_path, awkward_tables()) if tables == "awkward" else f"{data_root}/sf0.1"
+    data_dir = awkward if tables == "awkward" else f"{data_root}/sf0.1"
     stored = stream_append_timeseries(spark, data_dir)
     highest = run_sql("SELECT max(scenario_id) FROM scenarios", data_dir)[1][0][0]
     statement = """
