@@ -24,6 +24,8 @@ from gridloom.schemas import SERIES
 
 ship_with_tasks(__name__)
 
+_POINTS_PER_TILE = 500_000
+
 _ZONE = ["scenario_id", "zone_name"]
 _PAIR = [*_ZONE, "component_a", "parameter_a", "component_b", "parameter_b"]
 _MOMENTS = [
@@ -43,7 +45,7 @@ def correlated_series(
     readings: DataFrame,
     min_points: int = 12,
     min_correlation: float = 0.95,
-    series_per_tile: int = 64,
+    series_per_tile: int = 256,
     points_per_slice: int = 50_000,
 ) -> DataFrame:
     """The pairs that share ``min_points`` times and whose Pearson correlation there is that strong.
@@ -72,13 +74,15 @@ def correlated_series(
 
 def _blocks(readings: DataFrame, series_per_tile: int, points_per_slice: int) -> DataFrame:
     """Every point, once for each tile of its zone that its own tile is compared with."""
+    slices = ceil_div(F.max("count"), points_per_slice)
+    tiles_by_volume = ceil_div(F.sum("count"), slices * _POINTS_PER_TILE)
     grids = (
         readings.groupBy(*SERIES)
         .count()
         .groupBy(*_ZONE)
         .agg(
-            ceil_div(F.count("*"), series_per_tile).alias("tiles"),
-            ceil_div(F.max("count"), points_per_slice).alias("slices"),
+            F.greatest(ceil_div(F.count("*"), series_per_tile), tiles_by_volume).alias("tiles"),
+            slices.alias("slices"),
             F.sum("count").alias("count"),
         )
     )
@@ -128,16 +132,14 @@ def _compare_block(block: pa.Table, min_points: int, min_correlation: float) ->
     same_tile = place["low_tile"] == place["high_tile"]
     first, second = np.triu_indices(len(labels), 1)
     ours = same_tile | (tiles[first] != tiles[second])
+    if place["slices"] == 1:
+        # No other task adds to these pairs' sums, so hopeless ones can be ruled out here.
+        ours &= _may_correlate(values, min_points, min_correlation)[first, second]
 
     rows = []
     for a, b, moments in _pair_moments(values, first[ours], second[ours]):
-        count, _, _, squares_a, squares_b, products = moments[:6]
-        wanted = count > 0
-        if place["slices"] == 1:
-            # No other task adds to these sums, so hopeless pairs need not leave this one.
-            needed = (min_correlation - 1e-9) * np.sqrt(squares_a) * np.sqrt(squares_b)
-            wanted = (count >= min_points) & (np.abs(products) >= needed)
-        for i, j, sums in zip(a[wanted], b[wanted], moments.T[wanted].tolist()):
+        overlap = moments[0] > 0
+        for i, j, sums in zip(a[overlap], b[overlap], moments.T[overlap].tolist()):
             pair = (place["scenario_id"], place["zone_name"], *labels[i], *labels[j])
             rows.append(dict(zip(_SCHEMA.names, (*pair, *sums))))
     return pa.Table.from_pylist(rows, _SCHEMA)
@@ -163,6 +165,25 @@ def _pivot(block: pa.Table) -> tuple[list[tuple[str, str]], np.ndarray, np.ndarr
     return sorted(labels), block["tile"].to_numpy()[examples][order], values[order]
 
 
+def _may_correlate(values: np.ndarray, min_points: int, min_correlation: float) -> np.ndarray:
+    """For all pairs of rows at once, False where the correlation is surely too weak.
+
+    Matrix products are fast but lose digits, so each is allowed a margin above its worst error.
+    """
+    filled = (~np.isnan(values)).astype(float)
+    means = np.nansum(values, axis=1) / np.maximum(filled.sum(axis=1), 1)
+    centred = np.nan_to_num(values - means[:, None])
+    count, sums, squares = filled @ filled.T, centred @ filled.T, centred**2 @ filled.T
+    shifts = sums / np.maximum(count, 1)
+
+    margin = np.sqrt(1e-9 * squares)
+    least_spread = np.sqrt(np.maximum(squares - sums * shifts - margin**2, 0))
+    greatest_product = np.abs(centred @ centred.T - sums * shifts.T) + margin * margin.T
+    too_weak = greatest_product < min_correlation * least_spread * least_spread.T
+    varies = np.fmin.reduce(values, axis=1, initial=np.inf) < np.fmax.reduce(values, axis=1, initial=-np.inf)
+    return (count >= min_points) & varies & varies[:, None] & ~too_weak
+
+
 def _pair_moments(
     values: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
