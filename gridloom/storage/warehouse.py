@@ -57,7 +57,15 @@ class Warehouse(Store):
         return self.table(_SCENARIOS, SCHEMAS[_SCENARIOS])
 
     def facts(self, table: FactTable) -> DataFrame:
-        return self._facts(self._journal.latest(), table)
+        entry = self._journal.latest()
+        return self._live(entry, table, self._read(entry, table.name, f"{SCHEMAS[table.name]}, source_id bigint"))
+
+    def loaded_ids(self, table: FactTable) -> DataFrame:
+        """A scenario has live facts if its newest fact is live, so only that one is checked."""
+        entry = self._journal.latest()
+        written = self._read(entry, table.name, SCHEMAS[table.name])
+        newest = written.groupBy("scenario_id").agg(F.max(table.id_column).alias(table.id_column))
+        return self._live(entry, table, newest).select("scenario_id")
 
     def side_table(self, name: str) -> DataFrame | None:
         folders = self._paths(self._journal.latest(), name)
@@ -128,8 +136,7 @@ class Warehouse(Store):
         in_use = set().union(*self._journal.latest().folders.values())
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
-    def _facts(self, entry: Entry, table: FactTable) -> DataFrame:
-        facts = self._read(entry, table.name, f"{SCHEMAS[table.name]}, source_id bigint")
+    def _live(self, entry: Entry, table: FactTable, facts: DataFrame) -> DataFrame:
         if _voided(table.name) not in entry.folders:
             return facts
         voided = self._read(entry, _voided(table.name), _VOIDED_SCHEMA)
