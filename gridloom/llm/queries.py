@@ -7,11 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import bpe, credentials, personal_data
+from gridloom.llm import bpe, credentials, pages, personal_data, quality
+from gridloom.llm.boilerplate import drop_boilerplate
+from gridloom.llm.convnet import ByteConvNet
+from gridloom.llm.mixing import MixTarget, mix_sources
 from gridloom.llm.spans import span_list
 from gridloom.llm.tables import read_corpus_table, vocabulary_path
+from gridloom.llm.token_files import read_token_files, write_token_files
+from gridloom.scaling.scratch import scratch_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
+# As even a mix as possible, of the size of the corpus, that repeats at most a quarter of any source.
+BALANCED_MIX = MixTarget(entropy=1.0, max_epochs=1.25)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +43,40 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality score and verdict, and whether it was held out from training."""
+    scored = quality.score_quality(_texts(spark, data_dir), quality_model(spark, data_dir))
+    return scored.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its visible text without the lines that its host repeats, and how many lines went."""
+    texts = read_corpus_table(spark, data_dir, "pages").select(
+        "page_id", pages.host(F.col("url")).alias("host"), pages.visible_text(F.col("html")).alias("text")
+    )
+    return drop_boilerplate(texts)
+
+
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each time that the balanced mix draws a document, with its place in the stream."""
+    mixed = mix_sources(read_corpus_table(spark, data_dir, "documents"), BALANCED_MIX)
+    return mixed.select("doc_id", "source", "n_tokens", "epoch", "block", "position", "weight", "exponent")
+
+
+def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files; then per document read back: its offset, length and checksum."""
+    folder = scratch_path(spark, "token-files")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, vocabulary_path(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ByteConvNet:
+    """The quality classifier, trained on the folder's labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~quality.is_held_out(F.col("doc_id")))
+    return quality.train_quality_model(_texts(spark, data_dir), labels)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
