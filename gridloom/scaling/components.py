@@ -1,30 +1,62 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by local contraction and alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-a polylogarithmic number of steps however long the chains are, and never adds edges.
+The star steps are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They
+need a polylogarithmic number of rounds however long the chains are, and never add edges. Between them,
+each task replaces its bounded share of the edges by stars, which saves most of the rounds.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
+from gridloom.scaling.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
+_EDGES = "high bigint, low bigint"
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Map each node to the lowest of its component, as ``(node, root)``; roots get no row.
 
-    ``links`` has two columns of node ids, in any direction.
+    ``links`` has two columns of integer node ids, in any direction. A hub's edges are salted over tasks.
     """
-    left, right = links.columns
-    edges = links.where(F.col(left) != F.col(right)).select(
-        F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
-    )
+    left, right = (F.col(name).cast("bigint") for name in links.columns)
+    edges = links.where(left != right).select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-        if _is_star_forest(edges):
+        edges = materialize(edges, "edges")
+        tasks = max(1, math.ceil(edges.count() / links_per_task))
+        edges = materialize(edges.repartition(tasks).mapInArrow(_contract, _EDGES), "stars")
+        if tasks == 1 or _is_star_forest(edges):
             return edges.toDF("node", "root")
+        edges = _small_star(materialize(_large_star(edges), "edges"))
+
+
+def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The fewest edges ``(high, low)`` that connect the same nodes as the given ones: each to its lowest."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = root != np.arange(len(nodes))
+    return pa.record_batch({"high": nodes[moved], "low": nodes[root[moved]]})
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if own := list(batches):
+        yield stars(*(column.to_numpy() for column in pa.Table.from_batches(own).columns))
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -33,14 +65,14 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours over to its lowest neighbour."""
-    handed = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    handed = lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     mover = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = edges.join(_lowest_neighbours(edges, "high"), "high")
+    attached = lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
     return attached.select(mover.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -11,8 +11,12 @@ from gridloom.functions.times import ceil_div
 from gridloom.scaling import ROWS_PER_TASK
 from gridloom.scaling.scratch import materialize
 
-# A key outside the largest thousand holds under a thousandth of the rows and joins unsalted.
-_SALTED_KEYS = 1_000
+# Keys are hashed into this many slots, each with the salts that its hottest key needs. So every hot key
+# is salted, and the table of salts is at most 2 MB however many there are.
+_SALT_SLOTS = 1 << 17
+
+# The 64-bit words of the Bloom filter that spares rows without a partner a shuffle: 4 MB.
+_FILTER_WORDS = 1 << 19
 
 # A stream cannot be counted beforehand, so all its keys are salted this many ways.
 _STREAM_SALTS = 16
@@ -54,10 +58,12 @@ def lookup(
         salts = F.lit(_STREAM_SALTS)
     else:
         counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
-        sizes = counts.select(*keys, ceil_div(F.col("count"), rows_per_task).alias("salts"))
-        hot = sizes.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(_SALTED_KEYS)
-        hot = F.broadcast(materialize(hot, "hot-keys"))
-        rows, table = rows.join(hot, keys, "left"), table.join(hot, keys, "left")
+        slot = F.pmod(_key_hash(rows, keys), _SALT_SLOTS)
+        hot = counts.where(F.col("count") > rows_per_task).groupBy(slot.alias("salt_slot"))
+        hot = F.broadcast(materialize(hot.agg(ceil_div(F.max("count"), rows_per_task).alias("salts")), "hot-keys"))
+        rows, table = (
+            side.withColumn("salt_slot", slot).join(hot, "salt_slot", "left").drop("salt_slot") for side in (rows, table)
+        )
         salts = F.coalesce("salts", F.lit(1))
     # Unlike a row hash, the input partition also separates identical rows.
     salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts)).drop("salts")
@@ -65,6 +71,32 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` to a ``table`` in which few of them have a partner; ``how`` is ``inner`` or ``left``.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is, at a fixed size. Only the rows
+    that pass it are shuffled. As the filter fills up, this turns into a plain shuffled join.
+    """
+    keys = list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+
+    code = _key_hash(rows, keys)
+    word = F.pmod(F.shiftright("filter_code", 12), _FILTER_WORDS)
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("filter_code", skip).bitwiseAND(63).cast("int"))
+        for skip in (0, 6)
+    )
+    bits = first.bitwiseOR(second)
+    words = table.withColumn("filter_code", code).groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    screened = rows.withColumn("filter_code", code).join(F.broadcast(words), word == F.col("filter_word"), "left")
+    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = screened.where(passes).select(*rows.columns).join(table, keys, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(screened.where(~passes).select(*rows.columns), allowMissingColumns=True)
+
+
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """How many tasks should share work that is costly for its size: at least one per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -80,3 +112,8 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     if estimated_bytes(rows) >= cores * _EVEN_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *by)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash for both sides of a join. Keys take their types in ``rows``, since a hash depends on the type."""
+    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])

@@ -34,8 +34,19 @@ def strict_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def static_spark(spark):
+    """A session that neither broadcasts nor adapts, so that only a job's own salting can split a key."""
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False, "shuffle.partitions": 16}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.scenarios import number_new_keys
 from gridloom.scaling.components import connected_components
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import lookup, sparse_lookup
 from gridloom.scaling.quantiles import order_statistics
 from gridloom.scaling.scratch import checkpoint_dir, materialize, scratch_path, scratch_scope
 from gridloom.scaling.windows import BLOCK, with_position, with_preceding, with_preceding_total
@@ -37,16 +37,28 @@ def test_a_salted_lookup_equals_a_join(strict_spark, skewed, how):
     assert_same_rows(rows_of(lookup(rows, table, ["key"], how, 20)), rows_of(rows.join(table, "key", how)))
 
 
-def test_a_salted_lookup_splits_even_identical_rows(spark):
-    session = spark.newSession()
-    for name, value in {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False, "shuffle.partitions": 16}.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(800, numPartitions=8).select(F.least("id", F.lit(0)).alias("key"))
-    joined = lookup(rows, session.range(2).toDF("key"), ["key"], rows_per_task=100)
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_screened_lookup_equals_a_join(strict_spark, skewed, how):
+    rows = frame(strict_spark, SCHEMA, skewed)
+    table = strict_spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (-200, None), (None, "n")], "place int, tag string")
+    assert_same_rows(rows_of(sparse_lookup(rows, table, ["place"], how)), rows_of(rows.join(table, "place", how)))
+
+
+def test_a_salted_lookup_splits_even_identical_rows(static_spark):
+    rows = static_spark.range(800, numPartitions=8).select(F.least("id", F.lit(0)).alias("key"))
+    joined = lookup(rows, static_spark.range(2).toDF("key"), ["key"], rows_per_task=100)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 800 and max(sizes) <= 300
 
 
+def test_every_one_of_thousands_of_hot_keys_is_split(static_spark):
+    rows = static_spark.range(24_000, numPartitions=8).select((F.col("id") % 3_000).alias("key"))
+    table = static_spark.range(3_000).select(F.col("id").cast("int").alias("key"))
+    joined = lookup(rows, table, ["key"], rows_per_task=1).withColumn("task", F.spark_partition_id())
+    spread = joined.groupBy("key").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+    assert spread.where("rows = 8 AND tasks > 1").count() == 3_000
+
+
 @pytest.mark.parametrize("block_size", [1, 40, 10_000])
 def test_blocked_windows_equal_plain_ones(spark, skewed, block_size):
     rows, block = frame(spark, SCHEMA, skewed), F.floor(F.col("place") / block_size)
@@ -85,7 +97,8 @@ def test_order_statistics_are_exact_for_groups_of_any_size(spark, skewed, rows_p
     assert_same_rows(rows_of(found), expected)
 
 
-def test_components_of_long_chains_hubs_and_tangles(spark):
+@pytest.mark.parametrize("links_per_task", [150, 10_000])
+def test_components_of_long_chains_hubs_and_tangles(spark, links_per_task):
     chance = random.Random(2)
     chain = chance.sample(range(-150, 150), 300)
     links = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(400, 600)], (9_000, 9_000)]
@@ -96,7 +109,7 @@ def test_components_of_long_chains_hubs_and_tangles(spark):
         merged = members[left] | members[right]
         members.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in members.items() if node != min(group)]
-    assert_same_rows(rows_of(connected_components(frame(spark, "a bigint, b bigint", links))), expected)
+    assert_same_rows(rows_of(connected_components(frame(spark, "a bigint, b bigint", links), links_per_task)), expected)
 
 
 def test_new_ids_are_distinct_and_repeatable_across_lanes(spark):
