@@ -11,9 +11,11 @@ from gridloom.llm import bpe, credentials, pages, personal_data, quality
 from gridloom.llm.boilerplate import drop_boilerplate
 from gridloom.llm.convnet import ByteConvNet
 from gridloom.llm.mixing import MixTarget, mix_sources
+from gridloom.llm.near_duplicates import near_duplicate_groups
 from gridloom.llm.spans import span_list
 from gridloom.llm.tables import read_corpus_table, vocabulary_path
 from gridloom.llm.token_files import read_token_files, write_token_files
+from gridloom.llm.vector_search import nearest_neighbours
 from gridloom.scaling.scratch import scratch_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -57,6 +59,17 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_boilerplate(texts)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of shingles, the smallest id among its near copies, and whether it is kept."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others found with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each time that the balanced mix draws a document, with its place in the stream."""
     mixed = mix_sources(read_corpus_table(spark, data_dir, "documents"), BALANCED_MIX)
