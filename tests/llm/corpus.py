@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pyarrow.parquet as pq
 
+from tests.support.compare import rows_of
 from tests.support.samples import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -53,3 +55,17 @@ def stored_texts(data_dir: str) -> dict[int, str]:
     """The text of each stored document."""
     table = pq.read_table(f"{data_dir}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def assert_passes_through(result, docs, *results: str) -> None:
+    """The result has the input's columns once each, and only those named ``results`` may differ."""
+    assert sorted(result.columns) == sorted({*docs.columns, *results})
+    others = [f"`{name}`" for name in docs.columns if name not in results]
+    assert rows_of(result, *others) == rows_of(docs, *others)
+
+
+def span_report(doc_id: int, kinds: list[str], spans: list[tuple[str, int, int]]) -> tuple:
+    """The row that a scanner's query returns for a document with these plain spans and no others."""
+    listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+    counts = [sum(span[0] == kind for span in spans) for kind in kinds]
+    return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
