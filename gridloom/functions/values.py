@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +53,8 @@ def series_signature(*hashes: Column) -> Column:
         for lane in range(3)
     ]
     return F.array(*[F.coalesce(F.sum(lane), F.lit(0)) for lane in lanes])
+
+
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array as one expression, where ``lit`` would make one for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -4,10 +4,15 @@ Every series and plan figure gives a few *measures*, and the peers of a measure
 of the same kind of unit in all runs. Their normal range is learnt as the 10th to 90th percentile,
 which a minority of faulty runs cannot shift. Some figures grow with the installed size and some do
 not. So each is also taken per unit of size, and judged in whichever form varies less among its peers.
+
+A measure with too few peers is compared with those of all kinds of unit. If these are too few as well,
+it is reported as unjudged.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +26,6 @@ from gridloom.schemas import INSTALLATION, RUN_KEY, SERIES
 # Fewer peers than this say nothing about what is normal.
 MIN_PEERS = 10
 
-# The score of an infinite value, and the cap on all other scores.
-MAX_SCORE = 1_000.0
-
 _PEAK = "peak"
 _ITEM = ["scenario_id", "component", "zone_name", "subject", "measure"]
 
@@ -33,7 +35,10 @@ def suspect_runs(
 ) -> DataFrame:
     """Per scenario, its worst ``score``, how many ``findings`` exceed ``threshold``, and the worst.
 
-    A score is a measure's distance from its normal range, in widths of that range.
+    A score is a measure's distance from its normal range, in widths of that range; it is infinite for
+    an infinite value, and off a range without width. ``checks`` counts the judged measures and
+    ``unjudged`` the others. ``is_suspect`` is false only if there are measures and all were judged
+    normal; it is null if there is no finding, but something or everything was left unjudged.
     """
     flagged = F.col("score") > threshold
     reason = F.format_string(
@@ -45,22 +50,29 @@ def suspect_runs(
         score_measures(readings, figures)
         .groupBy("scenario_id")
         .agg(
-            F.count("*").alias("checks"),
+            F.count("score").alias("checks"),
+            F.count_if(F.col("score").isNull()).alias("unjudged"),
             F.count_if(flagged).alias("findings"),
             F.max(F.struct("score", F.when(flagged, reason).alias("reason"))).alias("worst"),
         )
     )
+    fully_judged = (F.col("checks") > 0) & (F.col("unjudged") == 0)
     return (
         scenarios.join(verdicts, "scenario_id", "left")
-        .select("scenario_id", *RUN_KEY, "checks", "findings", "worst.*")
-        .fillna(0, ["checks", "findings", "score"])
-        .withColumn("is_suspect", F.col("findings") > 0)
+        .select("scenario_id", *RUN_KEY, "checks", "unjudged", "findings", "worst.*")
+        .fillna(0, ["checks", "unjudged", "findings"])
+        .withColumn("is_suspect", F.when(F.col("findings") > 0, True).when(fully_judged, False))
     )
 
 
 def score_measures(readings: DataFrame, figures: DataFrame) -> DataFrame:
-    """Every measure with its ``value``, its peers' ``low`` and ``high``, and its ``score``."""
-    measures = materialize(_in_both_forms(readings, figures), "measures")
+    """Every measure with its ``value``, its peers' ``low`` and ``high``, and its ``score``, null if unjudged."""
+    kind_of_unit = F.when(~F.col("any_unit"), F.col("component")).alias("component")
+    measures = (
+        materialize(_in_both_forms(readings, figures), "measures")
+        .withColumn("any_unit", F.explode(F.lit([False, True])))
+        .withColumn("peers", F.struct("any_unit", kind_of_unit, "subject", "unit", "measure", "per_size"))
+    )
     deciles = F.percentile_approx(finite(F.col("value")), [0.1, 0.9])
     norms = measures.groupBy("peers").agg(
         F.count(finite(F.col("value"))).alias("peer_count"),
@@ -74,18 +86,19 @@ def score_measures(readings: DataFrame, figures: DataFrame) -> DataFrame:
     # A unit that is little used is a poor design, but no fault in the results.
     shortfall = F.when(F.col("measure") != _PEAK, low - value)
     excess = F.greatest(shortfall, value - high, F.lit(0.0))
+    too_few = F.col("peer_count") < MIN_PEERS
     score = (
-        F.when(~is_finite(value), MAX_SCORE)
+        F.when(~is_finite(value), math.inf)
+        .when(too_few, None)
         .when(excess == 0, 0.0)
-        .otherwise(F.least(F.try_divide(excess, width), F.lit(MAX_SCORE)))
+        .otherwise(F.coalesce(F.try_divide(excess, width), F.lit(math.inf)))
     )
     looseness = F.coalesce(F.try_divide(high - low, magnitude), F.lit(0.0))
     judged = F.struct("per_size", "value", "low", "high", score.alias("score"))
     return (
         lookup(measures, materialize(norms, "norms"), ["peers"])
-        .where((F.col("peer_count") >= MIN_PEERS) | ~is_finite(value))
         .groupBy(*_ITEM)
-        .agg(F.min_by(judged, F.struct(looseness, "per_size")).alias("judged"))
+        .agg(F.min_by(judged, F.struct(too_few, "any_unit", looseness, "per_size")).alias("judged"))
         .select(*_ITEM, "judged.*")
     )
 
@@ -101,9 +114,8 @@ def _in_both_forms(readings: DataFrame, figures: DataFrame) -> DataFrame:
         measures.join(_sizes(figures), INSTALLATION, "left")
         .withColumn("per_size", F.explode(F.array_distinct(F.array(F.lit(False), can_scale))))
         .select(
-            *_ITEM, "per_size", "tolerance",
+            *_ITEM, "unit", "per_size", "tolerance",
             (F.col("value") / F.when(F.col("per_size"), F.col("size")).otherwise(1)).alias("value"),
-            F.struct("component", "subject", "unit", "measure", "per_size").alias("peers"),
         )
     )
 

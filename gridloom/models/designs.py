@@ -1,26 +1,30 @@
 """Screening designs without running them: cost and feasibility predicted from installed sizes.
 
-Every fifth scenario id is held out. Nothing about a held-out scenario shapes a model, not even which
-components become features, so its error is an honest estimate.
+Every component has a place of its own in a sparse feature vector. Every fifth scenario id is held out.
+Nothing about a held-out scenario shapes a model, not even which components become features, so its
+error is an honest estimate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.analytics.points import INSTALLED_SIZE, TOTAL_COST, entries, system_figure
-from gridloom.functions.values import finite, is_finite
-from gridloom.scaling.scratch import materialize
+from gridloom.filesystem import literal
+from gridloom.functions.values import array_literal, finite, is_finite
+from gridloom.scaling.joins import lookup
+from gridloom.scaling.scratch import materialize, scratch_path
+from gridloom.scaling.windows import with_position
 
 HOLD_OUT_EVERY = 5
 
-# The commonest components get a feature each, and all others share one.
-_NAMED_COMPONENTS = 64
-
 _REWEIGHTINGS = 2
 
 
@@ -31,19 +35,16 @@ def cost_surrogate(figures: DataFrame) -> DataFrame:
     weights, so that a few runs with wrong figures do not tilt it.
     """
     labels = system_figure(figures, TOTAL_COST, "label").where(is_finite(F.col("label")))
-    designs, sizes = _designs(figures, labels)
-    mean_label, can_learn = _describe_training(designs, sizes)
+    designs = _designs(figures, labels, lambda size: size)
+    training = designs.where(~F.col("is_held_out"))
+    mean_label, label_spread, can_learn = _describe(training)
     prediction = F.lit(mean_label)
     if can_learn:
-        features = [F.col(name) for name in sizes]
-        training = _training_rows(designs, features)
         # Spark scales the penalty by the labels' spread; this much only steadies collinear sizes.
-        ridge = 1e-4 * training.agg(F.stddev_pop("label")).first()[0]
-        regression = LinearRegression(weightCol="weight", regParam=ridge, solver="normal")
-        prediction = _linear_score(regression.fit(training.withColumn("weight", F.lit(1.0))), features)
+        regression = LinearRegression(weightCol="weight", regParam=1e-4 * label_spread)
+        prediction = _linear_score(regression.fit(training.withColumn("weight", F.lit(1.0))))
         for _ in range(_REWEIGHTINGS):
-            weighted = _with_huber_weights(training, prediction)
-            prediction = _linear_score(regression.fit(weighted), features)
+            prediction = _linear_score(regression.fit(_with_huber_weights(training, prediction)))
     return designs.select(
         "scenario_id", "is_held_out", F.col("label").alias("actual_cost"),
         F.coalesce(finite(prediction), F.lit(mean_label)).alias("predicted_cost"),
@@ -58,60 +59,56 @@ def feasibility_classifier(figures: DataFrame) -> DataFrame:
     """
     outcomes = system_figure(figures, TOTAL_COST, "cost")
     labels = outcomes.select("scenario_id", F.col("cost").isNull().cast("double").alias("label"))
-    designs, sizes = _designs(figures, labels)
-    unsolved_share, can_learn = _describe_training(designs, sizes)
+    designs = _designs(figures, labels, F.asinh)
+    training = designs.where(~F.col("is_held_out"))
+    unsolved_share, _, can_learn = _describe(training)
     risk = F.lit(unsolved_share)
     if can_learn:
-        features = [F.asinh(name) for name in sizes]
-        regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
-        log_odds = _linear_score(regression.fit(_training_rows(designs, features)), features)
+        log_odds = _linear_score(LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training))
         risk = 1 / (1 + F.exp(-log_odds))
     return designs.select(
         "scenario_id", "is_held_out", (F.col("label") == 1).alias("is_unsolved"), risk.alias("risk")
     )
 
 
-def _designs(figures: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The labelled scenarios with their total size per component, and those columns' names."""
+def _designs(figures: DataFrame, labels: DataFrame, scale: Callable[[Column], Column]) -> DataFrame:
+    """The labelled scenarios with each component's total size on a ``scale``, as ``cells`` and as ``features``."""
     labels = labels.withColumn("is_held_out", F.col("scenario_id") % HOLD_OUT_EVERY == 0)
     installed = entries(figures, INSTALLED_SIZE).where(is_finite(F.col("val")))
-    commonest = (
-        installed.join(labels.where(~F.col("is_held_out")), "scenario_id", "left_semi")
-        .dropna(subset="component")
-        .groupBy("component")
-        .count()
-        .orderBy(F.desc("count"), "component")
-        .take(_NAMED_COMPONENTS)
-    )
-    names = F.lit([row.component for row in commonest]).cast("array<string>")
-    feature_no = F.coalesce(F.array_position(names, F.col("component")), F.lit(0))
-    sizes = [f"size_{number}" for number in range(len(commonest) + 1)]
-    totals = installed.groupBy("scenario_id").agg(
-        *[F.sum(F.when(feature_no == n, F.col("val"))).alias(name) for n, name in enumerate(sizes)]
+    # As a struct, a null component equals itself.
+    sizes = installed.groupBy("scenario_id", F.struct("component").alias("part")).agg(scale(F.sum("val")).alias("size"))
+    sizes = materialize(sizes.join(labels, "scenario_id"), "sizes")
+    parts = materialize(sizes.where(~F.col("is_held_out")).groupBy("part").count(), "parts")
+    width = parts.count()
+    places = with_position(parts.select("part"), [], ["part"], "place", most_rows=width)
+
+    cells = F.sort_array(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), "size")))
+    filled = lookup(sizes, places, ["part"], key_counts=parts).groupBy("scenario_id").agg(cells.alias("cells"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(max(width, 1)).alias("size"),
+        F.col("cells.place").alias("indices"),
+        F.col("cells.size").alias("values"),
     )
-    return materialize(labels.join(totals, "scenario_id", "left").fillna(0.0, sizes), "designs"), sizes
+    # No built-in function makes a sparse vector, but this is how one is stored, so it reads back as one.
+    designs = labels.join(filled, "scenario_id", "left").withColumn("cells", F.coalesce("cells", F.array()))
+    path = scratch_path(designs.sparkSession, "designs")
+    designs.withColumn("features", sparse).write.parquet(path)
+    return designs.sparkSession.read.schema(designs.schema[:].add("features", VectorUDT())).parquet(literal(path))
 
 
-def _describe_training(designs: DataFrame, sizes: list[str]) -> tuple[float, bool]:
-    """The mean training label, and whether both the labels and some size vary at all."""
-    mean_label, labels_vary, *sizes_vary = (
-        designs.where(~F.col("is_held_out"))
-        .agg(F.avg("label"), *[F.min(name) < F.max(name) for name in ["label", *sizes]])
-        .first()
-    )
-    return mean_label or 0.0, bool(labels_vary and any(sizes_vary))
-
-
-def _training_rows(designs: DataFrame, features: list[Column]) -> DataFrame:
-    training = designs.where(~F.col("is_held_out"))
-    return training.withColumn("features", array_to_vector(F.array(*features)))
+def _describe(training: DataFrame) -> tuple[float, float, bool]:
+    """The labels' mean and spread, and whether both the labels and some size vary at all."""
+    mean, spread, labels_vary = training.agg(F.avg("label"), F.stddev_pop("label"), F.min("label") < F.max("label")).first()
+    if not labels_vary:
+        return mean or 0.0, 0.0, False
+    sizes = training.agg(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
+    return mean, spread, sizes["min"] != sizes["max"]
 
 
-def _linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: list[Column]
-) -> Column:
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    weights = array_literal(model.coefficients.toArray().tolist(), "double")
+    return F.aggregate("cells", F.lit(model.intercept), lambda total, cell: total + cell["size"] * weights[cell["place"]])
 
 
 def _with_huber_weights(training: DataFrame, prediction: Column) -> DataFrame:

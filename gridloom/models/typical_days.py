@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from gridloom.analytics.points import POWER, points
 from gridloom.functions.times import hour_start
+from gridloom.functions.values import array_literal
 from gridloom.models.profiles import HOURS, by_hour, distance
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize, write_table
 from gridloom.schemas import INSTALLATION
 
+# The share of days that must lie nearest to the mean of their own cluster.
+_SETTLED_SHARE = 0.95
+
 
 def day_shapes(readings: DataFrame) -> DataFrame:
     """Per unit and day with power at all 24 full hours, those values over their positive peak."""
@@ -29,19 +33,22 @@ def day_shapes(readings: DataFrame) -> DataFrame:
     )
 
 
-def typical_days(readings: DataFrame, shapes_path: str, clusters: int = 8, seed: int = 1) -> DataFrame:
+def typical_days(
+    readings: DataFrame, shapes_path: str, clusters: int = 8, seed: int = 1, iterations: int = 40
+) -> DataFrame:
     """Give every day its ``cluster_no`` and its ``distance`` from that cluster's mean shape.
 
     The mean shapes are written to ``shapes_path``. There are fewer than ``clusters`` only if there
-    are fewer distinct shapes.
+    are fewer distinct shapes. If ``iterations`` leave over 5 percent of the days nearer to another
+    cluster's mean, further ones follow.
     """
     shapes = materialize(day_shapes(readings), "shapes")
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster_no", F.lit(0))
     else:
         vectors = shapes.withColumn("features", array_to_vector("shape"))
-        k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=40, tol=1e-2, seed=seed)
-        assigned = _fill_clusters(k_means.fit(vectors).transform(vectors), clusters)
+        k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=iterations, tol=1e-2, seed=seed)
+        assigned = _settle(k_means.fit(vectors).transform(vectors), clusters)
     means = write_table(_mean_shapes(assigned), shapes_path)
     return _with_distance(assigned, means).select(*INSTALLATION, "day_date", "cluster_no", "distance")
 
@@ -56,6 +63,20 @@ def _with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
     return joined.withColumn("distance", distance(F.col("shape"), F.col("mean_shape")))
 
 
+def _settle(assigned: DataFrame, clusters: int) -> DataFrame:
+    """Move every day to its nearest mean, until few enough would move."""
+    while True:
+        assigned = _fill_clusters(assigned, clusters)
+        means = [row.mean_shape for row in sorted(_mean_shapes(assigned).collect())]
+        centres = array_literal(means, "array<double>")
+        measured = assigned.withColumn("distances", F.transform(centres, lambda mean: distance(F.col("shape"), mean)))
+        least = F.array_min("distances")
+        if measured.agg(F.avg((F.get("distances", "cluster_no") <= least + 1e-12).cast("int"))).first()[0] >= _SETTLED_SHARE:
+            return assigned
+        nearest = (F.array_position("distances", least) - 1).cast("int")
+        assigned = materialize(measured.withColumn("cluster_no", nearest).drop("distances", "features"), "days")
+
+
 def _fill_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
     """Number the clusters without holes, and give each empty one the worst-fitting shape.
 

@@ -7,6 +7,7 @@ starts with one carried row that sums up all the blocks before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,15 +55,17 @@ def with_position(
     name: str,
     weight: Column | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    most_rows: float = math.inf,
 ) -> DataFrame:
     """Add the number, or the total ``weight``, of the group's earlier rows, in any ``order``.
 
     This is for orders without natural blocks. If some group is too large for one task, blocks come
     from a range partitioning, which is written down because its sampled bounds do not repeat.
-    ``rows`` is read more than once, so pass a materialised table where it is costly.
+    ``rows`` is read more than once, so pass a materialised table where it is costly. ``most_rows`` is a
+    known bound on its rows, which can spare counting the groups.
     """
     weight = F.lit(1) if weight is None else weight
-    if oversized_groups(rows, keys, rows_per_task).isEmpty():
+    if most_rows <= rows_per_task or oversized_groups(rows, keys, rows_per_task).isEmpty():
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
         return rows.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())

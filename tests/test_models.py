@@ -70,7 +70,8 @@ def test_neighbours_are_found_beyond_a_huge_scenario_and_among_copies(spark):
     assert share_of_near_neighbours(profiles, similar_profiles(rows, leaf_size=16)) >= 0.9
 
 
-def test_typical_days_are_a_good_and_stable_clustering(spark, data_root, tmp_path):
+@pytest.mark.parametrize("iterations", [1, 40])
+def test_typical_days_are_a_good_and_stable_clustering(spark, data_root, tmp_path, iterations):
     data_dir, shapes_path = f"{data_root}/sf0.01", str(tmp_path / "shapes")
     statement = f"""
         SELECT scenario_id, component, zone_name, ts::DATE, list(level ORDER BY ts)
@@ -78,7 +79,7 @@ def test_typical_days_are_a_good_and_stable_clustering(spark, data_root, tmp_pat
         GROUP BY ALL HAVING count(*) = 24 AND max(level) > 0
     """
     days = {row[:4]: np.array(row[4]) / max(row[4]) for row in run_sql(statement, data_dir)[1]}
-    rows = typical_days(inputs.readings(spark, data_dir), shapes_path).collect()
+    rows = typical_days(inputs.readings(spark, data_dir), shapes_path, iterations=iterations).collect()
     assert sorted(row[:4] for row in rows) == sorted(days) and len(rows) >= 1_000
 
     shapes, clusters = np.array([days[row[:4]] for row in rows]), np.array([row.cluster_no for row in rows])
@@ -132,6 +133,29 @@ def test_held_out_labels_and_other_indicators_do_not_leak(spark, data_root, mode
     assert {key: after[key] for key in before} == pytest.approx(before, rel=1e-6)
 
 
+def designs_of_many_components(spark, total_cost):
+    """Runs with 70 common components, and 3 of 130 rare ones that alone decide the ``total_cost``."""
+    noise, figures = np.random.default_rng(7), []
+    for run in range(1_000):
+        rare = {int(number): noise.uniform(1, 9) for number in 70 + noise.choice(130, 3, replace=False)}
+        sizes = {**{number: noise.uniform(1, 9) for number in range(run % 5, 70, 4)}, **rare}
+        figures += [(run, f"Unit {number}", "North", "Installed size", size) for number, size in sizes.items()]
+        figures.append((run, "System", "Central", "Total cost", total_cost(rare)))
+    return figures_of(spark, figures)
+
+
+def test_rare_components_shape_the_predicted_cost(spark):
+    figures = designs_of_many_components(spark, lambda rare: sum(number % 2 * 1e3 * size for number, size in rare.items()))
+    held = cost_surrogate(figures).where("is_held_out").toPandas()
+    assert (held.predicted_cost - held.actual_cost).abs().mean() <= 0.05 * (held.actual_cost - held.actual_cost.mean()).abs().mean()
+
+
+def test_rare_components_shape_the_risk(spark):
+    figures = designs_of_many_components(spark, lambda rare: None if any(number % 7 == 0 for number in rare) else 1.0)
+    held = feasibility_classifier(figures).where("is_held_out").toPandas()
+    assert np.mean(held[held.is_unsolved].risk.to_numpy()[:, None] > held[~held.is_unsolved].risk.to_numpy()) >= 0.95
+
+
 def test_models_fall_back_when_there_is_nothing_to_learn(spark):
     costs = [(n, "System", "Central", "Total cost", val) for n, val in [(1, 2.0), (2, 4.0), (3, None), (5, 9.0)]]
     figures = figures_of(spark, [*costs, (1, None, None, "Installed size", float("inf"))])
@@ -158,3 +182,14 @@ def test_planted_faults_are_flagged_but_a_large_design_is_not(spark):
     assert {row.scenario_id: row.reason.split(" of Wind")[0] for row in rows if row.is_suspect} == {
         0: "peak", 1: "peak", 2: "share of empty values", 3: "value", 4: "value",
     }
+
+
+def test_few_peers_widen_the_comparison_or_leave_a_run_unjudged(spark):
+    figures = [(run, "Wind", "North", "Running time", 100.0 + run) for run in range(30)]
+    # These outliers are made up for the test.
+    figures += [(30, "Rare", "North", "Running time", 1e9), (31, "Rare", "North", "Running time", 1e12)]
+    figures += [(run, "Wind", "North", "Noise", 1e9 if run == 40 else 100.0) for run in range(32, 41)]
+    scenarios = frame(spark, "scenarios", [(run, "2d", str(run)) for run in range(42)])
+    runs = sorted(suspect_runs(scenarios, readings_of(spark, {}), figures_of(spark, figures)).collect())
+    assert [run.is_suspect for run in runs] == [False] * 30 + [True] * 2 + [None] * 10
+    assert runs[31].score == pytest.approx(1_000 * runs[30].score, rel=1e-3) and runs[40].unjudged == 1
