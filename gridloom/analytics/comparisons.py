@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.analytics.points import FLOW, PRICE, points
 from gridloom.functions.values import is_finite, series_signature
+from gridloom.scaling import ROWS_PER_TASK
 from gridloom.scaling.components import connected_components
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
@@ -41,7 +42,7 @@ def shared_series(readings: DataFrame) -> DataFrame:
     )
 
 
-def scenario_families(scenarios: DataFrame, readings: DataFrame) -> DataFrame:
+def scenario_families(scenarios: DataFrame, readings: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Group scenarios that share a varying price or flow series, directly or through others."""
     inputs = readings.where(F.col("parameter_name").isin(PRICE, FLOW) & is_finite(F.col("val")))
     # Linking each holder of a series to the first one connects them all with one edge apiece.
@@ -50,8 +51,9 @@ def scenario_families(scenarios: DataFrame, readings: DataFrame) -> DataFrame:
     members = scenarios.join(roots, "scenario_id", "left").select(
         "scenario_id", F.coalesce("root", "scenario_id").alias("family_id")
     )
-    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "family_id").select("scenario_id", "family_id", "family_size")
+    sizes = materialize(members.groupBy("family_id").count(), "families")
+    sized = lookup(members, sizes, ["family_id"], rows_per_task=rows_per_task, key_counts=sizes)
+    return sized.select("scenario_id", "family_id", F.col("count").alias("family_size"))
 
 
 def _contents(readings: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 Two series are compared on just the times they share, so no index can rule a pair out beforehand. The
 comparison is therefore a blocked matrix product: a zone's series are hashed into *tiles* and its
-times into *slices*, and a task compares two tiles on one slice. Pairs of points never become rows.
+times into *slices*, and a task compares two tiles on one slice. The slices' moment matrices are added
+up per pair of tiles, and only the pairs that pass ever become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,19 +29,40 @@ ship_with_tasks(__name__)
 
 _POINTS_PER_TILE = 500_000
 
+# A pair is summed again, point by point, if centring leaves less than this share of a sum of squares.
+_LEAST_REMAINDER = 1e-4
+
 _ZONE = ["scenario_id", "zone_name"]
-_PAIR = [*_ZONE, "component_a", "parameter_a", "component_b", "parameter_b"]
-_MOMENTS = [
-    "count", "mean_a", "mean_b", "squares_a", "squares_b", "products",
-    "min_a", "max_a", "min_b", "max_b",
-]
-_SCHEMA = pa.schema(
-    [
-        ("scenario_id", pa.int64()),
-        *[(name, pa.string()) for name in _PAIR[1:]],
-        *[(name, pa.float64()) for name in _MOMENTS],
-    ]
+_TILES = [*_ZONE, "low_tile", "high_tile"]
+_SUMS = pa.schema(
+    {
+        "scenario_id": pa.int64(),
+        "zone_name": pa.string(),
+        "low_tile": pa.int64(),
+        "high_tile": pa.int64(),
+        "labels": pa.list_(pa.list_(pa.string())),
+        "moments": pa.binary(),
+    }
 )
+_PAIRS = pa.schema(
+    {
+        "scenario_id": pa.int64(),
+        **dict.fromkeys(["zone_name", "component_a", "parameter_a", "component_b", "parameter_b"], pa.string()),
+        "shared_points": pa.int64(),
+        "pearson_r": pa.float64(),
+    }
+)
+
+
+class _Moments(NamedTuple):
+    """Sorted series labels, and five stacked matrices about the times that series i shares with series j.
+
+    They hold the count of those times; the mean of i, as one of its values and a shift from there, which
+    keeps the digits of a series far from zero; the centred squares of i; and the centred products.
+    """
+
+    labels: list[tuple[str, str]]
+    matrices: np.ndarray
 
 
 def correlated_series(
@@ -53,46 +77,45 @@ def correlated_series(
     The result is exact, whatever the sizes of tiles and slices.
     """
 
-    def compare(block: pa.Table) -> pa.Table:
-        return _compare_block(block, min_points, min_correlation)
+    def compare(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        return _strong_pairs(key, _block_moments(block), min_points, min_correlation)
 
-    moments = (
-        _blocks(readings, series_per_tile, points_per_slice)
-        .groupBy(*_ZONE, "low_tile", "high_tile", "slice_no")
-        .applyInArrow(compare, from_arrow_schema(_SCHEMA))
-    )
-    strong = (F.abs("pearson_r") >= min_correlation) & ~F.isnan("pearson_r")
-    return (
-        _merge_slices(moments)
-        .where((F.col("shared_points") >= min_points) & F.col("both_vary") & strong)
-        .select(
-            *_PAIR, "shared_points",
-            F.greatest(F.least("pearson_r", F.lit(1.0)), F.lit(-1.0)).alias("pearson_r"),
-        )
-    )
+    def sum_up(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        labels, matrices = _block_moments(block)
+        return pa.table([*([part] for part in key[:4]), [labels], [matrices.tobytes()]], schema=_SUMS)
 
+    def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (_unpack(*row) for batch in batches for row in zip(batch["labels"], batch["moments"]))
+        yield from _strong_pairs(key, reduce(_merge, slices), min_points, min_correlation).to_batches()
 
-def _blocks(readings: DataFrame, series_per_tile: int, points_per_slice: int) -> DataFrame:
-    """Every point, once for each tile of its zone that its own tile is compared with."""
+    grids, pairs = _grids(readings, series_per_tile, points_per_slice), from_arrow_schema(_PAIRS)
+    is_sliced = F.col("slices") > 1
+    found = _blocks(readings, grids.where(~is_sliced)).groupBy(*_TILES).applyInArrow(compare, pairs)
+    if grids.where(is_sliced).isEmpty():
+        return found
+    sums = _blocks(readings, grids.where(is_sliced)).groupBy(*_TILES, "slice_no").applyInArrow(sum_up, from_arrow_schema(_SUMS))
+    return found.union(sums.groupBy(*_TILES).applyInArrow(combine, pairs))
+
+
+def _grids(readings: DataFrame, series_per_tile: int, points_per_slice: int) -> DataFrame:
     slices = ceil_div(F.max("count"), points_per_slice)
     tiles_by_volume = ceil_div(F.sum("count"), slices * _POINTS_PER_TILE)
-    grids = (
-        readings.groupBy(*SERIES)
-        .count()
-        .groupBy(*_ZONE)
-        .agg(
-            F.greatest(ceil_div(F.count("*"), series_per_tile), tiles_by_volume).alias("tiles"),
-            slices.alias("slices"),
-            F.sum("count").alias("count"),
-        )
+    grids = readings.groupBy(*SERIES).count().groupBy(*_ZONE).agg(
+        F.greatest(ceil_div(F.count("*"), series_per_tile), tiles_by_volume).alias("tiles"),
+        slices.alias("slices"),
+        F.sum("count").alias("count"),
     )
-    grids = materialize(grids, "grids")
+    return materialize(grids, "grids")
+
+
+def _blocks(readings: DataFrame, grids: DataFrame) -> DataFrame:
+    """Every point, once for each tile of its zone that its own tile is compared with."""
     return (
         lookup(points(readings), grids, _ZONE, key_counts=grids)
         .withColumn("tile", F.pmod(F.xxhash64("component", "parameter_name"), F.col("tiles")))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
-            *SERIES, "ts", "val", "tile", "slices",
+            *SERIES, "ts", "val", "tile", "other_tile",
             F.least("tile", "other_tile").alias("low_tile"),
             F.greatest("tile", "other_tile").alias("high_tile"),
             F.pmod(F.xxhash64("ts"), F.col("slices")).alias("slice_no"),
@@ -100,53 +123,32 @@ def _blocks(readings: DataFrame, series_per_tile: int, points_per_slice: int) ->
     )
 
 
-def _merge_slices(moments: DataFrame) -> DataFrame:
-    """Combine each pair's centred sums, adding the spread between the means of its slices."""
-    pair, count = Window.partitionBy(*_PAIR), F.col("count")
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}")
-        - F.sum(count * F.col(f"mean_{side}")).over(pair) / F.sum(count).over(pair)
-        for side in "ab"
-    }
-    a, b = F.col("shift_a"), F.col("shift_b")
-    spread_a = F.sqrt(F.sum(F.col("squares_a") + count * a * a))
-    spread_b = F.sqrt(F.sum(F.col("squares_b") + count * b * b))
-    return (
-        moments.withColumns(shifts)
-        .groupBy(*_PAIR)
-        .agg(
-            F.sum(count).cast("long").alias("shared_points"),
-            F.try_divide(F.sum(F.col("products") + count * a * b), spread_a * spread_b).alias(
-                "pearson_r"
-            ),
-            ((F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))).alias(
-                "both_vary"
-            ),
-        )
-    )
-
+def _block_moments(block: pa.Table) -> _Moments:
+    """The moments of a block. The pairs that belong to other blocks get a count of 0."""
+    labels, examples, values = _pivot(block)
+    tile, other_tile = (block[name].to_numpy()[examples] for name in ("tile", "other_tile"))
+    ours = other_tile[:, None] == tile
 
-def _compare_block(block: pa.Table, min_points: int, min_correlation: float) -> pa.Table:
-    (place,) = block.slice(0, 1).to_pylist()
-    labels, tiles, values = _pivot(block)
-    same_tile = place["low_tile"] == place["high_tile"]
-    first, second = np.triu_indices(len(labels), 1)
-    ours = same_tile | (tiles[first] != tiles[second])
-    if place["slices"] == 1:
-        # No other task adds to these pairs' sums, so hopeless ones can be ruled out here.
-        ours &= _may_correlate(values, min_points, min_correlation)[first, second]
+    # Centred on one of its own values, a constant series has sums of exactly zero.
+    filled = ~np.isnan(values)
+    middle = np.nan_to_num(np.sort(values, axis=1)[np.arange(len(values)), filled.sum(axis=1) // 2])[:, None]
+    centred, filled = np.nan_to_num(values - middle), filled.astype(float)
+    count, sums, squares = filled @ filled.T, centred @ filled.T, centred**2 @ filled.T
+    shifts = sums / np.maximum(count, 1)
+    products = centred @ centred.T - sums * shifts.T
+    matrices = np.stack(np.broadcast_arrays(count * ours, middle, shifts, squares - sums * shifts, products))
 
-    rows = []
-    for a, b, moments in _pair_moments(values, first[ours], second[ours]):
-        overlap = moments[0] > 0
-        for i, j, sums in zip(a[overlap], b[overlap], moments.T[overlap].tolist()):
-            pair = (place["scenario_id"], place["zone_name"], *labels[i], *labels[j])
-            rows.append(dict(zip(_SCHEMA.names, (*pair, *sums))))
-    return pa.Table.from_pylist(rows, _SCHEMA)
+    precise = matrices[3] >= _LEAST_REMAINDER * squares
+    first, second = np.nonzero(np.triu(ours & (count > 0) & ~(precise & precise.T), 1))
+    step = max(250_000 // values.shape[1], 1)
+    for start in range(0, len(first), step):
+        a, b = first[start : start + step], second[start : start + step]
+        matrices[1:, a, b], matrices[1:, b, a] = _pair_moments(np.stack([values[a], values[b]]))
+    return _Moments(labels, matrices)
 
 
 def _pivot(block: pa.Table) -> tuple[list[tuple[str, str]], np.ndarray, np.ndarray]:
-    """The sorted series labels, their tiles, and a series-by-time matrix with NaN for no point."""
+    """The sorted series labels, a row of the block for each, and a series-by-time matrix with NaN for no point."""
     components, parameters = (
         block[name].combine_chunks().dictionary_encode() for name in ("component", "parameter_name")
     )
@@ -158,47 +160,54 @@ def _pivot(block: pa.Table) -> tuple[list[tuple[str, str]], np.ndarray, np.ndarr
     _, time_no, holders = np.unique(block["ts"].to_numpy(), return_inverse=True, return_counts=True)
     shared = holders > 1
     kept = shared[time_no]
-    values = np.full((len(labels), shared.sum()), np.nan)
+    values = np.full((len(labels), max(shared.sum(), 1)), np.nan)
     values[series_no[kept], (shared.cumsum() - 1)[time_no[kept]]] = block["val"].to_numpy()[kept]
 
     order = sorted(range(len(labels)), key=labels.__getitem__)
-    return sorted(labels), block["tile"].to_numpy()[examples][order], values[order]
-
-
-def _may_correlate(values: np.ndarray, min_points: int, min_correlation: float) -> np.ndarray:
-    """For all pairs of rows at once, False where the correlation is surely too weak.
-
-    Matrix products are fast but lose digits, so each is allowed a margin above its worst error.
-    """
-    filled = (~np.isnan(values)).astype(float)
-    means = np.nansum(values, axis=1) / np.maximum(filled.sum(axis=1), 1)
-    centred = np.nan_to_num(values - means[:, None])
-    count, sums, squares = filled @ filled.T, centred @ filled.T, centred**2 @ filled.T
-    shifts = sums / np.maximum(count, 1)
-
-    margin = np.sqrt(1e-9 * squares)
-    least_spread = np.sqrt(np.maximum(squares - sums * shifts - margin**2, 0))
-    greatest_product = np.abs(centred @ centred.T - sums * shifts.T) + margin * margin.T
-    too_weak = greatest_product < min_correlation * least_spread * least_spread.T
-    varies = np.fmin.reduce(values, axis=1, initial=np.inf) < np.fmax.reduce(values, axis=1, initial=-np.inf)
-    return (count >= min_points) & varies & varies[:, None] & ~too_weak
-
-
-def _pair_moments(
-    values: np.ndarray, first: np.ndarray, second: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The ``_MOMENTS`` of pairs of rows over the columns that both fill, some pairs at a time."""
-    step = max(250_000 // max(values.shape[1], 1), 1)
-    for start in range(0, len(first), step):
-        rows_a, rows_b = first[start : start + step], second[start : start + step]
-        sides = np.stack([values[rows_a], values[rows_b]])
-        both = ~np.isnan(sides).any(axis=0)
-        count = both.sum(axis=1)
-        means = np.where(both, sides, 0.0).sum(axis=2) / np.maximum(count, 1)
-        centred = np.where(both, sides - means[:, :, None], 0.0)
-        lowest = np.where(both, sides, np.inf).min(axis=2, initial=np.inf)
-        highest = np.where(both, sides, -np.inf).max(axis=2, initial=-np.inf)
-        squares, products = (centred**2).sum(axis=2), centred.prod(axis=0).sum(axis=1)
-        yield rows_a, rows_b, np.stack(
-            [count, *means, *squares, products, lowest[0], highest[0], lowest[1], highest[1]]
-        )
+    return sorted(labels), examples[order], values[order]
+
+
+def _pair_moments(sides: np.ndarray) -> np.ndarray:
+    """For each side of some pairs of rows: its moments but the count, where both are filled."""
+    both = ~np.isnan(sides).any(axis=0)
+    lowest = np.where(both, sides, np.inf).min(axis=2, keepdims=True)
+    shifts = np.where(both, sides - lowest, 0.0).sum(axis=2, keepdims=True) / both.sum(axis=1, keepdims=True)
+    centred = np.where(both, sides - lowest - shifts, 0.0)
+    squares, products = (centred**2).sum(axis=2), (centred * centred[::-1]).sum(axis=2)
+    return np.stack([lowest[..., 0], shifts[..., 0], squares, products], axis=1)
+
+
+def _unpack(labels: pa.ListScalar, moments: pa.BinaryScalar) -> _Moments:
+    return _Moments(list(map(tuple, labels.as_py())), np.frombuffer(moments.as_buffer()).reshape(5, len(labels), -1))
+
+
+def _merge(left: _Moments, right: _Moments) -> _Moments:
+    """Combine the centred sums of two slices, adding the spread between their means."""
+    labels = sorted({*left.labels, *right.labels})
+    place = {label: number for number, label in enumerate(labels)}
+    a, b = np.zeros((2, 5, len(labels), len(labels)))
+    for widened, side in ((a, left), (b, right)):
+        places = np.array([place[label] for label in side.labels])
+        widened[:, places[:, None], places] = np.where(side.matrices[0] > 0, side.matrices, 0.0)
+
+    a[1:3] = np.where(a[0] > 0, a[1:3], b[1:3])
+    count, step = a[0] + b[0], (b[1] - a[1]) + (b[2] - a[2])
+    moved = step * b[0] / np.maximum(count, 1)
+    squares, products = a[3] + b[3] + a[0] * moved * step, a[4] + b[4] + a[0] * moved * step.T
+    return _Moments(labels, np.stack([count, a[1], a[2] + moved, squares, products]))
+
+
+def _strong_pairs(key: tuple[pa.Scalar, ...], moments: _Moments, min_points: int, min_correlation: float) -> pa.Table:
+    count, _, _, squares, products = moments.matrices
+    spreads = np.sqrt(np.maximum(squares, 0))
+    spreads = spreads * spreads.T
+    pearson = np.divide(products, spreads, out=np.full_like(products, np.nan), where=spreads > 0)
+    a, b = np.nonzero(np.triu((count >= max(min_points, 1)) & (np.abs(pearson) >= min_correlation), 1))
+    names = [pa.array(part, pa.string()) for part in zip(*moments.labels)]
+    columns = [
+        *(pa.repeat(part, len(a)) for part in key[:2]),
+        *(part.take(side) for side in (a, b) for part in names),
+        count[a, b].astype(np.int64),
+        pearson[a, b].clip(-1, 1),
+    ]
+    return pa.table(columns, schema=_PAIRS)

@@ -4,34 +4,37 @@ In one process this is a sweep: go through the points by cost, keep the lowest e
 layer, and put each point into the first layer that does not dominate it. To share that sweep among
 tasks, each duration's points are ranked on both axes and cut into a square grid. A cell depends only
 on the cells to its left and below, so the cells of one diagonal run in parallel. Each hands on its
-*borders*: where every layer starts along its right and its upper edge.
+*borders*: where every layer starts along its right and its upper edge. A duration of g
+cells' worth of points takes 2g - 1 rounds.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.analytics.points import EMISSIONS, TOTAL_COST, system_figure
+from gridloom.filesystem import literal
 from gridloom.functions.times import ceil_div, floor_div
 from gridloom.functions.values import is_finite
 from gridloom.operators.stacking import stack
 from gridloom.scaling.joins import lookup
-from gridloom.scaling.scratch import materialize
+from gridloom.scaling.scratch import materialize, scratch_path, write_table
 from gridloom.scaling.tasks import ship_with_tasks
 from gridloom.scaling.windows import with_position
 
 ship_with_tasks(__name__)
 
-_POINT, _FROM_LEFT, _FROM_BELOW = "point", "from_left", "from_below"
+_POINT, _FROM_LEFT, _FROM_BELOW = range(3)
 _CELL = ["duration", "grid_size", "cell_x", "cell_y"]
 _ITEM = ["role", "x", "y", "layer_no"]
 _SCHEMA = (
     "duration string, grid_size bigint, cell_x bigint, cell_y bigint, "
-    "role string, x bigint, y bigint, layer_no bigint"
+    "role bigint, x bigint, y bigint, layer_no bigint"
 )
 
 # A rank below all those of the current cell.
@@ -69,7 +72,7 @@ def _sweep_grid(ranked: DataFrame, points_per_cell: int) -> DataFrame:
         "duration", "grid_size",
         floor_div(F.col("x"), points_per_cell).alias("cell_x"),
         floor_div(F.col("y"), points_per_cell).alias("cell_y"),
-        F.lit(_POINT).alias("role"), "x", "y", F.lit(0).cast("long").alias("layer_no"),
+        F.lit(_POINT).cast("long").alias("role"), "x", "y", F.lit(0).cast("long").alias("layer_no"),
     )
     largest_grid = grids.agg(F.max("grid_size")).first()[0] or 1
     diagonal_no = F.col("diagonal_no")
@@ -77,37 +80,44 @@ def _sweep_grid(ranked: DataFrame, points_per_cell: int) -> DataFrame:
     if largest_grid > 1:
         cells = materialize(cells.repartition(*_CELL), "cells", "diagonal_no")
 
-    finished, borders = [], []
+    table, borders = scratch_path(ranked.sparkSession, "layers"), []
     for diagonal in range(2 * largest_grid - 1):
         due = stack([cells.where(diagonal_no == diagonal), *borders])
-        swept = materialize(due.groupBy(*_CELL).applyInPandas(_sweep_cell, _SCHEMA), "diagonal")
-        finished.append(swept.where(F.col("role") == _POINT))
+        swept = write_table(due.groupBy(*_CELL).applyInArrow(_sweep_cell, _SCHEMA), f"{table}/round={diagonal}")
         borders = [swept.where(F.col("role") != _POINT)]
-    return stack(finished).select("duration", "x", "layer_no")
+    finished = ranked.sparkSession.read.schema(_SCHEMA).parquet(literal(table))
+    return finished.where(F.col("role") == _POINT).select("duration", "x", "layer_no")
 
 
-def _sweep_cell(cell: tuple, items: pd.DataFrame) -> pd.DataFrame:
+def _sweep_cell(cell: tuple[pa.Scalar, ...], items: pa.Table) -> pa.Table:
     """Layer one cell's points, and address its borders to the cells on its right and above."""
-    duration, grid_size, cell_x, cell_y = cell
-    left = items[items.role == _FROM_LEFT].sort_values("layer_no")
+    duration, grid_size, cell_x, cell_y = (part.as_py() for part in cell)
+    role, x, y, layer = (column.to_numpy() for column in items.select(_ITEM).sort_by([("x", "ascending"), ("layer_no", "ascending")]))
+    left = np.count_nonzero(role == _FROM_LEFT)
     # floors[i] is the lowest y so far of layer base + i; layers up to base dominate the whole cell.
-    base, floors = (int(left.layer_no.iloc[0]), left.y.tolist()) if len(left) else (0, [_OUTSIDE])
-
-    layered, upward = [], []
-    sweep = items[items.role != _FROM_LEFT].sort_values("x")
-    for role, x, y, layer_no in sweep[_ITEM].itertuples(index=False):
-        level = bisect_left(floors, y) if role == _POINT else layer_no - base
-        if role == _POINT:
-            layered.append((cell_x, cell_y, _POINT, x, y, base + level))
-        if level == len(floors):
-            upward.append((cell_x, cell_y + 1, _FROM_BELOW, x, _OUTSIDE, base + level))
-            floors.append(y)
-        floors[level] = y
-
-    rightward = [
-        (cell_x + 1, cell_y, _FROM_LEFT, _OUTSIDE, floors[level], base + level)
-        for level in range(bisect_left(floors, 0) - 1, len(floors))
+    base, floors = (layer[0], y[:left].tolist()) if left else (0, [_OUTSIDE])
+    known = len(floors)
+    is_point, x, y = role[left:] == _POINT, x[left:], y[left:]
+    levels = _levels(floors, y, np.where(is_point, _OUTSIDE, layer[left:] - base))
+
+    # A layer that is new in this cell starts at the first item that reaches it.
+    new_levels = np.arange(known, len(floors))
+    starts = x[np.searchsorted(np.maximum.accumulate(levels), new_levels)]
+    open_levels = np.arange(bisect_left(floors, 0) - 1, len(floors))
+    parts = [
+        (cell_x, cell_y, _POINT, x[is_point], y[is_point], base + levels[is_point]),
+        (cell_x, cell_y + 1, _FROM_BELOW, starts, _OUTSIDE, base + new_levels),
+        (cell_x + 1, cell_y, _FROM_LEFT, _OUTSIDE, np.array(floors)[open_levels], base + open_levels),
     ]
-    rows = [(duration, grid_size, *item) for item in (*layered, *upward, *rightward)]
-    result = pd.DataFrame(rows, columns=[*_CELL, *_ITEM])
-    return result[(result.cell_x < grid_size) & (result.cell_y < grid_size)]
+    columns = np.hstack([np.broadcast_arrays(grid_size, *part) for part in parts if max(part[:2]) < grid_size])
+    return pa.table([pa.repeat(pa.scalar(duration, pa.string()), columns.shape[1]), *columns], [*_CELL, *_ITEM])
+
+
+def _levels(floors: list[int], heights: np.ndarray, given: np.ndarray) -> np.ndarray:
+    """Put each item on the first floor that is not below it, or on its ``given`` one, and lower that floor."""
+    levels = given.tolist()
+    for number, height in enumerate(heights.tolist()):
+        if levels[number] == _OUTSIDE:
+            levels[number] = bisect_left(floors, height)
+        floors[levels[number] : levels[number] + 1] = (height,)
+    return np.array(levels, np.int64)

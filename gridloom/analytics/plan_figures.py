@@ -17,6 +17,7 @@ from gridloom.analytics.points import (
     system_figure,
 )
 from gridloom.functions.values import is_finite
+from gridloom.scaling import ROWS_PER_TASK
 from gridloom.scaling.joins import lookup
 from gridloom.schemas import ENTRY, INSTALLATION, PLAN_LABELS
 
@@ -47,7 +48,7 @@ def plan_unit_conflicts(figures: DataFrame) -> DataFrame:
     )
 
 
-def plan_vs_baseline(figures: DataFrame, baseline_id: int | None) -> DataFrame:
+def plan_vs_baseline(figures: DataFrame, baseline_id: int | None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every other scenario's entries next to the baseline's, compared where units and values allow."""
     is_baseline = F.col("scenario_id").eqNullSafe(baseline_id)
     # As one struct, null labels equal each other.
@@ -63,7 +64,8 @@ def plan_vs_baseline(figures: DataFrame, baseline_id: int | None) -> DataFrame:
         .otherwise("no_value")
     )
     others = entries(figures.where(~is_baseline)).select("*", labels)
-    return others.join(baseline, "labels", "left").select(
+    counts = figures.groupBy(labels).count()
+    return lookup(others, baseline, ["labels"], "left", rows_per_task, counts).select(
         *ENTRY, "val", "unit", base_val.alias("base_val"), status.alias("status"),
         F.when(status == "compared", val - base_val).alias("delta"),
         F.when(status == "compared", F.try_divide(val, base_val)).alias("ratio"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.operators.scenarios import key_ids
@@ -15,19 +15,15 @@ from gridloom.storage.warehouse import Warehouse
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """Keep the first of each set of identical readings, with the number of its ``copies``.
 
-    Readings of one series and time that differ in value all stay, marked ``in_conflict``.
+    Readings of one series and time that differ in value all stay, marked ``in_conflict``. Copies are
+    merged before they are shuffled, so only the different values of one series and time meet in a task.
     """
-    moment, val = [*SERIES, "ts"], F.col("val")
-    disagree = (F.min(val) != F.max(val)) | F.count(val).between(1, F.count("*") - 1)
-    conflicts = readings.groupBy(*moment).agg(disagree.alias("in_conflict")).where("in_conflict")
+    moment = [*SERIES, "ts"]
     kept = readings.groupBy(*moment, "val").agg(
         F.min("reading_id").alias("reading_id"), F.count("*").alias("copies")
     )
-    return (
-        lookup(kept, materialize(conflicts, "conflicts"), moment, "left")
-        .select("reading_id", *TIMESERIES.columns, "scenario_id", "copies", "in_conflict")
-        .fillna(False, "in_conflict")
-    )
+    in_conflict = F.count("*").over(Window.partitionBy(*moment)) > 1
+    return kept.select("reading_id", *TIMESERIES.columns, "scenario_id", "copies", in_conflict.alias("in_conflict"))
 
 
 def merge_duplicate_scenarios(warehouse: Warehouse) -> DataFrame:

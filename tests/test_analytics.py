@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.analytics import over_time
+from gridloom.analytics.comparisons import scenario_families
 from gridloom.analytics.correlation import correlated_series
 from gridloom.analytics.distributions import approx_value_quantiles, approx_warehouse_cardinality
 from gridloom.analytics.pareto import pareto_layers
+from gridloom.analytics.plan_figures import plan_vs_baseline
 from gridloom.queries import inputs
 from gridloom.reports.time_axes import incomplete_series, time_axis_holes
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -92,6 +97,42 @@ def test_correlations_do_not_depend_on_tiles_and_slices(spark, awkward, series_p
     assert_matches_sql(found, "correlated_series", awkward)
 
 
+def test_a_sliced_zone_equals_numpy_despite_offsets_spikes_and_holes(spark):
+    noise = np.random.default_rng(8)
+    values = noise.normal(size=(3, 300))[np.arange(24) % 3] + noise.normal(0, 0.22, (24, 300))
+    values[noise.random(values.shape) < 0.2] = np.nan
+    values[0] += 1e9
+    values[1, :200], values[4, :200], values[2, 200:], values[5, 15:] = 1e12, np.nan, 0.1, np.nan
+    series = {(1, f"Unit {n:02}", "North", "Power"): list(enumerate(row.tolist())) for n, row in enumerate(values)}
+
+    expected = []
+    for a, b in combinations(range(24), 2):
+        both = values[[a, b]][:, ~np.isnan(values[[a, b]]).any(axis=0)]
+        if both.shape[1] >= 12 and np.ptp(both, axis=1).all() and abs(r := np.corrcoef(both)[0, 1]) >= 0.95:
+            expected.append((f"Unit {a:02}", f"Unit {b:02}", both.shape[1], float(r)))
+    found = correlated_series(readings_of(spark, series), series_per_tile=10, points_per_slice=40)
+    assert_same_rows(rows_of(found, "component_a", "component_b", "shared_points", "pearson_r"), expected)
+    assert 20 < len(expected) < 84
+
+
+def task_sizes(result):
+    return [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_an_entry_that_every_scenario_has_meets_the_baseline_in_several_tasks(static_spark):
+    figures = figures_of(static_spark, [(run, "System", "Central", "Total cost", 1.0) for run in range(401)])
+    sizes = task_sizes(plan_vs_baseline(figures, 0, rows_per_task=50).where("status = 'compared'"))
+    assert sum(sizes) == 400 and max(sizes) <= 200
+
+
+def test_a_giant_family_is_sized_in_several_tasks(static_spark):
+    scenarios = frame(static_spark, "scenarios", [(run, "1y", str(run)) for run in range(400)])
+    prices = {(run, "Grid", "North", "Price"): [(0, 1.0), (1, 2.0)] for run in range(400)}
+    families = scenario_families(scenarios, readings_of(static_spark, prices), rows_per_task=50)
+    sizes = task_sizes(families.where("family_size = 400"))
+    assert sum(sizes) == 400 and max(sizes) <= 200
+
+
 @pytest.mark.parametrize("points_per_cell", [17, 50, 1_000])
 def test_pareto_layers_do_not_depend_on_the_grid(spark, points_per_cell):
     chance = random.Random(3)
