@@ -34,7 +34,14 @@ class SharedFolder:
         self._fs.mkdirs(self._folder)
         return self.path
 
-    def exists(self, name: str) -> bool:
+    def move_to(self, path: str) -> None:
+        """Rename this folder or file. An existing target is an error."""
+        target = self._path_class(path)
+        if self._fs.exists(target) or not self._fs.rename(self._folder, target):
+            raise OSError(f"cannot move {self.path} to {path}")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder holds ``name``; without one, whether the folder itself exists."""
         return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:

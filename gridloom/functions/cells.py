@@ -51,7 +51,7 @@ def unquote(field: Column) -> Column:
 def quote(text: Column, sep: str) -> Column:
     """The field that holds ``text``: empty for null, and quoted only where it must be."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = text.contains(sep) | text.contains('"')
+    needs_quotes = text.contains(sep) | text.contains('"') | text.contains("\n") | text.contains("\r")
     return F.when(needs_quotes, quoted).otherwise(F.coalesce(text, F.lit("")))
 
 

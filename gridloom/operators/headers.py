@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import BYTE_ORDER_MARK, is_blank, split_fields, unquote
 from gridloom.functions.names import is_filler
-from gridloom.scaling.joins import lookup
+from gridloom.operators.stacking import stack
+from gridloom.scaling.joins import fits_broadcast, lookup, sparse_lookup
+from gridloom.scaling.scratch import materialize
 from gridloom.schemas import PLAN, TIMESERIES
 
 TIME, MODEL = "Time", "Model"
@@ -17,36 +19,45 @@ _LINES_PER_TASK = 20_000
 
 
 def find_headers(manifest: DataFrame, lines: DataFrame, sep: str) -> DataFrame:
-    """Add to each file its ``header`` fields, their line ``header_no`` and its ``data_lines``.
+    """Add to each file its ``header`` fields, their line ``header_no``, its ``data_lines`` and ``line_count``.
 
-    The header is the first line that is not blank. A file without one has an empty ``header``.
+    The header is the first line that is not blank. A file without one has an empty ``header``. Its line
+    is found by aggregating numbers, which needs no sort, and is then picked out by a lookup.
     """
-    text = F.col("line_text")
+    text, line_no = F.col("line_text"), F.col("line_no")
     filled = ~is_blank(text)
     only_marked = text.startswith(BYTE_ORDER_MARK) & is_blank(_without_mark(text))
-
-    def first_line(condition: Column) -> Column:
-        return F.min_by(F.struct("line_no", "line_text"), F.when(condition, F.col("line_no")))
-
-    per_file = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("first_no"),
-        F.min_by(only_marked, "line_no").alias("opens_with_bare_mark"),
-        first_line(filled).alias("first_filled"),
-        first_line(filled & ~only_marked).alias("first_text"),
+    if fits_broadcast(wanted := manifest.select("file_id")):
+        own_lines = lines.join(F.broadcast(wanted), "file_id", "left_semi")
+    else:
+        own_lines = lines
+    per_file = own_lines.groupBy("file_id").agg(
+        F.min(line_no).alias("first_no"),
+        (F.max(line_no) + 1).alias("line_count"),
+        F.min(F.when(filled, line_no)).alias("first_filled"),
+        F.min(F.when(only_marked, line_no)).alias("first_mark"),
+        F.min(F.when(filled & ~only_marked, line_no)).alias("first_text"),
         F.count_if(filled).alias("filled_lines"),
     )
 
     # A byte-order mark is content everywhere but at the very start of a file.
-    bare_mark = F.col("opens_with_bare_mark")
-    line = F.when(bare_mark, F.col("first_text")).otherwise(F.col("first_filled"))
-    opens_file = line["line_no"] == F.col("first_no")
-    header = F.when(opens_file, _without_mark(line["line_text"])).otherwise(line["line_text"])
-    data_lines = F.col("filled_lines") - bare_mark.cast("long") - 1
-    return manifest.join(per_file, "file_id", "left").select(
+    bare_mark = F.col("first_mark").eqNullSafe(F.col("first_no"))
+    files = manifest.join(per_file, "file_id", "left").select(
+        *manifest.columns,
+        F.when(bare_mark, F.col("first_text")).otherwise(F.col("first_filled")).alias("line_no"),
+        F.greatest(F.col("filled_lines") - bare_mark.cast("long") - 1, F.lit(0)).alias("data_lines"),
+        "line_count",
+        "first_no",
+    )
+    files = materialize(files, "extents")
+    headed = sparse_lookup(lines.select("file_id", "line_no", "line_text"), files, ["file_id", "line_no"])
+    header = F.when(line_no == F.col("first_no"), _without_mark(text)).otherwise(text)
+    return stack([headed.dropDuplicates(["file_id"]), files.where(line_no.isNull())]).select(
         *manifest.columns,
-        line["line_no"].alias("header_no"),
+        line_no.alias("header_no"),
         F.coalesce(F.transform(split_fields(header, sep), unquote), F.array()).alias("header"),
-        F.greatest(data_lines, F.lit(0)).alias("data_lines"),
+        "data_lines",
+        "line_count",
     )
 
 

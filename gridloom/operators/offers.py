@@ -5,16 +5,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.conform import breaks_limits, conform, with_violations
 from gridloom.operators.plan_files import plan_to_table
 from gridloom.operators.scan import Scan
 from gridloom.operators.scenarios import resolve_scenario_id
-from gridloom.operators.timeseries import long_outline, timeseries_to_long
+from gridloom.operators.timeseries import long_outline, series_layout, timed_records, timeseries_to_long, unpivot_series
 from gridloom.scaling.scratch import materialize
-from gridloom.schemas import PLAN, SOURCE, TIMESERIES, FactTable
+from gridloom.scaling.windows import with_preceding_total
+from gridloom.schemas import LOAD_NO, PLAN, RUN_KEY, SOURCE, TIMESERIES, FactTable
+
+_FILE_START = "first_load_no"
 
 
 class Offer(ABC):
@@ -28,7 +31,7 @@ class Offer(ABC):
 
     @abstractmethod
     def facts(self, ids: DataFrame) -> DataFrame:
-        """The rows within the limits in their stored form, with ``scenario_id`` and ``source_id``.
+        """The rows within the limits as they are stored, with ``scenario_id``, ``source_id`` and ``LOAD_NO``.
 
         ``ids`` gives a ``scenario_id`` per ``SOURCE``; the rows of other sources are left out.
         """
@@ -39,25 +42,29 @@ class Offer(ABC):
 
 
 class RowOffer(Offer):
-    """Long ``rows`` with their run key. Their source is their ``file_id`` or ``batch_id``, else 0."""
+    """Long ``rows`` with their run key. Their source is their ``file_id`` or ``batch_id``, else 0.
+
+    They are loaded in the order of ``load_no``, which by default is the order they stand in.
+    """
 
-    def __init__(self, rows: DataFrame, table: FactTable) -> None:
+    def __init__(self, rows: DataFrame, table: FactTable, load_no: Column | None = None) -> None:
         self.table = table
         origins = [name for name in ("file_id", "batch_id") if name in rows.columns]
         source_id = F.coalesce(*origins, F.lit(0)).cast("long")
         self._rows = conform(rows, table).withColumn("source_id", source_id)
+        self._load_no = F.monotonically_increasing_id() if load_no is None else load_no
 
     def sources(self) -> DataFrame:
         return self.accepted().groupBy(*SOURCE).agg(F.count("*").alias("row_count"))
 
     def facts(self, ids: DataFrame) -> DataFrame:
-        return _stored(resolve_scenario_id(self.accepted(), ids), self.table)
+        return _stored(resolve_scenario_id(self.accepted().withColumn(LOAD_NO, self._load_no), ids), self.table)
 
     def accepted(self) -> DataFrame:
         return self._rows.where(~breaks_limits(self.table))
 
     def refused(self) -> DataFrame:
-        return with_violations(self._rows, self.table)
+        return with_violations(self._rows.drop(_FILE_START), self.table)
 
 
 class WideFileOffer(Offer):
@@ -65,6 +72,7 @@ class WideFileOffer(Offer):
 
     Their long rows are by far the largest data of a load, so everything is settled per file, before
     the reshape. The rows then go from their lines to the store without being joined or counted.
+    They are numbered file by file, then series by series from the left, then line by line.
     """
 
     table = TIMESERIES
@@ -78,24 +86,35 @@ class WideFileOffer(Offer):
         return accepted.groupBy(*SOURCE).agg(F.sum("row_count").alias("row_count"))
 
     def facts(self, ids: DataFrame) -> DataFrame:
-        files = self._scan.sound(TIMESERIES).withColumn("source_id", F.col("file_id"))
-        return _stored(self._rows_of(resolve_scenario_id(files, ids), "scenario_id").accepted(), TIMESERIES)
+        places = F.size(self._scan.surviving_series()) * F.col("line_count")
+        files = _with_file_start(self._scan.sound(TIMESERIES), places).withColumn("source_id", F.col("file_id"))
+        scan = self._scan_of(resolve_scenario_id(files, ids))
+        records = timed_records(scan, *RUN_KEY, "scenario_id", _FILE_START, "line_count", series_layout(scan))
+        load_no = F.col(_FILE_START) + F.col("series_no") * F.col("line_count") + F.col("line_no")
+        return _stored(RowOffer(unpivot_series(records).withColumn(LOAD_NO, load_no), TIMESERIES).accepted(), TIMESERIES)
 
     def refused(self) -> DataFrame:
-        flawed = self._outline.where(breaks_limits(TIMESERIES))
-        return self._rows_of(self._scan.files.join(flawed, "file_id", "left_semi")).refused()
+        flawed = self._scan.files.join(self._outline.where(breaks_limits(TIMESERIES)), "file_id", "left_semi")
+        return RowOffer(timeseries_to_long(self._scan_of(flawed)), TIMESERIES).refused()
 
-    def _rows_of(self, files: DataFrame, *per_file: str) -> RowOffer:
-        scan = replace(self._scan, files=materialize(files, "files"))
-        return RowOffer(timeseries_to_long(scan, *per_file), TIMESERIES)
+    def _scan_of(self, files: DataFrame) -> Scan:
+        return replace(self._scan, files=materialize(files, "files"))
 
 
 def offer_files(scan: Scan, table: FactTable) -> Offer:
-    """The offer of the scanned files of one kind. Plans are small, and are simply extracted."""
+    """The offer of the scanned files of one kind. Plans are small, and are simply extracted, line by line."""
     if table == TIMESERIES:
         return WideFileOffer(scan)
-    return RowOffer(materialize(plan_to_table(scan).drop("extra_cells"), "plans"), PLAN)
+    placed = replace(scan, files=_with_file_start(scan.sound(PLAN), F.col("line_count")))
+    rows = materialize(plan_to_table(placed, _FILE_START).drop("extra_cells"), "plans")
+    return RowOffer(rows, PLAN, load_no=F.col(_FILE_START) + F.col("line_no"))
+
+
+def _with_file_start(files: DataFrame, places: Column) -> DataFrame:
+    """Give each file a range of ``places`` load numbers. The files of one run follow each other by name."""
+    one_of_1024 = F.shiftright(F.xxhash64(*RUN_KEY), 54)
+    return with_preceding_total(files, [], ["file_name"], one_of_1024, **{_FILE_START: places})
 
 
 def _stored(rows: DataFrame, table: FactTable) -> DataFrame:
-    return rows.select(*table.columns, "scenario_id", "source_id")
+    return rows.select(*table.columns, "scenario_id", "source_id", LOAD_NO)

@@ -21,11 +21,12 @@ KEPT, CONSTANT, DUPLICATE = "kept", "constant", "duplicate"
 _COUNTS = ["present", "filled", "numbers", "integers", "truths", "time_offsets"]
 
 
-def profile_columns(cells: DataFrame, match: str) -> DataFrame:
+def profile_columns(cells: DataFrame, match: str, signed: Column) -> DataFrame:
     """Sum up ``(file_id, line_no, column_no, text)`` cells per column; null text is a gap.
 
     Whether a column compares as text or by value is known only once all of it is seen, so both
-    signatures are taken. Gaps are left out of them: series of one file are equally long.
+    signatures are taken, of the cells where ``signed`` holds. Gaps are left out of them: series of one
+    file are equally long.
     """
     text, number, value = F.col("text"), F.col("number"), F.col("value")
     parsed = cells.withColumn("number", coerce_numeric(text)).withColumn(
@@ -34,8 +35,8 @@ def profile_columns(cells: DataFrame, match: str) -> DataFrame:
     place = ["line_no"] if match == ALIGNED else []
     hashed = parsed.withColumns(
         {
-            "value_hash": F.when(value.isNotNull(), F.xxhash64(*place, value)),
-            "text_hash": F.when(text.isNotNull(), F.xxhash64(*place, text)),
+            "value_hash": F.when(signed & value.isNotNull(), F.xxhash64(*place, value)),
+            "text_hash": F.when(signed & text.isNotNull(), F.xxhash64(*place, text)),
         }
     )
     return hashed.groupBy("file_id", "column_no").agg(
@@ -93,11 +94,12 @@ def match_class() -> Column:
     return F.when(F.col("type_class") == "boolean", "integer").otherwise(F.col("type_class"))
 
 
-def prune_report(columns: DataFrame) -> DataFrame:
+def prune_report(columns: DataFrame, find_duplicates: bool = True) -> DataFrame:
     """Give each classified and grouped column its ``status``, and name the series that a duplicate repeats.
 
     A series alone in its group is always kept. Otherwise one that is all 0 or all 1 is constant.
-    Among the rest, the leftmost of those with the same class and signature is kept.
+    Among the rest, the leftmost of those with the same class and signature is kept, or all are if
+    there is no need to ``find_duplicates``.
     """
     prunable = (F.col("group_size") > 1) & (F.col("data_lines") > 0)
     constant = (
@@ -112,7 +114,7 @@ def prune_report(columns: DataFrame) -> DataFrame:
     )
     status = (
         F.when(prunable & constant, CONSTANT)
-        .when(prunable & (F.col("leftmost.column_no") < F.col("column_no")), DUPLICATE)
+        .when(prunable & (F.col("leftmost.column_no") < F.col("column_no")) & F.lit(find_duplicates), DUPLICATE)
         .otherwise(KEPT)
     )
     original = F.when(F.col("status") == DUPLICATE, F.col("leftmost"))

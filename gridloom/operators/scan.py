@@ -91,7 +91,7 @@ class Scan:
         """Per file, its fault and the ``rows_out`` that it gives, without reading lines again."""
         per_line = F.when(F.col("kind") == PLAN.kind, 1).otherwise(F.size(self.surviving_series()))
         rows_out = F.when(F.col("fault").isNull(), F.col("data_lines") * per_line).otherwise(0)
-        return self.files.withColumn("rows_out", rows_out).drop("header_no", "columns", "filler")
+        return self.files.withColumn("rows_out", rows_out).drop("header_no", "line_count", "columns", "filler")
 
 
 def column_named(name: Column | str) -> Column:
@@ -110,10 +110,14 @@ def scan_folder(folder: str, manifest: DataFrame, options: ReadOptions = DEFAULT
 
 
 def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:
-    """Examine the manifest's result files in two passes over ``lines``: headers, then all cells."""
+    """Examine the manifest's result files: first their headers, then all cells.
+
+    Cells are hashed, and series found to be duplicates, only if ``options`` has duplicates removed.
+    """
     headers, lines = _read_headers(manifest, lines, options)
     every_cell = F.posexplode(F.slice("fields", 1, F.col("width") + 1))
-    columns = prune_report(classify_columns(_profiled_columns(headers, lines, every_cell, options)))
+    columns = classify_columns(_profiled_columns(headers, lines, every_cell, options))
+    columns = prune_report(columns, options.remove_duplicates)
     return Scan(_per_file(headers, columns, _HEADER_FACTS + _CELL_FACTS, ["filled"]), lines, options)
 
 
@@ -155,19 +159,21 @@ def _profiled_columns(
         "file_id",
         "header_no",
         "data_lines",
+        (F.col("kind") == TIMESERIES.kind).alias("has_series"),
         F.size("header").alias("width"),
         (F.array_position("header", TIME) - 1).cast("int").alias("time_no"),
     )
     texts = (
         split_records(lines, layouts, options.sep)
-        .select("file_id", "line_no", cells.alias("column_no", "field"))
+        .select("file_id", "line_no", "has_series", cells.alias("column_no", "field"))
         .where(F.col("field").isNotNull())
         .withColumn("text", cell_text(F.col("field")))
     )
+    profiles = profile_columns(texts, options.match, F.lit(options.remove_duplicates) & F.col("has_series"))
     with_spare = F.concat("header", F.array(F.lit(None).cast("string")))
     return (
         headers.select("*", F.posexplode(with_spare).alias("column_no", "heading"))
-        .join(profile_columns(texts, options.match), ["file_id", "column_no"], "left")
+        .join(profiles, ["file_id", "column_no"], "left")
         .repartition(task_count(headers, _HEADER_BYTES_PER_TASK), "file_id")
         .transform(name_columns)
         .transform(component_groups)

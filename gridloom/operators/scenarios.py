@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.scaling import ROWS_PER_TASK
 from gridloom.scaling.joins import lookup
+from gridloom.scaling.windows import with_position
 from gridloom.schemas import RUN_KEY
 
 
@@ -34,15 +33,9 @@ def key_id(scenarios: DataFrame, duration: str, scenario: str) -> int | None:
 def number_new_keys(
     keys: DataFrame, key_count: int, highest_id: int, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Give each of ``key_count`` distinct run keys a ``scenario_id`` above ``highest_id``.
-
-    Keys are hashed into as many lanes as they fill tasks, and the lanes take ids in turn. So no task
-    sees all keys, and a recomputation gives the same ids. With one lane, ids follow key order.
-    """
-    lanes = max(math.ceil(key_count / rows_per_task), 1)
-    lane = F.pmod(F.xxhash64(*RUN_KEY), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*RUN_KEY)).cast("long") - 1
-    return keys.withColumn("scenario_id", turn * lanes + lane + highest_id + 1)
+    """Give at most ``key_count`` distinct run keys the ids after ``highest_id``, in key order."""
+    placed = with_position(keys, [], RUN_KEY, "scenario_id", rows_per_task=rows_per_task, most_rows=key_count)
+    return placed.withColumn("scenario_id", F.col("scenario_id") + highest_id + 1)
 
 
 def resolve_scenario_id(rows: DataFrame, ids: DataFrame) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.offers import RowOffer
 from gridloom.plans.load import load_effects, register_sources
+from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
-from gridloom.schemas import FACT_TABLES, REPLACE, FactTable
+from gridloom.scaling.windows import with_position
+from gridloom.schemas import FACT_TABLES, LOAD_NO, REPLACE, FactTable
 from gridloom.storage.store import Store
 
 
@@ -19,11 +22,19 @@ def load_backlog(store: Store, batches: DataFrame, staged: Mapping[FactTable, Da
 
     For each run key only its last replacing batch and the batches after it have any effect. So the
     backlog is reduced to those and written once, however many calls it holds. A batch without a
-    ``load_mode`` takes the fact table's default, and any mode other than ``replace`` appends.
+    ``load_mode`` takes the fact table's default, and any mode other than ``replace`` appends. Fact ids
+    rise from batch to batch, and within a batch in the order of its rows.
     """
     offers = [RowOffer(rows, table) for table, rows in staged.items()]
     calls = materialize(_lasting_calls(register_sources(store, offers), batches), "calls")
-    store.commit(*load_effects(offers, calls, replacing=calls.where("replaces")))
+    changes, refused = load_effects(offers, calls, replacing=calls.where("replaces"))
+    store.commit([replace(change, facts=_in_sending_order(change.facts, batches)) for change in changes], refused)
+
+
+def _in_sending_order(facts: DataFrame, batches: DataFrame) -> DataFrame:
+    dates = batches.groupBy(F.col("batch_id").alias("source_id")).agg(F.max("sent_at").alias("sent_at"))
+    dated = materialize(lookup(facts.withColumnRenamed(LOAD_NO, "row_no"), dates, ["source_id"], "left"), "backlog")
+    return with_position(dated, [], ["sent_at", "source_id", "row_no"], LOAD_NO)
 
 
 def _lasting_calls(sources: DataFrame, batches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridloom.operators.offers import Offer, RowOffer
@@ -68,18 +68,17 @@ def upsert_scenarios(store: Store, keyed: DataFrame) -> DataFrame:
 
     Existing ids never change, and new ones lie above them.
     """
-    scenarios = store.scenarios()
+    scenarios, seen, is_new = store.scenarios(), Observation(), F.col("scenario_id").isNull()
+    matched = keyed.join(key_ids(scenarios), RUN_KEY, "left").observe(seen, F.count_if(is_new).alias("unknown"))
     resolved, highest_id = in_parallel(
         store.spark,
-        lambda: materialize(keyed.join(key_ids(scenarios), RUN_KEY, "left"), "run-keys"),
+        lambda: materialize(matched, "run-keys").withColumn("is_new", is_new),
         lambda: max(scenarios.agg(F.max("scenario_id")).first()[0] or 0, 0),
     )
-    resolved = resolved.withColumn("is_new", F.col("scenario_id").isNull())
-    unknown = distinct_scenarios(resolved.where("is_new"))
-    if not (key_count := unknown.count()):
+    if not (unknown := seen.get["unknown"]):
         return resolved
 
-    added = number_new_keys(unknown, key_count, highest_id)
+    added = number_new_keys(distinct_scenarios(resolved.where("is_new")), unknown, highest_id)
     complete = (
         resolved.join(added.withColumnRenamed("scenario_id", "new_id"), RUN_KEY, "left")
         .withColumn("scenario_id", F.coalesce("scenario_id", "new_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.filesystem import SharedFolder
+from gridloom.functions.names import file_kind
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.scan import Scan, report_rejects, scan_files, scan_folder, validate_files
 from gridloom.scaling.scratch import scratch_path
@@ -31,6 +32,11 @@ def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "result_files"), lines(spark, data_dir)
 
 
+def replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operator's ``reply`` by ``file_name``."""
+    return read_table(spark, data_dir, "operator_replies").join(manifest(spark, data_dir), "file_id").select("file_name", "reply")
+
+
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenarios")
 
@@ -66,10 +72,11 @@ def new_results_folder(spark: SparkSession) -> tuple[str, str]:
     return root, SharedFolder(spark, f"{root}/{RESULTS_FOLDER}").create()
 
 
-def restored_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archive as real files, and return the path of its results folder."""
+def restored_folder(spark: SparkSession, data_dir: str, table: FactTable | None = None) -> str:
+    """Restore the archive, or its files of one kind, as real files; return the path of its results folder."""
     root, folder = new_results_folder(spark)
-    restore_archive(*archive(spark, data_dir), root, add=True)
+    files, all_lines = archive(spark, data_dir)
+    restore_archive(files.where(file_kind(files["file_path"]) == table.kind) if table else files, all_lines, root, add=True)
     return folder
 
 
@@ -77,7 +84,7 @@ def scan_real_files(
     spark: SparkSession, data_dir: str, table: FactTable, options: ReadOptions = DEFAULT_OPTIONS
 ) -> Scan:
     """Scan the restored folder's files of one kind, and report the faulty ones."""
-    folder = restored_folder(spark, data_dir)
+    folder = restored_folder(spark, data_dir, table)
     files = discover_files(spark, folder)
     scan = scan_folder(folder, files.where(files["kind"] == table.kind), options)
     report_rejects(scan, scratch_path(spark, "rejects"))

@@ -2,7 +2,7 @@
 
 They favour plainness over speed, and the tests compare each query with its statement. A statement
 reads the data folder's tables by name, and may also read the relations defined in ``shared/``.
-New scenario ids are stated in run-key order, as one load of up to 200,000 new keys gives them.
+New scenario ids are stated in run-key order, as one load gives them.
 """
 
 from __future__ import annotations

@@ -2,11 +2,12 @@
 SELECT * FROM (
     SELECT 'timeseries' AS kind, file_id, duration, scenario, ts,
            coalesce(component, 'nan') AS component, coalesce(zone_name, 'nan') AS zone_name,
-           coalesce(parameter_name, 'nan') AS measure_name, val, NULL AS unit, NULL AS alias_name
+           coalesce(parameter_name, 'nan') AS measure_name, val, NULL AS unit, NULL AS alias_name,
+           column_no, row_no AS line_no
     FROM long_rows WHERE status = 'kept' AND ts IS NOT NULL
     UNION ALL
     SELECT 'plan', file_id, duration, scenario, NULL, component, zone_name,
-           coalesce(indicator_name, 'nan'), val, unit, alias_name
+           coalesce(indicator_name, 'nan'), val, unit, alias_name, 0, row_no
     FROM plan_rows
 )
 WHERE greatest(length(duration), length(scenario), length(unit)) <= 50

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from gridloom.operators.scenarios import has_run_key, key_ids, with_scenario
 from gridloom.operators.stacking import per_kind, stack
 from gridloom.operators.timeseries import timeseries_to_long
 from gridloom.scaling.joins import lookup
+from gridloom.scaling.windows import with_preceding_total
 from gridloom.schemas import PLAN, RUN_KEY, SERIES, TIMESERIES, FactTable
 from gridloom.storage.store import Contents
 
@@ -20,14 +23,19 @@ FACT_CONTENT = ["ts", "component", "zone_name", "measure_name", "val", "unit", "
 
 def table_with_run_key(stored: Contents, table: FactTable) -> DataFrame:
     """The facts of one table with their scenario id and run key."""
-    facts = with_scenario(stored.facts(table), stored.scenarios())
-    return facts.select("scenario_id", *RUN_KEY, *table.columns)
+    return stored.keyed_facts(table).select("scenario_id", *RUN_KEY, *table.columns)
 
 
 def facts_with_run_key(stored: Contents) -> DataFrame:
     """The facts of both kinds with their run key, as one flat table."""
-    facts = with_scenario(_all_facts(stored), stored.scenarios())
-    return facts.select("kind", "fact_id", "scenario_id", *RUN_KEY, *FACT_CONTENT)
+    return _of_both_kinds(stored.keyed_facts).select("kind", "fact_id", "scenario_id", *RUN_KEY, *FACT_CONTENT)
+
+
+def facts_by_source(stored: Contents) -> DataFrame:
+    """The facts whose ``source_id`` is known, with a ``row_no`` from 1 that follows their ids within each source."""
+    facts = _of_both_kinds(stored.keyed_facts).where(F.col("source_id").isNotNull())
+    counted = with_preceding_total(facts, ["kind", "source_id"], ["fact_id"], F.shiftright("fact_id", 17), earlier=F.lit(1))
+    return counted.select("source_id", (F.col("earlier") + 1).alias("row_no"), "kind", "fact_id", *RUN_KEY, *FACT_CONTENT)
 
 
 def scenario_extract(stored: Contents, duration: str, scenario: str) -> DataFrame:
@@ -35,7 +43,7 @@ def scenario_extract(stored: Contents, duration: str, scenario: str) -> DataFram
     ids = stored.scenarios().where(has_run_key(duration, scenario)).select("scenario_id")
     lowest, highest = ids.agg(F.min("scenario_id"), F.max("scenario_id")).first()
     # Literal bounds reach the scan, which then skips the row groups of other scenarios.
-    nearby = _all_facts(stored).where(F.col("scenario_id").between(F.lit(lowest), F.lit(highest)))
+    nearby = _of_both_kinds(stored.facts).where(F.col("scenario_id").between(F.lit(lowest), F.lit(highest)))
     return with_scenario(nearby, ids).select("kind", "fact_id", *FACT_CONTENT)
 
 
@@ -121,9 +129,9 @@ def reconcile(scan: Scan, stored: Contents) -> DataFrame:
     return per_kind(compare).withColumn("status", status)
 
 
-def _all_facts(stored: Contents) -> DataFrame:
+def _of_both_kinds(facts_of: Callable[[FactTable], DataFrame]) -> DataFrame:
     return per_kind(
-        lambda table: stored.facts(table).withColumnsRenamed(
+        lambda table: facts_of(table).withColumnsRenamed(
             {table.id_column: "fact_id", table.labels[-1]: "measure_name"}
         )
     )

@@ -21,6 +21,9 @@ _FILTER_WORDS = 1 << 19
 # A stream cannot be counted beforehand, so all its keys are salted this many ways.
 _STREAM_SALTS = 16
 
+# Rows take up about this many times their size in compressed files, on which estimates rest.
+_EXPANSION = 5
+
 # Below one full split per core, an input has too few row groups to be shared out evenly.
 _EVEN_SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -31,8 +34,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows``, once unpacked, is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _EXPANSION * estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

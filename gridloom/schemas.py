@@ -12,6 +12,9 @@ PLAN_LABELS = ["component", "zone_name", "indicator_name"]
 # Where incoming rows are from: their run key, and the id of their file or batch.
 SOURCE = [*RUN_KEY, "source_id"]
 
+# An optional column of incoming facts: distinct numbers from 0, with holes, in the order their ids must have.
+LOAD_NO = "load_no"
+
 INSTALLATION = ["scenario_id", "component", "zone_name"]
 SERIES = ["scenario_id", *SERIES_LABELS]
 ENTRY = ["scenario_id", *PLAN_LABELS]

@@ -11,6 +11,7 @@ from gridloom.filesystem import SharedFolder
 from gridloom.functions.times import floor_div
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.windows import with_preceding_total
+from gridloom.session import is_local
 from gridloom.sources import direct_io
 
 _LINES_PER_CHUNK = 1_024
@@ -48,8 +49,15 @@ def write_folder(lines: DataFrame, folder: str, add: bool = False, sequential: b
     else:
         placed = chunks.repartition("file_path").sortWithinPartitions("file_path", "chunk_no")
         write = direct_io.write_in_sequence
-    written = placed.mapInArrow(partial(write, target.uri()), "bytes_written long")
-    return written.agg(F.coalesce(F.sum("bytes_written"), F.lit(0))).first()[0]
+    uri = target.uri()
+    # On a cluster, a local path may turn out to be each executor's own disk.
+    doubtful = direct_io.is_mounted(uri) and not is_local(lines.sparkSession)
+    size_before = direct_io.bytes_under(uri) if doubtful else 0
+    per_task = placed.mapInArrow(partial(write, uri), "bytes_written long")
+    written = per_task.agg(F.coalesce(F.sum("bytes_written"), F.lit(0))).first()[0]
+    if doubtful and direct_io.bytes_under(uri) != size_before + written:
+        raise OSError(f"{folder} is not shared by all machines: what the executors wrote did not arrive")
+    return written
 
 
 def restore_archive(

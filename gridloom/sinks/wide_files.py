@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gridloom.functions.cells import cell_text, join_fields, quote, split_fields, unquote
 from gridloom.functions.names import TIMESERIES_ENDING, join_series_name
 from gridloom.functions.times import DEFAULT_START_DATE, SECOND, WEEK, ceil_div, floor_div, to_micros
-from gridloom.operators.headers import TIME, line_block
+from gridloom.operators.headers import TIME
 from gridloom.operators.scan import Scan, cell_at, column_named
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
-from gridloom.scaling.windows import with_position, with_preceding_total
+from gridloom.scaling.windows import with_position
 from gridloom.schemas import SERIES, SERIES_LABELS, TIMESERIES
 from gridloom.sinks.folder import write_folder
 from gridloom.sources.folder import discover_files, read_lines
@@ -35,8 +35,7 @@ def write_pruned_files(scan: Scan, folder: str) -> None:
 
 def read_wide_files(spark: SparkSession, folder: str, sep: str = ";") -> DataFrame:
     """Written files as ``(file_id, row_no, cells)``, with the header as row 0."""
-    lines = read_lines(folder, discover_files(spark, folder))
-    numbered = with_preceding_total(lines, ["file_id"], ["line_no"], line_block(), row_no=F.lit(1))
+    numbered = read_lines(folder, discover_files(spark, folder)).withColumnRenamed("line_no", "row_no")
     fields = split_fields(F.col("line_text"), sep)
     cells = F.when(F.col("row_no") == 0, F.transform(fields, unquote)).otherwise(
         F.transform(fields, cell_text)
@@ -49,8 +48,9 @@ def write_scenario_files(
 ) -> DataFrame:
     """Write stored ``readings`` as one wide file per scenario id, in time order.
 
-    The latest reading of a series and time wins. Files are named so that they can be ingested
-    again. Returns their rows as ``(scenario_id, ts, time_seconds, vals)``.
+    The latest reading of a series and time wins. Files are named ``scenario_<id>_…``, so an ingest
+    takes them for the run ``("scenario", "<id>")``. Returns their rows as
+    ``(scenario_id, ts, time_seconds, vals)``.
     """
     series = materialize(readings.select(*SERIES).distinct(), "series")
     columns = materialize(with_position(series, ["scenario_id"], SERIES_LABELS, "place"), "columns")

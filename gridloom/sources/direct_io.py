@@ -1,18 +1,18 @@
-"""File access from inside tasks, for the two things that Spark's readers and writers cannot do.
+"""File access from inside tasks, for what Spark's readers and writers cannot do.
 
-Those are reading a file whose name Spark hides, and writing a file under a name of one's choice.
+That is listing and reading the files that a table names, and writing a file under a name of one's choice.
 """
 
 from __future__ import annotations
 
-import io
 import os
 import posixpath
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
@@ -20,6 +20,10 @@ from gridloom.scaling.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_NAMES_PER_BATCH = 10_000
+_READ_AHEAD_BYTES = 64 * 1024
+_LF, _CR = b"\n\r"
+
 
 def is_mounted(uri: str) -> bool:
     """Whether a qualified path lies on a file system that every machine has mounted."""
@@ -33,28 +37,50 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
+def list_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each input batch, the name, size and modification time of the files directly in a folder."""
+    filesystem, folder = open_folder(uri)
+    for _ in batches:
+        if is_mounted(uri):
+            entries = (filesystem.get_file_info(entry.path) for entry in os.scandir(folder))
+        else:
+            entries = filesystem.get_file_info(fs.FileSelector(folder))
+        files = ((entry.base_name, entry.size, entry.mtime_ns // 1000) for entry in entries if entry.is_file)
+        while some := list(islice(files, _NAMES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), ["file_name", "file_size", "micros"])
+
+
+def count_lines(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add how many ``lines`` begin within each byte range. A file's last range is not read, and counts 0."""
+    filesystem, folder = open_folder(uri)
+    for batch in batches:
+        counts = (
+            len(_lines_of(filesystem, folder, piece)) if piece["stop"] < piece["file_size"] else 0
+            for piece in batch.to_pylist()
+        )
+        yield batch.append_column("lines", pa.array(counts, pa.int64()))
+
+
 def read_ranges(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield the lines that begin within each byte range, numbered by their offset in the file."""
+    """Yield the lines that begin within each byte range, numbered from its ``first_no``."""
     filesystem, folder = open_folder(uri)
     for piece in _rows(batches):
-        offsets, texts = [], []
-        source = filesystem.open_input_file(f"{folder}/{piece['file_name']}")
-        with io.BufferedReader(source, buffer_size=1 << 20) as stream:
-            if piece["start"]:
-                stream.seek(piece["start"] - 1)
-                stream.readline()
-            while (offset := stream.tell()) < piece["stop"] and (line := stream.readline()):
-                offsets.append(offset)
-                texts.append(line.rstrip(b"\r\n").decode(errors="replace"))
+        lines = _lines_of(filesystem, folder, piece)
         yield pa.record_batch(
             {
-                "file_name": pa.array([piece["file_name"]] * len(texts), pa.string()),
-                "line_no": pa.array(offsets, pa.int64()),
-                "line_text": pa.array(texts, pa.string()),
+                "file_id": pa.repeat(piece["file_id"], len(lines)),
+                "line_no": piece["first_no"] + np.arange(len(lines)),
+                "line_text": lines,
+                "kind": pa.repeat(piece["kind"], len(lines)),
             }
         )
 
 
+def bytes_under(uri: str) -> int:
+    """The size of all files under a mounted folder, as this machine sees them."""
+    return sum(os.path.getsize(f"{parent}/{name}") for parent, _, names in os.walk(open_folder(uri)[1]) for name in names)
+
+
 def write_at_offsets(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each chunk at its offset, so that many tasks can fill one file on a mounted disk.
 
@@ -83,6 +109,27 @@ def write_in_sequence(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     yield pa.record_batch({"bytes_written": pa.array([written], pa.int64())})
 
 
+def _lines_of(filesystem: fs.FileSystem, folder: str, piece: dict) -> pa.BinaryArray:
+    """The lines that begin within a byte range, without their ends. They are cut by array operations."""
+    # One byte more at the front shows whether a line begins right at the start.
+    lead = min(piece["start"], 1)
+    wanted = lead + piece["stop"] - piece["start"]
+    with filesystem.open_input_file(f"{folder}/{piece['file_name']}") as stream:
+        stream.seek(piece["start"] - lead)
+        chunks = [stream.read(wanted), stream.read(_READ_AHEAD_BYTES)]
+        while chunks[-1] and _LF not in chunks[-1] and _CR not in chunks[-1]:
+            chunks.append(stream.read(_READ_AHEAD_BYTES))
+    data = np.frombuffer(b"".join([*chunks, b"\r\n"]), np.uint8)
+
+    breaks = np.flatnonzero((data == _LF) | (data == _CR))
+    completes_pair = (data[breaks] == _LF) & (data[breaks - 1] == _CR)
+    ends = breaks[~completes_pair]
+    starts = np.append(0, breaks[~np.roll(completes_pair, -1)][:-1] + 1)
+    edges = np.stack([starts, ends], axis=1).astype(np.int32)
+    lines_and_gaps = pa.Array.from_buffers(pa.binary(), edges.size - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return lines_and_gaps.take(2 * np.flatnonzero((starts >= lead) & (starts < len(chunks[0]))))
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()

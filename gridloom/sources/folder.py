@@ -1,32 +1,31 @@
 """A folder of real result files, read as a manifest and a table of lines.
 
 Every file has its own header, so a multi-file ``read.csv`` would put one file's column names on all
-the others. Files are therefore read as plain lines, in one scan, and headers are treated as data.
+the others. Files are therefore read as plain lines, and headers are treated as data.
+
+Which files to read is the result of a join, while Spark's file sources want that list in the session's
+process, and pass over names that start with ``_``. So the manifest stays a table: it is cut into byte
+ranges, and tasks open the files of the ranges that they are dealt.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from gridloom.filesystem import SharedFolder, literal
-from gridloom.functions.names import file_kind
-from gridloom.functions.times import floor_div, from_micros
+from gridloom.filesystem import SharedFolder
+from gridloom.functions.times import from_micros
 from gridloom.scaling.scratch import materialize
 from gridloom.sources import direct_io
 from gridloom.sources.manifest import classify_files, result_files_only
 
-_RAW_LINES = "file_name string, line_no bigint, line_text string"
-_RANGE_BYTES = 32 * 1024 * 1024
+_RANGE_BYTES = 16 * 1024 * 1024
+_RANGES_PER_TASK = 8
 
-# monotonically_increasing_id() counts a partition's rows in its low 33 bits.
-_ROW_BITS = 33
-_MAX_SPLITS = 2 ** (63 - _ROW_BITS)
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 64 * 1024
 
 
 def file_id(file_name: Column) -> Column:
@@ -34,93 +33,51 @@ def file_id(file_name: Column) -> Column:
     return F.xxhash64(file_name)
 
 
-def load_csv_files(reader: DataFrameReader | DataStreamReader, uri: str, *columns: Column) -> DataFrame:
-    """Read the CSV files directly in a folder with a Spark file source, each row with its ``file_name``.
+def discover_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of the CSV files directly in ``folder``, empty ones included; none is opened.
 
-    Subfolders are looked up and then filtered out. Otherwise one named like ``year=2019`` would make
-    Spark take the folder for a partitioned table and overlook the files at its top.
+    A task streams the listing into a scratch table, which does not notice later changes to the folder.
     """
-    rows = reader.load(literal(uri), pathGlobFilter="*.csv", recursiveFileLookup=True)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    name = F.substring_index(path, "/", -1)
-    parent = uri.partition(":")[2].strip("/")
-    at_top = path.endswith(F.concat(F.lit(f"/{parent}/"), name))
-    return rows.where(at_top).select(name.alias("file_name"), *columns)
-
-
-def is_hidden_from_spark(file_name: Column) -> Column:
-    """Spark's file sources skip names that start with ``_``, and Hadoop cannot open a ``:``."""
-    return file_name.startswith("_") | file_name.contains(":")
-
-
-def discover_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest of the CSV files directly in ``folder``, empty ones included; none is opened."""
-    filesystem, path = direct_io.open_folder(SharedFolder(spark, folder).uri())
-    found = [info for info in filesystem.get_file_info(fs.FileSelector(path)) if info.is_file]
-    listing = pa.table(
-        {
-            "file_name": pa.array([info.base_name for info in found], pa.string()),
-            "file_size": pa.array([info.size for info in found], pa.int64()),
-            "micros": pa.array([info.mtime_ns // 1000 for info in found], pa.int64()),
-        }
-    )
-    return classify_files(
-        spark.createDataFrame(listing).select(
-            file_id(F.col("file_name")).alias("file_id"),
-            "file_name",
-            "file_size",
-            from_micros(F.col("micros")).alias("modified_at"),
-        )
+    source = SharedFolder(spark, folder)
+    if not source.exists():
+        raise FileNotFoundError(folder)
+    list_files = partial(direct_io.list_files, source.uri())
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, "file_name string, file_size long, micros long")
+    files = listing.select(
+        file_id(F.col("file_name")).alias("file_id"),
+        "file_name",
+        "file_size",
+        from_micros(F.col("micros")).alias("modified_at"),
     )
+    return materialize(classify_files(files), "manifest")
 
 
 def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES) -> DataFrame:
     """Land the lines of some discovered result files as ``(file_id, line_no, line_text, kind)``.
 
-    Other files in the folder stay unopened. Large files are split over tasks, so ``line_no`` rises
-    through a file but has holes. The lines are written once, to a scratch table that is partitioned
-    by kind. Later passes then read compressed data of just the kind they need, agree on line
-    numbers, and do not notice changes to the folder.
+    Other files in the folder stay unopened. Lines end in LF, CRLF or CR and are numbered from 0; for
+    that, a file of several ranges is read a second time to count them. The lines are written once, to
+    a scratch table that is partitioned by kind. Later passes then read compressed data of just the kind
+    they need, and do not notice changes to the folder.
     """
-    wanted = result_files_only(manifest).where(F.col("file_size") > 0)
-    hidden = is_hidden_from_spark(F.col("file_name"))
-    # One number per file is less than Spark's own file index holds to plan the scan.
-    files = wanted.select("file_id", hidden.alias("is_hidden")).collect()
-    if len({file.file_id for file in files}) < len(files):
+    spark = manifest.sparkSession
+    uri, size = SharedFolder(spark, folder).uri(), F.col("file_size")
+    wanted = result_files_only(manifest).where(size > 0)
+    clashes, volume, largest = wanted.agg(
+        F.count("*") - F.count_distinct("file_id"), F.sum(size + _OPEN_COST_BYTES), F.max(size)
+    ).fillna(0).collect()[0]
+    if clashes:
         raise ValueError(f"two file names in {folder} have the same hash; rename one of them")
-
-    lines = _scan_lines(manifest.sparkSession, folder, [f.file_id for f in files if not f.is_hidden])
-    if any(file.is_hidden for file in files):
-        lines = lines.unionByName(_read_directly(folder, wanted.where(hidden), range_bytes))
-    name = F.col("file_name")
-    landed = lines.select(file_id(name).alias("file_id"), "line_no", "line_text", file_kind(name).alias("kind"))
-    return materialize(landed, "lines", "kind")
-
-
-def _scan_lines(spark: SparkSession, folder: str, file_ids: list[int]) -> DataFrame:
-    if not file_ids:
-        return spark.createDataFrame([], _RAW_LINES).limit(0)
-    split_unit = floor_div(F.col("_metadata.file_size"), _MAX_SPLITS) + 1
-    splits = load_csv_files(
-        spark.read.format("text"),
-        SharedFolder(spark, folder).uri(),
-        floor_div(F.col("_metadata.file_block_start"), split_unit).alias("split_no"),
-        F.col("value").alias("line_text"),
-    ).withColumn("file_id", file_id(F.col("file_name")))
-    # The id derives from file metadata alone, so Spark applies this filter to its listing.
-    chosen = splits.where(f"file_id IN ({', '.join(f'{number}L' for number in file_ids)})")
-    row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    line_no = F.shiftleft("split_no", _ROW_BITS) + row_no
-    return chosen.select("file_name", line_no.alias("line_no"), "line_text")
-
-
-def _read_directly(folder: str, files: DataFrame, range_bytes: int) -> DataFrame:
-    spark = files.sparkSession
-    starts = F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(range_bytes))
-    ranges = (
-        files.select("file_name", F.explode(starts).alias("start"))
-        .withColumn("stop", F.col("start") + range_bytes)
-        .repartition(spark.sparkContext.defaultParallelism, "file_name", "start")
-    )
-    read = partial(direct_io.read_ranges, SharedFolder(spark, folder).uri())
-    return ranges.mapInArrow(read, _RAW_LINES)
+    tasks = max(spark.sparkContext.defaultParallelism, volume // (_RANGES_PER_TASK * _RANGE_BYTES))
+
+    start = F.explode(F.sequence(F.lit(0), size - 1, F.lit(range_bytes))).alias("start")
+    ranges = wanted.select("file_id", "file_name", "file_size", "kind", start, F.lit(0).alias("first_no"))
+    ranges = ranges.withColumn("stop", F.least(F.col("start") + range_bytes, size))
+    if largest > range_bytes:
+        counted = ranges.repartition(tasks).mapInArrow(partial(direct_io.count_lines, uri), ranges.schema[:].add("lines", "long"))
+        earlier = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = counted.withColumn("first_no", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+
+    read = partial(direct_io.read_ranges, uri)
+    lines = ranges.repartition(tasks).mapInArrow(read, "file_id long, line_no long, line_text binary, kind string")
+    return materialize(lines.withColumn("line_text", F.make_valid_utf8(F.col("line_text").cast("string"))), "lines", "kind")

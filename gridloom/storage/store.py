@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridloom.operators.scenarios import loaded_scenarios
-from gridloom.schemas import FACT_TABLES, FactTable
+from gridloom.operators.scenarios import loaded_scenarios, with_scenario
+from gridloom.schemas import FACT_TABLES, LOAD_NO, FactTable
 from gridloom.sources.tables import read_table, table_path
 
 
@@ -17,13 +18,21 @@ from gridloom.sources.tables import read_table, table_path
 class Change:
     """New ``facts`` for one table, and the ids whose old facts in that table they replace.
 
-    The store numbers the facts, unless they are copied into an empty table with their own ids.
+    The store numbers the facts, in the order of their ``LOAD_NO`` if they have one and else in that of
+    their rows, unless they are copied into an empty table with their own ids.
     """
 
     table: FactTable
     facts: DataFrame
     replaced_ids: DataFrame | None = None
 
+    def numbered(self, highest_id: int) -> DataFrame:
+        """The facts with the table's id column; new ids lie above ``highest_id``."""
+        if self.table.id_column in self.facts.columns:
+            return self.facts
+        place = F.col(LOAD_NO) if LOAD_NO in self.facts.columns else F.monotonically_increasing_id()
+        return self.facts.withColumn(self.table.id_column, place + highest_id + 1)
+
 
 class Contents(ABC):
     """The dimension and the two fact tables, for reading."""
@@ -38,6 +47,10 @@ class Contents(ABC):
     def facts(self, table: FactTable) -> DataFrame:
         """The current facts: the table's id column, its ``columns`` and ``scenario_id``."""
 
+    def keyed_facts(self, table: FactTable) -> DataFrame:
+        """The current facts with their run key."""
+        return with_scenario(self.facts(table), self.scenarios())
+
     def loaded_ids(self, table: FactTable) -> DataFrame:
         """The ``scenario_id`` of every scenario with facts in ``table``."""
         return loaded_scenarios(self.facts(table))

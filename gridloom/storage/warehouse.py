@@ -8,13 +8,15 @@ large the warehouse, and needs no folder per scenario. No stored file is ever ch
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.filesystem import OwnFolder, SharedFolder, literal
+from gridloom.operators.stacking import stack
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.tasks import in_parallel
 from gridloom.schemas import FACT_TABLES, SCHEMAS, FactTable
@@ -47,7 +49,8 @@ class Warehouse(Store):
 
         def share(name: str) -> None:
             folder = SharedFolder(spark, tables[name]).uri()
-            _list_folder(entry, name, folder, spark.read.schema(SCHEMAS[name]).parquet(folder))
+            rows = spark.read.schema(SCHEMAS[name]).parquet(literal(folder))
+            _list_folder(entry, name, folder, rows.agg(_highest_id(name)).first()[0] if name in _ID_COLUMNS else 0)
 
         in_parallel(spark, *[partial(share, name) for name in tables])
         warehouse._journal.append(entry)
@@ -58,13 +61,24 @@ class Warehouse(Store):
 
     def facts(self, table: FactTable) -> DataFrame:
         entry = self._journal.latest()
-        return self._live(entry, table, self._read(entry, table.name, f"{SCHEMAS[table.name]}, source_id bigint"))
+        return self._live(entry, table, self._written(entry, table))
+
+    def keyed_facts(self, table: FactTable) -> DataFrame:
+        """What is void is noted on the dimension first, so that the facts are joined only once."""
+        entry = self._journal.latest()
+        if _voided(table.name) not in entry.folders:
+            return super().keyed_facts(table)
+        # Unlike a join, a window leaves the optimiser a usable estimate of the dimension's size.
+        voided = self._read(entry, _voided(table.name), _VOIDED_SCHEMA)
+        noted = stack([self._read(entry, _SCENARIOS, SCHEMAS[_SCENARIOS]), voided.toDF("scenario_id", "noted")])
+        noted = noted.withColumn("void_through", F.max("noted").over(Window.partitionBy("scenario_id")))
+        dimension = noted.where(F.col("noted").isNull()).drop("noted")
+        return lookup(self._written(entry, table), dimension, ["scenario_id"]).where(_is_live(table)).drop("void_through")
 
     def loaded_ids(self, table: FactTable) -> DataFrame:
         """A scenario has live facts if its newest fact is live, so only that one is checked."""
         entry = self._journal.latest()
-        written = self._read(entry, table.name, SCHEMAS[table.name])
-        newest = written.groupBy("scenario_id").agg(F.max(table.id_column).alias(table.id_column))
+        newest = self._written(entry, table).groupBy("scenario_id").agg(F.max(table.id_column).alias(table.id_column))
         return self._live(entry, table, newest).select("scenario_id")
 
     def side_table(self, name: str) -> DataFrame | None:
@@ -89,6 +103,14 @@ class Warehouse(Store):
         stream_batch: tuple[str, int] | None = None,
     ) -> None:
         """As ``Store.commit``. A ``stream_batch`` is recorded together with its rows."""
+        with self.committing(changes, side_tables) as entry:
+            if stream_batch is not None:
+                stream, batch_id = stream_batch
+                entry.stream_batches[stream] = batch_id
+
+    @contextmanager
+    def committing(self, changes: Sequence[Change], side_tables: Mapping[str, DataFrame]) -> Iterator[Entry]:
+        """Write a load's rows at once, but let them take effect only if the block ends without an error."""
         entry = self._journal.latest()
         outputs = dict(side_tables)
         for change in changes:
@@ -99,9 +121,7 @@ class Warehouse(Store):
                     "scenario_id", F.lit(highest).cast("long").alias("void_through")
                 )
         self._add(entry, outputs)
-        if stream_batch is not None:
-            stream, batch_id = stream_batch
-            entry.stream_batches[stream] = batch_id
+        yield entry
         self._journal.append(entry)
 
     def rewrite(self, tables: Mapping[str, DataFrame]) -> None:
@@ -141,8 +161,10 @@ class Warehouse(Store):
             return facts
         voided = self._read(entry, _voided(table.name), _VOIDED_SCHEMA)
         latest = voided.groupBy("scenario_id").agg(F.max("void_through").alias("void_through"))
-        is_live = F.col("void_through").isNull() | (F.col(table.id_column) > F.col("void_through"))
-        return lookup(facts, latest, ["scenario_id"], "left").where(is_live).select(*facts.columns)
+        return lookup(facts, latest, ["scenario_id"], "left").where(_is_live(table)).select(*facts.columns)
+
+    def _written(self, entry: Entry, table: FactTable) -> DataFrame:
+        return self._read(entry, table.name, f"{SCHEMAS[table.name]}, source_id bigint")
 
     def _read(self, entry: Entry, name: str, schema: str) -> DataFrame:
         if name not in entry.folders:
@@ -159,36 +181,38 @@ class Warehouse(Store):
 
         def write(name: str) -> None:
             folder = OwnFolder(self.spark, f"{self.root}/tables/{name}", f"load-{entry.number + 1:06d}")
-            outputs[name].write.parquet(folder.path, mode="append")
-            written = self.spark.read.schema(outputs[name].schema).parquet(literal(folder.path))
-            if not _list_folder(entry, name, folder.path.removeprefix(f"{self.root}/"), written):
+            seen = Observation()
+            outputs[name].observe(seen, _highest_id(name)).write.parquet(folder.path, mode="append")
+            if not _list_folder(entry, name, folder.path.removeprefix(f"{self.root}/"), seen.get["highest_id"]):
                 folder.remove()
 
         in_parallel(self.spark, *[partial(write, name) for name in outputs])
 
 
-def _list_folder(entry: Entry, name: str, folder: str, rows: DataFrame) -> bool:
+def _highest_id(name: str) -> Column:
+    """The highest id among some rows of a table: 0 if it has no ids, and null if there are no rows."""
+    return F.max(_ID_COLUMNS.get(name, F.lit(0))).alias("highest_id")
+
+
+def _list_folder(entry: Entry, name: str, folder: str, highest_id: int | None) -> bool:
     """List a folder under its table, and say so, unless it has no rows."""
-    if name in _ID_COLUMNS:
-        highest = rows.agg(F.max(_ID_COLUMNS[name])).first()[0]
-        if highest is None:
-            return False
-        entry.highest_ids[name] = max(highest, entry.highest_ids.get(name, highest))
-    elif rows.isEmpty():
+    if highest_id is None:
         return False
+    if name in _ID_COLUMNS:
+        entry.highest_ids[name] = max(highest_id, entry.highest_ids.get(name, highest_id))
     entry.folders.setdefault(name, []).append(folder)
     return True
 
 
+def _is_live(table: FactTable) -> Column:
+    return F.col("void_through").isNull() | (F.col(table.id_column) > F.col("void_through"))
+
+
 def _voided(table_name: str) -> str:
     return f"voided_{table_name}"
 
 
 def _numbered(change: Change, highest_id: int) -> DataFrame:
-    table, facts = change.table, change.facts
-    defaults = {
-        table.id_column: F.monotonically_increasing_id() + highest_id + 1,
-        "source_id": F.lit(None).cast("long"),
-    }
-    absent = {name: value for name, value in defaults.items() if name not in facts.columns}
-    return facts.withColumns(absent).select(table.id_column, *table.columns, "scenario_id", "source_id")
+    table, facts = change.table, change.numbered(highest_id)
+    source_id = F.col("source_id") if "source_id" in facts.columns else F.lit(None).cast("long")
+    return facts.select(table.id_column, *table.columns, "scenario_id", source_id.alias("source_id"))

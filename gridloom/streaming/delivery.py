@@ -16,11 +16,11 @@ def deliver(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    effects: Callable[[DataFrame], Effects],
+    effects: Callable[[DataFrame], Effects | None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start the stream ``name``, committing the ``effects`` of each micro-batch exactly once.
+    """Start the stream ``name``, committing the ``effects`` of each micro-batch, if any, exactly once.
 
     Spark replays a micro-batch whose end it did not record. The batch number is therefore committed
     together with the rows, and a number seen before is ignored. The checkpoint lies inside the
@@ -35,7 +35,8 @@ def deliver(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(warehouse.spark):
-            warehouse.commit(*effects(batch), stream_batch=(name, batch_id))
+            if (found := effects(batch)) is not None:
+                warehouse.commit(*found, stream_batch=(name, batch_id))
 
     return (
         stream.writeStream.outputMode(output_mode)

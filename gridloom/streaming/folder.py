@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.filesystem import SharedFolder
+from gridloom.filesystem import SharedFolder, literal
 from gridloom.operators.offers import offer_files
 from gridloom.operators.options import DEFAULT_OPTIONS, ReadOptions
 from gridloom.operators.scan import scan_folder
@@ -14,7 +14,7 @@ from gridloom.plans.ingest import FILE_LOG
 from gridloom.plans.load import Effects
 from gridloom.scaling.scratch import materialize, scratch_scope
 from gridloom.schemas import FACT_TABLES
-from gridloom.sources.folder import discover_files, is_hidden_from_spark, load_csv_files
+from gridloom.sources.folder import discover_files
 from gridloom.sources.manifest import result_files_only
 from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming.delivery import deliver
@@ -47,10 +47,15 @@ def watch_folder(
         every: How often to look for files; by default the stream catches up and stops.
         files_per_batch: The most files that one micro-batch takes up.
     """
-    spark, hidden = warehouse.spark, is_hidden_from_spark(F.col("file_name"))
-
-    def effects(manifest: DataFrame) -> Effects:
-        scan = scan_folder(folder, materialize(manifest, "arrivals"), options)
+    spark, name = warehouse.spark, F.col("file_name")
+    # Spark's file source announces neither such names nor empty files.
+    unannounced = name.startswith("_") | name.contains(":") | (F.col("file_size") == 0)
+
+    def effects(manifest: DataFrame) -> Effects | None:
+        manifest = materialize(manifest, "arrivals")
+        if manifest.isEmpty():
+            return None
+        scan = scan_folder(folder, manifest, options)
         offers = [offer_files(scan, table) for table in FACT_TABLES]
         if newest_wins:
             changes, side_tables = keep_newest(warehouse, offers, _revisions(scan.files, catalog))
@@ -58,24 +63,35 @@ def watch_folder(
             changes, side_tables = append_all(warehouse, offers)
         return changes, {**side_tables, FILE_LOG: scan.outcomes()}
 
-    def on_arrival(names: DataFrame) -> Effects:
-        # Spark's file source gives no row for an empty file either, so those join the next batch.
-        due = F.col("announced") | hidden | (F.col("file_size") == 0)
-        announced = names.withColumn("announced", F.lit(True))
+    def on_arrival(names: DataFrame) -> Effects | None:
+        announced = names.distinct().withColumn("announced", F.lit(True))
         waiting = _waiting_files(folder, warehouse).join(announced, "file_name", "left")
-        return effects(waiting.where(due).drop("announced"))
+        return effects(waiting.where(F.col("announced") | unannounced).drop("announced"))
+
+    arrivals = _new_names(spark, SharedFolder(spark, folder).uri(), files_per_batch)
+    if every:
+        # A clock starts a micro-batch at every interval, also if only unannounced files have come.
+        ticks = spark.readStream.format("rate").load().select(F.lit(None).cast("string"))
+        return deliver(arrivals.union(ticks), warehouse, "watch_folder_running", on_arrival, every)
+
+    with scratch_scope(spark):
+        if (found := effects(_waiting_files(folder, warehouse).where(unannounced))) is not None:
+            warehouse.commit(*found)
+    return deliver(arrivals, warehouse, "watch_folder", on_arrival)
 
-    # Files that Spark hides start no micro-batch, so any that are waiting are loaded first.
-    overlooked = _waiting_files(folder, warehouse).where(hidden)
-    if not overlooked.isEmpty():
-        with scratch_scope(spark):
-            warehouse.commit(*effects(overlooked))
 
-    # Only names are selected, so this source opens no file. No file is too old to be taken up.
+def _new_names(spark: SparkSession, uri: str, files_per_batch: int) -> DataFrame:
+    """The stream of each new CSV file's ``file_name``. No file is opened, and none is too old.
+
+    Subfolders are looked up too, and dropped later. Otherwise one named like ``year=2019`` would make
+    Spark take the folder for a partitioned table and overlook the files at its top.
+    """
     source = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    source = source.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    arrivals = load_csv_files(source, SharedFolder(spark, folder).uri())
-    return deliver(arrivals, warehouse, "watch_folder", on_arrival, every)
+    files = source.load(
+        literal(uri), pathGlobFilter="*.csv", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return files.select(F.substring_index(path, "/", -1).alias("file_name"))
 
 
 def _waiting_files(folder: str, warehouse: Warehouse) -> DataFrame:

@@ -13,6 +13,9 @@ from gridloom.sinks.folder import restore_archive
 
 PORTIONS = 3
 
+# A larger portion is worked off in several micro-batches.
+_BATCH_BYTES = 64 * 1024**3
+
 
 def replay_tables(
     tables: Mapping[str, DataFrame], start: Callable[..., StreamingQuery], portions: int = PORTIONS
@@ -29,7 +32,7 @@ def replay_tables(
         for name, rows in tables.items():
             rows.where(due).write.parquet(inboxes[name], mode="append")
         streams = {
-            name: spark.readStream.schema(rows.schema).parquet(inboxes[name])
+            name: spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(inboxes[name])
             for name, rows in tables.items()
         }
         start(**streams).awaitTermination()

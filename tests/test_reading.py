@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,24 +128,30 @@ def test_unusable_options_are_refused(options):
         ReadOptions(**options)
 
 
-@pytest.mark.parametrize("run", ["1y_split", "_hidden"])
-def test_a_file_split_over_tasks_keeps_its_line_order(spark, tmp_path, run):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    written = ["Time;A_B.c", *[f"{number};{'é' * (number % 7)}" for number in range(600)]]
-    folder = write_files(tmp_path, {series_file(run): "\n".join(written)})
-    lines = read_lines(folder, discover_files(session, folder), range_bytes=97)
+@pytest.mark.parametrize("range_bytes", [1, 97, 1_000_000])
+def test_all_names_and_line_ends_give_the_same_lines_however_files_are_split(spark, tmp_path, range_bytes):
+    written = ["", "Time;A_B.c", "", *[f"{number};{'é' * (number % 7)}" for number in range(60)]]
+    texts = [end.join(written) + last for end in ("\n", "\r\n", "\r") for last in ("", end)]
+    files = {series_file(f"{start}{number}"): text for start in ("1y_", "_", "a:b_") for number, text in enumerate(texts)}
+    folder = write_files(tmp_path, files)
+    lines = read_lines(folder, discover_files(spark, folder), range_bytes)
     assert len(lines.inputFiles()) > 1
-    assert [row.line_text for row in lines.orderBy("line_no").collect()] == written
+    expected = [(line_no, text, len(files)) for line_no, text in enumerate(written)]
+    assert_same_rows(rows_of(lines.groupBy("line_no", "line_text").count()), expected)
+
+
+def test_a_line_far_longer_than_a_range_is_read_whole(spark, tmp_path):
+    folder = write_files(tmp_path, {series_file("1y_long"): "a\n" + "x" * 300_000 + "\r\nb"})
+    lines = read_lines(folder, discover_files(spark, folder), range_bytes=50_000)
+    assert rows_of(lines.select("line_no", F.length("line_text"))) == [(0, 1), (1, 300_000), (2, 1)]
 
 
 def test_files_outside_the_manifest_stay_unopened(spark, tmp_path):
-    folder = write_files(tmp_path, {series_file("1y_base"): PUMPS, series_file("1y_high"): FANS})
-    # A made-up, wrong checksum makes any attempt to read the file fail.
-    Path(folder, f".{series_file('1y_high')}.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
-    manifest = discover_files(spark, folder)
+    listed = write_files(tmp_path / "listed", {series_file("1y_base"): PUMPS, series_file("1y_high"): FANS})
+    # One listed file is absent from the folder that is read, so any attempt to open it fails.
+    folder, manifest = write_files(tmp_path / "read", {series_file("1y_base"): PUMPS}), discover_files(spark, listed)
     assert read_lines(folder, manifest.where("scenario = 'base'")).count() == 4
-    with pytest.raises(Exception, match="Checksum"):
+    with pytest.raises(Exception, match="1y_high"):
         read_lines(folder, manifest)
 
 

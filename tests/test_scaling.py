@@ -112,11 +112,11 @@ def test_components_of_long_chains_hubs_and_tangles(spark, links_per_task):
     assert_same_rows(rows_of(connected_components(frame(spark, "a bigint, b bigint", links), links_per_task)), expected)
 
 
-def test_new_ids_are_distinct_and_repeatable_across_lanes(spark):
-    keys = frame(spark, "duration string, scenario string", [("1y", str(number)) for number in range(200)])
-    first, second = (rows_of(number_new_keys(k, 200, 41, rows_per_task=30)) for k in (keys, keys.repartition(5)))
-    assert first == second
-    assert len({row[2] for row in first}) == 200 and min(row[2] for row in first) == 42
+@pytest.mark.parametrize("rows_per_task", [30, 10_000])
+def test_new_ids_follow_key_order_at_any_size(spark, rows_per_task):
+    keys = [("1y", str(number)) for number in range(200)]
+    numbered = number_new_keys(frame(spark, "duration string, scenario string", keys).repartition(5), 200, 41, rows_per_task)
+    assert rows_of(numbered) == [(*key, number) for number, key in enumerate(sorted(keys), start=42)]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):

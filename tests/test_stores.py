@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import random
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridloom.analytics.points import entries, points
+from gridloom.plans.backlog import load_backlog
 from gridloom.plans.load import copy_tables, load_plan, load_timeseries, refused_table
 from gridloom.plans.repair import merge_duplicate_scenarios
 from gridloom.reports.stored import integrity, table_with_run_key
 from gridloom.schemas import PLAN, TIMESERIES
 from gridloom.storage import database as database_module
-from gridloom.storage.connection import Connection, embedded_database
+from gridloom.storage.connection import Connection, Transaction, embedded_database
 from gridloom.storage.database import Database
 from gridloom.storage.journal import Journal
 from gridloom.storage.store import Change, DataFolder
 from gridloom.storage.warehouse import Warehouse
 from tests.support.compare import rows_of
-from tests.support.samples import START, frame, write_data_folder
+from tests.support.samples import START, at, frame, write_data_folder
 
 
 @pytest.fixture
@@ -112,6 +115,48 @@ def test_compaction_keeps_the_facts_and_frees_the_old_folders(spark, warehouse):
     assert held(reopened) == held(warehouse) == [(1, "a", 4.0), (2, "b", 2.0)]
 
 
+def test_compacted_files_hold_disjoint_ranges_of_scenarios(static_spark, tmp_path):
+    warehouse = Warehouse(static_spark, str(tmp_path))
+    load_timeseries(warehouse, staged(static_spark, *[(str(number % 100), "1") for number in range(500)]))
+    warehouse.compact()
+    per_file = warehouse.facts(TIMESERIES).groupBy("_metadata.file_name").agg(F.min("scenario_id"), F.max("scenario_id"))
+    ranges = sorted(row[1:] for row in per_file.collect())
+    assert len(ranges) > 8 and all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
+
+
+def test_a_backlog_leaves_the_values_that_single_loads_leave(spark, strict_spark, tmp_path):
+    chance = random.Random(6)
+    in_order = [(8, None, at(0)), (3, "replace", at(1)), (2, "upload", at(2)), (9, "other", at(2)), (1, "upload", at(3))]
+    series, plans = [], []
+    for value in range(240):
+        batch_id, run, zone = chance.choice(in_order)[0], chance.choice("abc"), chance.choice("NSEW")
+        series.append((batch_id, at(value % 3), "Wind", zone, "Power", str(value), "1y", run, START))
+        plans.append((batch_id, "Wind", zone, f"Cost {value % 3}", str(value), None, None, "1y", run, START))
+
+    def latest(store):
+        readings = points(store.facts(TIMESERIES)).join(store.scenarios(), "scenario_id")
+        figures = entries(store.facts(PLAN)).join(store.scenarios(), "scenario_id")
+        return rows_of(readings, "scenario", "zone_name", "ts", "val"), rows_of(figures, "scenario", "indicator_name", "val")
+
+    single = Warehouse(spark, str(tmp_path / "single"))
+    for batch_id, mode, _ in in_order:
+        given = {} if mode is None else {"mode": mode if mode == "replace" else "upload"}
+        load_timeseries(single, frame(spark, "staged_series", [row for row in series if row[0] == batch_id]), **given)
+        load_plan(single, frame(spark, "staged_plans", [row for row in plans if row[0] == batch_id]), **given)
+
+    for session, partitions in [(spark, 1), (strict_spark, 3)]:
+        store = Warehouse(session, str(tmp_path / f"backlog{partitions}"))
+        rows = {TIMESERIES: frame(session, "staged_series", series), PLAN: frame(session, "staged_plans", plans)}
+        load_backlog(store, frame(session, "load_batches", in_order), {key: own.coalesce(partitions) for key, own in rows.items()})
+        assert latest(store) == latest(single)
+
+
+def test_a_read_after_a_replace_joins_the_facts_once(spark, warehouse):
+    for value in "12":
+        load_timeseries(warehouse, staged(spark, ("a", value)), mode="replace")
+    assert table_with_run_key(warehouse, TIMESERIES)._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
     load_timeseries(warehouse, staged(spark, ("a", "1")))
     copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy [1]")))
@@ -150,6 +195,29 @@ def test_tasks_that_are_retried_after_their_commit_double_nothing(spark, databas
     assert database.facts(PLAN).count() == 2
 
 
+def test_no_insert_exceeds_the_batch_size(spark, database, monkeypatch):
+    execute, inserted = Transaction.execute, []
+
+    def recording(transaction, sql):
+        count = execute(transaction, sql)
+        inserted.extend([count] if sql.startswith('INSERT INTO "timeseries"') else [])
+
+    monkeypatch.setattr(Transaction, "execute", recording)
+    load_timeseries(database, staged(spark, *[("a", str(value)) for value in range(17)]))
+    assert sum(inserted) == 17 and max(inserted) == 2
+    assert [row.val for row in database.facts(TIMESERIES).orderBy("reading_id").collect()] == list(range(17))
+
+
+def test_a_failed_load_that_is_retried_doubles_no_refused_row(spark, database, monkeypatch):
+    rows, execute = staged(spark, ("a", "1")).union(staged(spark, ("a", "2"), ts=None)), Transaction.execute
+    monkeypatch.setattr(Transaction, "execute", lambda sql, text: execute(sql, text.replace('INTO "timeseries"', "INTO lost")))
+    with pytest.raises(Exception, match="LOST"):
+        load_timeseries(database, rows)
+    monkeypatch.undo()
+    load_timeseries(database, rows)
+    assert rows_of(database.side_table(refused_table(TIMESERIES)), "raw_val") == [("2",)]
+
+
 def test_the_database_undoes_the_delete_if_the_insert_is_refused(spark, database):
     load_timeseries(database, staged(spark, ("a", "1")))
     orphans = database.facts(TIMESERIES).drop("reading_id").withColumn("scenario_id", F.lit(99))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from functools import partial
 
 import pytest
@@ -109,6 +110,23 @@ def test_files_that_spark_does_not_list_are_taken_up_once(warehouse, tmp_path):
     assert rows_of(warehouse.side_table(FILE_LOG), "scenario", "fault") == [("a", None), ("void", "empty")]
 
 
+def test_a_running_watcher_loads_such_a_file_when_it_arrives_alone(warehouse, tmp_path):
+    def wait_until(is_done):
+        deadline = time.monotonic() + 180
+        while not is_done() and watcher.isActive and time.monotonic() < deadline:
+            time.sleep(0.5)
+
+    watcher = watch_folder(write_files(tmp_path / "data", {}), warehouse, every="1 second")
+    try:
+        wait_until(lambda: watcher.lastProgress)
+        write_files(tmp_path, {"upload": "Time;A_B.c\n0;2\n"})
+        (tmp_path / "upload").rename(tmp_path / "data" / series_file("_a"))
+        wait_until(lambda: warehouse.side_table(FILE_LOG) is not None)
+    finally:
+        watcher.stop()
+    assert rows_of(table_with_run_key(warehouse, TIMESERIES), "duration", "scenario", "val") == [("", "a", 2.0)]
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_reading_is_written_once_across_copies_and_crashes(spark, warehouse, tmp_path, monkeypatch, after_commit):
     inbox, start = Inbox(spark, tmp_path, "staged_series"), partial(rows.drop_redeliveries, warehouse=warehouse)

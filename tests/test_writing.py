@@ -28,8 +28,8 @@ from tests.support.samples import (
 LINES = "file_path string, line_no bigint, line_text string"
 
 
-def exported(edition):
-    parts = [part.read_text().splitlines() for part in Path(edition).glob("*.csv")]
+def exported(export):
+    parts = [part.read_text().splitlines() for part in Path(export).glob("*.csv")]
     return [row for lines in parts for row in csv.DictReader(lines)]
 
 
@@ -78,11 +78,29 @@ def test_only_a_complete_export_with_rows_replaces_the_older_one(spark, tmp_path
 
     csv_export.export_timeseries(pumps, path)
     assert csv_export.export_plan(pumps, path) is None
-    Path(path, "edition-000002").mkdir()
-    assert csv_export.read_timeseries_export(spark, path).count() == 21
+    with pytest.raises(Exception, match="made-up failure"):
+        csv_export.export_csv(spark.range(3).selectExpr("string(raise_error('made-up failure'))"), ["Time"], path)
+    assert spark.read.csv(path, header=True).count() == 21
 
     csv_export.export_timeseries(scan_of(spark, tmp_path / "b", {series_file("1y_high"): FANS}), path)
-    assert csv_export.read_timeseries_export(spark, path).count() == 6
+    assert rows_of(spark.read.csv(path, header=True, recursiveFileLookup=True), "Scenario") == [("high",)] * 6
+    assert [len(exported(older)) for older in (tmp_path / "_export.history").iterdir()] == [21]
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "precious.csv").write_text("keep")
+    with pytest.raises(FileExistsError):
+        csv_export.export_csv(spark.range(1), ["Time"], str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["precious.csv"]
+
+
+def test_a_plan_export_may_have_any_width_and_headings_that_differ_in_case(spark, tmp_path):
+    names = [["Note", "note", 'a,"b"'], *([f"c{file}.{place}" for place in range(1_024)] for file in range(20))]
+    files = {plan_file(f"1y_{n}"): ";".join(["Model", *own]) + "\n" + ";".join(["Wind", *own]) for n, own in enumerate(names)}
+    path = csv_export.export_plan(scan_of(spark, tmp_path / "data", files), str(tmp_path / "plan"))
+    assert {len(row) for row in exported(path)} == {20_487}
+    expected = [(str(n), name, name) for n, own in enumerate(names) for name in own]
+    assert_same_rows(rows_of(csv_export.read_plan_export(spark, path), "scenario", "column_name", "cell"), expected)
 
 
 def test_pruned_files_give_the_same_rows_and_cannot_be_pruned_further(spark, tmp_path):
