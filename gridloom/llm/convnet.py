@@ -7,6 +7,7 @@ mean over all chunks gives one probability.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 24
 # This byte never occurs in UTF-8, so it can fill up a text that is shorter than a chunk.
 _PAD = 0xFF
 
+_LETTERS = string.ascii_lowercase.encode()
+
 _CHUNKS_AT_ONCE = 128
 
 _BATCH_TEXTS, _BATCH_CHUNKS = 48, 4
@@ -61,13 +64,12 @@ class ByteConvNet(NamedTuple):
         d_pooled = d_hidden @ self.hidden.T * (pooled > 0)
         d_responses = np.zeros_like(responses)
         np.put_along_axis(d_responses, responses.argmax(axis=0)[None], d_pooled[None], axis=0)
-        d_responses = d_responses.reshape(-1, _FILTERS)
         d_windows = (d_responses @ self.filters.T).reshape(-1, _EMBEDDING)
         symbols = _window_symbols(chunks).ravel()
         d_embedding = np.stack([np.bincount(symbols, column, 256) for column in d_windows.T], axis=1)
         return [
             d_embedding,
-            windows.T @ d_responses,
+            (windows.swapaxes(1, 2) @ d_responses).sum(axis=0),
             d_pooled.sum(axis=0),
             pooled.T @ d_hidden,
             d_hidden.sum(axis=0),
@@ -76,8 +78,8 @@ class ByteConvNet(NamedTuple):
         ]
 
     def _forward(self, chunks: np.ndarray) -> tuple[np.ndarray, ...]:
-        windows = self.embedding.take(_window_symbols(chunks), axis=0).reshape(-1, _FILTER_WIDTH * _EMBEDDING)
-        responses = (windows @ self.filters).reshape(-1, len(chunks), _FILTERS)
+        windows = self.embedding.take(_window_symbols(chunks), axis=0).reshape(-1, len(chunks), len(self.filters))
+        responses = windows @ self.filters
         pooled = np.maximum(responses.max(axis=0) + self.filter_bias, 0)
         hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
         return windows, responses, pooled, hidden, hidden @ self.output + self.output_bias
@@ -90,11 +92,14 @@ def chunks_of(text: bytes) -> np.ndarray:
     return sliding_window_view(data, CHUNK)[np.minimum(np.arange(0, last + _STRIDE, _STRIDE), last)]
 
 
-def fit(examples: Sequence[np.ndarray], labels: Sequence[int], steps: int, seed: int) -> ByteConvNet:
+def fit(
+    examples: Sequence[np.ndarray], labels: Sequence[int], steps: int, seed: int, respelled: float = 0.0
+) -> ByteConvNet:
     """Train with Adam on the chunks of each example. Without both labels, every text gets their smoothed mean.
 
     Batches hold as many texts of one label as of the other, so that a rare label is learned too. A
-    probability of one half therefore means equal evidence, whatever the labels' shares.
+    probability of one half therefore means equal evidence, whatever the labels' shares. In the share
+    ``respelled`` of the texts, the letters a to z are swapped for each other at random.
     """
     random = np.random.default_rng(seed)
     net = _initial(random)
@@ -107,7 +112,7 @@ def fit(examples: Sequence[np.ndarray], labels: Sequence[int], steps: int, seed:
     means, squares = [np.zeros_like(weight) for weight in net], [np.zeros_like(weight) for weight in net]
     for step in range(1, steps + 1):
         rate = _LEARNING_RATE * min(1.0, 2 - 2 * (step - 1) / steps)
-        gradients = net.gradients(*_batch(examples, by_label, random))
+        gradients = net.gradients(*_batch(examples, by_label, respelled, random))
         for weight, gradient, mean, square in zip(net, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
@@ -133,7 +138,7 @@ def _initial(random: np.random.Generator) -> ByteConvNet:
 
 
 def _batch(
-    examples: Sequence[np.ndarray], by_label: list[np.ndarray], random: np.random.Generator
+    examples: Sequence[np.ndarray], by_label: list[np.ndarray], respelled: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     labels = np.arange(_BATCH_TEXTS) % 2
     chunks = np.empty((_BATCH_TEXTS, _BATCH_CHUNKS, CHUNK), np.uint8)
@@ -143,6 +148,9 @@ def _batch(
         own[:] = example[((np.arange(_BATCH_CHUNKS) + random.random()) * len(example) / _BATCH_CHUNKS).astype(int)]
         if label and random.random() < _SHORTENED:
             own[:, random.integers(1, CHUNK) :] = _PAD
+        if random.random() < respelled:
+            swapped = random.permutation(np.frombuffer(_LETTERS, np.uint8)).tobytes()
+            own[:] = np.frombuffer(bytes.maketrans(_LETTERS + _LETTERS.upper(), swapped + swapped.upper()), np.uint8)[own]
     return chunks, labels
 
 

@@ -23,14 +23,16 @@ def train_quality_model(
     label: str = "quality",
     max_examples: int = 4_000,
     chunks_per_example: int = 32,
-    steps: int = 600,
+    steps: int = 500,
+    respelled: float = 0.5,
     seed: int = 0,
 ) -> ByteConvNet:
     """Fit the network to the 0/1 ``label`` of the documents that ``labels`` names by ``doc_id``.
 
     It learns from a hash sample of at most ``max_examples`` labelled documents, each given by at most
     ``chunks_per_example`` chunks from all over its text: 10 MB by default, whatever the corpus. Only the
-    bytes of ``text`` are inputs.
+    bytes of ``text`` are inputs. A share of the examples is ``respelled`` with permuted letters, so that
+    few labels teach the shapes of junk and not its words; set it to 0 if the label turns on vocabulary.
 
     Labels that are not 0 or 1, have a null id or contradict each other are ignored. A repeated id is one
     example. Without examples of both labels, the model gives every text the same score.
@@ -47,7 +49,7 @@ def train_quality_model(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("chunks", chunks)
     rows = sorted(labelled.groupBy("doc_id", "label").agg(F.max("chunks").alias("chunks")).collect())
     examples = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK) for row in rows]
-    return fit(examples, [row.label for row in rows], steps, seed)
+    return fit(examples, [row.label for row in rows], steps, seed, respelled)
 
 
 def quality_score(model: ByteConvNet, text: str = "text") -> Column:
