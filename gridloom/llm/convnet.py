@@ -150,7 +150,8 @@ def _batch(
             own[:, random.integers(1, CHUNK) :] = _PAD
         if random.random() < respelled:
             swapped = random.permutation(np.frombuffer(_LETTERS, np.uint8)).tobytes()
-            own[:] = np.frombuffer(bytes.maketrans(_LETTERS + _LETTERS.upper(), swapped + swapped.upper()), np.uint8)[own]
+            spelling = bytes.maketrans(_LETTERS + _LETTERS.upper(), swapped + swapped.upper())
+            own[:] = np.frombuffer(spelling, np.uint8)[own]
     return chunks, labels
 
 

@@ -90,7 +90,9 @@ def neighbourhoods(signatures: DataFrame, forest: Forest) -> DataFrame:
     return grouped.join(crowd.select("node", "centrality"), "node")
 
 
-def prefix_candidates(regions: np.ndarray, paths: np.ndarray, leaf_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def prefix_candidates(
+    regions: np.ndarray, paths: np.ndarray, leaf_size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of positions in a stretch of the sorted order: neighbours in a region, and all that share a leaf."""
     # The levels that each entry has in common with the next; -1 between regions.
     common = np.cumprod(paths[1:] == paths[:-1], axis=1, dtype=np.int8).sum(axis=1)

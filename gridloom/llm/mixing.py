@@ -118,7 +118,8 @@ def source_weights(totals: DataFrame, target: MixTarget) -> DataFrame:
     if target.max_epochs < math.inf:
         exponent = _bisect(sources, rare_enough, holds=1.0, wanted=exponent)
     weight = F.pow("tokens", exponent) / _mixes(sources, [exponent])[0].norm
-    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "epochs": weight * budget / F.col("tokens")})
+    epochs = weight * budget / F.col("tokens")
+    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "epochs": epochs})
 
 
 def _bisect(sources: DataFrame, accepts: Callable[[Row], bool], holds: float, wanted: float) -> float:
@@ -162,7 +163,8 @@ def _last_draws(sizes: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     placed = placed.withColumn("turn", _turn(F.col("full_epochs"), seed))
 
     blocks = placed.groupBy("source", "turn").agg(F.sum("tokens").alias("tokens"), F.max("left").alias("left"))
-    blocks = with_preceding_total(blocks, ["source"], ["turn"], F.shiftright("turn", _STRETCH_SHIFT), spent=F.col("tokens"))
+    stretch = F.shiftright("turn", _STRETCH_SHIFT)
+    blocks = with_preceding_total(blocks, ["source"], ["turn"], stretch, spent=F.col("tokens"))
     blocks = blocks.withColumn("left", F.col("left") - F.col("spent"))
     last_blocks = blocks.where((F.col("left") > 0) & (F.col("left") <= F.col("tokens")))
     last_blocks = materialize(last_blocks.select("source", "turn", "left"), "last-blocks")

@@ -45,9 +45,11 @@ def near_duplicate_groups(
     other than ``doc_id`` and ``text`` are ignored.
     """
     signed = _signed(docs, forest, width)
-    grouped = lookup(signed.drop("signature"), _leaders(docs, signed, forest, width, shingles_per_tile), ["digest"], "left")
+    leaders = _leaders(docs, signed, forest, width, shingles_per_tile)
+    grouped = lookup(signed.drop("signature"), leaders, ["digest"], "left")
     doc_id, component_id = F.col("key.doc_id"), F.coalesce("leader", "key")["doc_id"]
-    return grouped.select(doc_id, "n_shingles", component_id.alias("component_id"), doc_id.eqNullSafe(component_id).alias("kept"))
+    kept = doc_id.eqNullSafe(component_id)
+    return grouped.select(doc_id, "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(
@@ -59,7 +61,8 @@ def drop_near_duplicates(
     without words are in no group and all stay. Most texts that stay are not shuffled.
     """
     signed = _signed(docs, forest, width)
-    grouped = lookup(signed.select("key", "digest"), _leaders(docs, signed, forest, width, shingles_per_tile), ["digest"])
+    leaders = _leaders(docs, signed, forest, width, shingles_per_tile)
+    grouped = lookup(signed.select("key", "digest"), leaders, ["digest"])
     verdicts = grouped.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     surplus = materialize(verdicts.where(~F.col("leads") | (F.col("count") > 1)), "surplus")
 
@@ -68,7 +71,8 @@ def drop_near_duplicates(
     repeated = surplus.where("leads")
     if repeated.isEmpty():
         return single
-    return single.union(unpacked(sparse_lookup(rows, repeated, ["key"]).groupBy("key").agg(F.first("row").alias("row"))))
+    once = sparse_lookup(rows, repeated, ["key"]).groupBy("key").agg(F.first("row").alias("row"))
+    return single.union(unpacked(once))
 
 
 class SetMatcher:
@@ -99,7 +103,7 @@ class SetMatcher:
 
 def _key() -> Column:
     """Identifies a row but for exact repeats, and orders rows by id with nulls last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
 
 
 def _signed(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
@@ -126,7 +130,8 @@ def _leaders(docs: DataFrame, signed: DataFrame, forest: Forest, width: int, cap
 
     weights = nodes.select("node", "key", (F.col("n_shingles") + _WEIGHT_OF_A_TEXT).alias("weight"))
     members = materialize(neighbourhoods(nodes, forest).join(weights, "node"), "neighbourhoods")
-    fetched = sparse_lookup(docs.select(_key().alias("key"), utf8("text").alias("text")), members.select("key", "node"), ["key"])
+    keyed = docs.select(_key().alias("key"), utf8("text").alias("text"))
+    fetched = sparse_lookup(keyed, members.select("key", "node"), ["key"])
     texts = materialize(fetched.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
     components = _confirm(members, texts, partial(SetMatcher, width=width, percent=forest.percent), capacity)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
+
 # HTML elements that begin or end a line.
 _BLOCK_ELEMENTS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
@@ -17,7 +19,7 @@ _REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;":
 
 def host(url: Column) -> Column:
     """The lower-case host of a URL, without user, port or a leading ``www.``; null if it has none."""
-    name = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)", 1)
+    name = F.regexp_extract(F.lower(url), _HOST, 1)
     return F.nullif(name, F.lit(""))
 
 

@@ -43,7 +43,8 @@ def train_quality_model(
 
     def spread_chunks(text: bytes) -> bytes:
         chunks = chunks_of(text)
-        return chunks[np.linspace(0, len(chunks) - 1, min(len(chunks), chunks_per_example)).round().astype(int)].tobytes()
+        places = np.linspace(0, len(chunks) - 1, min(len(chunks), chunks_per_example))
+        return chunks[places.round().astype(int)].tobytes()
 
     chunks = map_bytes(utf8("text"), lambda: lambda texts: list(map(spread_chunks, texts)), "binary")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("chunks", chunks)

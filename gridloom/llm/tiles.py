@@ -42,7 +42,8 @@ def pivot_tiles(members: DataFrame, groups: DataFrame, capacity: int) -> DataFra
     count = F.ceil(F.col("total") / capacity)
     drawn = F.xxhash64("node", "group") / 2.0**64 + 0.5 < _PIVOT_SHARE * capacity / F.col("total")
     everywhere = F.sequence(F.lit(0).cast("long"), count - 1)
-    blocks = F.when(drawn | (F.col("node") == F.col("centre")), everywhere).otherwise(F.array(F.pmod(F.xxhash64("node"), count)))
+    own_block = F.array(F.pmod(F.xxhash64("node"), count))
+    blocks = F.when(drawn | (F.col("node") == F.col("centre")), everywhere).otherwise(own_block)
     placed = lookup(members, groups, ["group"]).withColumn("block", F.explode(blocks))
     return placed.select(F.xxhash64("group", "block").alias("tile"), "node", F.col("node").alias("label"))
 

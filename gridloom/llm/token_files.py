@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from gridloom.llm.token_format import DOCUMENT, TokenFile, file_bytes
 from gridloom.llm.tokenizing import TextEncoder, WordEncoder
 from gridloom.scaling.joins import task_count
 from gridloom.scaling.windows import BLOCK, with_preceding_total
+from gridloom.sources.direct_io import open_folder
 
 _MANIFEST = "part long, file_no long, name string, n_documents long, n_tokens long, n_bytes long"
 
@@ -104,14 +104,14 @@ def _write_file(uri: str, name: str, doc_ids: pa.Array, ids: pa.ListArray, end_i
     documents["n_tokens"] = np.diff(edges) + 1
     ended = np.insert(ids.values.to_numpy(), edges[1:], end_id)
     content = file_bytes(documents, ended)
-    storage, path = _storage(uri)
+    storage, path = open_folder(uri)
     with storage.open_output_stream(f"{path}/{name}") as stream:
         stream.write(content)
     return {"n_documents": len(documents), "n_tokens": len(ended), "n_bytes": len(content)}
 
 
 def _read_file(uri: str, name: str, start: int) -> pa.RecordBatch:
-    storage, path = _storage(uri)
+    storage, path = open_folder(uri)
     with storage.open_input_file(f"{path}/{name}") as stream:
         file = TokenFile(stream)
         ids = file.read(0, file.n_tokens)
@@ -126,10 +126,3 @@ def _read_file(uri: str, name: str, start: int) -> pa.RecordBatch:
             "ids": pa.Array.from_buffers(pa.binary(), len(counts), buffers),
         }
     )
-
-
-def _storage(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The pyarrow file system and path for a folder as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -139,7 +139,8 @@ def bare_at_signs(text: str) -> Iterator[Edit]:
     lowered = _lower(text)
     for match in _BARE_AT.finditer(lowered):
         start, end = match.span()
-        if _DOT.search(match[1]) or text[start:end].isupper() or _MAILBOX_LIKE.search(lowered, max(0, start - 64), start):
+        follows_mailbox = _MAILBOX_LIKE.search(lowered, max(0, start - 64), start)
+        if follows_mailbox or _DOT.search(match[1]) or text[start:end].isupper():
             yield start, end, "@"
 
 

@@ -146,7 +146,8 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, sam
 def search(index: VectorIndex, queries: DataFrame, k: int, budget: int) -> DataFrame:
     """Each query's ``k`` best among the rows of its most promising leaves, which hold ``budget`` rows or more."""
     best = _best_hits(index, _usable(queries), k, max(budget, k + 1)).select("query_id", F.posexplode("hits"))
-    return best.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0.0 - F.col("col.cost")).alias("score"))
+    score = 0.0 - F.col("col.cost")
+    return best.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", score.alias("score"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -212,7 +213,8 @@ def _best_hits(index: VectorIndex, queries: DataFrame, k: int, budget: int) -> D
     lists = int(layout.first_shards[-1] + layout.shard_counts[-1])
     while lists > 1:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
-        hits = hits.groupBy("query_id", F.floor(F.col("shard") / _LISTS_PER_MERGE).alias("shard")).agg(merged.alias("hits"))
+        bundle = F.floor(F.col("shard") / _LISTS_PER_MERGE)
+        hits = hits.groupBy("query_id", bundle.alias("shard")).agg(merged.alias("hits"))
         lists = math.ceil(lists / _LISTS_PER_MERGE)
     return hits
 
@@ -234,7 +236,8 @@ class _Shard(NamedTuple):
             costs -= of_queries[asking] * of_rows[rows]
         order = np.lexsort((self.ids[rows], costs, asking))
         order = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-        hits = pa.StructArray.from_arrays([costs[order], self.ids[rows[order]], self.leaves[rows[order]]], fields=list(_HIT))
+        columns = costs[order], self.ids[rows[order]], self.leaves[rows[order]]
+        hits = pa.StructArray.from_arrays(columns, fields=list(_HIT))
         edges = np.searchsorted(asking[order], np.arange(len(queries) + 1))
         return pa.record_batch([visits["vec_id"], visits["shard"], pa.ListArray.from_arrays(edges, hits)], schema=_HITS)
 

@@ -18,13 +18,19 @@ SPACE = " \t\r\x0b\x0c"
 
 def brute_force(rows, max_share, min_pages):
     totals = Counter(site for _, _, site in rows)
-    holders = Counter((site, line) for _, text, site in rows for line in {own.strip(SPACE) for own in (text or "").split("\n")})
-    common = {key for key, count in holders.items() if key[1] and count >= min_pages and count / totals[key[0]] > max_share}
+    holders = Counter(
+        (site, line) for _, text, site in rows for line in {own.strip(SPACE) for own in (text or "").split("\n")}
+    )
+    common = {
+        key for key, count in holders.items() if key[1] and count >= min_pages and count / totals[key[0]] > max_share
+    }
     result = []
     for page_id, text, site in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if (site, line.strip(SPACE)) not in common]
-        result.append((page_id, text and "\n".join(kept), sum(bool(line.strip(SPACE)) for line in lines), len(lines) - len(kept)))
+        result.append(
+            (page_id, text and "\n".join(kept), sum(bool(line.strip(SPACE)) for line in lines), len(lines) - len(kept))
+        )
     return result
 
 
@@ -63,9 +69,15 @@ def test_stored_pages_equal_brute_force(spark, data_root):
 def test_pages_become_a_host_and_lines(spark):
     # These pages are made up for the test.
     html = '<script>t="</p>"</script><ul><li><a href="/">Home</a></ul> <!-- ad --><p>1 < 2 &amp;lt; <b>3<br>end<style>p'
-    rows = [("HTTPS://ana@WWW.Example.org:8080/a?b", html), ("//m.example.org#x", None), ("/only/a/path", ""), (None, "x")]
-    found = frame(spark, "url string, html string", rows).select(pages.host(F.col("url")), pages.visible_text(F.col("html")))
-    assert rows_of(found) == [(None, ""), (None, "x"), ("example.org", "Home\n1 < 2 &lt; 3\nend"), ("m.example.org", None)]
+    rows = [
+        ("HTTPS://ana@WWW.Example.org:8080/a?b", html), ("//m.example.org#x", None), ("/only/a/path", ""), (None, "x")
+    ]
+    found = frame(spark, "url string, html string", rows).select(
+        pages.host(F.col("url")), pages.visible_text(F.col("html"))
+    )
+    assert rows_of(found) == [
+        (None, ""), (None, "x"), ("example.org", "Home\n1 < 2 &lt; 3\nend"), ("m.example.org", None)
+    ]
 
 
 def test_odd_rows_of_small_sites_keep_their_text(odd_docs, no_docs):

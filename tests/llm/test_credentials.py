@@ -55,13 +55,17 @@ def test_the_interval_join_equals_a_comparison_of_all_pairs(words):
     text = " ".join(words)
     parts = [(m[1] == "pwd", *m.span(2), text.count("\n\n", 0, m.start())) for m in re.finditer(r"(\w+)=(\w+)", text)]
     linked = [
-        a[1:3] for a in parts if any(a[0] != b[0] and a[3] == b[3] and max(a[1] - b[2], b[1] - a[2]) <= 14 for b in parts)
+        a[1:3] for a in parts if any(
+            a[0] != b[0] and a[3] == b[3] and max(a[1] - b[2], b[1] - a[2]) <= 14 for b in parts
+        )
     ]
     assert [span[1:3] for span in credential_parts(text, 14)] == linked
 
 
 @settings(max_examples=1_000, deadline=None)
-@given(st.lists(st.sampled_from(["Token", "apikey", "ſecret", "=", ": ", '"', " ", "AKIA", "0123abcd", "ABCDEFG", "://"])))
+@given(
+    st.lists(st.sampled_from(["Token", "apikey", "ſecret", "=", ": ", '"', " ", "AKIA", "0123abcd", "ABCDEFG", "://"]))
+)
 def test_strong_spans_are_those_of_the_plain_patterns(fragments):
     text = "".join(fragments)
     assert [span[:3] for span in credential_parts(text, 300) if not span[3]] == strong_spans(text)
@@ -72,7 +76,9 @@ def test_a_scope_with_very_many_parts_is_joined_without_listing_pairs():
 
 
 def test_stored_documents_have_their_strong_spans_and_no_false_ones(spark, corpus_dir):
-    expected = [span_report(doc_id, STRONG_KINDS, strong_spans(text)) for doc_id, text in stored_texts(corpus_dir).items()]
+    expected = [
+        span_report(doc_id, STRONG_KINDS, strong_spans(text)) for doc_id, text in stored_texts(corpus_dir).items()
+    ]
     assert_same_rows(rows_of(queries.secret_spans(spark, corpus_dir)), expected)
 
 

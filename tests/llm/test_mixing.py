@@ -18,7 +18,8 @@ RESULTS = "n_tokens", "epoch", "block", "weight", "exponent", "position"
 
 
 def weights_for(spark, target):
-    rows = source_weights(frame(spark, "tokens bigint", [(0,), *zip(TOKENS.tolist())]), target).orderBy("tokens").collect()
+    totals = frame(spark, "tokens bigint", [(0,), *zip(TOKENS.tolist())])
+    rows = source_weights(totals, target).orderBy("tokens").collect()
     weights = np.array([row.weight for row in rows])
     assert weights == pytest.approx(TOKENS ** rows[0].exponent / (TOKENS ** rows[0].exponent).sum())
     return weights, max(row.epochs for row in rows)
@@ -50,7 +51,8 @@ def test_targets_that_hold_anyway_or_never(spark):
 def test_each_source_gets_its_budget_in_whole_blocks(spark, strict_spark, skewed):
     target = MixTarget(entropy=0.95, budget_tokens=40_000)
     mixed = mix_sources(documents(spark, skewed), target, block_tokens=200)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", mixed._jdf.queryExecution().executedPlan().toString())
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
     drawn = mixed.toPandas()
     for source, own in drawn.groupby("source", dropna=False):
         assert abs(own.n_tokens.sum() - 40_000 * own.weight.iloc[0]) <= 15
@@ -61,7 +63,8 @@ def test_each_source_gets_its_budget_in_whole_blocks(spark, strict_spark, skewed
         assert own[own.position < 0.5].n_tokens.sum() / own.n_tokens.sum() == pytest.approx(0.5, abs=0.15)
 
     elsewhere = documents(strict_spark, skewed[::-1]).repartition(7)
-    assert rows_of(mix_sources(elsewhere, target, block_tokens=200), "doc_id", "epoch") == rows_of(mixed, "doc_id", "epoch")
+    again = mix_sources(elsewhere, target, block_tokens=200)
+    assert rows_of(again, "doc_id", "epoch") == rows_of(mixed, "doc_id", "epoch")
 
 
 def test_stored_documents_fill_their_own_size_within_the_limit(spark, corpus_dir):

@@ -44,7 +44,7 @@ def changed(chance, text, count):
 
 @pytest.fixture(scope="module")
 def hard_texts():
-    """A hub whose copies are not linked among themselves, a chain, pairs on the threshold, and a crowd just below it."""
+    """A hub whose copies are linked only through it, a chain, pairs on the threshold, and a crowd just below."""
     chance = random.Random(3)
     hub, template, run = prose(chance, 120), prose(chance, 40), prose(chance, 400).split()
     texts = [hub, *[hub.upper()] * 3, *[hub] * 150, *(changed(chance, hub, chance.randint(1, 5)) for _ in range(300))]
@@ -75,7 +75,9 @@ def test_odd_rows_are_each_a_document(odd_docs):
 
 def test_one_row_of_each_group_stays(strict_spark):
     first, second = (prose(random.Random(seed), 60) for seed in (1, 2))
-    rows = [(None, first), (5, first + " end"), (5, first + " end"), (9, first), (9, second), (3, ""), (3, ""), (4, None)]
+    rows = [
+        (None, first), (5, first + " end"), (5, first + " end"), (9, first), (9, second), (3, ""), (3, ""), (4, None)
+    ]
     kept = drop_near_duplicates(documents(strict_spark, rows)).select("doc_id", "text")
     assert_same_rows(rows_of(kept), [(5, first + " end"), (9, second), (3, ""), (3, ""), (4, None)])
 
@@ -85,7 +87,9 @@ def test_signatures_agree_as_often_and_as_evenly_as_the_forest_assumes():
     multipliers, agreements = permutations(forest.signature_size, 0), []
     for _ in range(400):
         words = prose(chance, 104).encode().split()
-        whole, part = (np.frombuffer(minhash(shingle_set(b" ".join(w), 5), multipliers), np.uint8) for w in (words, words[:79]))
+        whole, part = (
+            np.frombuffer(minhash(shingle_set(b" ".join(w), 5), multipliers), np.uint8) for w in (words, words[:79])
+        )
         agreements.append(whole == part)
     shares = np.mean(agreements, axis=1)
     assert abs(shares.mean() - 0.75) < 0.01 and shares.std() < 0.032
@@ -107,7 +111,9 @@ def test_a_group_of_copies_is_flooded_by_one_comparison():
 
 def test_closing_tiles_are_small_and_pair_all_members_of_different_labels(spark):
     members = spark.range(90).select(
-        F.lit(1).alias("group"), F.col("id").alias("node"), F.greatest("id", F.lit(69)).alias("label"), F.lit(1).alias("weight")
+        F.lit(1).alias("group"), F.col("id").alias("node"), F.greatest(
+            "id", F.lit(69)
+        ).alias("label"), F.lit(1).alias("weight")
     )
     tiles = defaultdict(list)
     for row in closing_tiles(members, 10).collect():

@@ -34,7 +34,9 @@ def plain_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(match)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    found = [
+        (kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 

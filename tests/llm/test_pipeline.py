@@ -32,12 +32,15 @@ def test_every_stage_takes_effect(spark, corpus_dir):
 def test_stripping_boilerplate_updates_the_length(spark, unlabelled_dir):
     texts = [prose(random.Random(seed), 10) for seed in range(5)]
     docs = documents(spark, [(at, f"Footer\n{text}") for at, text in enumerate(texts)])
-    assert rows_of(corpus_pipeline.strip_boilerplate(spark, docs, unlabelled_dir)) == rows_of(documents(spark, enumerate(texts)))
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, unlabelled_dir)
+    assert rows_of(stripped) == rows_of(documents(spark, enumerate(texts)))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_keep_their_columns(spark, odd_docs, unlabelled_dir, name, stage):
-    docs = odd_docs.unionByName(spark.range(1).select(F.lit(None).cast("long").alias("doc_id")), allowMissingColumns=True)
+    docs = odd_docs.unionByName(
+        spark.range(1).select(F.lit(None).cast("long").alias("doc_id")), allowMissingColumns=True
+    )
     result = materialize(stage(spark, docs, unlabelled_dir), name)
     assert 0 < result.count() <= 2 * docs.count()
     if stage is not corpus_pipeline.STAGES[-1][1]:

@@ -82,7 +82,9 @@ def test_odd_rows_are_all_scored(model, odd_docs, no_docs):
     assert score_quality(no_docs, model).collect() == []
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(7, 1), (7, 1), (1, None), (None, 0), (2, 0), (2, 1)], 2 / 3)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 1 / 2), ([(7, 1), (7, 1), (1, None), (None, 0), (2, 0), (2, 1)], 2 / 3)]
+)
 def test_without_both_labels_all_texts_score_alike(spark, odd_docs, labels, score):
     constant = train_quality_model(odd_docs, frame(spark, "doc_id bigint, quality bigint", labels))
     assert constant.probabilities([b"", b"anything"]) == pytest.approx([score, score])

@@ -6,7 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridloom.llm.sketches import compare_versions, fingerprint_documents, from_fingerprint, paragraph_digests, peel, sketch
+from gridloom.llm.sketches import (
+    compare_versions,
+    fingerprint_documents,
+    from_fingerprint,
+    paragraph_digests,
+    peel,
+    sketch,
+)
 from tests.llm.corpus import assert_passes_through, documents
 from tests.support.compare import rows_of
 from tests.support.samples import frame
@@ -58,7 +65,8 @@ def test_comparisons_retry_until_they_equal_brute_force(spark):
 def test_odd_rows_equal_themselves(odd_docs, no_docs):
     compared = compare_versions(fingerprint_documents(odd_docs), "text", compared="text")
     assert_passes_through(compared, odd_docs, "fingerprint", "compared")
-    assert compared.where("compared.likeness = 1 AND compared.new_fingerprint = fingerprint").count() == odd_docs.count()
+    same = compared.where("compared.likeness = 1 AND compared.new_fingerprint = fingerprint")
+    assert same.count() == odd_docs.count()
     assert compare_versions(no_docs, "text", change="text").collect() == []
     with pytest.raises(ValueError, match="multiple"):
         fingerprint_documents(no_docs, cells=10)

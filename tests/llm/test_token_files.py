@@ -59,7 +59,9 @@ def test_a_damaged_block_is_noticed_and_the_others_stay_readable():
         file.read(0, len(ids))
 
 
-@pytest.mark.parametrize("damage", [lambda raw: raw[:-4], lambda raw: raw[:10], lambda raw: raw[:30] + b"\xff" + raw[31:]])
+@pytest.mark.parametrize(
+    "damage", [lambda raw: raw[:-4], lambda raw: raw[:10], lambda raw: raw[:30] + b"\xff" + raw[31:]]
+)
 def test_a_cut_file_or_a_damaged_index_is_noticed(damage):
     with pytest.raises(CorruptTokens):
         TokenFile(io.BytesIO(damage(stored(skewed_ids(5_000))))).read(0, 5_000)

@@ -58,7 +58,8 @@ def test_clustered_vectors_need_few_visits_and_a_hot_vector_is_split(strict_spar
     asked = rows.where("vec_id % 20 = 0")
 
     index = build_index(rows, sample_values=4_000, branching=4, leaf_size=8, values_per_task=160)
-    assert index.rows.count() == 900 and max(row["count"] for row in index.rows.groupBy("shard").count().collect()) <= 40
+    shard_sizes = [row["count"] for row in index.rows.groupBy("shard").count().collect()]
+    assert sum(shard_sizes) == 900 and max(shard_sizes) <= 40
     calibration = calibrate(index, asked, 5, 0.95)
     assert calibration.budget < 450 and calibration.recall >= 0.95
     found, expected = by_query(search(index, asked, 5, calibration.budget)), brute_force(vectors, range(0, 900, 20), 5)
