@@ -93,7 +93,8 @@ def correlated_series(
     found = _blocks(readings, grids.where(~is_sliced)).groupBy(*_TILES).applyInArrow(compare, pairs)
     if grids.where(is_sliced).isEmpty():
         return found
-    sums = _blocks(readings, grids.where(is_sliced)).groupBy(*_TILES, "slice_no").applyInArrow(sum_up, from_arrow_schema(_SUMS))
+    slices = _blocks(readings, grids.where(is_sliced)).groupBy(*_TILES, "slice_no")
+    sums = slices.applyInArrow(sum_up, from_arrow_schema(_SUMS))
     return found.union(sums.groupBy(*_TILES).applyInArrow(combine, pairs))
 
 

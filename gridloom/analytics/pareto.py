@@ -92,7 +92,8 @@ def _sweep_grid(ranked: DataFrame, points_per_cell: int) -> DataFrame:
 def _sweep_cell(cell: tuple[pa.Scalar, ...], items: pa.Table) -> pa.Table:
     """Layer one cell's points, and address its borders to the cells on its right and above."""
     duration, grid_size, cell_x, cell_y = (part.as_py() for part in cell)
-    role, x, y, layer = (column.to_numpy() for column in items.select(_ITEM).sort_by([("x", "ascending"), ("layer_no", "ascending")]))
+    ordered = items.select(_ITEM).sort_by([("x", "ascending"), ("layer_no", "ascending")])
+    role, x, y, layer = (column.to_numpy() for column in ordered.columns)
     left = np.count_nonzero(role == _FROM_LEFT)
     # floors[i] is the lowest y so far of layer base + i; layers up to base dominate the whole cell.
     base, floors = (layer[0], y[:left].tolist()) if left else (0, [_OUTSIDE])

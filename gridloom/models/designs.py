@@ -99,7 +99,8 @@ def _designs(figures: DataFrame, labels: DataFrame, scale: Callable[[Column], Co
 
 def _describe(training: DataFrame) -> tuple[float, float, bool]:
     """The labels' mean and spread, and whether both the labels and some size vary at all."""
-    mean, spread, labels_vary = training.agg(F.avg("label"), F.stddev_pop("label"), F.min("label") < F.max("label")).first()
+    figures = F.avg("label"), F.stddev_pop("label"), F.min("label") < F.max("label")
+    mean, spread, labels_vary = training.agg(*figures).first()
     if not labels_vary:
         return mean or 0.0, 0.0, False
     sizes = training.agg(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
@@ -108,7 +109,8 @@ def _describe(training: DataFrame) -> tuple[float, float, bool]:
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     weights = array_literal(model.coefficients.toArray().tolist(), "double")
-    return F.aggregate("cells", F.lit(model.intercept), lambda total, cell: total + cell["size"] * weights[cell["place"]])
+    terms = F.transform("cells", lambda cell: cell["size"] * weights[cell["place"]])
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
 
 def _with_huber_weights(training: DataFrame, prediction: Column) -> DataFrame:

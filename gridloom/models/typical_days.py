@@ -71,7 +71,8 @@ def _settle(assigned: DataFrame, clusters: int) -> DataFrame:
         centres = array_literal(means, "array<double>")
         measured = assigned.withColumn("distances", F.transform(centres, lambda mean: distance(F.col("shape"), mean)))
         least = F.array_min("distances")
-        if measured.agg(F.avg((F.get("distances", "cluster_no") <= least + 1e-12).cast("int"))).first()[0] >= _SETTLED_SHARE:
+        stays = F.get("distances", "cluster_no") <= least + 1e-12
+        if measured.agg(F.avg(stays.cast("int"))).first()[0] >= _SETTLED_SHARE:
             return assigned
         nearest = (F.array_position("distances", least) - 1).cast("int")
         assigned = materialize(measured.withColumn("cluster_no", nearest).drop("distances", "features"), "days")

@@ -91,7 +91,8 @@ class WideFileOffer(Offer):
         scan = self._scan_of(resolve_scenario_id(files, ids))
         records = timed_records(scan, *RUN_KEY, "scenario_id", _FILE_START, "line_count", series_layout(scan))
         load_no = F.col(_FILE_START) + F.col("series_no") * F.col("line_count") + F.col("line_no")
-        return _stored(RowOffer(unpivot_series(records).withColumn(LOAD_NO, load_no), TIMESERIES).accepted(), TIMESERIES)
+        rows = unpivot_series(records).withColumn(LOAD_NO, load_no)
+        return _stored(RowOffer(rows, TIMESERIES).accepted(), TIMESERIES)
 
     def refused(self) -> DataFrame:
         flawed = self._scan.files.join(self._outline.where(breaks_limits(TIMESERIES)), "file_id", "left_semi")

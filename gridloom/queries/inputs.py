@@ -34,7 +34,8 @@ def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's ``reply`` by ``file_name``."""
-    return read_table(spark, data_dir, "operator_replies").join(manifest(spark, data_dir), "file_id").select("file_name", "reply")
+    by_id = read_table(spark, data_dir, "operator_replies")
+    return by_id.join(manifest(spark, data_dir), "file_id").select("file_name", "reply")
 
 
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def restored_folder(spark: SparkSession, data_dir: str, table: FactTable | None
     """Restore the archive, or its files of one kind, as real files; return the path of its results folder."""
     root, folder = new_results_folder(spark)
     files, all_lines = archive(spark, data_dir)
-    restore_archive(files.where(file_kind(files["file_path"]) == table.kind) if table else files, all_lines, root, add=True)
+    wanted = files.where(file_kind(files["file_path"]) == table.kind) if table else files
+    restore_archive(wanted, all_lines, root, add=True)
     return folder
 
 

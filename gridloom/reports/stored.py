@@ -34,8 +34,10 @@ def facts_with_run_key(stored: Contents) -> DataFrame:
 def facts_by_source(stored: Contents) -> DataFrame:
     """The facts whose ``source_id`` is known, with a ``row_no`` from 1 that follows their ids within each source."""
     facts = _of_both_kinds(stored.keyed_facts).where(F.col("source_id").isNotNull())
-    counted = with_preceding_total(facts, ["kind", "source_id"], ["fact_id"], F.shiftright("fact_id", 17), earlier=F.lit(1))
-    return counted.select("source_id", (F.col("earlier") + 1).alias("row_no"), "kind", "fact_id", *RUN_KEY, *FACT_CONTENT)
+    block = F.shiftright("fact_id", 17)
+    counted = with_preceding_total(facts, ["kind", "source_id"], ["fact_id"], block, earlier=F.lit(1))
+    row_no = (F.col("earlier") + 1).alias("row_no")
+    return counted.select("source_id", row_no, "kind", "fact_id", *RUN_KEY, *FACT_CONTENT)
 
 
 def scenario_extract(stored: Contents, duration: str, scenario: str) -> DataFrame:

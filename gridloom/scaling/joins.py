@@ -65,7 +65,8 @@ def lookup(
         hot = counts.where(F.col("count") > rows_per_task).groupBy(slot.alias("salt_slot"))
         hot = F.broadcast(materialize(hot.agg(ceil_div(F.max("count"), rows_per_task).alias("salts")), "hot-keys"))
         rows, table = (
-            side.withColumn("salt_slot", slot).join(hot, "salt_slot", "left").drop("salt_slot") for side in (rows, table)
+            side.withColumn("salt_slot", slot).join(hot, "salt_slot", "left").drop("salt_slot")
+            for side in (rows, table)
         )
         salts = F.coalesce("salts", F.lit(1))
     # Unlike a row hash, the input partition also separates identical rows.
@@ -86,12 +87,10 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
 
     code = _key_hash(rows, keys)
     word = F.pmod(F.shiftright("filter_code", 12), _FILTER_WORDS)
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("filter_code", skip).bitwiseAND(63).cast("int"))
-        for skip in (0, 6)
-    )
+    places = (F.shiftright("filter_code", skip).bitwiseAND(63).cast("int") for skip in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = first.bitwiseOR(second)
-    words = table.withColumn("filter_code", code).groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    words = table.withColumn("filter_code", code).groupBy(word).agg(F.bit_or(bits)).toDF("filter_word", "filter_bits")
     screened = rows.withColumn("filter_code", code).join(F.broadcast(words), word == F.col("filter_word"), "left")
     passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
     joined = screened.where(passes).select(*rows.columns).join(table, keys, how)

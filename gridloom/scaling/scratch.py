@@ -6,6 +6,8 @@ size where it would otherwise guess.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -29,7 +31,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-"))
+    own = tempfile.mkdtemp(prefix="gridloom-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

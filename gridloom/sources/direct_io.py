@@ -78,7 +78,8 @@ def read_ranges(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def bytes_under(uri: str) -> int:
     """The size of all files under a mounted folder, as this machine sees them."""
-    return sum(os.path.getsize(f"{parent}/{name}") for parent, _, names in os.walk(open_folder(uri)[1]) for name in names)
+    _, folder = open_folder(uri)
+    return sum(os.path.getsize(f"{parent}/{name}") for parent, _, names in os.walk(folder) for name in names)
 
 
 def write_at_offsets(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

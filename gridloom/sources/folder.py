@@ -74,10 +74,12 @@ def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES
     ranges = wanted.select("file_id", "file_name", "file_size", "kind", start, F.lit(0).alias("first_no"))
     ranges = ranges.withColumn("stop", F.least(F.col("start") + range_bytes, size))
     if largest > range_bytes:
-        counted = ranges.repartition(tasks).mapInArrow(partial(direct_io.count_lines, uri), ranges.schema[:].add("lines", "long"))
+        count = partial(direct_io.count_lines, uri)
+        counted = ranges.repartition(tasks).mapInArrow(count, ranges.schema[:].add("lines", "long"))
         earlier = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
         ranges = counted.withColumn("first_no", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
 
     read = partial(direct_io.read_ranges, uri)
     lines = ranges.repartition(tasks).mapInArrow(read, "file_id long, line_no long, line_text binary, kind string")
-    return materialize(lines.withColumn("line_text", F.make_valid_utf8(F.col("line_text").cast("string"))), "lines", "kind")
+    text = F.make_valid_utf8(F.col("line_text").cast("string"))
+    return materialize(lines.withColumn("line_text", text), "lines", "kind")

@@ -73,7 +73,8 @@ class Warehouse(Store):
         noted = stack([self._read(entry, _SCENARIOS, SCHEMAS[_SCENARIOS]), voided.toDF("scenario_id", "noted")])
         noted = noted.withColumn("void_through", F.max("noted").over(Window.partitionBy("scenario_id")))
         dimension = noted.where(F.col("noted").isNull()).drop("noted")
-        return lookup(self._written(entry, table), dimension, ["scenario_id"]).where(_is_live(table)).drop("void_through")
+        keyed = lookup(self._written(entry, table), dimension, ["scenario_id"])
+        return keyed.where(_is_live(table)).drop("void_through")
 
     def loaded_ids(self, table: FactTable) -> DataFrame:
         """A scenario has live facts if its newest fact is live, so only that one is checked."""

@@ -87,9 +87,8 @@ def _new_names(spark: SparkSession, uri: str, files_per_batch: int) -> DataFrame
     Spark take the folder for a partitioned table and overlook the files at its top.
     """
     source = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = source.load(
-        literal(uri), pathGlobFilter="*.csv", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
+    source = source.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    files = source.load(literal(uri), pathGlobFilter="*.csv", recursiveFileLookup=True)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(F.substring_index(path, "/", -1).alias("file_name"))
 

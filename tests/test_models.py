@@ -145,9 +145,12 @@ def designs_of_many_components(spark, total_cost):
 
 
 def test_rare_components_shape_the_predicted_cost(spark):
-    figures = designs_of_many_components(spark, lambda rare: sum(number % 2 * 1e3 * size for number, size in rare.items()))
+    figures = designs_of_many_components(
+        spark, lambda rare: sum(number % 2 * 1e3 * size for number, size in rare.items())
+    )
     held = cost_surrogate(figures).where("is_held_out").toPandas()
-    assert (held.predicted_cost - held.actual_cost).abs().mean() <= 0.05 * (held.actual_cost - held.actual_cost.mean()).abs().mean()
+    error = (held.predicted_cost - held.actual_cost).abs().mean()
+    assert error <= 0.05 * (held.actual_cost - held.actual_cost.mean()).abs().mean()
 
 
 def test_rare_components_shape_the_risk(spark):

@@ -132,7 +132,9 @@ def test_unusable_options_are_refused(options):
 def test_all_names_and_line_ends_give_the_same_lines_however_files_are_split(spark, tmp_path, range_bytes):
     written = ["", "Time;A_B.c", "", *[f"{number};{'é' * (number % 7)}" for number in range(60)]]
     texts = [end.join(written) + last for end in ("\n", "\r\n", "\r") for last in ("", end)]
-    files = {series_file(f"{start}{number}"): text for start in ("1y_", "_", "a:b_") for number, text in enumerate(texts)}
+    files = {
+        series_file(f"{start}{number}"): text for start in ("1y_", "_", "a:b_") for number, text in enumerate(texts)
+    }
     folder = write_files(tmp_path, files)
     lines = read_lines(folder, discover_files(spark, folder), range_bytes)
     assert len(lines.inputFiles()) > 1

@@ -40,7 +40,9 @@ def test_a_salted_lookup_equals_a_join(strict_spark, skewed, how):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_screened_lookup_equals_a_join(strict_spark, skewed, how):
     rows = frame(strict_spark, SCHEMA, skewed)
-    table = strict_spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (-200, None), (None, "n")], "place int, tag string")
+    table = strict_spark.createDataFrame(
+        [(1, "x"), (1, "y"), (2, "z"), (-200, None), (None, "n")], "place int, tag string"
+    )
     assert_same_rows(rows_of(sparse_lookup(rows, table, ["place"], how)), rows_of(rows.join(table, "place", how)))
 
 
@@ -115,7 +117,9 @@ def test_components_of_long_chains_hubs_and_tangles(spark, links_per_task):
 @pytest.mark.parametrize("rows_per_task", [30, 10_000])
 def test_new_ids_follow_key_order_at_any_size(spark, rows_per_task):
     keys = [("1y", str(number)) for number in range(200)]
-    numbered = number_new_keys(frame(spark, "duration string, scenario string", keys).repartition(5), 200, 41, rows_per_task)
+    numbered = number_new_keys(
+        frame(spark, "duration string, scenario string", keys).repartition(5), 200, 41, rows_per_task
+    )
     assert rows_of(numbered) == [(*key, number) for number, key in enumerate(sorted(keys), start=42)]
 
 

@@ -119,14 +119,18 @@ def test_compacted_files_hold_disjoint_ranges_of_scenarios(static_spark, tmp_pat
     warehouse = Warehouse(static_spark, str(tmp_path))
     load_timeseries(warehouse, staged(static_spark, *[(str(number % 100), "1") for number in range(500)]))
     warehouse.compact()
-    per_file = warehouse.facts(TIMESERIES).groupBy("_metadata.file_name").agg(F.min("scenario_id"), F.max("scenario_id"))
+    per_file = warehouse.facts(TIMESERIES).groupBy("_metadata.file_name").agg(
+        F.min("scenario_id"), F.max("scenario_id")
+    )
     ranges = sorted(row[1:] for row in per_file.collect())
     assert len(ranges) > 8 and all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
 
 
 def test_a_backlog_leaves_the_values_that_single_loads_leave(spark, strict_spark, tmp_path):
     chance = random.Random(6)
-    in_order = [(8, None, at(0)), (3, "replace", at(1)), (2, "upload", at(2)), (9, "other", at(2)), (1, "upload", at(3))]
+    in_order = [
+        (8, None, at(0)), (3, "replace", at(1)), (2, "upload", at(2)), (9, "other", at(2)), (1, "upload", at(3))
+    ]
     series, plans = [], []
     for value in range(240):
         batch_id, run, zone = chance.choice(in_order)[0], chance.choice("abc"), chance.choice("NSEW")
@@ -136,7 +140,10 @@ def test_a_backlog_leaves_the_values_that_single_loads_leave(spark, strict_spark
     def latest(store):
         readings = points(store.facts(TIMESERIES)).join(store.scenarios(), "scenario_id")
         figures = entries(store.facts(PLAN)).join(store.scenarios(), "scenario_id")
-        return rows_of(readings, "scenario", "zone_name", "ts", "val"), rows_of(figures, "scenario", "indicator_name", "val")
+        return (
+            rows_of(readings, "scenario", "zone_name", "ts", "val"),
+            rows_of(figures, "scenario", "indicator_name", "val"),
+        )
 
     single = Warehouse(spark, str(tmp_path / "single"))
     for batch_id, mode, _ in in_order:
@@ -154,7 +161,8 @@ def test_a_backlog_leaves_the_values_that_single_loads_leave(spark, strict_spark
 def test_a_read_after_a_replace_joins_the_facts_once(spark, warehouse):
     for value in "12":
         load_timeseries(warehouse, staged(spark, ("a", value)), mode="replace")
-    assert table_with_run_key(warehouse, TIMESERIES)._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    plan = table_with_run_key(warehouse, TIMESERIES)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("Join ") == 1
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
@@ -210,7 +218,9 @@ def test_no_insert_exceeds_the_batch_size(spark, database, monkeypatch):
 
 def test_a_failed_load_that_is_retried_doubles_no_refused_row(spark, database, monkeypatch):
     rows, execute = staged(spark, ("a", "1")).union(staged(spark, ("a", "2"), ts=None)), Transaction.execute
-    monkeypatch.setattr(Transaction, "execute", lambda sql, text: execute(sql, text.replace('INTO "timeseries"', "INTO lost")))
+    monkeypatch.setattr(
+        Transaction, "execute", lambda sql, text: execute(sql, text.replace('INTO "timeseries"', "INTO lost"))
+    )
     with pytest.raises(Exception, match="LOST"):
         load_timeseries(database, rows)
     monkeypatch.undo()

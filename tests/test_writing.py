@@ -96,7 +96,9 @@ def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
 
 def test_a_plan_export_may_have_any_width_and_headings_that_differ_in_case(spark, tmp_path):
     names = [["Note", "note", 'a,"b"'], *([f"c{file}.{place}" for place in range(1_024)] for file in range(20))]
-    files = {plan_file(f"1y_{n}"): ";".join(["Model", *own]) + "\n" + ";".join(["Wind", *own]) for n, own in enumerate(names)}
+    files = {
+        plan_file(f"1y_{n}"): ";".join(["Model", *own]) + "\n" + ";".join(["Wind", *own]) for n, own in enumerate(names)
+    }
     path = csv_export.export_plan(scan_of(spark, tmp_path / "data", files), str(tmp_path / "plan"))
     assert {len(row) for row in exported(path)} == {20_487}
     expected = [(str(n), name, name) for n, own in enumerate(names) for name in own]
