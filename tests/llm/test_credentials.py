@@ -32,8 +32,8 @@ def weak(text, reach=300):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("user=ana\npwd=t3st!\nhost: db.invalid", [("identifier", "ana"), ("secret", "t3st!"), ("endpoint", "db.invalid")]),
-        ("pg://ana:t3st@db.invalid:5432/runs", [("identifier", "ana"), ("secret", "t3st"), ("endpoint", "db.invalid:5432")]),
+        ("user=ana\npwd=t3st!\nhost: db1", [("identifier", "ana"), ("secret", "t3st!"), ("endpoint", "db1")]),
+        ("pg://ana:t3st@db1:5432/runs", [("identifier", "ana"), ("secret", "t3st"), ("endpoint", "db1:5432")]),
         (f"{KEY_ID} goes with {RANDOM_WORD}", [("secret", RANDOM_WORD)]),
         ("token=made-up-for-test at https://api.invalid/v1", [("endpoint", "api.invalid")]),
         ("pwd=t3st!", []),

@@ -28,7 +28,8 @@ def weights_for(spark, target):
 @pytest.fixture(scope="module")
 def skewed():
     chance = random.Random(1)
-    return [(at, "word " * chance.randint(0, 30), chance.choice(["hot"] * 12 + ["a", "a", "a", None])) for at in range(3_000)]
+    sources = ["hot"] * 12 + ["a", "a", "a", None]
+    return [(at, "word " * chance.randint(0, 30), chance.choice(sources)) for at in range(3_000)]
 
 
 def test_the_exponent_just_meets_the_entropy(spark):

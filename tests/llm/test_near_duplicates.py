@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from gridloom.llm import queries
 from gridloom.llm.lsh_forest import Forest, prefix_candidates
 from gridloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from gridloom.llm.shingles import minhash, permutations, shingle_set
+from gridloom.llm.sql import NEAR_DUPLICATE_GROUPS
 from gridloom.llm.tiles import closing_tiles, flood
 from tests.llm.corpus import documents, odd_rows, prose, stored_texts
 from tests.support.compare import assert_same_rows, rows_of
@@ -58,8 +60,11 @@ def hard_texts():
     return dict(enumerate(texts))
 
 
-def test_stored_documents_equal_brute_force(spark, corpus_dir):
-    assert_same_rows(rows_of(queries.near_duplicates(spark, corpus_dir)), brute_force(stored_texts(corpus_dir)))
+def test_stored_documents_equal_brute_force_and_sql(spark, corpus_dir):
+    found = rows_of(queries.near_duplicates(spark, corpus_dir))
+    assert_same_rows(found, brute_force(stored_texts(corpus_dir)))
+    stated = duckdb.read_parquet(f"{corpus_dir}/documents.parquet").query("documents", NEAR_DUPLICATE_GROUPS)
+    assert_same_rows(found, stated.fetchall())
 
 
 def test_no_link_is_lost_when_regions_and_groups_span_many_tiles(strict_spark, hard_texts):

@@ -62,7 +62,8 @@ def test_a_disguised_identifier_maps_back_to_exactly_its_characters(written, kin
 
 
 @pytest.mark.parametrize(
-    "text", ["look at example.com now", "we met at noon. Dot was late", "un 411111111111115", "one, two, three", "привет, мир"]
+    "text",
+    ["look at example.com now", "we met at noon. Dot was late", "un 411111111111115", "one, two, three", "привет, мир"],
 )
 def test_ordinary_text_has_no_spans(text):
     assert identifiers(text) == []
