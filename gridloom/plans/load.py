@@ -104,7 +104,7 @@ def load_effects(
         facts = offer.facts(sources.where(of_kind).select(*SOURCE, "scenario_id"))
         if replacing is None:
             return Change(offer.table, facts)
-        displaced = replacing.where(of_kind & ~F.col("is_new")).select("scenario_id").distinct()
+        displaced = replacing.where(of_kind & ~F.col("is_new")).select("scenario_id")
         return Change(offer.table, facts, displaced)
 
     parts = in_parallel(

@@ -1,4 +1,4 @@
-WITH offered AS (SELECT * EXCLUDE (file_id) FROM folder_facts),
+WITH offered AS (SELECT * EXCLUDE (file_id, column_no, line_no) FROM folder_facts),
 held AS (
     SELECT kind, duration, scenario, ts, component, zone_name, measure_name, val, unit, alias_name
     FROM stored_facts

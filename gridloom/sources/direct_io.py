@@ -21,6 +21,7 @@ from gridloom.scaling.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _NAMES_PER_BATCH = 10_000
+_BATCH_BYTES = 4 * 1024 * 1024
 _READ_AHEAD_BYTES = 64 * 1024
 _LF, _CR = b"\n\r"
 
@@ -62,18 +63,24 @@ def count_lines(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def read_ranges(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield the lines that begin within each byte range, numbered from its ``first_no``."""
+    """Yield the lines that begin within each byte range, numbered from its ``first_no``.
+
+    Ranges are dealt by file id and start, so two files with one id meet here, and are refused.
+    """
     filesystem, folder = open_folder(uri)
+    names: dict[int, str] = {}
+    waiting, size = [], 0
     for piece in _rows(batches):
+        if (other := names.setdefault(piece["file_id"], piece["file_name"])) != piece["file_name"]:
+            raise ValueError(f"{other} and {piece['file_name']} have the same hash; rename one of them")
         lines = _lines_of(filesystem, folder, piece)
-        yield pa.record_batch(
-            {
-                "file_id": pa.repeat(piece["file_id"], len(lines)),
-                "line_no": piece["first_no"] + np.arange(len(lines)),
-                "line_text": lines,
-                "kind": pa.repeat(piece["kind"], len(lines)),
-            }
-        )
+        waiting.append((piece, lines))
+        size += lines.nbytes
+        if size >= _BATCH_BYTES:
+            yield _numbered_lines(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _numbered_lines(waiting)
 
 
 def bytes_under(uri: str) -> int:
@@ -131,6 +138,20 @@ def _lines_of(filesystem: fs.FileSystem, folder: str, piece: dict) -> pa.BinaryA
     return lines_and_gaps.take(2 * np.flatnonzero((starts >= lead) & (starts < len(chunks[0]))))
 
 
+def _numbered_lines(ranges: list[tuple[dict, pa.BinaryArray]]) -> pa.RecordBatch:
+    pieces, lines = zip(*ranges)
+    counts = np.array([len(own) for own in lines])
+    file_ids, first_nos, kinds = ([piece[name] for piece in pieces] for name in ("file_id", "first_no", "kind"))
+    return pa.record_batch(
+        {
+            "file_id": np.repeat(file_ids, counts),
+            "line_no": np.repeat(first_nos - (counts.cumsum() - counts), counts) + np.arange(counts.sum()),
+            "line_text": pa.concat_arrays(lines),
+            "kind": pa.array(kinds).take(np.repeat(np.arange(len(kinds)), counts)),
+        }
+    )
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()

@@ -63,11 +63,7 @@ def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES
     spark = manifest.sparkSession
     uri, size = SharedFolder(spark, folder).uri(), F.col("file_size")
     wanted = result_files_only(manifest).where(size > 0)
-    clashes, volume, largest = wanted.agg(
-        F.count("*") - F.count_distinct("file_id"), F.sum(size + _OPEN_COST_BYTES), F.max(size)
-    ).fillna(0).collect()[0]
-    if clashes:
-        raise ValueError(f"two file names in {folder} have the same hash; rename one of them")
+    volume, largest = wanted.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).fillna(0).collect()[0]
     tasks = max(spark.sparkContext.defaultParallelism, volume // (_RANGES_PER_TASK * _RANGE_BYTES))
 
     start = F.explode(F.sequence(F.lit(0), size - 1, F.lit(range_bytes))).alias("start")
@@ -80,6 +76,7 @@ def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES
         ranges = counted.withColumn("first_no", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
 
     read = partial(direct_io.read_ranges, uri)
-    lines = ranges.repartition(tasks).mapInArrow(read, "file_id long, line_no long, line_text binary, kind string")
+    dealt = ranges.repartition(tasks, "file_id", "start")
+    lines = dealt.mapInArrow(read, "file_id long, line_no long, line_text binary, kind string")
     text = F.make_valid_utf8(F.col("line_text").cast("string"))
     return materialize(lines.withColumn("line_text", text), "lines", "kind")

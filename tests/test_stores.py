@@ -154,7 +154,8 @@ def test_a_backlog_leaves_the_values_that_single_loads_leave(spark, strict_spark
     for session, partitions in [(spark, 1), (strict_spark, 3)]:
         store = Warehouse(session, str(tmp_path / f"backlog{partitions}"))
         rows = {TIMESERIES: frame(session, "staged_series", series), PLAN: frame(session, "staged_plans", plans)}
-        load_backlog(store, frame(session, "load_batches", in_order), {key: own.coalesce(partitions) for key, own in rows.items()})
+        dealt = {table: own.coalesce(partitions) for table, own in rows.items()}
+        load_backlog(store, frame(session, "load_batches", in_order), dealt)
         assert latest(store) == latest(single)
 
 
