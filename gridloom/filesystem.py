@@ -25,9 +25,12 @@ class SharedFolder:
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
-        if not self._fs.exists(self._folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._folder))
+        return sorted(self.sizes())
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each entry of the folder, by name."""
+        statuses = self._fs.listStatus(self._folder) if self._fs.exists(self._folder) else []
+        return {status.getPath().getName(): status.getLen() for status in statuses}
 
     def create(self) -> str:
         """Make the folder if it is absent, and return its path."""

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.scenarios import with_scenario
 from gridloom.queries import inputs
 from gridloom.reports.runs import stored_figures
 from gridloom.reports.stored import table_with_run_key
@@ -49,8 +48,7 @@ def stream_replace_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, batches = inputs.empty_warehouse(spark), read_table(spark, data_dir, "load_batches")
     start = partial(rows.replace_plans, batches=batches, warehouse=warehouse)
     replay_tables(_plans(spark, data_dir), start)
-    plans = with_scenario(warehouse.facts(PLAN), warehouse.scenarios())
-    return plans.select(*RUN_KEY, F.col("source_id").alias("batch_id"), *PLAN.columns)
+    return warehouse.keyed_facts(PLAN).select(*RUN_KEY, F.col("source_id").alias("batch_id"), *PLAN.columns)
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
