@@ -43,14 +43,23 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
-        known = len(self._words)
-        # Codes are given in order of first appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        self._words, self._ids = coded.dictionary[:_CACHED_WORDS], ids[:_CACHED_WORDS]
-        per_word = ids.take(coded.indices[known:])
+        coded = words.flatten().dictionary_encode()
+        per_word = self._look_up(coded.dictionary).take(coded.indices)
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those not yet known are encoded, and remembered while there is room."""
+        wanted_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        words = pa.concat_arrays([self._words, distinct.take(new)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(words[len(self._words) :])])
+        self._words, self._ids = words[:_CACHED_WORDS], ids[:_CACHED_WORDS]
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
         for at in range(0, len(words), _WORDS_PER_CALL):
