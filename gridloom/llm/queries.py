@@ -16,7 +16,7 @@ from gridloom.llm.spans import span_list
 from gridloom.llm.tables import read_corpus_table, vocabulary_path
 from gridloom.llm.token_files import read_token_files, write_token_files
 from gridloom.llm.vector_search import nearest_neighbours
-from gridloom.scaling.scratch import scratch_path
+from gridloom.scaling.scratch import materialize, scratch_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -56,7 +56,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_corpus_table(spark, data_dir, "pages").select(
         "page_id", pages.host(F.col("url")).alias("host"), pages.visible_text(F.col("html")).alias("text")
     )
-    return drop_boilerplate(texts)
+    return drop_boilerplate(materialize(texts, "page-texts"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
