@@ -11,7 +11,9 @@ wanted recall against a search of all rows.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from gridloom.llm.kmeans_tree import KMeansTree
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import lookup, task_count
 from gridloom.scaling.scratch import materialize
 
 # The cost is the negated score, so that hits sort best first, and then by id.
@@ -30,6 +32,9 @@ _HIT = pa.struct({"cost": pa.float64(), "vec_id": pa.int64(), "leaf": pa.int32()
 _HITS = pa.schema({"query_id": pa.int64(), "shard": pa.int64(), "hits": pa.list_(_HIT)})
 _ROUTE = pa.list_(pa.struct({"first_shard": pa.int64(), "n_shards": pa.int64(), "leaves": pa.list_(pa.int32())}))
 
+# Walking the tree is costly for the size of a query, so a task gets far less than a full split.
+_QUERY_BYTES_PER_TASK = 16 << 20
+
 _QUERIES_AT_ONCE = 512
 _LISTS_PER_MERGE = 256
 _WIDENING = 1.05
@@ -193,11 +198,11 @@ def _best_hits(index: VectorIndex, queries: DataFrame, k: int, budget: int) -> D
     def score(visits: pa.Table, rows: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return _HITS.empty_table()
-        rows = rows.sort_by("leaf")
-        shard = _Shard(rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), _matrix(rows["vector"], layout.dimensions))
+        shard = _Shard.of(rows, layout.dimensions, k)
         return pa.Table.from_batches([shard.best(some, k) for some in visits.to_batches(_QUERIES_AT_ONCE)], _HITS)
 
-    routed = queries.select("vec_id", "vector", F.inline(F.arrow_udf(routes, from_arrow_type(_ROUTE))("vector")))
+    route = F.arrow_udf(routes, from_arrow_type(_ROUTE))("vector")
+    routed = queries.repartition(task_count(queries, _QUERY_BYTES_PER_TASK)).select("vec_id", "vector", F.inline(route))
     shards = F.sequence("first_shard", F.col("first_shard") + F.col("n_shards") - 1)
     visits = materialize(routed.select(F.explode(shards).alias("shard"), "vec_id", "vector", "leaves"), "visits")
     demand = visits.groupBy("shard").count().withColumn("lanes", F.ceil(F.col("count") / index.rows_per_task))
@@ -226,6 +231,14 @@ class _Shard(NamedTuple):
     leaves: np.ndarray
     vectors: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table, dimensions: int, k: int) -> _Shard:
+        """Of equal vectors, only the ``k`` smallest ids beside a query's own can be among its best."""
+        rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
+        vectors, copies = _matrix(rows["vector"], dimensions), defaultdict(count)
+        eligible = np.array([next(copies[vector.tobytes()]) <= k for vector in vectors])
+        return cls(rows["vec_id"].to_numpy()[eligible], rows["leaf"].to_numpy()[eligible], vectors[eligible])
+
     def best(self, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """Per visit, the ``k`` best rows of its leaves."""
         queries = _matrix(visits["vector"], self.vectors.shape[1])
