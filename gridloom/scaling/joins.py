@@ -100,9 +100,19 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
-    """How many tasks should share work that is costly for its size: at least one per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, estimated_bytes(rows) // bytes_per_task)
+    """How many tasks should share work that is costly for its size: at least one per core.
+
+    The estimate of a join is the product of its sides, so the size of the tables read bounds it. Where
+    that is unknown too, the session's number of shuffle partitions is used.
+    """
+    spark = rows.sparkSession
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+    if read >= spark._jconf.defaultSizeInBytes():
+        tasks = spark._jconf.numShufflePartitions()
+    else:
+        tasks = min(estimated_bytes(rows), read) // bytes_per_task
+    return max(spark.sparkContext.defaultParallelism, tasks)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:

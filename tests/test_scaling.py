@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.scenarios import number_new_keys
 from gridloom.scaling.components import connected_components
-from gridloom.scaling.joins import lookup, sparse_lookup
+from gridloom.scaling.joins import lookup, sparse_lookup, task_count
 from gridloom.scaling.quantiles import order_statistics
 from gridloom.scaling.scratch import checkpoint_dir, materialize, scratch_path, scratch_scope
 from gridloom.scaling.windows import BLOCK, with_position, with_preceding, with_preceding_total
@@ -61,6 +61,12 @@ def test_every_one_of_thousands_of_hot_keys_is_split(static_spark):
     assert spread.where("rows = 8 AND tasks > 1").count() == 3_000
 
 
+def test_task_counts_stay_sane_for_joins_and_unknown_sizes(static_spark):
+    numbers = static_spark.range(1_000_000)
+    assert task_count(numbers, 100_000) == 80 and task_count(numbers.join(numbers, "id"), 100_000) == 160
+    assert task_count(static_spark.createDataFrame([(1,)], "id bigint"), 100_000) == 16
+
+
 @pytest.mark.parametrize("block_size", [1, 40, 10_000])
 def test_blocked_windows_equal_plain_ones(spark, skewed, block_size):
     rows, block = frame(spark, SCHEMA, skewed), F.floor(F.col("place") / block_size)
