@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridloom.functions.reuse import reusable
+
 # The spellings of a missing value that pandas recognises by default.
 GAP_MARKERS = (
     "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>",
@@ -64,7 +66,7 @@ def join_fields(texts: Column, sep: str) -> Column:
 def cell_text(field: Column) -> Column:
     """The unquoted, untrimmed text of a field, or null for a gap."""
     text = unquote(field)
-    return F.when(~text.isin(*GAP_MARKERS), text)
+    return F.when(~F.array_contains(_gap_markers(), text), text)
 
 
 def coerce_numeric(text: Column) -> Column:
@@ -94,3 +96,8 @@ def truth_value(text: Column) -> Column:
 def numeric_value(text: Column, type_class: Column) -> Column:
     """A cell as a double. Truth values count only in a column that holds nothing else."""
     return F.when(type_class == "boolean", truth_value(text)).otherwise(coerce_numeric(text))
+
+
+@reusable
+def _gap_markers() -> Column:
+    return F.lit(list(GAP_MARKERS))

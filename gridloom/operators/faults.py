@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridloom.functions.reuse import reusable
 from gridloom.operators.headers import MODEL, TIME
 from gridloom.schemas import PLAN, TIMESERIES
 
@@ -12,6 +13,7 @@ from gridloom.schemas import PLAN, TIMESERIES
 MODEL_PARTS = ("Component", "Zone")
 
 
+@reusable
 def file_verdict() -> Column:
     """Aggregate a file's profiled columns into its first ``(fault, bad_lines)``; null if sound.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import BYTE_ORDER_MARK, is_blank, split_fields, unquote
 from gridloom.functions.names import is_filler
+from gridloom.functions.reuse import reusable
 from gridloom.operators.stacking import stack
 from gridloom.scaling.joins import fits_broadcast, lookup, sparse_lookup
 from gridloom.scaling.scratch import materialize
@@ -70,7 +71,7 @@ def split_records(lines: DataFrame, files: DataFrame, sep: str) -> DataFrame:
     return (
         lookup(lines, files, ["file_id"], rows_per_task=_LINES_PER_TASK, key_counts=lengths)
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line_text")))
-        .withColumn("fields", split_fields(F.col("line_text"), sep))
+        .withColumn("fields", _line_fields(sep))
         .drop("line_text", "header_no")
     )
 
@@ -97,5 +98,10 @@ def name_columns(columns: DataFrame) -> DataFrame:
     return named.withColumn("is_series", is_series)
 
 
+@reusable
+def _line_fields(sep: str) -> Column:
+    return split_fields(F.col("line_text"), sep)
+
+
 def _without_mark(text: Column) -> Column:
     return F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")

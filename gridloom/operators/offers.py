@@ -89,7 +89,7 @@ class WideFileOffer(Offer):
         places = F.size(self._scan.surviving_series()) * F.col("line_count")
         files = _with_file_start(self._scan.sound(TIMESERIES), places).withColumn("source_id", F.col("file_id"))
         scan = self._scan_of(resolve_scenario_id(files, ids))
-        records = timed_records(scan, *RUN_KEY, "scenario_id", _FILE_START, "line_count", series_layout(scan))
+        records = timed_records(scan, *RUN_KEY, "scenario_id", _FILE_START, "line_count", series_layout(scan.options))
         load_no = F.col(_FILE_START) + F.col("series_no") * F.col("line_count") + F.col("line_no")
         rows = unpivot_series(records).withColumn(LOAD_NO, load_no)
         return _stored(RowOffer(rows, TIMESERIES).accepted(), TIMESERIES)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import coerce_numeric, is_integer_literal, truth_value
 from gridloom.functions.names import component_key
+from gridloom.functions.reuse import reusable
 from gridloom.functions.times import is_time_offset
 from gridloom.functions.values import finite, series_signature
 from gridloom.operators.options import ALIGNED, ReadOptions
@@ -39,7 +40,13 @@ def profile_columns(cells: DataFrame, match: str, signed: Column) -> DataFrame:
             "text_hash": F.when(signed & text.isNotNull(), F.xxhash64(*place, text)),
         }
     )
-    return hashed.groupBy("file_id", "column_no").agg(
+    return hashed.groupBy("file_id", "column_no").agg(*_profile())
+
+
+@reusable
+def _profile() -> tuple[Column, ...]:
+    text, number, value = F.col("text"), F.col("number"), F.col("value")
+    return (
         F.count("*").alias("present"),
         F.count(text).alias("filled"),
         F.count(number).alias("numbers"),
@@ -89,6 +96,7 @@ def component_groups(columns: DataFrame) -> DataFrame:
     return keyed.withColumn("group_size", size.cast("int"))
 
 
+@reusable
 def match_class() -> Column:
     """Series match only within a class: truth values count as integers, and integers are no floats."""
     return F.when(F.col("type_class") == "boolean", "integer").otherwise(F.col("type_class"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import cell_text
 from gridloom.functions.names import split_series_name
+from gridloom.functions.reuse import reusable
 from gridloom.operators.faults import file_verdict
 from gridloom.operators.headers import TIME, find_headers, name_columns, split_records
 from gridloom.operators.line_breaks import join_quoted_lines
@@ -33,10 +34,8 @@ log = logging.getLogger(__name__)
 _HEADER_BYTES_PER_TASK = 1024 * 1024
 
 # What a scan records of each column, from the header and from the cells.
-_HEADER_FACTS = ["column_no", "name", "is_series", "group_key", "group_size"]
-_CELL_FACTS = [
-    "type_class", "gap_count", "text_count", "min_val", "max_val", "signature", "status", "original",
-]
+_HEADER_FACTS = ("column_no", "name", "is_series", "group_key", "group_size")
+_CELL_FACTS = ("type_class", "gap_count", "text_count", "min_val", "max_val", "signature", "status", "original")
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ class Scan:
 
     def surviving_series(self) -> Column:
         """The elements of a file's ``columns`` that are series and survive pruning."""
-        return F.filter("columns", lambda c: c["is_series"] & survives(c["status"], self.options))
+        return surviving_series(self.options)
 
     def records(self, table: FactTable, *per_file: Column | str) -> DataFrame:
         """The split data lines of the sound files of one kind, with ``per_file`` values attached."""
@@ -94,19 +93,30 @@ class Scan:
         return self.files.withColumn("rows_out", rows_out).drop("header_no", "line_count", "columns", "filler")
 
 
+@reusable
+def surviving_series(options: ReadOptions) -> Column:
+    """The elements of a file's ``columns`` that are series and survive pruning under ``options``."""
+    return F.filter("columns", lambda column: column["is_series"] & survives(column["status"], options))
+
+
+@reusable
 def column_named(name: Column | str) -> Column:
     """The element of a file's ``columns`` with this name, or null."""
     return F.get(F.filter("columns", lambda column: column["name"] == name), 0)
 
 
+@reusable
 def cell_at(column_no: Column | str) -> Column:
     """A record's cell in the given column; null for a gap, a short line or an absent column."""
     return cell_text(F.get("fields", column_no))
 
 
 def scan_folder(folder: str, manifest: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:
-    """Scan those files of a real folder that ``manifest`` names."""
-    return scan_files(manifest, read_lines(folder, manifest), options)
+    """Scan those files of a real folder that ``manifest`` names.
+
+    The reader has dealt the lines out to all cores already, so no pass shuffles them for that.
+    """
+    return _examine(*_read_headers(manifest, read_lines(folder, manifest), options), options)
 
 
 def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> Scan:
@@ -115,10 +125,7 @@ def scan_files(manifest: DataFrame, lines: DataFrame, options: ReadOptions = DEF
     Cells are hashed, and series found to be duplicates, only if ``options`` has duplicates removed.
     """
     headers, lines = _read_headers(manifest, lines, options)
-    every_cell = F.posexplode(F.slice("fields", 1, F.col("width") + 1))
-    columns = classify_columns(_profiled_columns(headers, lines, every_cell, options))
-    columns = prune_report(columns, options.remove_duplicates)
-    return Scan(_per_file(headers, columns, _HEADER_FACTS + _CELL_FACTS, ["filled"]), lines, options)
+    return _examine(headers, _dealt_out(lines), options)
 
 
 def validate_files(
@@ -126,11 +133,12 @@ def validate_files(
 ) -> Scan:
     """A cheaper scan that parses only Time. It knows faults and names, but neither types nor pruning."""
     headers, lines = _read_headers(manifest, lines, options)
+    lines = _dealt_out(lines)
     telling_cells = [
         F.struct(F.col(place).alias("place"), F.get("fields", place)) for place in ("time_no", "width")
     ]
     columns = _profiled_columns(headers, lines, F.inline(F.array(*telling_cells)), options)
-    return Scan(_per_file(headers, columns, _HEADER_FACTS, []), lines, options)
+    return Scan(_per_file(headers, columns, _HEADER_FACTS, ()), lines, options)
 
 
 def report_rejects(scan: Scan, path: str) -> DataFrame:
@@ -144,11 +152,23 @@ def report_rejects(scan: Scan, path: str) -> DataFrame:
 def _read_headers(
     manifest: DataFrame, lines: DataFrame, options: ReadOptions
 ) -> tuple[DataFrame, DataFrame]:
-    """The table of headers, and the lines ready for the costly passes over their cells."""
+    """The table of headers, and the lines with one record each."""
     if options.multi_line:
         lines = join_quoted_lines(lines)
     headers = materialize(find_headers(result_files_only(manifest), lines, options.sep), "headers")
-    return headers, spread(lines, "file_id", F.shiftright("line_no", 9))
+    return headers, lines
+
+
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """The lines ready for the costly passes over their cells."""
+    return spread(lines, "file_id", F.shiftright("line_no", 9))
+
+
+def _examine(headers: DataFrame, lines: DataFrame, options: ReadOptions) -> Scan:
+    every_cell = F.posexplode(F.slice("fields", 1, F.col("width") + 1))
+    columns = classify_columns(_profiled_columns(headers, lines, every_cell, options))
+    columns = prune_report(columns, options.remove_duplicates)
+    return Scan(_per_file(headers, columns, _HEADER_FACTS + _CELL_FACTS, ("filled",)), lines, options)
 
 
 def _profiled_columns(
@@ -181,16 +201,21 @@ def _profiled_columns(
 
 
 def _per_file(
-    headers: DataFrame, columns: DataFrame, column_facts: list[str], filler_facts: list[str]
+    headers: DataFrame, columns: DataFrame, column_facts: tuple[str, ...], filler_facts: tuple[str, ...]
 ) -> DataFrame:
     """Fold the columns back into one row per file, with the file's verdict."""
     file_facts = [name for name in headers.columns if name != "header"]
+    files = columns.groupBy(*file_facts).agg(*_file_aggregates(column_facts, filler_facts))
+    return materialize(files.select(*file_facts, "verdict.*", "columns", "filler"), "files")
+
+
+@reusable
+def _file_aggregates(column_facts: tuple[str, ...], filler_facts: tuple[str, ...]) -> tuple[Column, ...]:
     column = F.struct(*column_facts, *split_series_name(F.col("name")))
     filler = F.struct("column_no", "heading", *filler_facts)
     is_filler = F.col("is_filler")
-    files = columns.groupBy(*file_facts).agg(
+    return (
         file_verdict().alias("verdict"),
         F.sort_array(F.collect_list(F.when(~is_filler, column))).alias("columns"),
         F.collect_list(F.when(is_filler & F.col("heading").isNotNull(), filler)).alias("filler"),
     )
-    return materialize(files.select(*file_facts, "verdict.*", "columns", "filler"), "files")

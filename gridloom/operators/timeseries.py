@@ -6,30 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.cells import coerce_numeric, numeric_value
+from gridloom.functions.reuse import reusable
 from gridloom.functions.times import seconds_to_timestamp
 from gridloom.functions.values import evaluated_once
 from gridloom.operators.headers import TIME
-from gridloom.operators.scan import Scan, cell_at, column_named
+from gridloom.operators.options import ReadOptions
+from gridloom.operators.scan import Scan, cell_at, column_named, surviving_series
 from gridloom.schemas import RUN_KEY, SERIES_LABELS, TIMESERIES
 
 
 def timed_records(scan: Scan, *per_file: Column | str) -> DataFrame:
     """The data lines of the sound time-series files, each with its ``ts`` (null for a gap)."""
     records = scan.records(TIMESERIES, column_named(TIME)["column_no"].alias("time_no"), *per_file)
-    ts = seconds_to_timestamp(F.col("seconds"), scan.options.start_date)
     return (
         records.withColumn("time_cell", cell_at("time_no"))
         .withColumn("seconds", coerce_numeric(F.col("time_cell")))
-        .select("*", evaluated_once(ts.alias("ts")))
+        .select("*", _timestamp(scan.options.start_date))
         .drop("time_no", "time_cell", "seconds")
     )
 
 
-def series_layout(scan: Scan) -> Column:
+@reusable
+def series_layout(options: ReadOptions) -> Column:
     """What reshaping needs to know of each surviving series of a file, as ``layout``."""
     needed = ["column_no", "name", "type_class", *SERIES_LABELS]
     layout = F.transform(
-        scan.surviving_series(), lambda series: F.struct(*[series[n].alias(n) for n in needed])
+        surviving_series(options), lambda series: F.struct(*[series[n].alias(n) for n in needed])
     )
     return layout.alias("layout")
 
@@ -53,7 +55,7 @@ def timeseries_to_long(scan: Scan, *per_file: str) -> DataFrame:
     parsed once per header, and the cells of pruned series are not touched again. Further columns of
     ``scan.files`` can be carried along ``per_file``.
     """
-    records = timed_records(scan, *RUN_KEY, *per_file, series_layout(scan))
+    records = timed_records(scan, *RUN_KEY, *per_file, series_layout(scan.options))
     return unpivot_series(records).select(
         "file_id", "ts", "series_name", *SERIES_LABELS, "raw_val", "val", *RUN_KEY, *per_file
     )
@@ -72,7 +74,12 @@ def long_outline(scan: Scan) -> DataFrame:
     )
     return (
         scan.sound(TIMESERIES)
-        .select("file_id", *RUN_KEY, series_layout(scan), F.inline(counts))
+        .select("file_id", *RUN_KEY, series_layout(scan.options), F.inline(counts))
         .where(F.col("row_count") > 0)
         .select("file_id", *RUN_KEY, "ts", "row_count", F.inline("layout"))
     )
+
+
+@reusable
+def _timestamp(start_date: str) -> Column:
+    return evaluated_once(seconds_to_timestamp(F.col("seconds"), start_date).alias("ts"))

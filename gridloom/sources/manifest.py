@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import file_kind, parse_run_key
+from gridloom.functions.reuse import reusable
 from gridloom.schemas import IGNORED
 
 # The folder of an archive in which runs leave their result files.
@@ -16,7 +17,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     """Keep the visible ``*.csv`` names and add ``kind``, ``duration`` and ``scenario``."""
     name = F.col("file_name")
     listed = files.where(name.endswith(".csv") & ~name.startswith(".") & ~name.contains("/"))
-    return listed.select("*", file_kind(name).alias("kind"), *parse_run_key(name))
+    return listed.select("*", *_kind_and_run_key())
 
 
 def archived_manifest(result_files: DataFrame, folder: str = RESULTS_FOLDER) -> DataFrame:
@@ -30,3 +31,9 @@ def archived_manifest(result_files: DataFrame, folder: str = RESULTS_FOLDER) ->
 def result_files_only(manifest: DataFrame) -> DataFrame:
     """The time-series and plan files of a manifest."""
     return manifest.where(F.col("kind") != IGNORED)
+
+
+@reusable
+def _kind_and_run_key() -> tuple[Column, ...]:
+    name = F.col("file_name")
+    return file_kind(name).alias("kind"), *parse_run_key(name)

@@ -40,6 +40,10 @@ def test_reshaping_shuffles_nothing_and_runs_no_python(scan, plan_of):
     assert plan.count("result_lines.parquet") == 1
 
 
+def test_the_lines_of_a_real_folder_are_not_shuffled_again(spark, data_dir, plan_of):
+    assert "hashpartitioning" not in plan_of(timeseries_to_long(inputs.scan_real_files(spark, data_dir, TIMESERIES)))
+
+
 def test_long_rows_reach_the_store_through_one_split_and_one_join(scan, plan_of):
     offer = offer_files(scan, TIMESERIES)
     plan = plan_of(offer.facts(offer.sources().withColumnRenamed("row_count", "scenario_id")))
