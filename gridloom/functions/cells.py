@@ -66,7 +66,7 @@ def join_fields(texts: Column, sep: str) -> Column:
 def cell_text(field: Column) -> Column:
     """The unquoted, untrimmed text of a field, or null for a gap."""
     text = unquote(field)
-    return F.when(~F.array_contains(_gap_markers(), text), text)
+    return F.when(~text.isin(*_gap_markers()), text)
 
 
 def coerce_numeric(text: Column) -> Column:
@@ -99,5 +99,5 @@ def numeric_value(text: Column, type_class: Column) -> Column:
 
 
 @reusable
-def _gap_markers() -> Column:
-    return F.lit(list(GAP_MARKERS))
+def _gap_markers() -> tuple[Column, ...]:
+    return tuple(map(F.lit, GAP_MARKERS))

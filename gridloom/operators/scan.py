@@ -25,7 +25,7 @@ from gridloom.operators.pruning import (
 from gridloom.scaling.joins import spread, task_count
 from gridloom.scaling.scratch import materialize, write_table
 from gridloom.schemas import PLAN, RUN_KEY, TIMESERIES, FactTable
-from gridloom.sources.folder import read_lines
+from gridloom.sources.folder import line_stretch, read_lines
 from gridloom.sources.manifest import result_files_only
 
 log = logging.getLogger(__name__)
@@ -161,7 +161,7 @@ def _read_headers(
 
 def _dealt_out(lines: DataFrame) -> DataFrame:
     """The lines ready for the costly passes over their cells."""
-    return spread(lines, "file_id", F.shiftright("line_no", 9))
+    return spread(lines, "file_id", line_stretch())
 
 
 def _examine(headers: DataFrame, lines: DataFrame, options: ReadOptions) -> Scan:

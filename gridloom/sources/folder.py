@@ -33,6 +33,11 @@ def file_id(file_name: Column) -> Column:
     return F.xxhash64(file_name)
 
 
+def line_stretch() -> Column:
+    """Cuts a file into stretches of 512 lines, by which a small input is dealt out evenly."""
+    return F.shiftright("line_no", 9)
+
+
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of the CSV files directly in ``folder``, empty ones included; none is opened.
 
@@ -64,7 +69,8 @@ def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES
     uri, size = SharedFolder(spark, folder).uri(), F.col("file_size")
     wanted = result_files_only(manifest).where(size > 0)
     volume, largest = wanted.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).fillna(0).collect()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, volume // (_RANGES_PER_TASK * _RANGE_BYTES))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, volume // (_RANGES_PER_TASK * _RANGE_BYTES))
 
     start = F.explode(F.sequence(F.lit(0), size - 1, F.lit(range_bytes))).alias("start")
     ranges = wanted.select("file_id", "file_name", "file_size", "kind", start, F.lit(0).alias("first_no"))
@@ -78,5 +84,8 @@ def read_lines(folder: str, manifest: DataFrame, range_bytes: int = _RANGE_BYTES
     read = partial(direct_io.read_ranges, uri)
     dealt = ranges.repartition(tasks, "file_id", "start")
     lines = dealt.mapInArrow(read, "file_id long, line_no long, line_text binary, kind string")
+    if tasks == cores:
+        # With so few ranges, the task of the largest file would hold up every later pass.
+        lines = lines.repartition(cores, "file_id", line_stretch())
     text = F.make_valid_utf8(F.col("line_text").cast("string"))
     return materialize(lines.withColumn("line_text", text), "lines", "kind")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.analytics import over_time
 from gridloom.operators.offers import offer_files
@@ -10,6 +11,7 @@ from gridloom.operators.scan import Scan
 from gridloom.operators.timeseries import timeseries_to_long
 from gridloom.queries import inputs, warehouse
 from gridloom.schemas import TIMESERIES
+from gridloom.sources.folder import discover_files, read_lines
 from gridloom.sources.tables import read_table
 
 
@@ -44,6 +46,14 @@ def test_the_lines_of_a_real_folder_are_not_shuffled_again(spark, data_dir, plan
     assert "hashpartitioning" not in plan_of(timeseries_to_long(inputs.scan_real_files(spark, data_dir, TIMESERIES)))
 
 
+def test_the_largest_file_of_a_small_folder_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "1y_base_results_rollinghorizon.csv").write_text("\n".join(["Time", *map(str, range(30_000))]))
+    lines = read_lines(str(tmp_path), discover_files(spark, str(tmp_path)))
+    tasks = lines.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    per_task = [count for _, count in tasks.collect()]
+    assert sum(per_task) == 30_001 and max(per_task) < 15_000
+
+
 def test_long_rows_reach_the_store_through_one_split_and_one_join(scan, plan_of):
     offer = offer_files(scan, TIMESERIES)
     plan = plan_of(offer.facts(offer.sources().withColumnRenamed("row_count", "scenario_id")))
