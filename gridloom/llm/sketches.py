@@ -5,7 +5,8 @@ common paragraphs cancel, however many they are. Peeling off the cells that hold
 recovers those that differ. If it gets stuck, the sketches were too small, and are rebuilt twice as large.
 
 A paragraph is a line that is not blank, without its outer ASCII white space. Order does not count, but
-repeats do: each has a digest of its own.
+repeats do: each has a digest of its own. Two fields of a digest hash only the paragraph's first and its
+last bytes, so the peeled digests also tell a paragraph that was revised from one that was replaced.
 """
 
 from __future__ import annotations
@@ -25,11 +26,17 @@ from gridloom.llm.texts import map_bytes, packed, slices, unpacked, utf8
 
 _HASHES = 3
 
-# A cell is a sum, modulo 2 ** 128, of entries with a 1 in bits 0-15, a digest in 16-79 and its checksum above.
-_CELL_BYTES = 16
+# A digest hashes the paragraph's opening in bits 0-23, its ending in 24-47, and all of it in 48-95.
+_EDGE_BYTES, _EDGE_BITS = 16, 24
+_OPENING = (1 << _EDGE_BITS) - 1
+_ENDING = _OPENING << _EDGE_BITS
+
+# A cell is a sum, modulo 2 ** 160, of entries with a 1 in bits 0-15, a digest in 16-111 and its checksum above.
+_CELL_BYTES = 20
 _CELL_MASK = (1 << 8 * _CELL_BYTES) - 1
-_COUNT_BITS, _DIGEST_BITS = 16, 64
+_COUNT_BITS, _DIGEST_BITS = 16, 96
 _COUNT_MASK, _DIGEST_MASK = (1 << _COUNT_BITS) - 1, (1 << _DIGEST_BITS) - 1
+_WHOLE = _DIGEST_MASK ^ _OPENING ^ _ENDING
 _SIGN_OF_COUNT = {1: 1, _COUNT_MASK: -1}
 
 _COMPARISON = pa.struct(
@@ -38,6 +45,7 @@ _COMPARISON = pa.struct(
         "new_fingerprint": pa.string(),
         "removed": pa.list_(pa.string()),
         "added": pa.list_(pa.string()),
+        "n_revised": pa.int64(),
         "likeness": pa.float64(),
         "cells_needed": pa.int64(),
     }
@@ -50,6 +58,10 @@ class Difference(NamedTuple):
     removed: list[int]
     added: list[int]
 
+    def count_revised(self) -> int:
+        """How many paragraphs on each side open or end like one on the other; the smaller of the two counts."""
+        return min(_count_alike(self.removed, self.added), _count_alike(self.added, self.removed))
+
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", cells: int = 24) -> DataFrame:
     """Add ``fingerprint``: the sketch of each whole text in base64, the same size for any length of text.
@@ -71,7 +83,9 @@ def compare_versions(pairs: DataFrame, old: str, cells: int = 24, **new: str) ->
 
     Each keyword names a struct to add. It has ``old_fingerprint`` and ``new_fingerprint``, as from
     ``fingerprint_documents``; the hex digests of the ``removed`` and ``added`` paragraphs, sorted;
-    ``likeness``, the share of common paragraphs among all; and the ``cells_needed`` to peel.
+    ``n_revised``, the pairs of those that share their first or last 16 bytes; ``likeness``, the share of
+    common paragraphs among all, where such a pair is one paragraph and half common; and the
+    ``cells_needed`` to peel.
 
     A null text is the empty one. Two texts without paragraphs have likeness 1. Rows are compared on
     their own and without a shuffle. Columns with the names of the results are replaced, and all others
@@ -95,10 +109,12 @@ def compare_versions(pairs: DataFrame, old: str, cells: int = 24, **new: str) ->
 
 
 def paragraph_digests(text: bytes) -> list[int]:
-    """The 64-bit digest of each paragraph, in order."""
+    """The 96-bit digest of each paragraph, in order."""
     digests, seen = [], Counter()
     for paragraph in filter(None, map(bytes.strip, text.split(b"\n"))):
-        digests.append(xxhash.xxh3_64_intdigest(paragraph, seed=seen[paragraph]))
+        whole = xxhash.xxh3_128_intdigest(paragraph, seed=seen[paragraph])
+        opening, ending = map(xxhash.xxh3_64_intdigest, (paragraph[:_EDGE_BYTES], paragraph[-_EDGE_BYTES:]))
+        digests.append(whole & _WHOLE | ending & _ENDING | opening & _OPENING)
         seen[paragraph] += 1
     return digests
 
@@ -146,7 +162,7 @@ def from_fingerprint(fingerprint: str) -> list[int]:
 
 def _entry(digest: int, cells: int) -> tuple[int, tuple[int, int, int]]:
     """What a digest adds, and its three cells: one in each third of the table, drawn anew for each size."""
-    bits = xxhash.xxh3_128_intdigest(digest.to_bytes(8, "little"), seed=cells)
+    bits = xxhash.xxh3_128_intdigest(digest.to_bytes(_DIGEST_BITS // 8, "little"), seed=cells)
     third = cells // _HASHES
     entry = (bits << _DIGEST_BITS | digest) << _COUNT_BITS & _CELL_MASK | 1
     return entry, ((bits >> 48) % third, third + (bits >> 74) % third, 2 * third + (bits >> 100) % third)
@@ -158,10 +174,16 @@ def _compare(old: list[int], new: list[int], cells: int) -> tuple:
     while difference is None:
         cells *= 2
         difference = peel(sketch(old, cells), sketch(new, cells))
-    union = len(old) + len(difference.added)
-    likeness = (len(old) - len(difference.removed)) / union if union else 1.0
-    removed, added = ([f"{digest:016x}" for digest in sorted(digests)] for digests in difference)
-    return to_fingerprint(first_old), to_fingerprint(first_new), removed, added, likeness, cells
+    revised = difference.count_revised()
+    union = len(old) + len(difference.added) - revised
+    likeness = (len(old) - len(difference.removed) + revised / 2) / union if union else 1.0
+    removed, added = ([f"{digest:024x}" for digest in sorted(digests)] for digests in difference)
+    return to_fingerprint(first_old), to_fingerprint(first_new), removed, added, revised, likeness, cells
+
+
+def _count_alike(digests: list[int], others: list[int]) -> int:
+    openings, endings = {other & _OPENING for other in others}, {other & _ENDING for other in others}
+    return sum(digest & _OPENING in openings or digest & _ENDING in endings for digest in digests)
 
 
 def _check_size(cells: int) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 
@@ -69,3 +70,14 @@ def span_report(doc_id: int, kinds: list[str], spans: list[tuple[str, int, int]]
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     counts = [sum(span[0] == kind for span in spans) for kind in kinds]
     return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+
+
+def paragraph_likeness(left, right):
+    """The likeness of two texts, worked out on their paragraphs instead of on sketches."""
+    old, new = (Counter(filter(None, map(bytes.strip, (text or "").encode().split(b"\n")))) for text in (left, right))
+
+    def alike(own, others):
+        return sum(any(a[:16] == b[:16] or a[-16:] == b[-16:] for b in others) for a in own.elements())
+
+    revised = min(alike(old - new, new - old), alike(new - old, old - new))
+    return ((old & new).total() + revised / 2) / ((old | new).total() - revised) if old or new else 1.0

@@ -14,11 +14,11 @@ from gridloom.llm.sketches import (
     peel,
     sketch,
 )
-from tests.llm.corpus import assert_passes_through, documents
+from tests.llm.corpus import assert_passes_through, documents, paragraph_likeness
 from tests.support.compare import rows_of
 from tests.support.samples import frame
 
-DIGESTS = st.sets(st.integers(0, 2**64 - 1), max_size=30)
+DIGESTS = st.sets(st.integers(0, 2**96 - 1), max_size=30)
 
 
 def paragraphs(numbers):
@@ -55,13 +55,21 @@ def test_comparisons_retry_until_they_equal_brute_force(spark):
     compared = compare_versions(frame(spark, "old string, new string", pairs), "old", change="new").collect()
     for row in compared:
         old, new = (Counter(filter(None, map(str.strip, (text or "").split("\n")))) for text in row[:2])
-        assert row.change.likeness == ((old & new).total() / (old | new).total() if old or new else 1)
-        before, after = ({f"{digest:016x}" for digest in paragraph_digests((text or "").encode())} for text in row[:2])
+        assert row.change.likeness == paragraph_likeness(row.old, row.new)
+        before, after = ({f"{digest:024x}" for digest in paragraph_digests((text or "").encode())} for text in row[:2])
         assert (row.change.removed, row.change.added) == (sorted(before - after), sorted(after - before))
         assert (row.change.old_fingerprint == row.change.new_fingerprint) == (old == new)
     assert max(row.change.cells_needed for row in compared) >= 900
 
 
+def test_a_revised_paragraph_is_told_from_a_replaced_one(spark):
+    old = "The pumps ran all night, and the tank was full by morning."
+    versions = [old, old.replace("morning", "noon"), old.replace("The pumps", "Both"), f"{old}!\nMore.", "Other news."]
+    pairs = frame(spark, "no bigint, old string, new string", [(no, old, new) for no, new in enumerate(versions)])
+    compared = compare_versions(pairs, "old", change="new").select("no", "change.n_revised", "change.likeness")
+    assert rows_of(compared) == [(0, 0, 1.0), (1, 1, 0.5), (2, 1, 0.5), (3, 1, 0.25), (4, 0, 0.0)]
+
+
 def test_odd_rows_equal_themselves(odd_docs, no_docs):
     compared = compare_versions(fingerprint_documents(odd_docs), "text", compared="text")
     assert_passes_through(compared, odd_docs, "fingerprint", "compared")
