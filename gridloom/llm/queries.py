@@ -12,6 +12,7 @@ from gridloom.llm.boilerplate import drop_boilerplate
 from gridloom.llm.convnet import ByteConvNet
 from gridloom.llm.mixing import MixTarget, mix_sources
 from gridloom.llm.near_duplicates import near_duplicate_groups
+from gridloom.llm.sketches import fingerprint_documents
 from gridloom.llm.spans import span_list
 from gridloom.llm.tables import read_corpus_table, vocabulary_path
 from gridloom.llm.token_files import read_token_files, write_token_files
@@ -64,6 +65,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the sketch of its paragraphs, to store and subtract from that of a later version."""
+    return fingerprint_documents(_texts(spark, data_dir)).drop("text")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 20, the 20 others found with the largest inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
