@@ -43,6 +43,10 @@ class SharedFolder:
         if self._fs.exists(target) or not self._fs.rename(self._folder, target):
             raise OSError(f"cannot move {self.path} to {path}")
 
+    def can_concatenate(self) -> bool:
+        """Whether the store joins files by itself, as HDFS and GCS do without moving their bytes."""
+        return self._plain_fs().hasPathCapability(self._folder, "fs.capability.paths.concat")
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder holds ``name``; without one, whether the folder itself exists."""
         return self._fs.exists(self._child(name))
@@ -72,14 +76,34 @@ class SharedFolder:
     def _child(self, name: str) -> Any:
         return self._path_class(f"{self.path}/{name}")
 
+    def _plain_fs(self) -> Any:
+        """The file system without the checksum files that Hadoop keeps on a mounted one."""
+        return self._fs.getRawFileSystem() if "getRawFileSystem" in dir(self._fs) else self._fs
+
 
 class OwnFolder(SharedFolder):
     """A newly made, uniquely named folder. It is the only thing the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str = "gridloom") -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._new_array = spark.sparkContext._gateway.new_array
         self.create()
 
+    def concatenate(self, name: str, path: str) -> None:
+        """Have the store join the files of the subfolder ``name``, in order of their names, into a new file."""
+        statuses = self._fs.listStatus(self._child(name))
+        parts = sorted(status.getPath().getName() for status in statuses if status.getLen())
+        sources = self._new_array(self._path_class, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._child(f"{name}/{part}")
+        # HDFS appends to a file that must exist already, in the folder of its sources.
+        store, whole, target = self._plain_fs(), self._child(f"{name}/whole"), self._path_class(path)
+        store.create(whole, False).close()
+        store.concat(whole, sources)
+        store.mkdirs(target.getParent())
+        if store.exists(target) or not store.rename(whole, target):
+            raise FileExistsError(path)
+
     def remove(self) -> None:
         self._fs.delete(self._folder, True)
 

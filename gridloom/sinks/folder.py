@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import posixpath
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.filesystem import SharedFolder
+from gridloom.filesystem import OwnFolder, SharedFolder
 from gridloom.functions.times import floor_div
 from gridloom.scaling.joins import lookup
+from gridloom.scaling.scratch import materialize
 from gridloom.scaling.windows import with_preceding_total
 from gridloom.session import is_local
 from gridloom.sources import direct_io
 
 _LINES_PER_CHUNK = 1_024
 _CHUNKS_PER_BLOCK = 16
+_PART_BYTES = 256 * 1024 * 1024
 
+_WRITTEN = "bytes_written long"
 
-def write_folder(lines: DataFrame, folder: str, add: bool = False, sequential: bool = False) -> int:
+
+def write_folder(
+    lines: DataFrame, folder: str, add: bool = False, sequential: bool = False, part_bytes: int | None = _PART_BYTES
+) -> int:
     """Write ``(file_path, line_no, line_text)`` rows as new files; return the bytes written.
 
     The folder must be empty, unless the caller means to ``add`` files that it does not hold yet.
@@ -27,7 +34,8 @@ def write_folder(lines: DataFrame, folder: str, add: bool = False, sequential: b
     Lines are joined into chunks in parallel. Sparsely numbered lines should bring their own
     ``chunk_no``, which must never fall as ``line_no`` rises. On a mounted file system every chunk is
     written at its own offset, so a huge file is shared among tasks. Other stores accept only
-    ``sequential`` writes, and there each file's finished chunks are streamed out by one task.
+    ``sequential`` writes. There tasks write a large file in parts of ``part_bytes``, which the store then
+    joins. Where it cannot, as on S3, or without ``part_bytes``, one task streams out each file's chunks.
     """
     target = SharedFolder(lines.sparkSession, folder)
     if not add and target.names():
@@ -40,21 +48,16 @@ def write_folder(lines: DataFrame, folder: str, add: bool = False, sequential: b
     chunks = lines.groupBy("file_path", "chunk_no").agg(
         F.array_join(in_order, "").cast("binary").alias("content")
     )
-    if direct_io.is_mounted(target.uri()) and not sequential:
-        block = floor_div(F.col("chunk_no"), _CHUNKS_PER_BLOCK)
-        placed = with_preceding_total(
-            chunks, ["file_path"], ["chunk_no"], block, offset=F.length("content")
-        )
-        write = direct_io.write_at_offsets
-    else:
-        placed = chunks.repartition("file_path").sortWithinPartitions("file_path", "chunk_no")
-        write = direct_io.write_in_sequence
     uri = target.uri()
     # On a cluster, a local path may turn out to be each executor's own disk.
     doubtful = direct_io.is_mounted(uri) and not is_local(lines.sparkSession)
     size_before = direct_io.bytes_under(uri) if doubtful else 0
-    per_task = placed.mapInArrow(partial(write, uri), "bytes_written long")
-    written = per_task.agg(F.coalesce(F.sum("bytes_written"), F.lit(0))).first()[0]
+    if direct_io.is_mounted(uri) and not sequential:
+        written = _total(_with_offsets(chunks).mapInArrow(partial(direct_io.write_at_offsets, uri), _WRITTEN))
+    elif part_bytes and target.can_concatenate():
+        written = _write_in_parts(chunks, target, part_bytes)
+    else:
+        written = _total(_stream_out(chunks.withColumn("part_path", F.lit("")).repartition("file_path"), uri))
     if doubtful and direct_io.bytes_under(uri) != size_before + written:
         raise OSError(f"{folder} is not shared by all machines: what the executors wrote did not arrive")
     return written
@@ -68,3 +71,39 @@ def restore_archive(
     placeholders = paths.withColumn("line_no", F.lit(0))
     lines = lookup(result_lines, paths, ["file_id"])
     return write_folder(lines.unionByName(placeholders, allowMissingColumns=True), folder, add=add)
+
+
+def deal_parts(chunks: DataFrame, parts_folder: str, part_bytes: int) -> DataFrame:
+    """Share out each file's chunks in parts of about ``part_bytes``; a smaller file has no ``part_path``."""
+    numbered = _with_offsets(chunks).withColumn("part_no", floor_div(F.col("offset"), part_bytes))
+    part_end = F.max(F.col("offset") + F.length("content")).over(Window.partitionBy("file_path", "part_no"))
+    path = F.format_string("%s/%s/%012d", F.lit(parts_folder), F.sha2("file_path", 256), "part_no")
+    return numbered.select(*chunks.columns, F.when(part_end >= part_bytes, path).alias("part_path"))
+
+
+def _write_in_parts(chunks: DataFrame, target: SharedFolder, part_bytes: int) -> int:
+    """Tasks write the parts. The session only asks the store to join them, once for each large file."""
+    parts = OwnFolder(chunks.sparkSession, target.path, "_parts")
+    try:
+        dealt = deal_parts(chunks, posixpath.basename(parts.path), part_bytes)
+        per_task = materialize(_stream_out(dealt, target.uri()), "written")
+        large = per_task.select(F.explode("in_parts").alias("file_path")).distinct()
+        for file_path, subfolder in large.select("file_path", F.sha2("file_path", 256)).toLocalIterator():
+            parts.concatenate(subfolder, f"{target.path}/{file_path}")
+        return _total(per_task)
+    finally:
+        parts.remove()
+
+
+def _with_offsets(chunks: DataFrame) -> DataFrame:
+    block = floor_div(F.col("chunk_no"), _CHUNKS_PER_BLOCK)
+    return with_preceding_total(chunks, ["file_path"], ["chunk_no"], block, offset=F.length("content"))
+
+
+def _stream_out(dealt: DataFrame, uri: str) -> DataFrame:
+    ordered = dealt.sortWithinPartitions("file_path", "chunk_no")
+    return ordered.mapInArrow(partial(direct_io.write_in_sequence, uri), f"{_WRITTEN}, in_parts array<string>")
+
+
+def _total(per_task: DataFrame) -> int:
+    return per_task.agg(F.coalesce(F.sum("bytes_written"), F.lit(0))).first()[0]

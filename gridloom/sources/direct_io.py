@@ -106,15 +106,22 @@ def write_at_offsets(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def write_in_sequence(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted chunks into their files, for stores that only accept sequential writes."""
+    """Stream sorted chunks into their files, for stores that only accept sequential writes.
+
+    Chunks that have a ``part_path`` go there instead, and their file is reported as ``in_parts``. A retried
+    task writes the same files anew.
+    """
     filesystem, folder = open_folder(uri)
-    written = 0
-    for file_path, chunks in groupby(_rows(batches), itemgetter("file_path")):
+    written, in_parts = 0, set()
+    for (file_path, part_path), chunks in groupby(_rows(batches), itemgetter("file_path", "part_path")):
         path = _inside(folder, file_path)
+        if part_path:
+            path = _inside(folder, part_path)
+            in_parts.add(file_path)
         filesystem.create_dir(posixpath.dirname(path))
         with filesystem.open_output_stream(path, compression=None) as target:
             written += sum(target.write(chunk["content"]) for chunk in chunks)
-    yield pa.record_batch({"bytes_written": pa.array([written], pa.int64())})
+    yield pa.record_batch({"bytes_written": [written], "in_parts": pa.array([list(in_parts)], pa.list_(pa.string()))})
 
 
 def _lines_of(filesystem: fs.FileSystem, folder: str, piece: dict) -> pa.BinaryArray:
