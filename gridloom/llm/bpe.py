@@ -50,6 +50,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", pattern: str =
 
     ``ranks_file`` has a base64 token and its rank on each line. It is read where the session runs and
     broadcast, so executors need no copy. There are no special tokens; their strings are ordinary text.
+    What ``pattern`` takes for a letter or a digit follows the Unicode version of the ``regex`` package.
 
     Rows are encoded on their own, without a shuffle and in near-linear time however long a text or a
     word is. A null text has no tokens, like an empty one, and repeated rows get equal ids. Columns

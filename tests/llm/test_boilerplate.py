@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from gridloom.llm import pages, queries
 from gridloom.llm.boilerplate import drop_boilerplate
+from gridloom.llm.sql import PAGES_WITHOUT_BOILERPLATE
 from gridloom.llm.tables import read_corpus_table
 from tests.llm.corpus import assert_passes_through, documents, prose
 from tests.support.compare import assert_same_rows, rows_of
@@ -66,6 +68,16 @@ def test_stored_pages_equal_brute_force(spark, data_root):
     assert any(row[3] for row in found)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_stored_pages_equal_the_sql(spark, data_root, scale):
+    database = duckdb.connect()
+    database.read_parquet(f"{data_root}/{scale}/pages.parquet").create_view("pages")
+    expected = database.sql(PAGES_WITHOUT_BOILERPLATE)
+    found = queries.pages_without_boilerplate(spark, f"{data_root}/{scale}")
+    assert found.columns == expected.columns
+    assert_same_rows(rows_of(found), expected.fetchall())
+
+
 def test_pages_become_a_host_and_lines(spark):
     # These pages are made up for the test.
     html = '<script>t="</p>"</script><ul><li><a href="/">Home</a></ul> <!-- ad --><p>1 < 2 &amp;lt; <b>3<br>end<style>p'
