@@ -15,6 +15,8 @@ from gridloom.schemas import SERIES
 # Two bits short of a long, so that adding 1 to a full word cannot overflow.
 _WORD_BITS = 62
 
+_TIMES_PER_ROW = 4_096
+
 
 def incomplete_series(readings: DataFrame) -> DataFrame:
     """The series that lack times which their scenario has: the trace of a load cut short.
@@ -66,12 +68,14 @@ def time_axis_holes(readings: DataFrame) -> DataFrame:
     """Neighbouring times more than 1.5 steps apart; a series' step is its commonest distance."""
     times = readings.select(*SERIES, "ts").distinct()
     distance, step = F.col("distance"), F.col("step")
-    # Most neighbours are equally far apart, so each week of a series packs into very few rows.
+    # Most neighbours are equally far apart, so a series packs into few rows. Their intervals cannot
+    # overlap, so a stretch of n times their distance holds at most n of them, however dense the series.
+    stretch = floor_div(floor_div(to_micros(F.col("ts")), distance), _TIMES_PER_ROW)
     spacings = (
         with_preceding(times, SERIES, "ts", week_block(), previous_ts=F.col("ts"))
         .dropna(subset="previous_ts")
         .withColumn("distance", to_micros(F.col("ts")) - to_micros(F.col("previous_ts")))
-        .groupBy(*SERIES, BLOCK, "distance")
+        .groupBy(*SERIES, BLOCK, "distance", stretch.alias("stretch"))
         .agg(F.count("*").alias("pairs"), F.collect_list("ts").alias("ends"))
     )
     spacings = materialize(spacings, "spacings")

@@ -72,6 +72,13 @@ def test_a_hole_is_measured_in_the_commonest_step(spark):
     ]
 
 
+def test_holes_are_found_in_a_week_of_more_times_than_one_row_holds(spark):
+    readings = readings_of(spark, {WIND: [(second / 3600, None) for second in range(10_000) if second != 5_000]})
+    assert rows_of(time_axis_holes(readings), "hole_start", "step_seconds", "missing_steps") == [
+        (at(4_999 / 3600), 1.0, 1)
+    ]
+
+
 def test_the_first_missing_time_is_found_on_every_side_of_a_bitmap_word(spark):
     axis = range(186)
     missing = {
