@@ -44,7 +44,8 @@ class Offer(ABC):
 class RowOffer(Offer):
     """Long ``rows`` with their run key. Their source is their ``file_id`` or ``batch_id``, else 0.
 
-    They are loaded in the order of ``load_no``, which by default is the order they stand in.
+    They are numbered in the order of ``load_no``, which by default is the order they stand in. Each task
+    then sorts its own rows by scenario, so that a read of one scenario can skip most of every file.
     """
 
     def __init__(self, rows: DataFrame, table: FactTable, load_no: Column | None = None) -> None:
@@ -58,7 +59,8 @@ class RowOffer(Offer):
         return self.accepted().groupBy(*SOURCE).agg(F.count("*").alias("row_count"))
 
     def facts(self, ids: DataFrame) -> DataFrame:
-        return _stored(resolve_scenario_id(self.accepted().withColumn(LOAD_NO, self._load_no), ids), self.table)
+        rows = resolve_scenario_id(self.accepted().withColumn(LOAD_NO, self._load_no), ids)
+        return _stored(rows, self.table).sortWithinPartitions("scenario_id")
 
     def accepted(self) -> DataFrame:
         return self._rows.where(~breaks_limits(self.table))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,14 @@ def test_compaction_keeps_the_facts_and_frees_the_old_folders(spark, warehouse):
     assert held(reopened) == held(warehouse) == [(1, "a", 4.0), (2, "b", 2.0)]
 
 
+def test_loaded_files_are_in_scenario_order_while_ids_follow_the_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load_timeseries(warehouse, staged(spark, *[(str(number % 7), str(number)) for number in range(100)]))
+    files = [pq.read_table(path)["scenario_id"].to_pylist() for path in tmp_path.glob("tables/timeseries*/*/*.parquet")]
+    assert sum(map(len, files)) == 100 and all(ids == sorted(ids) for ids in files)
+    assert [row.val for row in warehouse.facts(TIMESERIES).orderBy("reading_id").collect()] == list(range(100))
+
+
 def test_compacted_files_hold_disjoint_ranges_of_scenarios(static_spark, tmp_path):
     warehouse = Warehouse(static_spark, str(tmp_path))
     load_timeseries(warehouse, staged(static_spark, *[(str(number % 100), "1") for number in range(500)]))
