@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridloom.functions.cells import cell_text
@@ -143,8 +143,9 @@ def validate_files(
 
 def report_rejects(scan: Scan, path: str) -> DataFrame:
     """Write the faulty files and their faults to ``path``, and warn if there are any."""
-    rejects = write_table(scan.rejects(), path)
-    if count := rejects.count():
+    seen = Observation()
+    rejects = write_table(scan.rejects().observe(seen, F.count("*").alias("files")), path)
+    if count := seen.get["files"]:
         log.warning("%d result file(s) rejected; names and faults are in %s", count, path)
     return rejects
 
