@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.filesystem import SharedFolder
 from gridloom.llm.convnet import CHUNK, ByteConvNet, chunks_of, fit
 from gridloom.llm.texts import map_bytes, utf8
 
 THRESHOLD = 0.5
 
+_WEIGHTS_FILE = "weights.json"
+
 
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the fixed third that is kept back for evaluation. A null id is not."""
@@ -53,6 +58,18 @@ def train_quality_model(
     return fit(examples, [row.label for row in rows], steps, seed, respelled)
 
 
+def save_quality_model(spark: SparkSession, model: ByteConvNet, folder: str) -> None:
+    """Store the weights, so that later deliveries are judged by the same model. A stored one is never replaced."""
+    weights = {name: weight.tolist() for name, weight in model._asdict().items()}
+    SharedFolder(spark, folder).create_text(_WEIGHTS_FILE, json.dumps(weights))
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> ByteConvNet:
+    """The model that ``save_quality_model`` stored; it gives exactly the same scores."""
+    weights = json.loads(SharedFolder(spark, folder).read_text(_WEIGHTS_FILE))
+    return ByteConvNet(**{name: np.array(values, np.float32) for name, values in weights.items()})
+
+
 def quality_score(model: ByteConvNet, text: str = "text") -> Column:
     """The probability, from 0 to 1, that a whole text has label 1. The model's 16 kB travel with the tasks."""
     return map_bytes(utf8(text), lambda: model.probabilities, "double")
