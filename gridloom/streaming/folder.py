@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +20,6 @@ from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming.delivery import deliver
 from gridloom.streaming.revisions import append_all, keep_newest
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 def watch_folder(
     folder: str,
@@ -30,13 +28,16 @@ def watch_folder(
     catalog: DataFrame | None = None,
     options: ReadOptions = DEFAULT_OPTIONS,
     every: str | None = None,
-    files_per_batch: int = 10_000,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Load the files that appear in ``folder``, each of which must appear whole.
 
     Every file gets a row in the warehouse's file log, with its fault if it has one. Names in that log
     are not taken up again, so a revised file needs a new name, such as ``1y_high_v2_…``.
 
+    The folder is listed once per start or interval, and the new names stay in tables. Spark's file source
+    would list it again for every micro-batch, with a task per file, and hold all names in one process.
+
     Args:
         folder: The folder to watch.
         warehouse: The warehouse to load.
@@ -45,11 +46,8 @@ def watch_folder(
             and a ``file_id`` that decides between files of the same age.
         options: How files are read and pruned.
         every: How often to look for files; by default the stream catches up and stops.
-        files_per_batch: The most files that one micro-batch takes up.
+        files_per_batch: The most files that one micro-batch takes up; by default all that are waiting.
     """
-    spark, name = warehouse.spark, F.col("file_name")
-    # Spark's file source announces neither such names nor empty files.
-    unannounced = name.startswith("_") | name.contains(":") | (F.col("file_size") == 0)
 
     def effects(manifest: DataFrame) -> Effects | None:
         manifest = materialize(manifest, "arrivals")
@@ -63,39 +61,41 @@ def watch_folder(
             changes, side_tables = append_all(warehouse, offers)
         return changes, {**side_tables, FILE_LOG: scan.outcomes()}
 
-    def on_arrival(names: DataFrame) -> Effects | None:
-        announced = names.distinct().withColumn("announced", F.lit(True))
-        waiting = _waiting_files(folder, warehouse).join(announced, "file_name", "left")
-        return effects(waiting.where(F.col("announced") | unannounced).drop("announced"))
+    def on_tick(_: DataFrame) -> Effects | None:
+        due = _waiting_files(folder, warehouse)
+        return effects(due.limit(files_per_batch) if files_per_batch else due)
 
-    arrivals = _new_names(spark, SharedFolder(spark, folder).uri(), files_per_batch)
     if every:
-        # A clock starts a micro-batch at every interval, also if only unannounced files have come.
-        ticks = spark.readStream.format("rate").load().select(F.lit(None).cast("string"))
-        return deliver(arrivals.union(ticks), warehouse, "watch_folder_running", on_arrival, every)
+        return deliver(warehouse.spark.readStream.format("rate").load(), warehouse, "folder_polls", on_tick, every)
+
+    waiting = materialize(_waiting_files(folder, warehouse), "waiting")
 
-    with scratch_scope(spark):
-        if (found := effects(_waiting_files(folder, warehouse).where(unannounced))) is not None:
-            warehouse.commit(*found)
-    return deliver(arrivals, warehouse, "watch_folder", on_arrival)
+    def on_arrival(names: DataFrame) -> Effects | None:
+        # After a crash a name is announced twice, or its file may be gone.
+        return effects(_unlogged(waiting.join(names, "file_name", "left_semi"), warehouse))
 
+    arrivals = _announce(waiting, f"{warehouse.root}/streams/announced_files", files_per_batch)
+    return deliver(arrivals, warehouse, "folder_arrivals", on_arrival)
 
-def _new_names(spark: SparkSession, uri: str, files_per_batch: int) -> DataFrame:
-    """The stream of each new CSV file's ``file_name``. No file is opened, and none is too old.
 
-    Subfolders are looked up too, and dropped later. Otherwise one named like ``year=2019`` would make
-    Spark take the folder for a partitioned table and overlook the files at its top.
-    """
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    source = source.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    files = source.load(literal(uri), pathGlobFilter="*.csv", recursiveFileLookup=True)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(F.substring_index(path, "/", -1).alias("file_name"))
+def _announce(files: DataFrame, inbox: str, files_per_batch: int | None) -> DataFrame:
+    """Append the ``file_name`` of all ``files`` to the table at ``inbox``, and return that table as a stream."""
+    spark, names = files.sparkSession, files.select("file_name")
+    SharedFolder(spark, inbox).create()
+    if not names.isEmpty():
+        names.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(inbox, mode="append")
+    source = spark.readStream.schema(names.schema)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", 1)
+    return source.parquet(literal(inbox))
 
 
 def _waiting_files(folder: str, warehouse: Warehouse) -> DataFrame:
     """The manifest of the result files that are not in the file log yet."""
-    files = result_files_only(discover_files(warehouse.spark, folder))
+    return _unlogged(result_files_only(discover_files(warehouse.spark, folder)), warehouse)
+
+
+def _unlogged(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     logged = warehouse.side_table(FILE_LOG)
     return files if logged is None else files.join(logged, "file_name", "left_anti")
 

@@ -15,6 +15,7 @@ from gridloom.queries import sql
 from gridloom.queries.streams import stream_append_timeseries
 from gridloom.reports.stored import table_with_run_key
 from gridloom.schemas import PLAN, SCHEMAS, TIMESERIES
+from gridloom.sources.folder import discover_files
 from gridloom.streaming import monitors, rows
 from gridloom.streaming.folder import watch_folder
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -110,6 +111,30 @@ def test_files_that_spark_does_not_list_are_taken_up_once(warehouse, tmp_path):
     assert rows_of(warehouse.side_table(FILE_LOG), "scenario", "fault") == [("a", None), ("void", "empty")]
 
 
+def test_a_backlog_of_several_micro_batches_lists_the_folder_once(warehouse, tmp_path, monkeypatch):
+    listings = []
+
+    def counted(spark, folder):
+        listings.append(folder)
+        return discover_files(spark, folder)
+
+    monkeypatch.setattr("gridloom.streaming.folder.discover_files", counted)
+    folder = write_files(tmp_path / "data", {series_file(f"1y_{n}"): f"Time;A_B.c\n0;{n}\n" for n in (2, 3)})
+    watcher = watch_folder(folder, warehouse, files_per_batch=1)
+    watcher.awaitTermination()
+    assert listings == [folder] and watcher.lastProgress.batchId == 1
+    assert rows_of(table_with_run_key(warehouse, TIMESERIES), "scenario", "val") == [("2", 2.0), ("3", 3.0)]
+
+
+def test_a_file_announced_again_after_a_crash_is_loaded_once(warehouse, tmp_path, monkeypatch):
+    folder = write_files(tmp_path / "data", {series_file("1y_a"): "Time;A_B.c\n0;2\n"})
+    crash_once(monkeypatch, warehouse, after_commit=False)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        watch_folder(folder, warehouse).awaitTermination()
+    watch_folder(folder, warehouse).awaitTermination()
+    assert rows_of(table_with_run_key(warehouse, TIMESERIES), "scenario", "val") == [("a", 2.0)]
+
+
 def test_a_running_watcher_loads_such_a_file_when_it_arrives_alone(warehouse, tmp_path):
     def wait_until(is_done):
         deadline = time.monotonic() + 180
