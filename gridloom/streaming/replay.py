@@ -47,8 +47,8 @@ def replay_archive(
 ) -> None:
     """Restore an archive under ``root`` in ``portions`` of whole files, running ``start`` after each."""
     for number in range(portions):
-        due = result_files.where(_portion_no(F.col("file_id"), portions) == number)
-        restore_archive(due, result_lines, root, add=True)
+        due = _portion_no(F.col("file_id").cast("long"), portions) == number
+        restore_archive(result_files.where(due), result_lines.where(due), root, add=True)
         start().awaitTermination()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from gridloom.queries.streams import stream_append_timeseries
 from gridloom.reports.stored import table_with_run_key
 from gridloom.schemas import PLAN, SCHEMAS, TIMESERIES
 from gridloom.sources.folder import discover_files
-from gridloom.streaming import monitors, rows
+from gridloom.streaming import monitors, replay, rows
 from gridloom.streaming.folder import watch_folder
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.samples import BAD_TIME, START, at, frame, series_file, write_files
@@ -135,6 +136,20 @@ def test_a_file_announced_again_after_a_crash_is_loaded_once(warehouse, tmp_path
     assert rows_of(table_with_run_key(warehouse, TIMESERIES), "scenario", "val") == [("a", 2.0)]
 
 
+def test_a_portion_of_an_archive_brings_only_its_own_lines(spark, tmp_path, monkeypatch):
+    portions = []
+
+    def restore(files, lines, *_, **__):
+        portions.append((rows_of(files, "file_id"), rows_of(lines, "file_id")))
+
+    monkeypatch.setattr(replay, "restore_archive", restore)
+    files = frame(spark, "result_files", [(n, f"data/{n}.csv", START) for n in range(12)])
+    lines = frame(spark, "result_lines", [(n, 0, "Time") for n in range(12)])
+    replay.replay_archive(files, lines, str(tmp_path), Mock())
+    assert all(file_ids == line_ids for file_ids, line_ids in portions)
+    assert sorted(row for _, line_ids in portions for row in line_ids) == [(n,) for n in range(12)]
+
+
 def test_a_running_watcher_loads_such_a_file_when_it_arrives_alone(warehouse, tmp_path):
     def wait_until(is_done):
         deadline = time.monotonic() + 180
