@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.analytics.points import week_block
 from gridloom.functions.times import SECOND, floor_div, from_micros, to_micros
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import block_lookup, fact_tasks
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.windows import BLOCK, with_preceding, with_preceding_total
 from gridloom.schemas import SERIES
@@ -24,16 +24,22 @@ def incomplete_series(readings: DataFrame) -> DataFrame:
     Each scenario's times are numbered, and a series becomes a sparse bitmap over those numbers. Its
     first missing time is its first clear bit, so the times that it lacks are never listed.
     """
-    times = readings.select("scenario_id", "ts").distinct()
+    times = readings.groupBy("scenario_id", "ts").count()
     axis = with_preceding_total(times, ["scenario_id"], ["ts"], week_block(), time_no=F.lit(1))
     axis = materialize(axis, "time-axes")
+    week = ["scenario_id", BLOCK]
+    numbered = block_lookup(
+        readings.select(*SERIES, "ts", week_block().alias(BLOCK)), axis.select(*week, "ts", "time_no"), week, "ts",
+        key_counts=axis.groupBy(*week).agg(F.sum("count").alias("count")),
+    )
 
     time_no, word_no, bits = F.col("time_no"), F.col("word_no"), F.col("bits")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(time_no, _WORD_BITS).cast("int"))
     words = (
-        lookup(readings, axis, ["scenario_id", "ts"])
+        numbered.dropna(subset="time_no")
         .groupBy(*SERIES, floor_div(time_no, _WORD_BITS).alias("word_no"))
         .agg(F.bit_or(bit).alias("bits"), F.max("ts").alias("last_ts"))
+        .repartition(fact_tasks(readings), *SERIES)
     )
     # The first word without any bit is word 0 or follows a word that has some.
     padded = (

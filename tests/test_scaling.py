@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.scenarios import number_new_keys
 from gridloom.scaling.components import connected_components
-from gridloom.scaling.joins import lookup, sparse_lookup, task_count
+from gridloom.scaling.joins import block_lookup, lookup, sparse_lookup, task_count
 from gridloom.scaling.quantiles import order_statistics
 from gridloom.scaling.scratch import checkpoint_dir, materialize, scratch_path, scratch_scope
 from gridloom.scaling.windows import BLOCK, with_position, with_preceding, with_preceding_total
@@ -46,6 +46,17 @@ def test_a_screened_lookup_equals_a_join(strict_spark, skewed, how):
     assert_same_rows(rows_of(sparse_lookup(rows, table, ["place"], how)), rows_of(rows.join(table, "place", how)))
 
 
+@pytest.mark.parametrize("rows_per_task", [20, 10_000])
+def test_a_lookup_by_blocks_equals_a_left_join(strict_spark, skewed, rows_per_task):
+    rows = frame(strict_spark, SCHEMA, [*skewed, *skewed[:50], ("a", None, 1.0)]).repartition(6)
+    partners = [(key, place, place * 2) for key, place, _ in skewed[::3]] + [("a", None, 0), ("z", 1, 1)]
+    table = frame(strict_spark, "key string, place bigint, tag bigint", partners)
+    assert_same_rows(
+        rows_of(block_lookup(rows, table, ["key"], "place", rows_per_task=rows_per_task)),
+        rows_of(rows.join(table, ["key", "place"], "left")),
+    )
+
+
 def test_a_salted_lookup_splits_even_identical_rows(static_spark):
     rows = static_spark.range(800, numPartitions=8).select(F.least("id", F.lit(0)).alias("key"))
     joined = lookup(rows, static_spark.range(2).toDF("key"), ["key"], rows_per_task=100)
