@@ -9,7 +9,7 @@ import pytest
 from gridloom.queries.catalog import all_queries
 from gridloom.scaling import joins, scratch
 from tests.support.compare import assert_matches_sql
-from tests.support.samples import at, write_data_folder
+from tests.support.samples import BASE_PLAN, START, at, plan_file, series_file, write_data_folder
 
 SESSION_TASKS = 3
 
@@ -27,7 +27,17 @@ def data_dir(tmp_path_factory):
         if hours != 70 * run + len(unit)
     ]
     readings += [(*row[:4], row[4] if n % 2 else 99.0, row[5]) for n, row in enumerate(readings[::37])]
+    cells = "".join(f"{3600 * n};{n % 11 + 0.5};{n % 2 == 0}\n\n" for n in range(30))
+    files = {
+        series_file("1y_base"): f"\ufeff\n\nTime;Wind_North.Power;Pump_North.On\n{cells}",
+        series_file("1y_high"): "Time;Wind_North.Power;Odd;Odder\n;7;1;x\n3600;2.5;4;4\n0;inf;2;4\n",
+        series_file("1y_high_v2"): "Time;Wind_North.Power\n7200;7\n0;0.5\n",
+        series_file("2y_new"): "Time;Wind_North.Power\n0;\n",
+        plan_file("1y_base"): BASE_PLAN + BASE_PLAN.partition("\n")[2] * 2,
+    }
     tables = {
+        "result_files": [(n, f"data/{name}", START) for n, name in enumerate(files)],
+        "result_lines": [(n, *line) for n, text in enumerate(files.values()) for line in enumerate(text.splitlines())],
         "scenarios": [(1, "1y", "base"), (2, "1y", "high"), (3, "1y", "high")],
         "timeseries_facts": [(number, *row) for number, row in enumerate(readings)],
     }
@@ -63,6 +73,13 @@ def shuffles(plans, *carrying):
     }
 
 
+def sorts(plans, *carrying):
+    """The sorts whose rows have all the ``carrying`` columns."""
+    inputs = re.findall(r"\) Sort\nInput \[\d+\]: \[(.*)\]", plans)
+    assert inputs
+    return [columns for columns in inputs if all(re.search(rf"\b({name})#", columns) for name in carrying)]
+
+
 def assert_sized(found, count):
     assert len(found) == count and all(tasks > SESSION_TASKS for _, tasks in found), found
 
@@ -71,3 +88,9 @@ def test_missing_times_take_one_sized_shuffle_of_the_readings(traced, data_dir):
     result, plans = traced("incomplete_series")
     assert_sized(shuffles(plans, "component", "ts") - shuffles(plans, "present_times"), 1)
     assert_matches_sql(result, "incomplete_series", data_dir)
+
+
+def test_previews_sort_no_split_lines(traced, data_dir):
+    result, plans = traced("file_previews")
+    assert not sorts(plans, "fields")
+    assert_matches_sql(result, "file_previews", data_dir)
