@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.analytics.points import week_block
 from gridloom.operators.conform import breaks_limits, within_limits
 from gridloom.operators.plan_files import plan_to_table
 from gridloom.operators.scan import Scan
 from gridloom.operators.scenarios import has_run_key, key_ids, with_scenario
 from gridloom.operators.stacking import per_kind, stack
 from gridloom.operators.timeseries import timeseries_to_long
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, lookup, sparse_lookup
+from gridloom.scaling.scratch import materialize
 from gridloom.scaling.windows import with_preceding_total
 from gridloom.schemas import PLAN, RUN_KEY, SERIES, TIMESERIES, FactTable
 from gridloom.storage.store import Contents
@@ -100,22 +103,36 @@ def integrity(stored: Contents) -> DataFrame:
 def reconcile(scan: Scan, stored: Contents) -> DataFrame:
     """Per kind and run key, compare the rows that a folder gives with the stored ones.
 
-    The sides compare as multisets. Both are stacked and counted per distinct row, so repeated rows
-    are summed up before the shuffle and never joined with each other.
+    The sides compare as multisets. Both are stacked, shuffled once and counted per distinct row, so
+    repeated rows are never joined with each other. They meet under their run key's lowest id, which
+    files get before the reshape and most facts have already. Only keys without an id travel as text.
     """
-    incoming = {TIMESERIES: timeseries_to_long(scan), PLAN: plan_to_table(scan)}
+    key_id = F.col("key_id")
+    ids = stored.scenarios().withColumn("key_id", F.min("scenario_id").over(Window.partitionBy(*RUN_KEY)))
+    keys = ids.select(*RUN_KEY, "key_id").distinct()
+    redirects = materialize(ids.where(key_id != F.col("scenario_id")).select("scenario_id", "key_id"), "redirects")
+    keyed = replace(scan, files=materialize(scan.sound().join(keys, RUN_KEY, "left"), "files"))
+    incoming = {TIMESERIES: timeseries_to_long(keyed, "key_id"), PLAN: plan_to_table(keyed, "key_id")}
+    run = ["key_id", "new_key"]
 
     def compare(table: FactTable) -> DataFrame:
-        accepted = within_limits(incoming[table], table)
-        sides = stack(
-            rows.select(*RUN_KEY, *table.columns, F.lit(in_folder).alias("in_folder"))
-            for rows, in_folder in [(accepted, True), (table_with_run_key(stored, table), False)]
+        accepted = within_limits(incoming[table], table).select(
+            key_id, F.when(key_id.isNull(), F.struct(*RUN_KEY)).alias("new_key"),
+            *table.columns, F.lit(True).alias("in_folder"),
         )
-        per_row = sides.groupBy(*RUN_KEY, *table.columns).agg(
-            F.count_if("in_folder").alias("offered"), F.count_if(~F.col("in_folder")).alias("held")
+        facts = stored.facts(table)
+        held = sparse_lookup(facts, redirects, ["scenario_id"], "left").select(
+            F.coalesce(key_id, "scenario_id").alias("key_id"), *table.columns, F.lit(False).alias("in_folder")
+        )
+        per_row = (
+            stack([accepted, held])
+            .withColumn("week", week_block() if table == TIMESERIES else F.lit(0))
+            .repartition(max(fact_tasks(facts), fact_tasks(scan.lines)), *run, *table.labels, "week")
+            .groupBy(*run, "week", *table.columns)
+            .agg(F.count_if("in_folder").alias("offered"), F.count_if(~F.col("in_folder")).alias("held"))
         )
         balance = F.col("offered") - F.col("held")
-        return per_row.groupBy(*RUN_KEY).agg(
+        return per_row.groupBy(*run).agg(
             F.sum("offered").alias("folder_rows"),
             F.sum("held").alias("stored_rows"),
             F.sum(F.greatest(balance, F.lit(0))).alias("missing_rows"),
@@ -128,7 +145,14 @@ def reconcile(scan: Scan, stored: Contents) -> DataFrame:
         .when(F.col("missing_rows") + F.col("surplus_rows") == 0, "equal")
         .otherwise("differs")
     )
-    return per_kind(compare).withColumn("status", status)
+    return (
+        per_kind(compare)
+        .join(keys.select("key_id", F.struct(*RUN_KEY).alias("known_key")), "key_id", "left")
+        .withColumn("run_key", F.coalesce("known_key", "new_key"))
+        .where(F.col("run_key").isNotNull())
+        .select("kind", "run_key.*", "folder_rows", "stored_rows", "missing_rows", "surplus_rows")
+        .withColumn("status", status)
+    )
 
 
 def _of_both_kinds(facts_of: Callable[[FactTable], DataFrame]) -> DataFrame:

@@ -94,3 +94,10 @@ def test_previews_sort_no_split_lines(traced, data_dir):
     result, plans = traced("file_previews")
     assert not sorts(plans, "fields")
     assert_matches_sql(result, "file_previews", data_dir)
+
+
+def test_reconciling_takes_one_sized_shuffle_of_both_sides(traced, data_dir):
+    result, plans = traced("folder_warehouse_reconcile")
+    assert_sized(shuffles(plans, "ts", "in_folder"), 1)
+    assert not shuffles(plans, "ts", "scenario")
+    assert_matches_sql(result, "folder_warehouse_reconcile", data_dir)
