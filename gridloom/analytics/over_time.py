@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.analytics.points import GRID, POWER, PRICE, point_where, points, week_block
+from gridloom.analytics.points import GRID, POWER, PRICE, point_where, points, week_block, weekly_points
 from gridloom.functions.times import DAY, HOUR, WEEK, floor_div, from_micros, to_micros
+from gridloom.scaling.joins import fact_tasks
 from gridloom.scaling.windows import BLOCK, with_preceding, with_preceding_total
 from gridloom.schemas import INSTALLATION, SERIES
 
@@ -82,13 +83,15 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
     # A week's last day is sent to the next week too, so that echoes are made after the shuffle.
     # Those copies serve only as echoes, and their ramps mean nothing.
     weeks = F.array_distinct(F.array(week_block(), week_block(days_later=1)))
+    # A null check inferred further down would reach only one of the two passes that share the shuffle.
+    timed = readings.dropna(subset="ts")
     echoed = (
-        _with_previous_point(points(readings).withColumn("week", F.explode(weeks)), F.col("week"))
+        _with_previous_point(weekly_points(timed, F.explode(weeks)), F.col(BLOCK), fact_tasks(readings))
         .select(*SERIES, BLOCK, "micros", "val", ramp.alias("ramp_per_hour"))
         .withColumn("is_echo", F.explode(F.lit([False, True])))
         .withColumn("micros", F.col("micros") + F.when(is_echo, DAY).otherwise(0))
         .withColumn("day_no", floor_div(F.col("micros"), DAY))
-        .where(floor_div(F.col("micros"), WEEK) == F.col(BLOCK))
+        .where(floor_div(F.col("micros"), WEEK).eqNullSafe(F.col(BLOCK)))
     )
     day = Window.partitionBy(*SERIES, BLOCK, "day_no").rowsBetween(Window.unboundedPreceding, 0)
     so_far, rest = day.orderBy("micros"), day.orderBy(F.desc("micros"), "is_echo")
@@ -166,10 +169,10 @@ def operating_spells(readings: DataFrame) -> DataFrame:
     return numbered.select(*INSTALLATION, (F.col("earlier_spells") + 1).alias("spell_no"), *figures)
 
 
-def _with_previous_point(series_points: DataFrame, block: Column) -> DataFrame:
+def _with_previous_point(series_points: DataFrame, block: Column, tasks: int | None = None) -> DataFrame:
     timed = series_points.withColumn("micros", to_micros(F.col("ts")))
     return with_preceding(
-        timed, SERIES, "micros", block,
+        timed, SERIES, "micros", block, tasks,
         previous_micros=F.col("micros"), previous_val=F.col("val"),
     )
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.times import floor_div
 from gridloom.functions.values import finite, is_finite
+from gridloom.scaling.joins import fact_tasks
+from gridloom.scaling.windows import BLOCK
 from gridloom.schemas import ENTRY, SERIES
 
 # The labels that analyses single out.
@@ -20,8 +22,22 @@ def points(readings: DataFrame, parameter: str | None = None) -> DataFrame:
     """Per series and time, the last loaded ``val`` if it is finite; of one ``parameter`` or all."""
     if parameter is not None:
         readings = readings.where(F.col("parameter_name") == parameter)
-    latest = readings.groupBy(*SERIES, "ts").agg(F.max_by("val", "reading_id").alias("val"))
-    return latest.where(is_finite(F.col("val")))
+    return _latest(readings).where(is_finite(F.col("val")))
+
+
+def by_week(readings: DataFrame, week: Column | None = None) -> DataFrame:
+    """Deal the readings out to ``fact_tasks`` by series and ``week``, which they keep as ``BLOCK``.
+
+    Few readings are repeats, so merging them before the shuffle would fill memory and save nothing. Any
+    number of steps within a week can follow without another shuffle.
+    """
+    blocked = readings.withColumn(BLOCK, week_block() if week is None else week)
+    return blocked.repartition(fact_tasks(readings), *SERIES, BLOCK)
+
+
+def weekly_points(readings: DataFrame, week: Column | None = None) -> DataFrame:
+    """The ``points`` with their ``BLOCK``, dealt out as ``by_week`` does."""
+    return _latest(by_week(readings, week), BLOCK).where(is_finite(F.col("val")))
 
 
 def point_where(condition: Column) -> Column:
@@ -47,3 +63,7 @@ def system_figure(figures: DataFrame, indicator: str, name: str) -> DataFrame:
 def week_block(ts: str = "ts", days_later: int = 0) -> Column:
     """Cuts a series into weeks since 1970, for windows that must not hold it whole."""
     return floor_div(F.unix_date(F.col(ts).cast("date")) + days_later, 7)
+
+
+def _latest(readings: DataFrame, *blocks: str) -> DataFrame:
+    return readings.groupBy(*SERIES, *blocks, "ts").agg(F.max_by("val", "reading_id").alias("val"))

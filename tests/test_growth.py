@@ -101,3 +101,9 @@ def test_reconciling_takes_one_sized_shuffle_of_both_sides(traced, data_dir):
     assert_sized(shuffles(plans, "ts", "in_folder"), 1)
     assert not shuffles(plans, "ts", "scenario")
     assert_matches_sql(result, "folder_warehouse_reconcile", data_dir)
+
+
+def test_rolling_figures_take_one_sized_shuffle_of_the_readings(traced, data_dir):
+    result, plans = traced("rolling_day_stats")
+    assert_sized(shuffles(plans, "ts|micros"), 1)
+    assert_matches_sql(result, "rolling_day_stats", data_dir)
