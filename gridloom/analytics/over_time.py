@@ -61,7 +61,7 @@ def hourly_resample(readings: DataFrame) -> DataFrame:
     estimate = previous + (val - previous) * ((hour - before) / (now - before))
     bounded = F.least(F.greatest(estimate, F.least(previous, val)), F.greatest(previous, val))
     return (
-        _with_previous_point(points(readings), week_block())
+        _with_previous_point(readings)
         .withColumn("hour_no", F.explode(hours))
         .select(
             *SERIES, from_micros(hour).alias("hour_ts"),
@@ -86,7 +86,7 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
     # A null check inferred further down would reach only one of the two passes that share the shuffle.
     timed = readings.dropna(subset="ts")
     echoed = (
-        _with_previous_point(weekly_points(timed, F.explode(weeks)), F.col(BLOCK), fact_tasks(readings))
+        _with_previous_point(timed, F.explode(weeks))
         .select(*SERIES, BLOCK, "micros", "val", ramp.alias("ramp_per_hour"))
         .withColumn("is_echo", F.explode(F.lit([False, True])))
         .withColumn("micros", F.col("micros") + F.when(is_echo, DAY).otherwise(0))
@@ -118,7 +118,7 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
 def energy_and_cost(readings: DataFrame) -> DataFrame:
     """Integrate each power series as a step function, and value it at its zone's going price."""
     steps = (
-        _with_previous_point(points(readings, POWER), week_block())
+        _with_previous_point(readings.where(F.col("parameter_name") == POWER))
         .dropna(subset="previous_micros")
         .select(
             *INSTALLATION,
@@ -169,10 +169,10 @@ def operating_spells(readings: DataFrame) -> DataFrame:
     return numbered.select(*INSTALLATION, (F.col("earlier_spells") + 1).alias("spell_no"), *figures)
 
 
-def _with_previous_point(series_points: DataFrame, block: Column, tasks: int | None = None) -> DataFrame:
-    timed = series_points.withColumn("micros", to_micros(F.col("ts")))
+def _with_previous_point(readings: DataFrame, week: Column | None = None) -> DataFrame:
+    timed = weekly_points(readings, week).withColumn("micros", to_micros(F.col("ts")))
     return with_preceding(
-        timed, SERIES, "micros", block, tasks,
+        timed, SERIES, "micros", F.col(BLOCK), fact_tasks(readings),
         previous_micros=F.col("micros"), previous_val=F.col("val"),
     )
 

@@ -107,3 +107,9 @@ def test_rolling_figures_take_one_sized_shuffle_of_the_readings(traced, data_dir
     result, plans = traced("rolling_day_stats")
     assert_sized(shuffles(plans, "ts|micros"), 1)
     assert_matches_sql(result, "rolling_day_stats", data_dir)
+
+
+def test_resampling_takes_one_sized_shuffle_of_the_readings(traced, data_dir):
+    result, plans = traced("hourly_resample")
+    assert_sized(shuffles(plans, "ts|micros"), 1)
+    assert_matches_sql(result, "hourly_resample", data_dir)
