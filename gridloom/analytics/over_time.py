@@ -18,8 +18,8 @@ def series_calendar_rollup(readings: DataFrame) -> DataFrame:
     """Every series by day, by month and overall. The coarser grains are built from the days."""
     day = F.col("day")
     days = (
-        points(readings)
-        .groupBy(*SERIES, F.col("ts").cast("date").alias("day"))
+        weekly_points(readings)
+        .groupBy(*SERIES, BLOCK, F.col("ts").cast("date").alias("day"))
         .agg(
             F.count("*").alias("point_count"),
             F.sum("val").alias("total"),
@@ -35,7 +35,8 @@ def series_calendar_rollup(readings: DataFrame) -> DataFrame:
         for grain, start in starts.items()
     ]
     return (
-        days.select("*", F.inline(F.array(*periods)))
+        days.repartition(fact_tasks(readings), *SERIES)
+        .select("*", F.inline(F.array(*periods)))
         .groupBy(*SERIES, "grain", "period_start")
         .agg(
             F.sum("point_count").alias("point_count"),

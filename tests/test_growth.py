@@ -113,3 +113,9 @@ def test_resampling_takes_one_sized_shuffle_of_the_readings(traced, data_dir):
     result, plans = traced("hourly_resample")
     assert_sized(shuffles(plans, "ts|micros"), 1)
     assert_matches_sql(result, "hourly_resample", data_dir)
+
+
+def test_calendar_figures_shuffle_the_readings_once_and_the_days_once(traced, data_dir):
+    result, plans = traced("series_calendar_rollup")
+    assert_sized(shuffles(plans), 2)
+    assert_matches_sql(result, "series_calendar_rollup", data_dir)
