@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from gridloom.queries import inputs
 from gridloom.queries.catalog import all_queries
 from gridloom.scaling import joins, scratch
+from gridloom.sinks import csv_export
 from tests.support.compare import assert_matches_sql
 from tests.support.samples import BASE_PLAN, START, at, plan_file, series_file, write_data_folder
 
@@ -119,3 +121,11 @@ def test_calendar_figures_shuffle_the_readings_once_and_the_days_once(traced, da
     result, plans = traced("series_calendar_rollup")
     assert_sized(shuffles(plans), 2)
     assert_matches_sql(result, "series_calendar_rollup", data_dir)
+
+
+def test_an_export_spells_out_times_before_the_reshape(spark, data_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(csv_export, "export_csv", lambda rows, *_: rows.explain("formatted"))
+    csv_export.export_timeseries(inputs.scan_archive(spark, data_dir), str(tmp_path / "export"))
+    per_line, _, per_row = capsys.readouterr().out.partition("posexplode(layout")
+    spelling = re.compile(r"cast\(ts#\d+ as string\)")
+    assert spelling.search(per_line) and per_row and not spelling.search(per_row)
