@@ -5,14 +5,14 @@ from __future__ import annotations
 import posixpath
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.filesystem import OwnFolder, SharedFolder
 from gridloom.functions.times import floor_div
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, lookup
 from gridloom.scaling.scratch import materialize
-from gridloom.scaling.windows import with_preceding_total
+from gridloom.scaling.windows import BLOCK, with_preceding_total
 from gridloom.session import is_local
 from gridloom.sources import direct_io
 
@@ -45,15 +45,21 @@ def write_folder(
 
     terminated = F.concat("line_text", F.lit("\n")).alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", terminated)))["text"]
-    chunks = lines.groupBy("file_path", "chunk_no").agg(
-        F.array_join(in_order, "").cast("binary").alias("content")
+    # A block's lines meet in one task, so that the text need not move again to get its offsets.
+    tasks = fact_tasks(lines)
+    chunks = (
+        lines.withColumn(BLOCK, _chunk_block())
+        .repartition(tasks, "file_path", BLOCK)
+        .groupBy("file_path", BLOCK, "chunk_no")
+        .agg(F.array_join(in_order, "").cast("binary").alias("content"))
     )
     uri = target.uri()
     # On a cluster, a local path may turn out to be each executor's own disk.
     doubtful = direct_io.is_mounted(uri) and not is_local(lines.sparkSession)
     size_before = direct_io.bytes_under(uri) if doubtful else 0
     if direct_io.is_mounted(uri) and not sequential:
-        written = _total(_with_offsets(chunks).mapInArrow(partial(direct_io.write_at_offsets, uri), _WRITTEN))
+        placed = _with_offsets(chunks, F.col(BLOCK), tasks)
+        written = _total(placed.mapInArrow(partial(direct_io.write_at_offsets, uri), _WRITTEN))
     elif part_bytes and target.can_concatenate():
         written = _write_in_parts(chunks, target, part_bytes)
     else:
@@ -75,7 +81,7 @@ def restore_archive(
 
 def deal_parts(chunks: DataFrame, parts_folder: str, part_bytes: int) -> DataFrame:
     """Share out each file's chunks in parts of about ``part_bytes``; a smaller file has no ``part_path``."""
-    numbered = _with_offsets(chunks).withColumn("part_no", floor_div(F.col("offset"), part_bytes))
+    numbered = _with_offsets(chunks, _chunk_block()).withColumn("part_no", floor_div(F.col("offset"), part_bytes))
     part_end = F.max(F.col("offset") + F.length("content")).over(Window.partitionBy("file_path", "part_no"))
     path = F.format_string("%s/%s/%012d", F.lit(parts_folder), F.sha2("file_path", 256), "part_no")
     return numbered.select(*chunks.columns, F.when(part_end >= part_bytes, path).alias("part_path"))
@@ -95,9 +101,12 @@ def _write_in_parts(chunks: DataFrame, target: SharedFolder, part_bytes: int) ->
         parts.remove()
 
 
-def _with_offsets(chunks: DataFrame) -> DataFrame:
-    block = floor_div(F.col("chunk_no"), _CHUNKS_PER_BLOCK)
-    return with_preceding_total(chunks, ["file_path"], ["chunk_no"], block, offset=F.length("content"))
+def _chunk_block() -> Column:
+    return floor_div(F.col("chunk_no"), _CHUNKS_PER_BLOCK)
+
+
+def _with_offsets(chunks: DataFrame, block: Column, tasks: int | None = None) -> DataFrame:
+    return with_preceding_total(chunks, ["file_path"], ["chunk_no"], block, tasks, offset=F.length("content"))
 
 
 def _stream_out(dealt: DataFrame, uri: str) -> DataFrame:

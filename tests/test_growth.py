@@ -10,6 +10,7 @@ from gridloom.queries import inputs
 from gridloom.queries.catalog import all_queries
 from gridloom.scaling import joins, scratch
 from gridloom.sinks import csv_export
+from gridloom.sinks import folder as folder_sink
 from tests.support.compare import assert_matches_sql
 from tests.support.samples import BASE_PLAN, START, at, plan_file, series_file, write_data_folder
 
@@ -129,3 +130,11 @@ def test_an_export_spells_out_times_before_the_reshape(spark, data_dir, tmp_path
     per_line, _, per_row = capsys.readouterr().out.partition("posexplode(layout")
     spelling = re.compile(r"cast\(ts#\d+ as string\)")
     assert spelling.search(per_line) and per_row and not spelling.search(per_row)
+
+
+def test_the_text_of_a_folder_is_dealt_out_once(strict_spark, data_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(folder_sink, "_total", lambda per_task: per_task.explain("formatted"))
+    lines = inputs.lines(strict_spark, data_dir).selectExpr("string(file_id) AS file_path", "line_no", "line_text")
+    folder_sink.write_folder(lines, str(tmp_path / "files"))
+    moved = shuffles(capsys.readouterr().out, "line_text|buf|content")
+    assert {keys for keys, _ in moved} == {("file_path", "block_no")}
