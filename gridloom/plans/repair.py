@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.analytics.points import by_week
 from gridloom.operators.scenarios import key_ids
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
+from gridloom.scaling.windows import BLOCK
 from gridloom.schemas import FACT_TABLES, RUN_KEY, SERIES, TIMESERIES
 from gridloom.storage.warehouse import Warehouse
 
@@ -15,11 +17,11 @@ from gridloom.storage.warehouse import Warehouse
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """Keep the first of each set of identical readings, with the number of its ``copies``.
 
-    Readings of one series and time that differ in value all stay, marked ``in_conflict``. Copies are
-    merged before they are shuffled, so only the different values of one series and time meet in a task.
+    Readings of one series and time that differ in value all stay, marked ``in_conflict``. Both are
+    settled within a week of one series, so the readings are shuffled once.
     """
-    moment = [*SERIES, "ts"]
-    kept = readings.groupBy(*moment, "val").agg(
+    moment = [*SERIES, BLOCK, "ts"]
+    kept = by_week(readings).groupBy(*moment, "val").agg(
         F.min("reading_id").alias("reading_id"), F.count("*").alias("copies")
     )
     in_conflict = F.count("*").over(Window.partitionBy(*moment)) > 1

@@ -138,3 +138,9 @@ def test_the_text_of_a_folder_is_dealt_out_once(strict_spark, data_dir, tmp_path
     folder_sink.write_folder(lines, str(tmp_path / "files"))
     moved = shuffles(capsys.readouterr().out, "line_text|buf|content")
     assert {keys for keys, _ in moved} == {("file_path", "block_no")}
+
+
+def test_copies_and_conflicts_are_found_in_one_sized_shuffle(traced, data_dir):
+    result, plans = traced("dedupe_timeseries_facts")
+    assert_sized(shuffles(plans), 1)
+    assert_matches_sql(result, "dedupe_timeseries_facts", data_dir)
