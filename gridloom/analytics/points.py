@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.times import floor_div
 from gridloom.functions.values import finite, is_finite
-from gridloom.scaling.joins import fact_tasks
+from gridloom.scaling.joins import fact_tasks, fits_task
 from gridloom.scaling.windows import BLOCK
 from gridloom.schemas import ENTRY, SERIES
 
@@ -22,7 +22,12 @@ def points(readings: DataFrame, parameter: str | None = None) -> DataFrame:
     """Per series and time, the last loaded ``val`` if it is finite; of one ``parameter`` or all."""
     if parameter is not None:
         readings = readings.where(F.col("parameter_name") == parameter)
-    return _latest(readings).where(is_finite(F.col("val")))
+    return latest_readings(readings).where(is_finite(F.col("val")))
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Per series and time, the last loaded ``val``. More readings than a task holds are dealt out ``by_week``."""
+    return _latest(readings) if fits_task(readings) else _latest(by_week(readings), BLOCK).drop(BLOCK)
 
 
 def by_week(readings: DataFrame, week: Column | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from gridloom.queries.catalog import all_queries
 from gridloom.scaling import joins, scratch
 from gridloom.sinks import csv_export
 from gridloom.sinks import folder as folder_sink
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.samples import BASE_PLAN, START, at, plan_file, series_file, write_data_folder
 
 SESSION_TASKS = 3
@@ -144,3 +144,9 @@ def test_copies_and_conflicts_are_found_in_one_sized_shuffle(traced, data_dir):
     result, plans = traced("dedupe_timeseries_facts")
     assert_sized(shuffles(plans), 1)
     assert_matches_sql(result, "dedupe_timeseries_facts", data_dir)
+
+
+def test_series_are_measured_after_one_sized_shuffle_of_the_readings(traced):
+    result, plans = traced("suspect_runs")
+    assert_sized(shuffles(plans, "ts"), 1)
+    assert rows_of(result, "scenario_id", "checks", "unjudged") == [(1, 0, 8), (2, 0, 8), (3, 0, 8)]
