@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridloom.analytics.points import POWER, points
 from gridloom.functions.times import ceil_div
-from gridloom.models.profiles import HOURS, by_hour, distance
+from gridloom.models.profiles import HOURS, distance
 from gridloom.scaling.joins import lookup
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.tasks import ship_with_tasks
@@ -28,6 +28,10 @@ ship_with_tasks(__name__)
 
 _NODE = ["component", "node"]
 _FAN_OUT = 16
+
+# Each profile of a task is sorted once for every pivot or child of its node.
+_PROFILES_PER_TASK = 20_000
+
 _MATCHES = pa.schema(
     [
         ("scenario_id", pa.int64()),
@@ -42,14 +46,13 @@ _MATCHES = pa.schema(
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """Per power series with points in all hours of the day, its mean by hour as ``profile``."""
+    means = F.array(*[F.avg(F.when(F.col("hour") == hour, F.col("val"))) for hour in HOURS])
     return (
         points(readings, POWER)
-        .groupBy(*INSTALLATION, F.hour("ts").alias("hour"))
-        .agg(F.avg("val").alias("mean"))
+        .withColumn("hour", F.hour("ts"))
         .groupBy(*INSTALLATION)
-        .agg(F.count("*").alias("hours"), by_hour("mean").alias("profile"))
-        .where(F.col("hours") == len(HOURS))
-        .drop("hours")
+        .agg(means.alias("profile"))
+        .where(F.forall("profile", lambda mean: mean.isNotNull()))
     )
 
 
@@ -84,6 +87,16 @@ def _first(rows: DataFrame, keys: list[str], order: list[Column | str], count: i
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
+def _fanned_out(profiles: DataFrame, per_node: DataFrame) -> DataFrame:
+    """Left-join stored profiles to the rows of their node, in tasks of a bounded number of installations.
+
+    Where the join is a broadcast, the rows are in place already and Spark leaves the second shuffle out.
+    """
+    tasks = max(profiles.sparkSession.sparkContext.defaultParallelism, profiles.count() // _PROFILES_PER_TASK)
+    dealt, counts = profiles.repartition(tasks, *INSTALLATION), profiles.groupBy(*_NODE).count()
+    return lookup(dealt, per_node, _NODE, "left", _PROFILES_PER_TASK, counts, tasks).repartition(tasks, *INSTALLATION)
+
+
 def _thin_copies(profiles: DataFrame, count: int) -> DataFrame:
     """Keep as many identical profiles as any search can use; pivots could not separate the rest."""
     per_scenario = _first(profiles, ["component", "profile", "scenario_id"], ["zone_name"], count)
@@ -102,7 +115,7 @@ def _split_nodes(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
         F.col("profile") != F.col("pivot"), distance(F.col("profile"), F.col("pivot")), "rank_no"
     )
     nearest = (
-        lookup(candidates, pivots, _NODE, "left")
+        _fanned_out(candidates, pivots)
         .groupBy(*candidates.columns)
         .agg(F.min_by("rank_no", closeness).alias("pivot_no"))
     )
@@ -126,7 +139,7 @@ def _descend(searches: DataFrame, candidates: DataFrame, branches: int) -> DataF
         )
     )
     options = (
-        lookup(searches, materialize(children, "children"), _NODE, "left")
+        _fanned_out(searches, materialize(children, "children"))
         .where(~F.col("owner").eqNullSafe(F.col("scenario_id")))
         .withColumn("gap", F.coalesce(distance(F.col("profile"), F.col("centre")), "gap"))
         .withColumn("node", F.coalesce("child", "node"))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from gridloom.models import neighbours
 from gridloom.queries import inputs
 from gridloom.queries.catalog import all_queries
 from gridloom.scaling import joins, scratch
@@ -150,3 +151,13 @@ def test_series_are_measured_after_one_sized_shuffle_of_the_readings(traced):
     result, plans = traced("suspect_runs")
     assert_sized(shuffles(plans, "ts"), 1)
     assert rows_of(result, "scenario_id", "checks", "unjudged") == [(1, 0, 8), (2, 0, 8), (3, 0, 8)]
+
+
+def test_more_profiles_are_searched_by_more_tasks(traced, strict_spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "_PROFILES_PER_TASK", 4, raising=False)
+    profiles = strict_spark.range(20).selectExpr(
+        "id AS scenario_id", "'Wind' AS component", "'North' AS zone_name", "array_repeat(pow(id, 2), 24) AS profile"
+    )
+    found = neighbours.similar_profiles(profiles, count=1, leaf_size=8)
+    assert_sized(shuffles(capsys.readouterr().out, "profile", "pivot"), 1)
+    assert sorted(rows_of(found, "scenario_id", "other_scenario_id")) == [(n, abs(n - 1)) for n in range(20)]
