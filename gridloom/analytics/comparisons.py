@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.analytics.points import FLOW, PRICE, points
+from gridloom.analytics.points import FLOW, PRICE, week_block, weekly_points
 from gridloom.functions.values import is_finite, series_signature
 from gridloom.scaling import ROWS_PER_TASK
 from gridloom.scaling.components import connected_components
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import block_lookup, lookup
 from gridloom.scaling.scratch import materialize
+from gridloom.scaling.windows import BLOCK
 from gridloom.schemas import SERIES, SERIES_LABELS
 
 
 def series_vs_baseline(readings: DataFrame, baseline_id: int | None) -> DataFrame:
     """How far each series of the other scenarios lies from the baseline's, at the times both have."""
     is_baseline = F.col("scenario_id").eqNullSafe(baseline_id)
-    moment = [*SERIES_LABELS, "ts"]
-    baseline = points(readings.where(is_baseline)).select(*moment, F.col("val").alias("base_val"))
+    week = [*SERIES_LABELS, BLOCK]
+    baseline = weekly_points(readings.where(is_baseline)).select(*week, "ts", F.col("val").alias("base_val"))
+    # In few files, its stored size tells whether it can be broadcast.
+    baseline = materialize(baseline.hint("rebalance"), "baseline")
     gap = F.abs(F.col("val") - F.col("base_val"))
     others = readings.where(~is_baseline)
-    counts = others.groupBy(*moment).count()
+    counts = others.groupBy(*SERIES_LABELS, week_block().alias(BLOCK)).count()
     return (
-        lookup(points(others), materialize(baseline, "baseline"), moment, "left", key_counts=counts)
+        block_lookup(weekly_points(others), baseline, week, "ts", key_counts=counts)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("point_count"),

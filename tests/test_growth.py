@@ -161,3 +161,10 @@ def test_more_profiles_are_searched_by_more_tasks(traced, strict_spark, monkeypa
     found = neighbours.similar_profiles(profiles, count=1, leaf_size=8)
     assert_sized(shuffles(capsys.readouterr().out, "profile", "pivot"), 1)
     assert sorted(rows_of(found, "scenario_id", "other_scenario_id")) == [(n, abs(n - 1)) for n in range(20)]
+
+
+def test_points_meet_the_baseline_week_by_week(traced, data_dir):
+    result, plans = traced("series_vs_baseline")
+    moved = shuffles(plans, "ts")
+    assert moved and all("ts" not in keys and tasks > SESSION_TASKS for keys, tasks in moved)
+    assert_matches_sql(result, "series_vs_baseline", data_dir)
