@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.times import ceil_div
 from gridloom.scaling import ROWS_PER_TASK
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, lookup
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.windows import oversized_groups, with_position
 
@@ -29,11 +29,12 @@ def order_statistics(
     """
     values = materialize(rows.select(*keys, value.alias("value")), "values")
     large = oversized_groups(values, keys, rows_per_task)
+    tasks = fact_tasks(rows)
     if large.isEmpty():
-        return _pick_in_task(values, keys, percents)
+        return _pick_in_task(values, keys, percents, tasks)
     large = materialize(large, "large-groups")
-    light = _pick_in_task(lookup(values, large, keys, "left_anti"), keys, percents)
-    heavy = _pick_by_rank(lookup(values, large, keys), keys, percents, rows_per_task)
+    light = _pick_in_task(lookup(values, large, keys, "left_anti", tasks=tasks), keys, percents, tasks)
+    heavy = _pick_by_rank(lookup(values, large, keys, tasks=tasks), keys, percents, rows_per_task)
     return light.unionByName(heavy)
 
 
@@ -41,8 +42,8 @@ def _place(percent: int) -> Column:
     return F.greatest(ceil_div(F.col("group_size") * percent, 100), F.lit(1))
 
 
-def _pick_in_task(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    groups = values.groupBy(*keys).agg(
+def _pick_in_task(values: DataFrame, keys: Sequence[str], percents: Sequence[int], tasks: int) -> DataFrame:
+    groups = values.repartition(tasks, *keys).groupBy(*keys).agg(
         F.count("*").alias("group_size"), F.sort_array(F.collect_list("value")).alias("ordered")
     )
     picks = [F.element_at("ordered", _place(percent).cast("int")) for percent in percents]

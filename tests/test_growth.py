@@ -168,3 +168,9 @@ def test_points_meet_the_baseline_week_by_week(traced, data_dir):
     moved = shuffles(plans, "ts")
     assert moved and all("ts" not in keys and tasks > SESSION_TASKS for keys, tasks in moved)
     assert_matches_sql(result, "series_vs_baseline", data_dir)
+
+
+def test_duration_curves_sort_their_values_in_sized_tasks(traced, data_dir):
+    result, plans = traced("duration_curves")
+    assert_sized(shuffles(plans), 2)
+    assert_matches_sql(result, "duration_curves", data_dir)
