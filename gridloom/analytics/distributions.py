@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.analytics.points import points
 from gridloom.functions.values import is_finite
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, lookup
 from gridloom.scaling.quantiles import order_statistics
 from gridloom.schemas import SERIES, SERIES_LABELS
 
@@ -35,7 +35,8 @@ def ensemble_bands(scenarios: DataFrame, readings: DataFrame) -> DataFrame:
     bands = {"min_val": 0, "p10": 10, "p50": 50, "p90": 90, "max_val": 100}
     moment = ["duration", *SERIES_LABELS, "ts"]
     durations = scenarios.select("scenario_id", "duration")
-    dated = lookup(points(readings), durations, ["scenario_id"], key_counts=readings.groupBy("scenario_id").count())
+    counts = readings.groupBy("scenario_id").count()
+    dated = lookup(points(readings), durations, ["scenario_id"], key_counts=counts, tasks=fact_tasks(readings))
     return order_statistics(dated, moment, F.col("val"), list(bands.values())).select(
         *moment,
         F.col("group_size").alias("scenario_count"),

@@ -174,3 +174,9 @@ def test_duration_curves_sort_their_values_in_sized_tasks(traced, data_dir):
     result, plans = traced("duration_curves")
     assert_sized(shuffles(plans), 2)
     assert_matches_sql(result, "duration_curves", data_dir)
+
+
+def test_bands_join_and_sort_their_points_in_sized_tasks(traced, data_dir):
+    result, plans = traced("ensemble_bands")
+    assert_sized(shuffles(plans, "ts"), 3)
+    assert_matches_sql(result, "ensemble_bands", data_dir)
