@@ -7,6 +7,7 @@ import re
 import pytest
 
 from gridloom.models import neighbours
+from gridloom.models.typical_days import day_shapes
 from gridloom.queries import inputs
 from gridloom.queries.catalog import all_queries
 from gridloom.scaling import joins, scratch
@@ -180,3 +181,11 @@ def test_bands_join_and_sort_their_points_in_sized_tasks(traced, data_dir):
     result, plans = traced("ensemble_bands")
     assert_sized(shuffles(plans, "ts"), 3)
     assert_matches_sql(result, "ensemble_bands", data_dir)
+
+
+def test_days_take_shape_after_one_sized_shuffle_of_the_readings(traced, strict_spark, data_dir, capsys):
+    shapes = day_shapes(inputs.readings(strict_spark, data_dir))
+    shapes.explain("formatted")
+    assert_sized(shuffles(capsys.readouterr().out, "ts"), 1)
+    days = rows_of(shapes.where("scenario_id = 1 AND component = 'Pump'"), "day_date")
+    assert days == [(at(0).date(),), (at(48).date(),)]
