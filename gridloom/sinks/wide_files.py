@@ -10,7 +10,7 @@ from gridloom.functions.names import TIMESERIES_ENDING, join_series_name
 from gridloom.functions.times import DEFAULT_START_DATE, SECOND, WEEK, ceil_div, floor_div, to_micros
 from gridloom.operators.headers import TIME
 from gridloom.operators.scan import Scan, cell_at, column_named
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, lookup
 from gridloom.scaling.scratch import materialize
 from gridloom.scaling.windows import with_position
 from gridloom.schemas import SERIES, SERIES_LABELS, TIMESERIES
@@ -52,7 +52,7 @@ def write_scenario_files(
     takes them for the run ``("scenario", "<id>")``. Returns their rows as
     ``(scenario_id, ts, time_seconds, vals)``.
     """
-    series = materialize(readings.select(*SERIES).distinct(), "series")
+    series = materialize(readings.groupBy(*SERIES).count(), "series")
     columns = materialize(with_position(series, ["scenario_id"], SERIES_LABELS, "place"), "columns")
     rows = materialize(_wide_rows(readings, columns), "wide-rows")
 
@@ -73,15 +73,17 @@ def write_scenario_files(
 
 
 def _wide_rows(readings: DataFrame, columns: DataFrame) -> DataFrame:
+    tasks, places = fact_tasks(readings), columns.select(*SERIES, F.col("place").cast("int"))
     cells = (
-        lookup(readings, columns, SERIES)
-        .groupBy("scenario_id", "ts", F.col("place").cast("int").alias("place"))
+        lookup(readings, places, SERIES, key_counts=columns, tasks=tasks)
+        .repartition(tasks, "scenario_id", "ts")
+        .groupBy("scenario_id", "ts", "place")
         .agg(F.max_by("val", "reading_id").alias("val"))
     )
     sparse = cells.groupBy("scenario_id", "ts").agg(
         F.sort_array(F.collect_list(F.struct("place", "val"))).alias("cells")
     )
-    widths = columns.groupBy("scenario_id").agg(F.count("*").cast("int").alias("width"))
+    sizes = columns.groupBy("scenario_id").agg(F.count("*").cast("int").alias("width"), F.sum("count").alias("count"))
 
     def nulls_between(left: Column, right: Column) -> Column:
         return F.array_repeat(F.lit(None).cast("double"), right - left - 1)
@@ -95,4 +97,5 @@ def _wide_rows(readings: DataFrame, columns: DataFrame) -> DataFrame:
         nulls_between(F.element_at("cells", -1)["place"], F.col("width")),
     )
     vals = F.when(F.size("cells") == F.col("width"), F.col("cells.val")).otherwise(padded)
-    return lookup(sparse, widths, ["scenario_id"]).select("scenario_id", "ts", vals.alias("vals"))
+    sized = lookup(sparse, sizes.drop("count"), ["scenario_id"], key_counts=sizes, tasks=tasks)
+    return sized.select("scenario_id", "ts", vals.alias("vals"))

@@ -189,3 +189,9 @@ def test_days_take_shape_after_one_sized_shuffle_of_the_readings(traced, strict_
     assert_sized(shuffles(capsys.readouterr().out, "ts"), 1)
     days = rows_of(shapes.where("scenario_id = 1 AND component = 'Pump'"), "day_date")
     assert days == [(at(0).date(),), (at(48).date(),)]
+
+
+def test_wide_rows_are_built_in_sized_tasks(traced, data_dir):
+    result, plans = traced("warehouse_to_wide_files")
+    assert_sized(shuffles(plans, "ts"), 3)
+    assert_matches_sql(result, "warehouse_to_wide_files", data_dir)
