@@ -195,3 +195,9 @@ def test_wide_rows_are_built_in_sized_tasks(traced, data_dir):
     result, plans = traced("warehouse_to_wide_files")
     assert_sized(shuffles(plans, "ts"), 3)
     assert_matches_sql(result, "warehouse_to_wide_files", data_dir)
+
+
+def test_peaks_are_found_without_sorting_readings(traced, data_dir):
+    result, plans = traced("folder_series_summary")
+    assert not sorts(plans, "ts", "val")
+    assert_matches_sql(result, "folder_series_summary", data_dir)
