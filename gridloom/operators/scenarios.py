@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.scaling import ROWS_PER_TASK
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, lookup
 from gridloom.scaling.windows import with_position
 from gridloom.schemas import RUN_KEY
 
@@ -45,7 +45,7 @@ def resolve_scenario_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def with_scenario(facts: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Add each fact's run key. Facts of ids that ``scenarios`` lacks are dropped."""
-    return lookup(facts, scenarios, ["scenario_id"])
+    return lookup(facts, scenarios, ["scenario_id"], tasks=fact_tasks(facts))
 
 
 def loaded_scenarios(facts: DataFrame) -> DataFrame:

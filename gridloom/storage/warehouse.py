@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.filesystem import OwnFolder, SharedFolder, literal
+from gridloom.operators.scenarios import with_scenario
 from gridloom.operators.stacking import stack
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, lookup
 from gridloom.scaling.tasks import in_parallel
 from gridloom.schemas import FACT_TABLES, SCHEMAS, FactTable
 from gridloom.storage.journal import Entry, Journal
@@ -73,7 +74,7 @@ class Warehouse(Store):
         noted = stack([self._read(entry, _SCENARIOS, SCHEMAS[_SCENARIOS]), voided.toDF("scenario_id", "noted")])
         noted = noted.withColumn("void_through", F.max("noted").over(Window.partitionBy("scenario_id")))
         dimension = noted.where(F.col("noted").isNull()).drop("noted")
-        keyed = lookup(self._written(entry, table), dimension, ["scenario_id"])
+        keyed = with_scenario(self._written(entry, table), dimension)
         return keyed.where(_is_live(table)).drop("void_through")
 
     def loaded_ids(self, table: FactTable) -> DataFrame:
@@ -162,7 +163,8 @@ class Warehouse(Store):
             return facts
         voided = self._read(entry, _voided(table.name), _VOIDED_SCHEMA)
         latest = voided.groupBy("scenario_id").agg(F.max("void_through").alias("void_through"))
-        return lookup(facts, latest, ["scenario_id"], "left").where(_is_live(table)).select(*facts.columns)
+        noted = lookup(facts, latest, ["scenario_id"], "left", tasks=fact_tasks(facts))
+        return noted.where(_is_live(table)).select(*facts.columns)
 
     def _written(self, entry: Entry, table: FactTable) -> DataFrame:
         return self._read(entry, table.name, f"{SCHEMAS[table.name]}, source_id bigint")

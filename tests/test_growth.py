@@ -201,3 +201,9 @@ def test_peaks_are_found_without_sorting_readings(traced, data_dir):
     result, plans = traced("folder_series_summary")
     assert not sorts(plans, "ts", "val")
     assert_matches_sql(result, "folder_series_summary", data_dir)
+
+
+def test_facts_get_their_run_key_in_sized_tasks(traced, data_dir):
+    result, plans = traced("facts_with_run_key")
+    assert_sized(shuffles(plans, "ts"), 1)
+    assert_matches_sql(result, "facts_with_run_key", data_dir)
