@@ -7,26 +7,33 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.analytics.points import POWER, points
+from gridloom.analytics.points import POWER, points, weekly_points
 from gridloom.functions.times import hour_start
 from gridloom.functions.values import array_literal
 from gridloom.models.profiles import HOURS, by_hour, distance
-from gridloom.scaling.joins import lookup
+from gridloom.scaling.joins import fact_tasks, fits_task, lookup
 from gridloom.scaling.scratch import materialize, write_table
-from gridloom.schemas import INSTALLATION
+from gridloom.scaling.windows import BLOCK
+from gridloom.schemas import INSTALLATION, SERIES
 
 # The share of days that must lie nearest to the mean of their own cluster.
 _SETTLED_SHARE = 0.95
 
 
 def day_shapes(readings: DataFrame) -> DataFrame:
-    """Per unit and day with power at all 24 full hours, those values over their positive peak."""
-    on_the_hour = readings.where(F.col("ts") == hour_start(F.col("ts")))
+    """Per unit and day with power at all 24 full hours, those values over their positive peak.
+
+    More readings than a task holds are dealt out by week, and each day takes shape in its week's task.
+    """
+    on_the_hour = readings.where((F.col("ts") == hour_start(F.col("ts"))) & (F.col("parameter_name") == POWER))
+    if fits_task(on_the_hour):
+        hourly, keys = points(on_the_hour), INSTALLATION
+    else:
+        hourly, keys = weekly_points(on_the_hour), (*SERIES, BLOCK)
     peak = F.col("peak")
     return (
-        points(on_the_hour, POWER)
-        .withColumn("hour", F.hour("ts"))
-        .groupBy(*INSTALLATION, F.col("ts").cast("date").alias("day_date"))
+        hourly.withColumn("hour", F.hour("ts"))
+        .groupBy(*keys, F.col("ts").cast("date").alias("day_date"))
         .agg(F.count("*").alias("hours"), F.max("val").alias("peak"), by_hour("val").alias("day"))
         .where((F.col("hours") == len(HOURS)) & (peak > 0))
         .select(*INSTALLATION, "day_date", F.transform("day", lambda val: val / peak).alias("shape"))
@@ -59,7 +66,7 @@ def _mean_shapes(assigned: DataFrame) -> DataFrame:
 
 
 def _with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    joined = lookup(assigned, means, ["cluster_no"])
+    joined = lookup(assigned, means, ["cluster_no"], tasks=fact_tasks(assigned))
     return joined.withColumn("distance", distance(F.col("shape"), F.col("mean_shape")))
 
 

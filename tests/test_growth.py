@@ -13,7 +13,7 @@ from gridloom.queries.catalog import all_queries
 from gridloom.scaling import joins, scratch
 from gridloom.sinks import csv_export
 from gridloom.sinks import folder as folder_sink
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, rows_of, run_sql
 from tests.support.samples import BASE_PLAN, START, at, plan_file, series_file, write_data_folder
 
 SESSION_TASKS = 3
@@ -191,6 +191,30 @@ def test_days_take_shape_after_one_sized_shuffle_of_the_readings(traced, strict_
     assert days == [(at(0).date(),), (at(48).date(),)]
 
 
+def test_days_take_shape_where_their_readings_land(traced, strict_spark, data_dir, capsys):
+    shapes = day_shapes(inputs.readings(strict_spark, data_dir))
+    shapes.explain("formatted")
+    assert_sized(shuffles(capsys.readouterr().out), 1)
+    statement = """
+        SELECT scenario_id, component, zone_name, ts::DATE, list(level ORDER BY ts)
+        FROM (
+            SELECT scenario_id, component, zone_name, ts, last(val ORDER BY reading_id) AS level
+            FROM timeseries_facts WHERE parameter_name = 'Power' AND ts = date_trunc('hour', ts)
+            GROUP BY ALL HAVING isfinite(level)
+        )
+        GROUP BY ALL HAVING count(*) = 24 AND max(level) > 0
+    """
+    days = [(*day, [level / max(levels) for level in levels]) for *day, levels in run_sql(statement, data_dir)[1]]
+    assert days and sorted(map(tuple, shapes.collect())) == sorted(days)
+
+
+def test_days_meet_their_mean_shape_in_sized_tasks(traced, strict_spark, data_dir):
+    result, plans = traced("typical_days")
+    assert_sized(shuffles(plans, "day_date", "shape"), 1)
+    day = ("scenario_id", "component", "zone_name", "day_date")
+    assert rows_of(result, *day) == rows_of(day_shapes(inputs.readings(strict_spark, data_dir)), *day)
+
+
 def test_wide_rows_are_built_in_sized_tasks(traced, data_dir):
     result, plans = traced("warehouse_to_wide_files")
     assert_sized(shuffles(plans, "ts"), 3)
